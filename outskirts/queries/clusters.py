@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outskirts.operators.estimation import estimate_scores
 from outskirts.operators.inspection import distinct_estimates, members, profiles
-from outskirts.operators.quality import compare_cluster_counts, estimate_scores, silhouettes
+from outskirts.operators.quality import compare_cluster_counts, silhouettes
 from outskirts.operators.scoring import assign, cluster_distances
 from outskirts.operators.thresholds import distance_quantile_estimates
 from outskirts.plans.training import report_scores

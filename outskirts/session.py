@@ -19,11 +19,19 @@ from outskirts.errors import ConfigurationError
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 
+_DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(name: str = "outskirts", settings: Mapping[str, Any] | None = None) -> SparkSession:
-    """A session in UTC without a web page. Master and sizes come from ``settings`` or spark-submit."""
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
-    return SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})}).getOrCreate()
+    """A session in UTC that keeps streaming state on disk. Master and sizes come from ``settings`` or spark-submit."""
+    return SparkSession.builder.appName(name).config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -13,12 +13,12 @@ from outskirts.errors import InvalidModelError
 from outskirts.model import ClusterModel, Encoding, FeatureSpec
 
 
-def from_spark_ml(fitted: PipelineModel, name: str = "imported") -> ClusterModel:
-    """The model that assigns rows as a chain of indexers, one-hot encoders, assembler, scaler and K-means does.
+def load_spark_ml(path: str, name: str = "imported") -> ClusterModel:
+    """Load a saved chain of indexers, one-hot encoders, assembler, scaler and K-means as a model that assigns alike.
 
     The assembler may list its columns in any order; slots are rearranged to numbers first.
     """
-    match fitted.stages:
+    match PipelineModel.load(path).stages:
         case [*encoders, VectorAssembler() as assembler, StandardScalerModel() as scaler, KMeansModel() as kmeans]:
             one_hot_columns = _one_hot_columns(encoders)
         case _:
