@@ -10,26 +10,32 @@ from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from outskirts.errors import ConfigurationError, InvalidInputError, InvalidModelError, ModelNotFoundError
+from outskirts.operators.inspection import cluster_sizes
 from outskirts.operators.scoring import POLICIES
 from outskirts.plans import training
 from outskirts.plans.configured import JobConfig, train_and_detect
 from outskirts.plans.daily_export import DailyExport
 from outskirts.plans.detection import detect_files, open_detector
-from outskirts.plans.ingest import compact_days
+from outskirts.plans.ingest import compact_days, screen_lines
+from outskirts.plans.threshold_table import ThresholdTable
 from outskirts.session import build_session
 from outskirts.sources.files import MAX_FILES, load, save
-from outskirts.sources.lines import read_records
+from outskirts.sources.lines import read_lines, read_records
 from outskirts.sources.models import load_model, save_model
 from outskirts.sources.spark_ml import load_spark_ml
 from outskirts.streaming.alerts import Alerts, VerdictLog
 from outskirts.streaming.base import connection_stream, line_stream
 from outskirts.streaming.bursts import Bursts
-from outskirts.streaming.counters import HourlyCounts
+from outskirts.streaming.centers import MovingCenters
+from outskirts.streaming.counters import HourlyCounts, RunningThresholds
 from outskirts.streaming.ingest import LiveIngest
+from outskirts.streaming.retraining import SelfRetraining
 
-_LIVE_JOBS = {"alerts": Alerts, "verdicts": VerdictLog, "hourly": HourlyCounts, "bursts": Bursts}
+_ALARM_STREAMS = {"alerts": Alerts, "verdicts": VerdictLog, "hourly": HourlyCounts, "bursts": Bursts}
+_STREAM_KINDS = (*_ALARM_STREAMS, "ingest", "thresholds", "centers", "retraining")
 
 log = logging.getLogger("outskirts")
 
@@ -52,6 +58,11 @@ def _train(spark: SparkSession, options: Namespace) -> None:
     training.sweep_files(spark, options.input, options.destination, options.fraction, options.k, options.metrics)
 
 
+def _resume(spark: SparkSession, options: Namespace) -> None:
+    """Finish a sweep that has stopped: keep the saved models and fit only the missing ones."""
+    training.resume_sweep(_training_rows(spark, options), options.destination, options.metrics, options.k)
+
+
 def _retrain(spark: SparkSession, options: Namespace) -> None:
     """Replace a stored model with one fitted on the most recent dated folders."""
     window = (options.base, options.base_date, options.days)
@@ -81,6 +92,19 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
     compact_days(spark, options.base, options.base_date, options.days, options.output, options.max_files)
 
 
+def _screen(spark: SparkSession, options: Namespace) -> None:
+    """Split raw files into a table of complete records and a quarantine that gives each refused line a reason."""
+    screen_lines(read_lines(spark, options.input), options.output)
+
+
+def _merge_thresholds(spark: SparkSession, options: Namespace) -> None:
+    """Raise the thresholds in a stored table by whole days of cleared connections. --train starts the table."""
+    table, model = ThresholdTable(spark, options.table), load_model(spark, options.model)
+    if options.train:
+        table.start(_training_rows(spark, options), model)
+    log.info("merged %d new days", len(table.merge(load(spark, options.cleared), model)))
+
+
 def _configured(spark: SparkSession, options: Namespace) -> None:
     """Train and detect on tables of any schema, as a TOML file describes them."""
     config = JobConfig.from_toml(options.config.read_text())
@@ -89,16 +113,35 @@ def _configured(spark: SparkSession, options: Namespace) -> None:
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job on the files that land in an inbox."""
-    if options.kind == "ingest":
-        job = LiveIngest(spark, options.output).job(line_stream(spark, options.inbox, options.max_files))
-    elif options.model is None:
-        raise ConfigurationError(f"the {options.kind} stream needs --model")
-    else:
-        detector = open_detector(spark, options.model, _training_rows(spark, options))
-        connections = connection_stream(spark, options.inbox, options.max_files)
-        job = _LIVE_JOBS[options.kind](spark, options.output).job(connections, detector)
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    job.trigger(**trigger).start().awaitTermination()
+    _live_job(spark, options).trigger(**trigger).start().awaitTermination()
+
+
+def _live_job(spark: SparkSession, options: Namespace) -> DataStreamWriter:
+    kind, output = options.kind, options.output
+    if kind == "ingest":
+        return LiveIngest(spark, output).job(line_stream(spark, options.inbox, options.max_files))
+    if options.model is None:
+        raise ConfigurationError(f"the {kind} stream needs --model")
+    connections, train = connection_stream(spark, options.inbox, options.max_files), _training_rows(spark, options)
+    if kind in _ALARM_STREAMS:
+        return _ALARM_STREAMS[kind](spark, output).job(connections, open_detector(spark, options.model, train))
+    if kind == "thresholds":
+        return RunningThresholds(spark, output, load_model(spark, options.model)).job(connections)
+    if train is None:
+        raise ConfigurationError(f"the {kind} stream needs --train")
+    if kind == "centers":
+        centers, model = MovingCenters(spark, output), load_model(spark, options.model)
+        centers.start_from(model, cluster_sizes(train, model))
+        return centers.job(connections)
+    scorer = SelfRetraining(spark, output)
+    scorer.start_from(open_detector(spark, options.model, train))
+    return scorer.job(connections, history=train)
+
+
+def _train_spark_ml(spark: SparkSession, options: Namespace) -> None:
+    """Fit the preparation and K-means with Spark ML's own stages, and save them in Spark ML's format."""
+    training.train_spark_ml(_training_rows(spark, options), options.k, options.destination)
 
 
 def _import_model(spark: SparkSession, options: Namespace) -> None:
@@ -141,18 +184,22 @@ def _parser() -> ArgumentParser:
     dated = "folder that holds YYYY/MM/DD folders of raw files"
 
     command = add(_train, destination="folder that receives a k=<k> folder per model")
-    command.add_argument("--input", nargs="+", required=True, help="raw files, folders or globs")
+    _add_raw_input(command)
     command.add_argument("--fraction", type=float, default=1.0, help="share of the lines to train on")
     command.add_argument("--k", type=int, nargs="+", default=training.SWEEP_CLUSTER_COUNTS, help="cluster counts")
     command.add_argument("--metrics", help="run history to append to")
 
+    command = add(_resume, destination="folder of the sweep", metrics="run history to append to")
+    command.add_argument("--k", type=int, nargs="+", default=training.SWEEP_CLUSTER_COUNTS, help="cluster counts")
+    _add_training_data(command, required=True)
+
     command = add(_retrain, base=dated, destination="model path")
     _add_window(command, days=30)
     command.add_argument("--k", type=int, default=20, help="cluster count")
     command.add_argument("--metrics", help="run history to append to")
 
     command = add(_detect, model="model path", output="folder for anomalies and unscorable rows")
-    command.add_argument("--input", nargs="+", required=True, help="raw files, folders or globs")
+    _add_raw_input(command)
     command.add_argument("--policy", choices=POLICIES, default="skip", help="what to do with faulty rows")
     command.add_argument("--checkpoint", action="store_true", help="keep all judged rows in the checkpoint folder")
     _add_training_data(command)
@@ -161,7 +208,8 @@ def _parser() -> ArgumentParser:
     command.add_argument("--model", nargs="+", required=True, help="model paths")
     _add_training_data(command, required=True)
 
-    command = add(_export_daily, model="model path", base=dated, output="for anomalies", quarantine="for unscorable lines")
+    command = add(_export_daily, model="model path", base=dated, output="folder for each day's anomalies")
+    command.add_argument("--quarantine", required=True, help="folder for each day's unscorable lines")
     command.add_argument("--redo", type=date.fromisoformat, nargs="+", help="export exactly these days again")
     _add_training_data(command)
 
@@ -169,17 +217,26 @@ def _parser() -> ArgumentParser:
     _add_window(command, days=7)
     command.add_argument("--max-files", type=int, default=MAX_FILES, help="most files to write")
 
+    _add_raw_input(add(_screen, output="folder for the accepted records and the quarantine"))
+
+    command = add(_merge_thresholds, model="model path", table="threshold table", cleared="Parquet connections")
+    _add_training_data(command)
+
     command = add(_configured, train="training table", test="table to judge")
     command.add_argument("--config", type=Path, required=True, help="local TOML file")
     command.add_argument("--format", default="parquet", help="format of both tables")
 
     command = add(_stream, inbox="folder in which files land", output="folder for the result and the saved progress")
-    command.add_argument("kind", choices=[*_LIVE_JOBS, "ingest"])
+    command.add_argument("kind", choices=_STREAM_KINDS)
     command.add_argument("--model", help="model path")
-    command.add_argument("--every", help="batch interval such as '1 minute'; without it the job ends once it has caught up")
+    command.add_argument("--every", help="batch interval such as '1 minute'; without it the job ends when caught up")
     command.add_argument("--max-files", type=int, help="most files per batch")
     _add_training_data(command)
 
+    command = add(_train_spark_ml, destination="path for the fitted Spark ML stages")
+    command.add_argument("--k", type=int, default=20, help="cluster count")
+    _add_training_data(command, required=True)
+
     add(_import_model, source="path that Spark ML has saved to", destination="model path")
 
     command = add(_query, data="folder of tables")
@@ -188,6 +245,10 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _add_raw_input(command: ArgumentParser) -> None:
+    command.add_argument("--input", nargs="+", required=True, help="raw files, folders or globs")
+
+
 def _add_window(command: ArgumentParser, days: int) -> None:
     command.add_argument("--base-date", type=date.fromisoformat, required=True, help="the day after the last one read")
     command.add_argument("--days", type=int, default=days, help="number of days to read")

@@ -1,12 +1,22 @@
 """The errors that callers are expected to tell apart."""
 
+from pyspark.sql import DataFrame
+
 
 class ConfigurationError(ValueError):
     """A setting or argument cannot work, whatever the data holds."""
 
 
 class InvalidInputError(ValueError):
-    """The data cannot be used for the requested fit or for strict scoring."""
+    """The data cannot be used for the requested job."""
+
+
+class UnscorableInputError(InvalidInputError):
+    """Strict scoring met faulty rows. ``report`` counts the faults of every feature."""
+
+    def __init__(self, message: str, report: DataFrame):
+        super().__init__(message)
+        self.report = report
 
 
 class InvalidModelError(ValueError):

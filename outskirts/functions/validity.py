@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from outskirts.functions.columns import constant_array, quoted
+from outskirts.functions.columns import quoted
 from outskirts.model import Encoding, FeatureSpec
 
 
@@ -26,7 +26,7 @@ def is_complete(spec: FeatureSpec) -> Column:
 
 def is_listed(encoding: Encoding, name: str) -> Column:
     """Whether the encoding knows the value in one categorical column."""
-    return F.array_contains(constant_array(encoding.listed[name], "string"), F.col(quoted(name)).cast("string"))
+    return F.col(quoted(name)).cast("string").isin(*encoding.listed[name])
 
 
 def unknown_category_count(encoding: Encoding) -> Column:

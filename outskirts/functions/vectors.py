@@ -1,4 +1,4 @@
-"""Feature vectors as array expressions, evaluated by Spark's generated code."""
+"""Feature vectors as array expressions, evaluated inside the JVM."""
 
 from __future__ import annotations
 
@@ -28,8 +28,13 @@ def raw_features(spec: FeatureSpec) -> list[Column]:
 
 
 def scaled_numbers(spec: FeatureSpec, stds: Sequence[float]) -> Column:
-    """Each number divided by its deviation; 0 where the deviation is 0."""
-    return _array([f"{quoted(name)} / {std:.17e}" if std else "0" for name, std in zip(spec.numeric, stds)], "double")
+    """Each number divided by its deviation; 0 where the deviation is 0.
+
+    One division per column, fused with the scan, would generate a method too long for the JVM to compile.
+    """
+    numbers, _ = raw_features(spec)
+    divisors = constant_array(stds[: len(spec.numeric)], "double")
+    return F.zip_with(numbers, divisors, lambda number, std: F.when(std > 0, number / std).otherwise(0.0))
 
 
 def category_position(encoding: Encoding, name: str) -> Column:

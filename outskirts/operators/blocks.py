@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from outskirts.functions.geometry import Batch
 from outskirts.model import FeatureSpec
 from outskirts.operators.preparation import complete_features
-from outskirts.session import spread
+from outskirts.session import partition_count, spread
 
 _CODEC = "lz4"
 _BLOCK_SCHEMA = "group string, size long, numbers binary, codes binary, values array<string>"
@@ -64,10 +64,10 @@ def uncached_blocks(rows: DataFrame, spec: FeatureSpec, group: Column | None = N
     Rows stay in their partitions, so a group that holds most of them is still spread over all tasks.
     """
     label = F.lit("") if group is None else group.cast("string")
-    features = spread(complete_features(rows, spec, label.alias("group")).where("group IS NOT NULL"))
+    features = complete_features(spread(rows), spec, label.alias("group")).where("group IS NOT NULL")
     if group is not None:
         features = features.sortWithinPartitions("group")
-    partitions = max(features.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
+    partitions = max(features.sparkSession.sparkContext.defaultParallelism, partition_count(rows))
     return Blocks(features.mapInArrow(_pack, _BLOCK_SCHEMA), spec, partitions, grouped=group is not None)
 
 

@@ -9,7 +9,7 @@ from outskirts.functions.columns import constant_array, quoted, received_date
 from outskirts.functions.validity import is_listed, unknown_category_count
 from outskirts.model import ClusterModel, Detector, Encoding, FeatureSpec
 from outskirts.operators.preparation import complete_features, sample_deviation
-from outskirts.operators.scoring import cluster_distances, judge_all
+from outskirts.operators.scoring import assign_side_by_side, cluster_distances, judge_all
 
 
 def unlisted_categories(train: DataFrame, test: DataFrame, encoding: Encoding) -> DataFrame:
@@ -75,10 +75,11 @@ def share_drift(train: DataFrame, test: DataFrame, model: ClusterModel) -> DataF
     """Per day and cluster: its share of the traffic beside its share in training, its distances and its alarms."""
     trained = sorted(cluster_distances(train, [model]).select("prediction", "row_count", "max_dist").collect())
     sizes = [cluster.row_count for cluster in trained]
+    measures = F.struct(F.count("*").alias("rows"), F.avg("dist").alias("dist"), F.sum("anomaly").alias("alarms"))
     by_day = (
         judge_all(test, [Detector(model, tuple(cluster.max_dist for cluster in trained))])
         .groupBy(received_date(), "prediction")
-        .agg(F.struct(F.count("*").alias("rows"), F.avg("dist").alias("dist"), F.sum("anomaly").alias("alarms")).alias("seen"))
+        .agg(measures.alias("seen"))
         .groupBy("received_date")
         .agg(F.map_from_entries(F.collect_list(F.struct("prediction", "seen"))).alias("by_cluster"))
     )
@@ -95,13 +96,33 @@ def share_drift(train: DataFrame, test: DataFrame, model: ClusterModel) -> DataF
     )
 
 
+def cluster_moves(rows: DataFrame, old: ClusterModel, new: ClusterModel) -> DataFrame:
+    """Where the rows of each old cluster go under a new model. A null cluster holds the rows a model cannot score.
+
+    ``is_successor`` marks the new cluster that takes most of an old one's rows, the lowest number on ties.
+    """
+    old_cluster = Window.partitionBy("old_prediction")
+    by_size = old_cluster.orderBy(F.isnull("new_prediction"), F.desc("row_count"), "new_prediction")
+    scored_by_both = F.isnotnull("old_prediction") & F.isnotnull("new_prediction")
+    return (
+        assign_side_by_side(rows, old=old, new=new)
+        .groupBy(F.col("old.prediction").alias("old_prediction"), F.col("new.prediction").alias("new_prediction"))
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("old_share", F.col("row_count") / F.sum("row_count").over(old_cluster))
+        .withColumn("is_successor", scored_by_both & (F.row_number().over(by_size) == 1))
+    )
+
+
 def _unlisted(rows: DataFrame, encoding: Encoding, *keep: str) -> DataFrame:
-    values = [
-        F.struct(F.lit(name).alias("field"), F.when(~is_listed(encoding, name), F.col(quoted(name)).cast("string")).alias("category"))
-        for name in encoding.spec.categorical
-    ]
+    """One row per row and categorical ``field`` whose non-null ``category`` the encoding does not list."""
+
+    def if_unlisted(name: str) -> Column:
+        value = F.when(~is_listed(encoding, name), F.col(quoted(name)).cast("string"))
+        return F.struct(F.lit(name).alias("field"), value.alias("category"))
+
+    values = F.array(*map(if_unlisted, encoding.spec.categorical))
     faulty = rows.where(unknown_category_count(encoding) > 0)
-    return faulty.select(*keep, F.inline(F.array(*values))).where("category IS NOT NULL")
+    return faulty.select(*keep, F.inline(values)).where("category IS NOT NULL")
 
 
 def _numbers(rows: DataFrame, spec: FeatureSpec, *keep: Column) -> DataFrame:

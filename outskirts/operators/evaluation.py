@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from outskirts.functions.columns import constant_array
 from outskirts.model import ClusterModel, Detector
 from outskirts.operators.ranking import with_preceding_total
-from outskirts.operators.scoring import assign, assign_all, judge, judge_all
+from outskirts.operators.scoring import assign, assign_all, judge, judge_all, with_verdict
 from outskirts.schema import BENIGN
 from outskirts.session import small_table
 
@@ -67,23 +68,43 @@ def label_confusion(train: DataFrame, test: DataFrame, model: ClusterModel) -> D
 
 def alarm_quality(test: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     """Per model: the four outcomes over labelled rows, with precision, recall and false alarm rate."""
-    alarm = F.col("anomaly") == 1
-    outcomes = (
-        judge_all(_labelled(test), detectors)
-        .groupBy("model_name")
+    outcomes = judge_all(_labelled(test), detectors).groupBy("model_name").agg(*_outcome_counts())
+    return _with_rates(_for_every_model(outcomes, [detector.model for detector in detectors]))
+
+
+def alarm_quality_by_factor(test: DataFrame, detector: Detector, factors: Sequence[float]) -> DataFrame:
+    """The same measures for one model, if all its thresholds were multiplied by each ``factor``."""
+    tried = small_table(test.sparkSession, [(factor,) for factor in sorted(set(factors))], "factor double")
+    scored = judge_all(_labelled(test), [detector]).select(
+        "label", "dist", "threshold", F.explode(constant_array(sorted(set(factors)), "double")).alias("factor")
+    )
+    one_row_per_factor = (
+        with_verdict(scored, F.col("threshold") * F.col("factor")).groupBy("factor").agg(*_outcome_counts())
+    )
+    return _with_rates(tried.join(F.broadcast(one_row_per_factor), "factor", "left"))
+
+
+def detection_delays(test: DataFrame, detector: Detector) -> DataFrame:
+    """Per attack label: its episodes, how many of them raised any alarm, and how long the first alarm took.
+
+    An episode is all connections of one label to one host that started on the same day. Those that cannot
+    be scored may open an episode, but never raise its alarm.
+    """
+    attacks = test.where(is_attack()).where("host_id IS NOT NULL AND started_at IS NOT NULL")
+    first_alarm = F.min(F.when(F.col("anomaly") == 1, F.col("started_at")))
+    delay = F.timestamp_diff("MICROSECOND", F.min("started_at"), first_alarm) / 1e6
+    return (
+        judge(attacks, detector)
+        .groupBy("label", "host_id", F.col("started_at").cast("date"))
+        .agg(delay.alias("delay_s"))
+        .groupBy("label")
         .agg(
-            F.count_if(alarm & is_attack()).alias("true_alarms"),
-            F.count_if(alarm & ~is_attack()).alias("false_alarms"),
-            F.count_if(~alarm & is_attack()).alias("missed_attacks"),
-            F.count_if(~alarm & ~is_attack()).alias("quiet_benign"),
+            F.count("*").alias("episodes"),
+            F.count("delay_s").alias("detected_episodes"),
+            F.avg("delay_s").alias("mean_delay_s"),
+            F.max("delay_s").alias("max_delay_s"),
         )
     )
-    ratios = {
-        "alarm_precision": F.expr("try_divide(true_alarms, true_alarms + false_alarms)"),
-        "attack_recall": F.expr("try_divide(true_alarms, true_alarms + missed_attacks)"),
-        "false_alarm_rate": F.expr("try_divide(false_alarms, false_alarms + quiet_benign)"),
-    }
-    return _for_every_model(outcomes, [detector.model for detector in detectors]).fillna(0).withColumns(ratios)
 
 
 def recall_per_label(train: DataFrame, test: DataFrame, detector: Detector) -> DataFrame:
@@ -134,6 +155,26 @@ def _labelled(rows: DataFrame) -> DataFrame:
     return rows.where("label IS NOT NULL")
 
 
+def _outcome_counts() -> list[Column]:
+    alarm = F.col("anomaly") == 1
+    return [
+        F.count_if(alarm & is_attack()).alias("true_alarms"),
+        F.count_if(alarm & ~is_attack()).alias("false_alarms"),
+        F.count_if(~alarm & is_attack()).alias("missed_attacks"),
+        F.count_if(~alarm & ~is_attack()).alias("quiet_benign"),
+    ]
+
+
+def _with_rates(outcomes: DataFrame) -> DataFrame:
+    return outcomes.fillna(0).withColumns(
+        {
+            "alarm_precision": F.expr("try_divide(true_alarms, true_alarms + false_alarms)"),
+            "attack_recall": F.expr("try_divide(true_alarms, true_alarms + missed_attacks)"),
+            "false_alarm_rate": F.expr("try_divide(false_alarms, false_alarms + quiet_benign)"),
+        }
+    )
+
+
 def _for_every_model(one_row_per_model: DataFrame, models: Sequence[ClusterModel]) -> DataFrame:
     names = small_table(one_row_per_model.sparkSession, [(model.name,) for model in models], "model_name string")
     return names.join(F.broadcast(one_row_per_model), "model_name", "left")

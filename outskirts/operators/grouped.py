@@ -6,16 +6,19 @@ table and are handled in waves of bounded size, so there may be any number of gr
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from outskirts.functions.columns import quoted
 from outskirts.functions.nearest import nearest_center_in_group
 from outskirts.model import ClusterModel, Encoding, FeatureSpec
-from outskirts.operators.blocks import cached_blocks
+from outskirts.operators.blocks import Blocks, Pieces, cached_blocks
 from outskirts.operators.kmeans import fit_models
 from outskirts.operators.preparation import complete_features, sample_deviation
 from outskirts.operators.ranking import with_preceding_total
@@ -44,12 +47,12 @@ def fit_group_models(
     """
     spark, spec = train.sparkSession, FeatureSpec(numeric)
     features = complete_features(train, spec, _as_text(group).alias("group")).where("group IS NOT NULL")
-    varied = features.select("group", "numbers").distinct().groupBy("group").count().where(F.col("count") >= min_distinct)
+    large_enough = _deviations(features).where(F.col("row_count") >= min_distinct)
     tables = [small_table(spark, [], _MODEL_SCHEMA)]
-    for wave in _waves(_deviations(features).join(varied, "group", "left_semi"), wave_size):
-        requests = [FitRequest(row.group, Encoding(spec, (), tuple(row.stds)), k, seed) for row in wave]
-        members = train.where(_as_text(group).isin([row.group for row in wave]))
-        with cached_blocks(members, spec, _as_text(group)) as data:
+    for wave in _waves(large_enough, wave_size):
+        encodings = {row.group: Encoding(spec, (), tuple(row.stds)) for row in wave}
+        with cached_blocks(train.where(_as_text(group).isin(*encodings)), spec, _as_text(group)) as data:
+            requests = [FitRequest(name, encodings[name], k, seed) for name in _varied_groups(data, min_distinct)]
             fitted = [
                 (fit.model.name, fit.model.encoding.stds, list(fit.model.centers), fit.totals.max_dist, fit.totals.rows)
                 for fit in fit_models(data, requests)
@@ -67,7 +70,8 @@ def judge_by_group(
     verdicts = [with_verdict(no_rows, F.lit(0.0))]
     for wave in _waves(models, wave_size):
         by_group = {row.group: ClusterModel(Encoding(spec, (), tuple(row.stds)), row.centers) for row in wave}
-        limits = small_table(rows.sparkSession, [(r.group, r.thresholds) for r in wave], "_group string, _limits array<double>")
+        thresholds = [(row.group, row.thresholds) for row in wave]
+        limits = small_table(rows.sparkSession, thresholds, "_group string, _limits array<double>")
         assigned = rows.join(F.broadcast(limits), _as_text(group) == F.col("_group")).select(
             "*", F.inline(nearest_center_in_group(by_group, _as_text(group)))
         )
@@ -81,21 +85,21 @@ def group_clusters(models: DataFrame, verdicts: DataFrame, group: str) -> DataFr
     tested = verdicts.groupBy(_as_text(group).alias("group"), "prediction").agg(
         F.count("*").alias("test_rows"), F.sum("anomaly").alias("anomalies")
     )
+    clusters = F.arrays_zip("centers", "train_rows", "thresholds")
     whole_group = Window.partitionBy("group")
     return (
-        models.select("*", F.posexplode("centers").alias("prediction", "center"))
-        .selectExpr("group", "prediction", "center", "train_rows[prediction] AS size", "thresholds[prediction] AS threshold")
+        models.select("group", F.posexplode(clusters).alias("prediction", "cluster"))
         .join(tested, ["group", "prediction"], "left")
         .fillna(0)
         .select(
             F.col("group").alias(group),
             "prediction",
-            "center",
-            F.col("size").alias("train_rows"),
+            F.col("cluster.centers").alias("center"),
+            "cluster.train_rows",
             "test_rows",
-            "threshold",
+            F.col("cluster.thresholds").alias("threshold"),
             "anomalies",
-            F.sum("size").over(whole_group).alias("used_rows"),
+            F.sum("cluster.train_rows").over(whole_group).alias("used_rows"),
             F.sum("test_rows").over(whole_group).alias("scored_rows"),
         )
     )
@@ -106,15 +110,38 @@ def _as_text(group: str) -> Column:
 
 
 def _deviations(features: DataFrame) -> DataFrame:
+    """Per group: its ``row_count`` and the ``stds`` of its numbers."""
+    in_order = F.sort_array(F.collect_list(F.struct("position", "std")))
     return (
         features.select("group", F.posexplode("numbers").alias("position", "value"))
         .groupBy("group", "position")
-        .agg(sample_deviation("value").alias("std"))
+        .agg(F.count("*").alias("row_count"), sample_deviation("value").alias("std"))
         .groupBy("group")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "std")))["std"].alias("stds"))
+        .agg(F.max("row_count").alias("row_count"), in_order["std"].alias("stds"))
     )
 
 
+def _varied_groups(data: Blocks, min_distinct: int) -> list[str]:
+    """The groups of one wave that hold at least ``min_distinct`` different vectors.
+
+    A task stops looking at a group once it has found that many. Either some task does, which settles the
+    matter, or all tasks report all they have; so the answer is exact and only a few rows are shuffled.
+    """
+
+    def examples(pieces: Pieces) -> Iterator[pa.RecordBatch]:
+        found: dict[str, set[bytes]] = defaultdict(set)
+        for group, batch in pieces:
+            if len(found[group]) < min_distinct:
+                # Adding zero turns -0.0 into 0.0.
+                different = np.unique(batch.numbers + 0.0, axis=0)
+                found[group].update(vector.tobytes() for vector in different[:min_distinct])
+        for group, vectors in found.items():
+            yield pa.RecordBatch.from_pydict({"group": [group] * len(vectors), "vector": list(vectors)})
+
+    counts = data.map(examples, "group string, vector binary").distinct().groupBy("group").count()
+    return sorted(row.group for row in counts.where(F.col("count") >= min_distinct).collect())
+
+
 def _waves(groups: DataFrame, size: int) -> Iterator[list[Row]]:
     """The rows of a table with one row per group, at most ``size`` at a time."""
     groups = checkpointed(groups)

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outskirts.errors import ConfigurationError
-from outskirts.functions.columns import quoted
+from outskirts.functions.columns import constant_array, quoted
 from outskirts.functions.vectors import category_position, raw_features
 from outskirts.model import ClusterModel
 from outskirts.operators.preparation import with_features
-from outskirts.operators.scoring import assign
-from outskirts.session import small_table
+from outskirts.operators.scoring import assign, center_table
 
 # 2^14 registers give distinct counts a standard error of 0.8%, in at most 16 KB per cluster.
 _SKETCH_BITS = 14
@@ -34,37 +33,41 @@ def members(rows: DataFrame, model: ClusterModel, cluster: int | None = None) ->
 
 
 def profiles(rows: DataFrame, model: ClusterModel) -> DataFrame:
-    """Per cluster and slot: the stored center, scaled and in original units, beside the mean of its rows.
+    """Per cluster and slot: the stored center, scaled and in original units, beside the mean of its rows."""
+    encoding = model.encoding
+    entries = center_table(rows.sparkSession, [model]).select(
+        "prediction", F.posexplode("center").alias("slot", "center_scaled")
+    )
+    row_count = F.coalesce(F.sum("row_count").over(Window.partitionBy("prediction")), F.lit(0))
+    return entries.join(_slot_totals(rows, model), ["prediction", "slot"], "left").select(
+        "prediction",
+        "slot",
+        constant_array(encoding.slot_names, "string")[F.col("slot")].alias("slot_name"),
+        "center_scaled",
+        (F.col("center_scaled") * constant_array(encoding.stds, "double")[F.col("slot")]).alias("center_value"),
+        row_count.alias("row_count"),
+        F.try_divide(F.coalesce("total", F.lit(0.0)), row_count).alias("member_mean"),
+    )
+
 
-    A row is expanded into its numbers and its own category slots only, plus a slot -1 that counts it.
+def _slot_totals(rows: DataFrame, model: ClusterModel) -> DataFrame:
+    """Per cluster and slot: the unscaled ``total``, and the ``row_count`` of the rows whose first entry is there.
+
+    A row is expanded into its numbers and its own category slots only, however many categories there are.
     """
-    encoding, (numbers, _) = model.encoding, raw_features(model.spec)
+    width, (numbers, _) = len(model.spec.numeric), raw_features(model.spec)
     own_slots = [
-        category_position(encoding, name) + stretch.start
-        for name, stretch in zip(model.spec.categorical, encoding.category_slots)
+        category_position(model.encoding, name) + stretch.start
+        for name, stretch in zip(model.spec.categorical, model.encoding.category_slots)
     ]
-    slot = F.coalesce(F.get("marked", F.col("position") - len(model.spec.numeric)), "position")
-    sums = (
+    values = F.concat("numbers", F.array_repeat(F.lit(1.0), len(own_slots)))
+    slot = F.coalesce(F.get("own_slots", F.col("position") - width), "position")
+    return (
         assign(rows, model)
-        .select("prediction", numbers, F.array(*own_slots, F.lit(-1)).alias("marked"))
-        .select("prediction", "marked", F.posexplode(F.concat("numbers", F.array_repeat(F.lit(1.0), F.size("marked")))))
-        .withColumnRenamed("pos", "position")
+        .select("prediction", numbers, F.array(*own_slots).cast("array<int>").alias("own_slots"))
+        .select("prediction", "own_slots", F.posexplode(values).alias("position", "value"))
         .groupBy("prediction", slot.alias("slot"))
-        .agg(F.sum("col").alias("total"))
-    )
-    totals = {(cluster, slot): total for cluster, slot, total in sums.collect()}
-    slots = list(enumerate(zip(encoding.slot_names, encoding.stds)))
-    described = []
-    for cluster, center in enumerate(model.centers):
-        size = int(totals.get((cluster, -1), 0))
-        for slot, (name, std) in slots:
-            mean = totals.get((cluster, slot), 0.0) / size if size else None
-            described.append((cluster, slot, name, center[slot], center[slot] * std, size, mean))
-    return small_table(
-        rows.sparkSession,
-        described,
-        """prediction int, slot int, slot_name string, center_scaled double, center_value double,
-           row_count long, member_mean double""",
+        .agg(F.sum("value").alias("total"), F.count_if(F.col("position") == 0).alias("row_count"))
     )
 
 

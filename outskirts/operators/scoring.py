@@ -36,6 +36,13 @@ def assign(rows: DataFrame, model: ClusterModel, policy: Policy = "skip") -> Dat
     return rows.select("*", F.inline(_matches(rows, [model], policy))).drop("model_position")
 
 
+def assign_side_by_side(rows: DataFrame, **models: ClusterModel) -> DataFrame:
+    """Every row with a struct of ``prediction`` and ``dist`` per named model; null where that one cannot score it."""
+    matched = rows.select("*", F.explode(F.array(_matches(rows, list(models.values()), "skip"))).alias("_matches"))
+    by_position = F.map_from_arrays("_matches.model_position", "_matches")
+    return matched.withColumns({name: by_position[position] for position, name in enumerate(models)}).drop("_matches")
+
+
 def judge_all(rows: DataFrame, detectors: Sequence[Detector], policy: Policy = "skip") -> DataFrame:
     """``assign_all`` with each model's ``threshold`` and a 0/1 ``anomaly``."""
     assigned = _assign_by_position(rows, [detector.model for detector in detectors], policy)

@@ -22,6 +22,8 @@ from outskirts.operators.blocks import Blocks, Pieces
 from outskirts.operators.passes import ClusterTotals, assignments, cluster_totals
 
 DEFAULT_SEED = 1
+# The summary is reduced through a matrix of about 4k by 4k distances; this keeps it near 128 MB.
+MAX_CLUSTERS = 1000
 _DRAWS = 2
 _CANDIDATES_PER_CENTER = 2
 _REDUCTION_ATTEMPTS = 3
@@ -39,8 +41,10 @@ class FitRequest:
     technique: str = DEFAULT_TECHNIQUE
 
     def __post_init__(self) -> None:
-        if self.k < 1 or self.seed < 0:
-            raise ConfigurationError(f"k must be positive and the seed not negative, not {self.k} and {self.seed}")
+        if not 1 <= self.k <= MAX_CLUSTERS:
+            raise ConfigurationError(f"k must lie between 1 and {MAX_CLUSTERS}, not {self.k}")
+        if self.seed < 0:
+            raise ConfigurationError(f"the seed must not be negative, not {self.seed}")
 
 
 def starting_models(data: Blocks, requests: Sequence[FitRequest]) -> list[ClusterModel]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -30,52 +30,48 @@ def sparse_features(
     spec.require_in(rows.schema)
     complete = rows.where(is_complete(spec))
     summary = checkpointed(summarize_slots(complete.select(*raw_features(spec)), spec))
-    sizes = {
-        column.position: column
-        for column in summary.groupBy("position")
-        .agg(
-            F.count("*").alias("slots"),
-            F.sum(F.octet_length("category") + _BYTES_PER_ENTRY).alias("bytes"),
-            F.sum("row_count").alias("total"),
-            F.max("std").alias("std"),
-        )
-        .collect()
-    }
-    width = len(spec.numeric)
-    stds = [sizes[position].std if sizes else 0.0 for position in range(width)]
+    sizes, width = _column_sizes(summary), len(spec.numeric)
+    stds = [size.std for size in sizes[:width]] if sizes else [0.0] * width
     by_number = [name for name in spec.categorical if isinstance(rows.schema[name].dataType, IntegralType)]
-    ranked = rank_categories(summary, spec, by_number)
+    ranked = checkpointed(rank_categories(summary, spec, by_number))
 
     _, categories = raw_features(spec)
-    vectors = complete.select(key, categories, scaled_numbers(spec, stds).alias("numbers")).select(
-        key,
-        "categories",
-        _nonzero_positions("numbers", width).alias("slot_indexes"),
-        F.array_remove("numbers", 0.0).alias("slot_values"),
-    )
-    slots = width
-    for column, name in enumerate(spec.categorical if sizes else ()):
-        size = sizes[width + column]
+    vectors = complete.select(quoted(key), categories, scaled_numbers(spec, stds).alias("numbers"))
+    slots, marks = width, []
+    for column, (name, size) in enumerate(zip(spec.categorical, sizes[width:])):
+        # A column with a single value is constant, so its slot stays 0.
         if size.slots > 1:
             entries = _entries(ranked.where(F.col("field") == name), first_slot=slots, total=size.total)
-            vectors = vectors.withColumn("category", F.col("categories")[column])
+            keyed = vectors.withColumn("category", F.col("categories")[column])
             if size.bytes <= max_broadcast_bytes:
-                vectors = vectors.join(F.broadcast(entries), "category")
+                joined = keyed.join(F.broadcast(entries), "category")
             else:
-                vectors = _salted_join(vectors, entries, key, size.total)
-            vectors = vectors.select(
-                key,
-                "categories",
-                F.array_append("slot_indexes", F.col("slot")).alias("slot_indexes"),
-                F.array_append("slot_values", F.col("height")).alias("slot_values"),
-            )
+                joined = _salted_join(keyed, entries, key, size.total)
+            marks.append(f"mark{column}")
+            vectors = joined.select(*map(quoted, vectors.columns), F.struct("slot", "height").alias(marks[-1]))
         slots += size.slots
-    return vectors.select(key, F.lit(slots).alias("slots"), "slot_indexes", "slot_values")
+    marked = F.array(*marks).cast("array<struct<slot: int, height: double>>")
+    return vectors.select(
+        quoted(key),
+        F.lit(slots).alias("slots"),
+        F.concat(_nonzero_positions("numbers"), marked["slot"]).alias("slot_indexes"),
+        F.concat(F.array_remove("numbers", 0.0), marked["height"]).alias("slot_values"),
+    )
+
+
+def _column_sizes(summary: DataFrame) -> list[Row]:
+    """Per feature column, in order: its ``slots``, the ``bytes`` they take, the ``total`` of rows and its ``std``."""
+    sizes = summary.groupBy("position").agg(
+        F.count("*").alias("slots"),
+        F.sum(F.octet_length("category") + _BYTES_PER_ENTRY).alias("bytes"),
+        F.sum("row_count").alias("total"),
+        F.max("std").alias("std"),
+    )
+    return sorted(sizes.collect())
 
 
-def _nonzero_positions(values: str, width: int) -> Column:
-    marked = ", ".join(f"if({values}[{position}] = 0, -1, {position})" for position in range(width))
-    return F.expr(f"array_remove(cast(array({marked}) AS array<int>), -1)")
+def _nonzero_positions(values: str) -> Column:
+    return F.array_remove(F.transform(values, lambda value, position: F.when(value != 0, position).otherwise(-1)), -1)
 
 
 def _entries(ranked: DataFrame, first_slot: int, total: int) -> DataFrame:
@@ -92,4 +88,5 @@ def _salted_join(vectors: DataFrame, entries: DataFrame, key: str, total: int) -
     hot = entries.where("pieces > 1").select("category", "pieces")
     piece = F.pmod(F.xxhash64(quoted(key)), F.coalesce("pieces", F.lit(1)))
     copies = entries.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))).drop("pieces")
-    return vectors.join(F.broadcast(hot), "category", "left").withColumn("piece", piece).join(copies, ["category", "piece"])
+    salted = vectors.join(F.broadcast(hot), "category", "left").withColumn("piece", piece)
+    return salted.join(copies, ["category", "piece"])

@@ -14,7 +14,9 @@ from outskirts.operators.seeding import FitRequest
 from outskirts.operators.triage import votes
 
 
-def alarms_across_seeds(train: DataFrame, test: DataFrame, spec: FeatureSpec, k: int, seeds: Sequence[int]) -> DataFrame:
+def alarms_across_seeds(
+    train: DataFrame, test: DataFrame, spec: FeatureSpec, k: int, seeds: Sequence[int]
+) -> DataFrame:
     """Fit one model per seed, in shared passes, and list every test connection that any of them flags.
 
     ``flagged_seeds`` names the fits that flag it, and ``firm`` is true if all of them do.

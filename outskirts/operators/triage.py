@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outskirts.functions.columns import constant_array, quoted, received_date
-from outskirts.functions.nearest import nearest_centers
 from outskirts.model import Detector, Encoding
 from outskirts.operators.preparation import with_features
-from outskirts.operators.scoring import anomalies, judge_all
+from outskirts.operators.scoring import anomalies, assign_side_by_side, judge_all
 
 
 def top_per_day(test: DataFrame, detector: Detector, count: int) -> DataFrame:
@@ -43,9 +42,10 @@ def explanations(test: DataFrame, detector: Detector, count: int) -> DataFrame:
     vectors = with_features(vectors, Encoding.unscaled(encoding.spec, encoding.categories), "unscaled")
     center = constant_array(detector.model.centers.tolist(), "array<double>")[F.col("prediction")]
     squares = F.zip_with("scaled", center, lambda entry, expected: (entry - expected) * (entry - expected))
-    by_size = F.sort_array(F.transform(squares, lambda square, slot: F.struct((-square).alias("minus"), slot.alias("slot"))))
+    causes = F.transform(squares, lambda square, slot: F.struct((-square).alias("minus"), slot.alias("slot")))
+    largest = F.slice(F.sort_array(causes), 1, count)
     slot = F.col("cause.slot")
-    return vectors.select("*", F.posexplode(F.slice(by_size, 1, count)).alias("position", "cause")).select(
+    return vectors.select("*", F.posexplode(largest).alias("position", "cause")).select(
         "conn_id",
         (F.col("position") + 1).alias("place"),
         constant_array(encoding.slot_names, "string")[slot].alias("slot_name"),
@@ -88,27 +88,23 @@ def host_summary(test: DataFrame, detector: Detector) -> DataFrame:
 
 def changed_alarms(test: DataFrame, old: Detector, new: Detector) -> DataFrame:
     """The connections that exactly one of two detectors flags, with both verdicts, from one scan and no join."""
-    matched = test.select("conn_id", F.explode(F.array(nearest_centers([old.model, new.model]))).alias("matches"))
-    (old_verdict, old_dist), (new_verdict, new_dist) = _verdict(old, 0), _verdict(new, 1)
     return (
-        matched.select(
+        assign_side_by_side(test, old=old.model, new=new.model)
+        .select(
             "conn_id",
-            old_verdict.alias("old_verdict"),
-            new_verdict.alias("new_verdict"),
-            old_dist.alias("old_dist"),
-            new_dist.alias("new_dist"),
+            _verdict(old, F.col("old")).alias("old_verdict"),
+            _verdict(new, F.col("new")).alias("new_verdict"),
+            F.col("old.dist").alias("old_dist"),
+            F.col("new.dist").alias("new_dist"),
         )
         .where("(old_verdict = 'anomaly') != (new_verdict = 'anomaly')")
         .distinct()
     )
 
 
-def _verdict(detector: Detector, position: int) -> tuple[Column, Column]:
-    """The verdict and distance under the first or second model, whose match is the first or last, if any."""
-    candidate = F.try_element_at("matches", F.lit(-1 if position else 1))
-    dist = F.when(candidate["model_position"] == position, candidate["dist"])
-    threshold = F.get(constant_array(detector.thresholds, "double"), candidate["prediction"])
-    return F.when(F.isnull(dist), "unscored").when(dist > threshold, "anomaly").otherwise("normal"), dist
+def _verdict(detector: Detector, match: Column) -> Column:
+    threshold = F.get(constant_array(detector.thresholds, "double"), match["prediction"])
+    return F.when(F.isnull(match), "unscored").when(match["dist"] > threshold, "anomaly").otherwise("normal")
 
 
 def votes(test: DataFrame, detectors: Sequence[Detector], marks: Sequence[int]) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outskirts.errors import InvalidInputError
+from outskirts.errors import UnscorableInputError
 from outskirts.functions.columns import quoted
 from outskirts.functions.validity import has_finite_numbers, is_listed, unknown_category_count, usable_sql
 from outskirts.model import Encoding
@@ -46,11 +46,16 @@ def fault_report(rows: DataFrame, encoding: Encoding, key: str | None = None) ->
     )
 
 
-def require_scorable(rows: DataFrame, encoding: Encoding) -> None:
-    """Raise an error that names every faulty field, before any job has written anything."""
+def require_scorable(rows: DataFrame, encoding: Encoding, key: str | None = None) -> DataFrame:
+    """The fault report of sound rows. For faulty ones an error names every field at fault and carries the report."""
+    pending = fault_report(rows, encoding, key)
+    one_row_per_feature = pending.collect()
+    report = small_table(rows.sparkSession, one_row_per_feature, pending.schema.toDDL())
     problems = [
-        f"{fault.field} ({', '.join(f'{count}={fault[count]}' for count in _FAULT_COUNTS if fault[count])})"
-        for fault in fault_report(rows, encoding).where("NOT passed").collect()
+        f"{feature.field} ({', '.join(f'{count}={feature[count]}' for count in _FAULT_COUNTS if feature[count])})"
+        for feature in one_row_per_feature
+        if not feature.passed
     ]
     if problems:
-        raise InvalidInputError(f"the input cannot be scored: {'; '.join(problems)}")
+        raise UnscorableInputError(f"the input cannot be scored: {'; '.join(problems)}", report)
+    return report

@@ -71,7 +71,8 @@ class DailyExport:
         distances = small_table(self.spark, [], "folder_date date, dist double")
         if days:
             folders = [f"{self.output}/{day_folder(day)}" for day in days]
-            distances = load_delimited(self.spark, folders, EXPORT_SCHEMA, line_breaks=False).select(folder_date(), "dist")
+            anomalies = load_delimited(self.spark, folders, EXPORT_SCHEMA, line_breaks=False)
+            distances = anomalies.select(folder_date(), "dist")
         found = distances.groupBy("folder_date").agg(F.count("*").alias("anomalies"), F.max("dist").alias("max_dist"))
         return counts.join(found, "folder_date", "left").fillna(0, ["anomalies"])
 

@@ -9,8 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from outskirts.model import Detector
-from outskirts.operators.scoring import Policy, fit_detector, judge
+from outskirts.model import ClusterModel, Detector
+from outskirts.operators.scoring import Policy, assign, fit_detector, judge
+from outskirts.operators.validation import require_scorable
 from outskirts.session import checkpointed, small_table
 from outskirts.sources.lines import read_records
 from outskirts.sources.models import load_detector, load_model
@@ -31,9 +32,10 @@ class Detection:
 
     def per_cluster(self) -> DataFrame:
         """Each cluster's ``test_rows``, and its ``anomalies`` as counted in the stored files."""
-        scored = small_table(self.anomalies.sparkSession, enumerate(self.cluster_rows), "prediction int, test_rows long")
-        stored = self.anomalies.groupBy("prediction").agg(F.count("*").alias("anomalies"))
-        return scored.join(F.broadcast(stored), "prediction", "left").fillna(0)
+        spark = self.anomalies.sparkSession
+        scored = small_table(spark, enumerate(self.cluster_rows), "prediction int, test_rows long")
+        one_row_per_cluster = self.anomalies.groupBy("prediction").agg(F.count("*").alias("anomalies"))
+        return scored.join(F.broadcast(one_row_per_cluster), "prediction", "left").fillna(0)
 
 
 def open_detector(spark: SparkSession, model_path: str, train: DataFrame | None, policy: Policy = "skip") -> Detector:
@@ -43,7 +45,9 @@ def open_detector(spark: SparkSession, model_path: str, train: DataFrame | None,
     return fit_detector(train, load_model(spark, model_path), policy)
 
 
-def detect(rows: DataFrame, detector: Detector, output: str, policy: Policy = "skip", checkpoint: bool = False) -> Detection:
+def detect(
+    rows: DataFrame, detector: Detector, output: str, policy: Policy = "skip", checkpoint: bool = False
+) -> Detection:
     """Write anomalies to ``output/outcome=anomaly`` and unscorable rows to ``output/outcome=set_aside``.
 
     It takes one scan and no shuffle. With ``checkpoint``, all judged rows are first kept in the shared
@@ -87,3 +91,13 @@ def detect_files(
     """The detection entry point: judge raw connection files, without their labels, against a saved model."""
     detector = open_detector(spark, model_path, train, policy)
     return detect(read_records(spark, test_paths).drop("label"), detector, output, policy, checkpoint)
+
+
+def assign_strictly(rows: DataFrame, model: ClusterModel, output: str, key: str) -> DataFrame:
+    """Write each row's ``key``, cluster and distance to ``output``, and return the fault report.
+
+    A single faulty row raises ``UnscorableInputError`` instead, before anything is written.
+    """
+    report = require_scorable(rows, model.encoding, key)
+    assign(rows, model).select(key, "prediction", "dist").write.mode("overwrite").parquet(output)
+    return report

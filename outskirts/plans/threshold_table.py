@@ -33,7 +33,13 @@ class ThresholdTable:
         """Enter a model's clusters with their training thresholds, unless the table has them already."""
         if self.read(model).isEmpty():
             clusters = cluster_distances(train, [model]).selectExpr(
-                "*", "max_dist AS first_threshold", "max_dist AS threshold", "NULL AS raised_on", "array() AS merged_days"
+                "model_name",
+                "prediction",
+                "row_count",
+                "max_dist AS first_threshold",
+                "max_dist AS threshold",
+                "NULL AS raised_on",
+                "array() AS merged_days",
             )
             self._table.upsert(clusters.coalesce(1), self._table.last_version() + 1)
 
@@ -54,19 +60,22 @@ class ThresholdTable:
         if any(day.model_name is None for day in pending):
             raise ConfigurationError(f"the threshold table has not been started for model {model.name}")
         days = sorted(day.received_date for day in pending)
-
-        by_day = Window.partitionBy("prediction").orderBy("received_date")
-        threshold_before = F.greatest("threshold", F.max("day_max").over(by_day.rowsBetween(Window.unboundedPreceding, -1)))
-        raising = additions.withColumn("raising_day", F.when(F.col("day_max") > threshold_before, F.col("received_date")))
-        after_each_day = raising.withColumns(
-            {
-                "row_count": F.col("row_count") + F.sum("day_rows").over(by_day),
-                "threshold": F.greatest("threshold", F.max("day_max").over(by_day)),
-                "raised_on": F.coalesce(F.max("raising_day").over(by_day), "raised_on"),
-                "merged_days": F.concat("merged_days", F.collect_list("received_date").over(by_day)),
-            }
-        )
         last = self._table.last_version()
         version = last + F.array_position(constant_array(map(str, days), "date"), F.col("received_date"))
-        self._table.upsert_each(after_each_day, version, range(last + 1, last + 1 + len(days)))
+        self._table.upsert_each(_after_each_day(additions), version, range(last + 1, last + 1 + len(days)))
         return days
+
+
+def _after_each_day(additions: DataFrame) -> DataFrame:
+    """Turn each day's addition, beside its cluster's stored row, into that row as it stands after the day."""
+    so_far = Window.partitionBy("prediction").orderBy("received_date")
+    before = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    raises = F.col("day_max") > F.greatest("threshold", F.max("day_max").over(before))
+    return additions.withColumn("raising_day", F.when(raises, F.col("received_date"))).withColumns(
+        {
+            "row_count": F.col("row_count") + F.sum("day_rows").over(so_far),
+            "threshold": F.greatest("threshold", F.max("day_max").over(so_far)),
+            "raised_on": F.coalesce(F.max("raising_day").over(so_far), "raised_on"),
+            "merged_days": F.concat("merged_days", F.collect_list("received_date").over(so_far)),
+        }
+    )

@@ -10,6 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from outskirts.functions.cells import is_blank
+from outskirts.functions.columns import quoted
+from outskirts.functions.validity import is_complete
 from outskirts.model import ClusterModel, Encoding, FeatureSpec
 from outskirts.operators.blocks import cached_blocks, uncached_blocks
 from outskirts.operators.kmeans import Fit, block_encoding, fit_kmeans, fit_models
@@ -19,10 +21,12 @@ from outskirts.operators.sampling import SAMPLE_SEED, draw_sample, is_drawn
 from outskirts.operators.scoring import model_scores
 from outskirts.operators.seeding import DEFAULT_SEED, FitRequest
 from outskirts.schema import CONNECTION_FEATURES
+from outskirts.session import spread
 from outskirts.sources.folders import read_days, recent_days
 from outskirts.sources.lines import parse_lines, read_lines
 from outskirts.sources.metrics import RunReport, Stopwatch, record_runs, run_history
 from outskirts.sources.models import find_model, load_model, save_model
+from outskirts.sources.spark_ml import kmeans_pipeline, load_spark_ml
 
 SWEEP_CLUSTER_COUNTS = tuple(range(20, 101, 10))
 
@@ -181,7 +185,27 @@ def train_sampled(
     return publish(rows.sparkSession, whole, destination, clock, sampled_rows=sampled.used_rows)
 
 
-def compare_techniques(rows: DataFrame, k: int, metrics_path: str, spec: FeatureSpec = CONNECTION_FEATURES) -> list[Fit]:
+def train_spark_ml(
+    rows: DataFrame, k: int, destination: str, spec: FeatureSpec = CONNECTION_FEATURES, seed: int = DEFAULT_SEED
+) -> Fit:
+    """Fit Spark ML's own pipeline and save it in Spark ML's format, for services that score without this library.
+
+    The returned fit holds the saved pipeline as it is taken over again, with thresholds from the same rows.
+    """
+    spec.require_in(rows.schema)
+    complete = spread(rows).where(is_complete(spec)).select(*map(quoted, spec.columns)).persist()
+    try:
+        pipeline = kmeans_pipeline(spec, k, seed).fit(complete)
+        pipeline.write().overwrite().save(destination)
+        model = load_spark_ml(destination, f"k{k}")
+        return Fit(model, model_totals(uncached_blocks(complete, spec), model), pipeline.stages[-1].summary.numIter)
+    finally:
+        complete.unpersist()
+
+
+def compare_techniques(
+    rows: DataFrame, k: int, metrics_path: str, spec: FeatureSpec = CONNECTION_FEATURES
+) -> list[Fit]:
     """Fit on the bare numbers, with one-hot categories, and with scaling as well, and record each fit."""
     clock, fits, reports = Stopwatch(), [], []
     with cached_blocks(rows, spec) as data:
@@ -194,7 +218,7 @@ def compare_techniques(rows: DataFrame, k: int, metrics_path: str, spec: Feature
         for fit in fit_models(data, [FitRequest(name, each, k, technique=name) for name, each in encodings.items()]):
             fits.append(fit)
             name = fit.model.name
-            reports.append(RunReport(name, name, k, fit.used_rows, fit.score, clock.began, clock.seconds))
+            reports.append(RunReport(name, name, k, fit.used_rows, fit.score, *clock.reading()))
     record_runs(rows.sparkSession, reports, metrics_path)
     return fits
 
@@ -202,10 +226,10 @@ def compare_techniques(rows: DataFrame, k: int, metrics_path: str, spec: Feature
 def report_scores(rows: DataFrame, models: Sequence[ClusterModel], metrics_path: str) -> DataFrame:
     """Score existing models in one scan, append a report for each, and return this run's reports."""
     spark, clock = rows.sparkSession, Stopwatch()
-    scores = {row.model_name: row for row in model_scores(rows, models).collect()}
+    techniques = {model.name: model.technique for model in models}
     reports = [
-        RunReport(m.name, m.technique, m.k, scores[m.name].scored_rows, scores[m.name].score, clock.began, clock.seconds)
-        for m in models
+        RunReport(row.model_name, techniques[row.model_name], row.k, row.scored_rows, row.score, *clock.reading())
+        for row in model_scores(rows, models).collect()
     ]
     record_runs(spark, reports, metrics_path)
     history = run_history(spark, metrics_path)

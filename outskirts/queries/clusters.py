@@ -86,9 +86,11 @@ CHOOSE_CLUSTER_COUNT_SQL = f"""
            row_number() OVER (ORDER BY score, k) = 1 AS is_best
     FROM (SELECT model_name, k, count(*) FILTER (train_rows = 0)::INT AS empty_clusters, avg(mean_dist) AS score
           FROM clusters GROUP BY ALL)
-    JOIN (SELECT model_name, sum(dist) AS dist_sum, sum(dist * dist) AS cost FROM trained GROUP BY ALL) USING (model_name)
+    JOIN (SELECT model_name, sum(dist) AS dist_sum, sum(dist * dist) AS cost
+          FROM trained GROUP BY ALL) USING (model_name)
     JOIN (SELECT model_name, sum(mean) AS test_means
-          FROM (SELECT model_name, prediction, avg(dist) AS mean FROM judged GROUP BY ALL) GROUP BY ALL) USING (model_name)
+          FROM (SELECT model_name, prediction, avg(dist) AS mean FROM judged GROUP BY ALL)
+          GROUP BY ALL) USING (model_name)
 """
 
 
@@ -112,7 +114,8 @@ def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MODEL_ROUND_TRIP_SQL = f"""
     SELECT model_name, prediction, center, coalesce(test_rows, 0) AS test_rows, coalesce(dist_sum, 0) AS dist_sum
-    FROM (SELECT model_name, unnest(range(len(centers)))::INT AS prediction, unnest(centers) AS center FROM saved_models)
+    FROM (SELECT model_name, unnest(range(len(centers)))::INT AS prediction, unnest(centers) AS center
+          FROM saved_models)
     LEFT JOIN (SELECT model_name, prediction, count(*) AS test_rows, sum(dist) AS dist_sum
                FROM {sql.assigned("test_connections", models="true")} GROUP BY ALL) USING (model_name, prediction)
 """

@@ -132,9 +132,9 @@ HOST_ANOMALY_SUMMARY_SQL = f"""
     services AS (
         SELECT host_id, first(service ORDER BY alarms DESC, service) AS top_service
         FROM (SELECT host_id, service, count(*) AS alarms FROM judged WHERE alarm GROUP BY ALL) GROUP BY ALL)
-    SELECT host_id, count(*) AS connections, count(*) FILTER (alarm) AS anomalies, anomalies / connections AS anomaly_rate,
-           min(received_at) FILTER (alarm) AS first_anomaly_at, max(received_at) FILTER (alarm) AS last_anomaly_at,
-           top_service
+    SELECT host_id, count(*) AS connections, count(*) FILTER (alarm) AS anomalies,
+           anomalies / connections AS anomaly_rate, min(received_at) FILTER (alarm) AS first_anomaly_at,
+           max(received_at) FILTER (alarm) AS last_anomaly_at, top_service
     FROM judged LEFT JOIN services USING (host_id) WHERE host_id IS NOT NULL GROUP BY host_id, top_service
 """
 

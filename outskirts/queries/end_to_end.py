@@ -45,8 +45,15 @@ def train_then_detect(spark: SparkSession, data_dir: str, k: int = 20) -> DataFr
     return _cluster_report(fit, found.per_cluster())
 
 
+def spark_ml_detection(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Fit and save Spark ML's own pipeline, take the saved copy over, and detect with it."""
+    inputs = Inputs(spark, data_dir)
+    fit = training.train_spark_ml(inputs.train, k, work_folder(spark, "spark-ml-model"))
+    return _cluster_report(fit, _test_counts(inputs.test, fit.detector))
+
+
 def configured_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and detect on order lines, named only by a configuration. Every fifth order trains; all others are tested."""
+    """Train and detect on order lines, named only by a configuration. Every fifth order trains; the rest are tested."""
     folder = work_folder(spark, "configured")
     config = JobConfig.from_settings(
         {

@@ -4,10 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outskirts.operators.evaluation import alarm_quality, label_confusion, label_entropy, recall_per_label, roc_areas
+from outskirts.operators.evaluation import (
+    alarm_quality,
+    alarm_quality_by_factor,
+    detection_delays,
+    label_confusion,
+    label_entropy,
+    recall_per_label,
+    roc_areas,
+)
 from outskirts.queries import sql
 from outskirts.queries.inputs import Inputs
 
+THRESHOLD_FACTORS = (0.1, 0.25, 0.5, 0.75, 1.0, 1.5, 2.0)
+
+_OUTCOMES = """
+    count(*) FILTER (alarm AND label <> 'benign') AS true_alarms,
+    count(*) FILTER (alarm AND label = 'benign') AS false_alarms,
+    count(*) FILTER (NOT alarm AND label <> 'benign') AS missed_attacks,
+    count(*) FILTER (NOT alarm AND label = 'benign') AS quiet_benign,
+    true_alarms / nullif(true_alarms + false_alarms, 0) AS alarm_precision,
+    true_alarms / nullif(true_alarms + missed_attacks, 0) AS attack_recall,
+    false_alarms / nullif(false_alarms + quiet_benign, 0) AS false_alarm_rate
+"""
+
 
 def cluster_label_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each saved model by how well its clusters keep the training labels apart."""
@@ -52,14 +72,41 @@ def detection_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DETECTION_QUALITY_SQL = f"""
     WITH {sql.judged(models="true")}
-    SELECT model_name, count(*) FILTER (alarm AND label <> 'benign') AS true_alarms,
-           count(*) FILTER (alarm AND label = 'benign') AS false_alarms,
-           count(*) FILTER (NOT alarm AND label <> 'benign') AS missed_attacks,
-           count(*) FILTER (NOT alarm AND label = 'benign') AS quiet_benign,
-           true_alarms / nullif(true_alarms + false_alarms, 0) AS alarm_precision,
-           true_alarms / nullif(true_alarms + missed_attacks, 0) AS attack_recall,
-           false_alarms / nullif(false_alarms + quiet_benign, 0) AS false_alarm_rate
-    FROM saved_models LEFT JOIN judged USING (model_name) GROUP BY model_name
+    SELECT model_name, {_OUTCOMES} FROM saved_models LEFT JOIN judged USING (model_name) GROUP BY model_name
+"""
+
+
+def threshold_factor_curve(
+    spark: SparkSession, data_dir: str, factors: tuple[float, ...] = THRESHOLD_FACTORS
+) -> DataFrame:
+    """What tightening or loosening all thresholds by one factor would gain in hits and cost in false alarms."""
+    inputs = Inputs(spark, data_dir)
+    return alarm_quality_by_factor(inputs.test, inputs.deployed_detector(), factors)
+
+
+THRESHOLD_FACTOR_CURVE_SQL = f"""
+    WITH {sql.judged()},
+    tried AS (SELECT label, unnest({list(THRESHOLD_FACTORS)}::DOUBLE[]) AS factor, dist, threshold FROM judged)
+    SELECT factor, {_OUTCOMES} FROM (SELECT *, dist > threshold * factor AS alarm FROM tried) GROUP BY factor
+"""
+
+
+def attack_detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each kind of attack: how many of its daily episodes against a host are noticed at all, and how soon."""
+    inputs = Inputs(spark, data_dir)
+    return detection_delays(inputs.test, inputs.deployed_detector())
+
+
+ATTACK_DETECTION_DELAY_SQL = f"""
+    WITH {sql.judged(sql.DISTINCT_TESTS)},
+    episodes AS (
+        SELECT label, (min(epoch_us(started_at)) FILTER (alarm) - min(epoch_us(started_at))) / 1e6 AS delay
+        FROM test_connections LEFT JOIN (SELECT conn_id, alarm FROM judged) USING (conn_id)
+        WHERE label <> 'benign' AND host_id IS NOT NULL AND started_at IS NOT NULL
+        GROUP BY label, host_id, started_at::DATE)
+    SELECT label, count(*) AS episodes, count(delay) AS detected_episodes, avg(delay) AS mean_delay_s,
+           max(delay) AS max_delay_s
+    FROM episodes GROUP BY label
 """
 
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outskirts.errors import UnscorableInputError
 from outskirts.functions.validity import has_finite_numbers, is_complete
 from outskirts.model import FeatureSpec
 from outskirts.operators.preparation import (
@@ -19,11 +22,14 @@ from outskirts.operators.preparation import (
 )
 from outskirts.operators.sampling import SAMPLE_SEED, draw_sample, measure_dataset
 from outskirts.operators.sparse import sparse_features
-from outskirts.operators.validation import fault_report
+from outskirts.plans.detection import assign_strictly
 from outskirts.plans.training import SWEEP_CLUSTER_COUNTS
 from outskirts.queries import sql
 from outskirts.queries.inputs import Inputs
 from outskirts.schema import CONNECTION_FEATURES
+from outskirts.session import work_folder
+
+log = logging.getLogger(__name__)
 
 
 def _prepared_sql(categories: tuple[str, ...] = sql.CATEGORIES, condition: str = sql.COMPLETE) -> str:
@@ -74,16 +80,22 @@ DATASET_SIZE_SQL = " UNION ALL ".join(
 )
 
 
-def sample_training_rows(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = SAMPLE_SEED) -> DataFrame:
+def sample_training_rows(
+    spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = SAMPLE_SEED
+) -> DataFrame:
     """A repeatable random share of the training connections, drawn without replacement."""
     sample = draw_sample(Inputs(spark, data_dir).train, fraction, seed, key="conn_id")
     return sample.rows.select("conn_id", "service", "src_bytes", "label")
 
 
 def strict_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each feature, the test rows that would stop scoring under the strict policy."""
+    """Score the test rows under the strict policy, and report for each feature what, if anything, stops that."""
     inputs = Inputs(spark, data_dir)
-    return fault_report(inputs.test, inputs.deployed_model().encoding, key="conn_id")
+    try:
+        return assign_strictly(inputs.test, inputs.deployed_model(), work_folder(spark, "strict"), key="conn_id")
+    except UnscorableInputError as refusal:
+        log.info("%s", refusal)
+        return refusal.report
 
 
 _CHECKS = " UNION ALL ".join(

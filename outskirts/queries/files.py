@@ -49,7 +49,9 @@ QUARANTINE_MALFORMED_LINES_SQL = f"""
 """
 
 
-def compact_dated_folders(spark: SparkSession, data_dir: str, base_date: date = date(2024, 3, 2), days: int = 7) -> DataFrame:
+def compact_dated_folders(
+    spark: SparkSession, data_dir: str, base_date: date = date(2024, 3, 2), days: int = 7
+) -> DataFrame:
     """Load the raw test folders of the days before ``base_date``, save them as Parquet and return that table."""
     base = Inputs(spark, data_dir).raw_folders("test_lines")
     return compact_days(spark, base, base_date, days, work_folder(spark, "compacted"))
@@ -131,15 +133,17 @@ def save_with_modes(spark: SparkSession, data_dir: str) -> DataFrame:
             if error.getCondition() != "PATH_ALREADY_EXISTS":
                 raise
             refused = True
-        held = load(spark, folder, schema=CONNECTION_SCHEMA).agg(F.count("*"), F.countDistinct("conn_id"), _src_bytes_sum())
-        steps.append((step, mode, refused, *held.first()))
+        stored = load(spark, folder, schema=CONNECTION_SCHEMA)
+        figures = stored.agg(F.count("*"), F.countDistinct("conn_id"), _src_bytes_sum()).first()
+        steps.append((step, mode, refused, *figures))
     schema = "step int, write_mode string, refused boolean, row_count long, conn_ids long, src_bytes_sum long"
     return small_table(spark, steps, schema)
 
 
 SAVE_WITH_MODES_SQL = """
     SELECT step, ['overwrite', 'append', 'ignore', 'error', 'overwrite'][step] AS write_mode, step = 4 AS refused,
-           count(*) AS row_count, count(DISTINCT conn_id) AS conn_ids, coalesce(sum(src_bytes), 0)::BIGINT AS src_bytes_sum
+           count(*) AS row_count, count(DISTINCT conn_id) AS conn_ids,
+           coalesce(sum(src_bytes), 0)::BIGINT AS src_bytes_sum
     FROM (SELECT unnest([1, 2, 3, 4]) AS step, conn_id, src_bytes FROM train_connections
           UNION ALL SELECT unnest([2, 3, 4, 5]), conn_id, src_bytes FROM test_connections)
     GROUP BY step

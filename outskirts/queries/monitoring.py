@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outskirts.operators.drift import numeric_drift, share_drift, unlisted_categories
+from outskirts.operators.drift import cluster_moves, numeric_drift, share_drift, unlisted_categories
 from outskirts.operators.thresholds import alarms_against_other_days, quantile_alarms, rolling_alarms
 from outskirts.plans.threshold_table import ThresholdTable
 from outskirts.queries import sql
-from outskirts.queries.inputs import Inputs
+from outskirts.queries.inputs import DEPLOYED_MODEL, FORMER_MODEL, Inputs
 from outskirts.schema import BENIGN, CONNECTION_FEATURES
 from outskirts.session import work_folder
 
@@ -37,7 +37,9 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return numeric_drift(inputs.train, inputs.test, CONNECTION_FEATURES)
 
 
-_NUMBERS = f"received_at::DATE AS received_date, unnest({list(sql.NUMBERS)}) AS field, unnest({sql.NUMBER_LIST}) AS entry"
+_NUMBERS = f"""
+    received_at::DATE AS received_date, unnest({list(sql.NUMBERS)}) AS field, unnest({sql.NUMBER_LIST}) AS entry
+"""
 FEATURE_DRIFT_SQL = f"""
     WITH baseline AS (
         SELECT field, avg(entry) AS train_mean, min(entry) AS lowest, max(entry) AS highest,
@@ -69,6 +71,29 @@ CLUSTER_SHARE_DRIFT_SQL = f"""
 """
 
 
+def cluster_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How test traffic moves from the former model's clusters to the deployed one's, so that names can follow it."""
+    inputs = Inputs(spark, data_dir)
+    return cluster_moves(inputs.test, *inputs.models(FORMER_MODEL, DEPLOYED_MODEL))
+
+
+CLUSTER_MIGRATION_SQL = f"""
+    WITH moves AS (
+        SELECT former.prediction AS old_prediction, deployed.prediction AS new_prediction, count(*) AS row_count
+        FROM test_connections
+        LEFT JOIN {sql.assigned(sql.DISTINCT_TESTS, models="model_name = 'old_k40'")} AS former USING (conn_id)
+        LEFT JOIN {sql.assigned(sql.DISTINCT_TESTS)} AS deployed USING (conn_id)
+        GROUP BY ALL),
+    successors AS (
+        SELECT old_prediction, first(new_prediction ORDER BY row_count DESC, new_prediction) AS successor
+        FROM moves WHERE new_prediction IS NOT NULL GROUP BY ALL)
+    SELECT old_prediction, new_prediction, row_count,
+           row_count / sum(row_count) OVER (PARTITION BY old_prediction) AS old_share,
+           coalesce(new_prediction = successor, false) AS is_successor
+    FROM moves LEFT JOIN successors USING (old_prediction)
+"""
+
+
 def upsert_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a stored threshold table from training and merge in each test day's benign traffic."""
     inputs, table = Inputs(spark, data_dir), ThresholdTable(spark, work_folder(spark, "thresholds"))
@@ -108,7 +133,9 @@ ROLLING_THRESHOLD_DETECTION_SQL = f"""
 """
 
 
-def quantile_thresholds(spark: SparkSession, data_dir: str, permilles: tuple[int, ...] = (950, 990, 999, 1000)) -> DataFrame:
+def quantile_thresholds(
+    spark: SparkSession, data_dir: str, permilles: tuple[int, ...] = (950, 990, 999, 1000)
+) -> DataFrame:
     """Compare the largest training distance with exact high quantiles, which one extreme row cannot inflate."""
     inputs = Inputs(spark, data_dir)
     return quantile_alarms(inputs.train, inputs.test, inputs.deployed_model(), permilles)

@@ -41,7 +41,8 @@ def assigned(rows: str, models: str = DEPLOYED, keep_unknown: bool = False) -> s
     """Scorable rows under the saved models that meet ``models``, with ``prediction`` and ``dist``."""
     chosen = f"(SELECT * FROM saved_models WHERE {models})"
     return f"""(
-        SELECT * EXCLUDE (dists), (list_position(dists, list_min(dists)) - 1)::INT AS prediction, list_min(dists) AS dist
+        SELECT * EXCLUDE (dists), (list_position(dists, list_min(dists)) - 1)::INT AS prediction,
+               list_min(dists) AS dist
         FROM (SELECT * EXCLUDE (centers), [list_distance(features, center) FOR center IN centers] AS dists
               FROM {vectors(rows, chosen, FINITE if keep_unknown else f"{FINITE} AND {LISTED}")}))"""
 

@@ -22,13 +22,17 @@ def train_sweep_from_csv(spark: SparkSession, data_dir: str, fraction: float = 1
     files, folder = Inputs(spark, data_dir).raw_folders("train_lines"), work_folder(spark, "sweep")
     sweep = training.sweep_files(spark, files, f"{folder}/models", fraction, metrics_path=f"{folder}/metrics")
     total_rows = F.lit(sweep.total_rows).cast("long").alias("total_rows")
-    return fit_table(spark, sweep.fits).select("k", "prediction", "center", "train_rows", "mean_dist", total_rows, "used_rows")
+    return fit_table(spark, sweep.fits).select(
+        "k", "prediction", "center", "train_rows", "mean_dist", total_rows, "used_rows"
+    )
 
 
 def train_model(spark: SparkSession, data_dir: str, k: int = 40) -> DataFrame:
     """Fit and save one model from the typed training table, and describe the copy that is loaded back."""
     fit = training.train(Inputs(spark, data_dir).train, k, work_folder(spark, "model"))
-    return fit_table(spark, [fit]).select("prediction", "center", "train_rows", "mean_dist", "threshold", "used_rows", "slots")
+    return fit_table(spark, [fit]).select(
+        "prediction", "center", "train_rows", "mean_dist", "threshold", "used_rows", "slots"
+    )
 
 
 def resume_training_sweep(spark: SparkSession, data_dir: str, stop_after: int = 40) -> DataFrame:
@@ -51,7 +55,9 @@ def retrain_on_recent_days(
     base, folder = Inputs(spark, data_dir).raw_folders("train_lines"), work_folder(spark, "retrained")
     fit = training.retrain_recent(spark, base, base_date, days, f"{folder}/model", k, f"{folder}/metrics")
     folders = F.lit(fit.model.facts["folders"]).alias("folders")
-    return fit_table(spark, [fit]).select("prediction", "center", "train_rows", "threshold", "used_rows", folders, "slots")
+    return fit_table(spark, [fit]).select(
+        "prediction", "center", "train_rows", "threshold", "used_rows", folders, "slots"
+    )
 
 
 def train_on_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1, k: int = 20) -> DataFrame:
@@ -59,7 +65,9 @@ def train_on_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1, k
     train = Inputs(spark, data_dir).train
     fit = training.train_sampled(train, k, work_folder(spark, "sampled-model"), fraction, key="conn_id")
     sampled_rows = F.lit(fit.model.facts["sampled_rows"]).cast("long").alias("sampled_rows")
-    return fit_table(spark, [fit]).select("prediction", "center", "train_rows", "threshold", "cost", "used_rows", sampled_rows)
+    return fit_table(spark, [fit]).select(
+        "prediction", "center", "train_rows", "threshold", "cost", "used_rows", sampled_rows
+    )
 
 
 def compare_preparations(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:

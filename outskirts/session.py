@@ -22,6 +22,8 @@ MAX_CONCURRENT_JOBS = 8
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Plans over dozens of features generate long methods, and the JVM does not compile those above 8000 bytes.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -30,7 +32,7 @@ _DEFAULT_SETTINGS = {
 
 
 def build_session(name: str = "outskirts", settings: Mapping[str, Any] | None = None) -> SparkSession:
-    """A session in UTC that keeps streaming state on disk. Master and sizes come from ``settings`` or spark-submit."""
+    """A session in UTC that keeps streaming state on disk. Master and sizes come from spark-submit or ``settings``."""
     return SparkSession.builder.appName(name).config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
@@ -67,10 +69,15 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def partition_count(rows: DataFrame) -> int:
+    """The number of tasks that read ``rows``. Asking without columns spares Spark compiling the whole plan."""
+    return rows.select().rdd.getNumPartitions()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core some rows ahead of costly per-row work. Large inputs are left unshuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    return rows.repartition(cores) if 2 * partition_count(rows) <= cores else rows
 
 
 def run_concurrently[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:

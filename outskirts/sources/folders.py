@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import date, timedelta
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,16 +14,6 @@ from outskirts.session import small_table, work_folder
 from outskirts.sources.lines import read_lines
 from outskirts.sources.storage import Folder
 
-# A restored file is cut after this many line numbers, so that no task has to write a huge one alone.
-LINES_PER_PIECE = 4_000_000
-
-
-class StagedFile(NamedTuple):
-    """A written file that waits to be moved to ``name`` below the base of the dated folders."""
-
-    path: str
-    name: str
-
 
 def day_folder(day: date) -> str:
     return f"{day.year:04d}/{day.month:02d}/{day.day:02d}"
@@ -90,43 +79,22 @@ def folder_windows(archive: DataFrame, days: int) -> DataFrame:
     )
 
 
-def stage_files(archive: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> list[StagedFile]:
-    """Write an archive of ``line_id``, ``folder_date``, ``file_name`` and ``line`` back to text files.
+def stage_lines(archive: DataFrame, part: Column) -> dict[str, str]:
+    """Write each ``line`` to a text file in the shared work folder, and return the folder of every ``part``.
 
-    A name that readers would hide, decompress or take for a path is replaced by its digest.
+    Rebalancing gives a small part one file and splits a large one over as many tasks as its size needs.
     """
-    spark = archive.sparkSession
-    staging = work_folder(spark, "staged-lines")
-    name = F.when(F.col("file_name").rlike(r"^[A-Za-z0-9][\w-]{0,99}\.csv\z"), F.col("file_name")).otherwise(
-        F.concat(F.md5("file_name"), F.lit(".csv"))
-    )
-    tasks = max(spark.sparkContext.defaultParallelism, archive.rdd.getNumPartitions())
-    (
-        archive.withColumn("file", F.concat_ws("-", "folder_date", name))
-        .repartition(tasks, "file", F.expr(f"line_id div {lines_per_piece}"))
-        .sortWithinPartitions("file", "line_id")
-        .select("file", "line")
-        .write.partitionBy("file")
-        .text(staging)
-    )
-    staged, folder = [], Folder(spark, staging)
-    for entry in folder.names():
-        if entry.startswith("file="):
-            stem = entry.removeprefix("file=").replace("-", "/", 3).removesuffix(".csv")
-            for piece, part in enumerate(folder.names(entry)):
-                staged.append(StagedFile(f"{staging}/{entry}/{part}", f"{stem}.{piece}.csv" if piece else f"{stem}.csv"))
-    return staged
-
-
-def deliver_files(spark: SparkSession, files: Iterable[StagedFile], base: str) -> None:
-    folder = Folder(spark, base)
-    folder.create()
-    for file in files:
-        folder.move_in(file.path, file.name)
+    staging = Folder(archive.sparkSession, work_folder(archive.sparkSession, "staged-lines"))
+    lines = archive.select(part.alias("part"), "line").hint("rebalance", "part")
+    lines.write.partitionBy("part").text(staging.path)
+    parts = [name for name in staging.names() if name.startswith("part=")]
+    return {name.removeprefix("part="): f"{staging.path}/{name}" for name in parts}
 
 
 def restore_folders(archive: DataFrame) -> str:
-    """Lay an archive of lines out as dated folders in the shared work folder, and return their base."""
-    base = work_folder(archive.sparkSession, "dated-folders")
-    deliver_files(archive.sparkSession, stage_files(archive), base)
-    return base
+    """Lay an archive of ``folder_date`` and ``line`` out as dated folders, and return their base."""
+    base = Folder(archive.sparkSession, work_folder(archive.sparkSession, "dated-folders"))
+    base.create()
+    for day, staged in stage_lines(archive, F.col("folder_date")).items():
+        base.move_in(staged, day_folder(date.fromisoformat(day)))
+    return base.path

@@ -13,7 +13,9 @@ from outskirts.session import small_table
 from outskirts.sources.files import save
 from outskirts.sources.storage import Folder
 
-_SCHEMA = "model_name string, technique string, k int, scored_rows long, score double, run_ts timestamp, duration_s double"
+_SCHEMA = """
+    model_name string, technique string, k int, scored_rows long, score double, run_ts timestamp, duration_s double
+"""
 
 
 class RunReport(NamedTuple):
@@ -37,10 +39,15 @@ class Stopwatch:
     def seconds(self) -> float:
         return time.monotonic() - self._start
 
+    def reading(self) -> tuple[datetime, float]:
+        """The ``run_ts`` and ``duration_s`` of a report made now."""
+        return self.began, self.seconds
+
 
 def record_runs(spark: SparkSession, reports: Sequence[RunReport], path: str) -> None:
     """Append, as one file, the reports that the history lacks. A model and its run's start identify a report."""
-    unrecorded = small_table(spark, reports, _SCHEMA).join(run_history(spark, path), ["model_name", "run_ts"], "left_anti")
+    recorded = run_history(spark, path)
+    unrecorded = small_table(spark, reports, _SCHEMA).join(recorded, ["model_name", "run_ts"], "left_anti")
     save(unrecorded.select(*RunReport._fields), path, mode="append", max_files=1)
 
 

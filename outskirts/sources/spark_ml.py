@@ -1,17 +1,55 @@
-"""Take over models that were fitted and saved as Spark ML pipelines."""
+"""Spark ML pipelines: the standard one for this kind of model, and taking over a fitted one."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from itertools import accumulate
 
 import numpy as np
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.clustering import KMeansModel
-from pyspark.ml.feature import OneHotEncoderModel, StandardScalerModel, StringIndexerModel, VectorAssembler
+from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.feature import (
+    OneHotEncoder,
+    OneHotEncoderModel,
+    SQLTransformer,
+    StandardScaler,
+    StandardScalerModel,
+    StringIndexer,
+    StringIndexerModel,
+    VectorAssembler,
+)
 
 from outskirts.errors import InvalidModelError
+from outskirts.functions.columns import quoted
 from outskirts.model import ClusterModel, Encoding, FeatureSpec
 
+# Spark ML's one-hot encoder fails on empty text, so it is given a marked copy of each categorical column.
+_VALUE_MARK = "="
+_COLUMN_MARK = "_marked"
+
+# A categorical column and its values by index.
+_Listing = tuple[str, tuple[str, ...]]
+
+
+def kmeans_pipeline(spec: FeatureSpec, k: int, seed: int) -> Pipeline:
+    """Index, one-hot encode, assemble, scale and cluster with Spark ML's own stages. It needs complete rows."""
+    marked, indexes, vectors = (
+        [f"{name}{suffix}" for name in spec.categorical] for suffix in (_COLUMN_MARK, "_index", "_vec")
+    )
+    encoders = [
+        SQLTransformer(statement=_marking_statement(spec.categorical)),
+        StringIndexer(inputCols=marked, outputCols=indexes),
+        OneHotEncoder(inputCols=indexes, outputCols=vectors, dropLast=False),
+    ]
+    return Pipeline(
+        stages=[
+            *(encoders if spec.categorical else []),
+            VectorAssembler(inputCols=[*spec.numeric, *vectors], outputCol="features_vector"),
+            StandardScaler(inputCol="features_vector", outputCol="features", withStd=True, withMean=False),
+            KMeans(k=k, seed=seed, solver="block"),
+        ]
+    )
+
 
 def load_spark_ml(path: str, name: str = "imported") -> ClusterModel:
     """Load a saved chain of indexers, one-hot encoders, assembler, scaler and K-means as a model that assigns alike.
@@ -41,8 +79,15 @@ def load_spark_ml(path: str, name: str = "imported") -> ClusterModel:
     return ClusterModel(encoding, np.array(kmeans.clusterCenters())[:, order], name)
 
 
-def _one_hot_columns(stages: list[Transformer]) -> dict[str, tuple[str, tuple[str, ...]]]:
+def _marking_statement(columns: Iterable[str]) -> str:
+    copies = (f"concat('{_VALUE_MARK}', {quoted(name)}) AS {quoted(name + _COLUMN_MARK)}" for name in columns)
+    return f"SELECT *, {', '.join(copies)} FROM __THIS__"
+
+
+def _one_hot_columns(stages: list[Transformer]) -> dict[str, _Listing]:
     """For each one-hot output column: the raw column behind it and that column's values by index."""
+    if stages and isinstance(stages[0], SQLTransformer):
+        return _without_marks(stages[0], _one_hot_columns(stages[1:]))
     indexed, encoded = {}, {}
     for stage in stages:
         if isinstance(stage, StringIndexerModel):
@@ -55,6 +100,16 @@ def _one_hot_columns(stages: list[Transformer]) -> dict[str, tuple[str, tuple[st
     return encoded
 
 
+def _without_marks(marking: SQLTransformer, marked: dict[str, _Listing]) -> dict[str, _Listing]:
+    plain = {
+        output: (source.removesuffix(_COLUMN_MARK), tuple(value.removeprefix(_VALUE_MARK) for value in values))
+        for output, (source, values) in marked.items()
+    }
+    if marking.getStatement() != _marking_statement(source for source, _ in plain.values()):
+        raise InvalidModelError("an SQL stage that changes the features cannot be imported")
+    return plain
+
+
 def _column_pairs(stage: StringIndexerModel | OneHotEncoderModel) -> list[tuple[str, str]]:
     if stage.isSet("inputCols"):
         return list(zip(stage.getInputCols(), stage.getOutputCols()))

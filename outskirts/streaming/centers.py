@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from outskirts.functions.columns import received_date
 from outskirts.model import ClusterModel
 from outskirts.operators.blocks import cached_blocks
-from outskirts.operators.passes import cluster_totals
+from outskirts.operators.passes import ClusterTotals, cluster_totals
 from outskirts.session import small_table
 from outskirts.sources.models import find_model, load_model, save_model
 
@@ -40,6 +40,9 @@ class _OpenDay:
     def facts(self) -> dict[str, Any]:
         return {name: value.tolist() if isinstance(value, np.ndarray) else value for name, value in vars(self).items()}
 
+    def plus(self, totals: ClusterTotals) -> _OpenDay:
+        return replace(self, day_rows=self.day_rows + totals.rows, day_sums=self.day_sums + totals.vector_sums)
+
     def applied(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Centers, weights and update counts with the day's rows taken in. A center without rows stays."""
         weights, hit = self.weights + self.day_rows, self.day_rows > 0
@@ -80,8 +83,7 @@ class MovingCenters:
                     continue
                 if day > state.day:
                     state = _OpenDay.begin(day, *state.applied())
-                totals = cluster_totals(data.only([day]), {day: model.moved_to(state.centers)})[day]
-                state = replace(state, day_rows=state.day_rows + totals.rows, day_sums=state.day_sums + totals.vector_sums)
+                state = state.plus(cluster_totals(data.only([day]), {day: model.moved_to(state.centers)})[day])
                 self._save(model, state, [batch_id, day])
 
     def read(self) -> DataFrame:

@@ -32,7 +32,11 @@ class HourlyCounts:
         counts = (
             drop_copies(judged.select("conn_id", "started_at", "protocol_type", "dist", "anomaly"))
             .groupBy(F.window("started_at", "1 hour")["start"].alias("hour_start"), "protocol_type")
-            .agg(F.count("*").alias("connections"), F.sum("anomaly").alias("anomalies"), F.max("dist").alias("max_dist"))
+            .agg(
+                F.count("*").alias("connections"),
+                F.sum("anomaly").alias("anomalies"),
+                F.max("dist").alias("max_dist"),
+            )
         )
         return upsert_sink(counts, self._table(), f"{self.path}/progress", "update")
 

@@ -33,12 +33,14 @@ class Space:
     def fitted(cls, rows: Sequence[dict], spec: FeatureSpec = CONNECTION_FEATURES, scaled: bool = True) -> Space:
         rows = complete(rows, spec)
         counts = {name: Counter(row[name] for row in rows) for name in spec.categorical}
-        space = cls(spec, {name: sorted(seen, key=lambda value: (-seen[value], value)) for name, seen in counts.items()})
+        lists = {name: sorted(seen, key=lambda value: (-seen[value], value)) for name, seen in counts.items()}
+        space = cls(spec, lists)
         raw = space.vectors(rows)
         return replace(space, stds=np.where(np.ptp(raw, axis=0) > 0, raw.std(axis=0, ddof=1), 0)) if scaled else space
 
     def scorable(self, rows: Sequence[dict]) -> list[dict]:
-        return [row for row in complete(rows, self.spec) if all(row[name] in known for name, known in self.lists.items())]
+        rows = complete(rows, self.spec)
+        return [row for row in rows if all(row[name] in known for name, known in self.lists.items())]
 
     def vectors(self, rows: Sequence[dict]) -> np.ndarray:
         slots = [(name, value) for name, known in self.lists.items() for value in known]

@@ -1,14 +1,13 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
 from outskirts.session import build_session
-
-pytest.register_assert_rewrite("tests.comparing", "tests.brute_force")
+from tests.odd_tables import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +24,20 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
+    """Changes a session setting for the length of one test."""
+    former: dict[str, str] = {}
+
+    def change(name: str, value: str) -> None:
+        former.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in former.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -32,8 +45,6 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
-    from tests.odd_tables import write_tables
-
     folder = tmp_path_factory.mktemp("odd-tables")
     write_tables(folder)
     return str(folder)

@@ -22,8 +22,8 @@ from tests.brute_force import Space, lloyd
 INTS = [field.name for field in RECORD_SCHEMA if field.dataType.simpleString() == "int"]
 RATES = [field.name for field in RECORD_SCHEMA if field.dataType.simpleString() == "double"]
 ODD_TEXTS = [
-    *("", " ", "Web", "web ", " web", "a|b", "a,b", 'say "hi"', '"', "back\\slash\\", "it's", "#hash", "null", "x" * 5000),
-    *("café", "café", "～", "\U0001f600", "two\nlines", "two\r\nlines", "return\r", "tab\t"),
+    *("", " ", "Web", "web ", " web", "a|b", "a,b", 'say "hi"', '"', "back\\slash\\", "it's"),
+    *("#hash", "null", "x" * 5000, "café", "café", "～", "\U0001f600", "two\nlines", "two\r\nlines", "return\r", "tab\t"),
 ]
 ODD_CELLS = [
     *("", '""', "n/a", "3.5", " 7", "7 ", "+7", "-0", "007", "2147483648", "-2147483648", "1e3", "1d", "0x10", "0x1p3"),
@@ -59,7 +59,8 @@ def connections(random: Random, count: int, first_id: int, first_day: datetime,
         day = random.choice([day for day in range(days) if day != 3])
         received = first_day + timedelta(days=day, minutes=5 * random.randrange(40))
         delay = random.choice([timedelta(0), timedelta(0), timedelta(microseconds=-1), timedelta(days=day)])
-        known = {"conn_id": first_id + 3 * number, "host_id": random.choice([7, random.randrange(5), random.randrange(120)])}
+        host = random.choice([7, random.randrange(5), random.randrange(120)])
+        known = {"conn_id": first_id + 3 * number, "host_id": host}
         times = {"started_at": received - delay, "received_at": received}
         rows.append(known | times | record(random) | (faults[number] if number < len(faults) else {}))
     return rows
@@ -127,17 +128,22 @@ def order_lines(random: Random) -> list[dict]:
 
 def embeddings(random: Random) -> list[dict]:
     vectors = [[random.gauss(0, 1) for _ in range(64)] for _ in range(300)]
-    faulty = [None, [], vectors[0][:63], [*vectors[0], 1.0], *([odd, *vectors[0][1:]] for odd in (None, math.nan, math.inf))]
+    faulty = [None, [], vectors[0][:63], [*vectors[0], 1.0]]
+    faulty += [[odd, *vectors[0][1:]] for odd in (None, math.nan, math.inf)]
     vectors += [vector for vector in [*faulty, vectors[0], vectors[0]] for _ in range(5)]
     return [{"vec_id": number, "embedding": vector, "label": 0} for number, vector in enumerate(vectors)]
 
 
 def write_tables(folder: Path) -> None:
     random = Random(7)
-    train = connections(random, 800, 1, datetime(2024, 1, 18), days=10) + connections(random, 200, 5000, datetime(2024, 2, 19), 3)
+    train = connections(random, 800, 1, datetime(2024, 1, 18), days=10)
+    train += connections(random, 200, 5000, datetime(2024, 2, 19), days=3)
     train += [train[500] | {"conn_id": 10_000 + number} for number in range(500)]
     test = connections(random, 700, 50_000, datetime(2024, 2, 22), days=11)
-    test += [row | {name: known[name] for name in RECORD_SCHEMA.names} | {"conn_id": -row["conn_id"]} for row, known in zip(test[::4], train)]
+    test += [
+        row | {name: known[name] for name in RECORD_SCHEMA.names} | {"conn_id": -row["conn_id"]}
+        for row, known in zip(test[::4], train)
+    ]
     test = [row | {"hot": 900, "num_outbound_cmds": 3} if number % 4 == 1 else row for number, row in enumerate(test)]
     test += random.sample(test, 40) + [test[301]] * 450
     tables = {

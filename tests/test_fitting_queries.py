@@ -58,11 +58,13 @@ def test_resumed_sweep(spark, odd_dir):
     for model in models:
         centers = np.array(model["centers"])
         assert_well_fitted(centers, vectors, model["k"])
-        assert (model["used_rows"], model["score"]) == pytest.approx((len(vectors), slow.measures(centers, vectors)["score"][0]))
+        assert model["used_rows"] == len(vectors)
+        assert model["score"] == pytest.approx(slow.measures(centers, vectors)["score"][0])
 
 
 def test_retraining_reads_only_the_recent_days(spark, odd_dir):
-    recent = [row for row in records(odd_dir, "train_lines") if date(2023, 12, 26) <= row["folder_date"] < date(2024, 1, 25)]
+    train = records(odd_dir, "train_lines")
+    recent = [row for row in train if date(2023, 12, 26) <= row["folder_date"] < date(2024, 1, 25)]
     clusters = result(training.retrain_on_recent_days, spark, odd_dir)
     assert_sound_fit(clusters, 20, recent)
     assert set(column(clusters, "folders")) == {len(set(column(recent, "folder_date")))}
@@ -75,7 +77,8 @@ def test_centers_from_a_sample_cost_little_more_than_a_full_fit(spark, sample_di
     centers = assert_describes(clusters, vectors)
     full_fit, _ = slow.lloyd(vectors, centers)
     assert abs(clusters[0]["sampled_rows"] - len(vectors) / 10) < 1.5 * len(vectors) ** 0.5
-    assert sum(column(clusters, "cost")) < min(cost_of_one_center(vectors), 1.3 * sum(slow.measures(full_fit, vectors)["cost"]))
+    full_cost = sum(slow.measures(full_fit, vectors)["cost"])
+    assert sum(column(clusters, "cost")) < min(cost_of_one_center(vectors), 1.3 * full_cost)
 
 
 def test_three_preparations(spark, data_dir):
@@ -118,7 +121,8 @@ def test_start_from_the_commonest_services(spark, data_dir):
     train, test = slow.complete(slow.read(data_dir, "train_connections")), slow.read(data_dir, "test_connections")
     space = Space.fitted(train)
     vectors, services = space.vectors(train), np.array(column(train, "service"), dtype=object)
-    centers, _ = slow.lloyd(vectors, np.array([vectors[services == name].mean(axis=0) for name in space.lists["service"][:20]]))
+    starts = np.array([vectors[services == name].mean(axis=0) for name in space.lists["service"][:20]])
+    centers, _ = slow.lloyd(vectors, starts)
     clusters = result(end_to_end.seeded_kmeans_detection, spark, data_dir)
     np.testing.assert_allclose(assert_describes(clusters, vectors, space.vectors(test)), centers, atol=1e-9)
 
@@ -138,7 +142,8 @@ def test_another_schema_by_configuration(spark, odd_dir):
 
 def test_ready_made_vectors(spark, odd_dir):
     spec = FeatureSpec(tuple(map(str, range(64))))
-    rows = [row | dict(zip(spec.numeric, row["embedding"])) for row in slow.read(odd_dir, "embeddings") if len(row["embedding"] or ()) == 64]
+    full_length = [row for row in slow.read(odd_dir, "embeddings") if len(row["embedding"] or ()) == 64]
+    rows = [row | dict(zip(spec.numeric, row["embedding"])) for row in full_length]
     train, test = ([row for row in rows if (row["vec_id"] % 5 == 0) == trains] for trains in (True, False))
     assert_sound_fit(result(end_to_end.embedding_anomalies, spark, odd_dir), 10, train, test, spec, scaled=False)
 
@@ -148,7 +153,13 @@ def test_benign_only(spark, odd_dir):
     test, clusters = slow.read(odd_dir, "test_connections"), result(end_to_end.benign_only_detection, spark, odd_dir)
     space, centers = assert_sound_fit(clusters, 20, benign, test)
     attacks = space.vectors([row for row in test if row["label"] not in (None, "benign")])
-    assert column(clusters, "caught_attacks") == list(slow.measures(centers, space.vectors(benign), attacks)["anomalies"])
+    caught = slow.measures(centers, space.vectors(benign), attacks)["anomalies"]
+    assert column(clusters, "caught_attacks") == list(caught)
+
+
+def test_spark_ml_prepares_and_clusters_by_the_same_rules(spark, odd_dir):
+    train, test = slow.read(odd_dir, "train_connections"), slow.read(odd_dir, "test_connections")
+    assert_sound_fit(result(end_to_end.spark_ml_detection, spark, odd_dir), 20, train, test)
 
 
 def test_bisecting(spark, odd_dir):
@@ -163,7 +174,9 @@ def test_one_model_per_service(spark, data_dir):
     clusters = result(end_to_end.per_service_models, spark, data_dir)
     assert clusters
     for service in set(column(train, "service")):
-        own, own_train, own_test = ([row for row in rows if row["service"] == service] for rows in (clusters, train, test))
+        own, own_train, own_test = (
+            [row for row in rows if row["service"] == service] for rows in (clusters, train, test)
+        )
         if len({tuple(row[name] for name in NUMBERS_ONLY.numeric) for row in own_train}) >= 50:
             assert_sound_fit(own, 5, own_train, own_test, NUMBERS_ONLY)
         else:

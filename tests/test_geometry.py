@@ -15,7 +15,9 @@ from tests.toy import MODEL
 
 
 def nearest(model, numbers, categories):
-    batch = Batch.from_arrow(pa.array(list(numbers), pa.list_(pa.float64())), pa.array(categories, pa.list_(pa.string())))
+    batch = Batch.from_arrow(
+        pa.array(list(numbers), pa.list_(pa.float64())), pa.array(categories, pa.list_(pa.string()))
+    )
     return Centers(model).nearest(Encoder(model.encoding).points(batch))
 
 
@@ -26,7 +28,10 @@ def test_nearest_center_agrees_with_full_length_vectors(seed, k, offset):
     random = np.random.default_rng(seed)
     spec, lists = FeatureSpec(("x", "y"), ("c",)), {"c": ["a", "b", ""]}
     stds = random.choice([0.0, 0.5, 1.0], 5)
-    rows = [{"x": offset + random.integers(4), "y": random.integers(4), "c": str(random.choice(lists["c"]))} for _ in range(99)]
+    rows = [
+        {"x": offset + random.integers(4), "y": random.integers(4), "c": str(random.choice(lists["c"]))}
+        for _ in range(99)
+    ]
     vectors = slow.Space(spec, lists, stds).vectors(rows)
     centers = vectors[random.integers(99, size=k)] + random.integers(-1, 2, (k, 5))
     model = ClusterModel(Encoding(spec, (tuple(lists["c"]),), tuple(stds)), centers)

@@ -1,12 +1,10 @@
-"""The batch jobs and the command line, with stops and restarts. The damage done here is made up for the tests."""
+"""The batch jobs, with stops and restarts. The damage done here is made up for the tests."""
 
-import logging
 from datetime import date
 
 import pytest
 
 from outskirts import FeatureSpec
-from outskirts.cli import main
 from outskirts.errors import ConfigurationError, InvalidInputError
 from outskirts.plans import training
 from outskirts.plans.configured import JobConfig, train_and_detect
@@ -16,7 +14,7 @@ from outskirts.plans.ingest import compact_days, screen_lines
 from outskirts.plans.threshold_table import ThresholdTable
 from outskirts.sources.lines import read_lines
 from outskirts.sources.metrics import run_history
-from outskirts.sources.models import load_model, save_detector, save_model
+from outskirts.sources.models import load_model, save_model
 from tests.toy import (
     DETECTOR,
     MODEL,
@@ -27,7 +25,6 @@ from tests.toy import (
     raw_line,
     tuples,
     with_durations,
-    write_connections,
     write_lines,
 )
 
@@ -79,7 +76,8 @@ def test_the_daily_export_picks_up_where_it_stopped(spark, tmp_path):
     export.run(DETECTOR, days[1:2])
     assert tuples(export.summary()) == expected
     assert files_with_times(tmp_path / "out/2024/03/01") == first_day
-    assert tuples(spark.read.parquet(str(tmp_path / "quarantine/2024/03/02"))) == [(raw_line(1, service="new"), "unlisted")]
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine/2024/03/02"))
+    assert tuples(quarantine) == [(raw_line(1, service="new"), "unlisted")]
     (line,) = "".join(part.read_text() for part in tmp_path.glob("out/2024/03/02/part-*")).splitlines()
     assert line.startswith("120|tcp|web|done|") and line.endswith("|1|20.0") and line.count("|") == 42
 
@@ -94,7 +92,8 @@ def test_a_sweep_resumes_after_a_stop_between_saving_and_reporting(spark, tmp_pa
     for _ in range(2):
         resumed = training.resume_sweep(rows, models, metrics, [2, 3, 4], spec)
         assert [(model.k, model.facts.get("run", 1)) for model in resumed] == [(2, 1), (3, 2), (4, 2)]
-        assert tuples(run_history(spark, metrics), "k", "score") == [(model.k, model.facts["score"]) for model in resumed]
+        reported = tuples(run_history(spark, metrics), "k", "score")
+        assert reported == [(model.k, model.facts["score"]) for model in resumed]
     assert files_with_times(tmp_path / "models/k=2") == finished
 
 
@@ -137,44 +136,8 @@ def test_thresholds_take_in_each_day_once_in_any_order(spark, tmp_path):
     ],
 )
 def test_a_faulty_configuration_is_refused(spark, tmp_path, change, message):
-    settings = {"numeric": ["duration"], "k": 2, "model_destination": str(tmp_path / "m"), "output": str(tmp_path / "o")}
+    settings = {"numeric": ["duration"], "k": 2, "model_destination": f"{tmp_path}/m", "output": f"{tmp_path}/o"}
     rows = with_durations(spark, 1, 2)
     with pytest.raises(ConfigurationError, match=message):
         train_and_detect(rows, rows, JobConfig.from_settings(settings | change))
     assert not list(tmp_path.iterdir())
-
-
-def test_the_command_line_trains_scores_and_detects(spark, tmp_path, caplog):
-    def run(command):
-        return main(command.replace("~", str(tmp_path)).split(), spark)
-
-    caplog.set_level(logging.INFO, "outskirts")
-    write_lines(tmp_path / "train/2024/03/01/tap.csv", *map(raw_line, (0, 2, 100, 102, 1000, 1002)), "", "noise")
-    write_lines(tmp_path / "test/2024/03/02/tap.csv", raw_line(1), raw_line(140), "noise")
-    assert run("train --input ~/train --destination ~/models --k 2 3 --metrics ~/metrics") == 0
-    assert "sampled 7 of 7 rows" in caplog.text
-    assert run("score --model ~/models/k=2 ~/models/k=3 --train ~/train --metrics ~/metrics") == 0
-    assert tuples(run_history(spark, str(tmp_path / "metrics")), "k", "scored_rows") == [(2, 6), (2, 6), (3, 6), (3, 6)]
-
-    assert run("detect --model ~/models/k=3 --input ~/test --output ~/found") == 0
-    assert tuples(spark.read.parquet(str(tmp_path / "found")), "outcome", "duration") == [("anomaly", 140), ("set_aside", None)]
-    assert run("detect --model ~/models/k=3 --input ~/test --output ~/found --policy error") == 1
-    assert run("detect --model ~/nowhere --input ~/test --output ~/found") == 1
-    assert run("compact --base ~/test --base-date 2024-03-03 --days 0 --output ~/table") == 1
-    assert run("query no.such_query --data ~") == 1
-
-
-def test_the_command_line_runs_a_configuration_and_a_stream(spark, tmp_path):
-    def run(command):
-        return main(command.replace("~", str(tmp_path)).split(), spark)
-
-    write_connections(tmp_path / "train/a.parquet", *(connection(n, n) for n in (0, 2, 100, 102)))
-    write_connections(tmp_path / "test/a.parquet", connection(1, 1), connection(2, 140))
-    settings = ['numeric = ["duration"]', "k = 2", f'model_destination = "{tmp_path}/m"', f'output = "{tmp_path}/found"']
-    write_lines(tmp_path / "job.toml", *settings)
-    assert run("configured --config ~/job.toml --train ~/train --test ~/test") == 0
-    assert tuples(spark.read.parquet(str(tmp_path / "found")), "conn_id") == [(2,)]
-
-    save_detector(spark, DETECTOR, str(tmp_path / "toy"))
-    assert run("stream alerts --model ~/toy --inbox ~/test --output ~/alerts") == 0
-    assert tuples(spark.read.parquet(str(tmp_path / "alerts/table")), "conn_id") == [(2,)]

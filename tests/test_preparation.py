@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.sql import functions as F
 
 from outskirts import FeatureSpec
@@ -32,11 +32,9 @@ def rows(spark):
 
 
 @pytest.fixture
-def uncoalesced(spark):
+def uncoalesced(configure):
     """Small shuffles keep all their partitions, as large ones do."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
 def spark_ml_stages(inputs):
@@ -100,9 +98,17 @@ def test_a_spark_ml_model_of_another_shape_is_refused(rows, tmp_path):
         load_spark_ml(str(tmp_path / "model"))
 
 
+def test_a_spark_ml_model_that_rewrites_its_input_is_refused(rows, tmp_path):
+    rewrite = SQLTransformer(statement="SELECT upper(c) AS c, x FROM __THIS__")
+    Pipeline(stages=[rewrite, *spark_ml_stages(["x", "c_vec"]), KMeans(k=2)]).fit(rows).save(str(tmp_path / "model"))
+    with pytest.raises(InvalidModelError, match="SQL stage"):
+        load_spark_ml(str(tmp_path / "model"))
+
+
 def test_sparse_vectors_are_the_same_without_a_broadcast(spark, odd_dir, uncoalesced):
     train, spec = Inputs(spark, odd_dir).train, FeatureSpec(("hot", "num_outbound_cmds"), ("service", "host_id"))
-    assert_same_rows(sparse_features(train, spec, "conn_id", max_broadcast_bytes=0), sparse_features(train, spec, "conn_id"))
+    salted = sparse_features(train, spec, "conn_id", max_broadcast_bytes=0)
+    assert_same_rows(salted, sparse_features(train, spec, "conn_id"))
 
 
 def test_a_category_with_one_value_has_a_slot_but_no_entry(rows):

@@ -5,13 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from outskirts import ClusterModel, Encoding, FeatureSpec
-from outskirts.errors import ConfigurationError, InvalidInputError
-from outskirts.operators import evaluation, inspection, quality, thresholds
+from outskirts.errors import ConfigurationError, InvalidInputError, UnscorableInputError
+from outskirts.operators import drift, evaluation, inspection, quality, thresholds
 from outskirts.operators.scoring import anomalies, assign, fit_detector, judge, model_scores, with_verdict
-from outskirts.plans.detection import detect
+from outskirts.plans.detection import assign_strictly, detect
 from outskirts.queries.inputs import Inputs
 from tests.comparing import assert_same_rows
-from tests.toy import DETECTOR, MODEL, connection, connections, tuples, with_durations
+from tests.toy import DETECTOR, MODEL, at, connection, connections, tuples, with_durations
 
 
 def test_ties_go_to_the_lowest_cluster(spark):
@@ -29,7 +29,8 @@ def test_an_empty_cluster_has_threshold_zero_and_counts_as_zero_in_the_score(spa
 
 
 def test_only_rows_strictly_beyond_their_threshold_are_anomalies(spark):
-    assert tuples(anomalies(with_durations(spark, 5, 6, 90, 89, 1000, 1001), DETECTOR), "duration") == [(6,), (89,), (1001,)]
+    rows = with_durations(spark, 5, 6, 90, 89, 1000, 1001)
+    assert tuples(anomalies(rows, DETECTOR), "duration") == [(6,), (89,), (1001,)]
 
 
 def test_a_distance_that_is_no_number_raises_no_alarm(spark):
@@ -43,7 +44,9 @@ def test_training_rows_are_never_anomalies_under_any_partitioning(spark, data_di
 
 
 def test_policies_for_faulty_rows(spark):
-    rows = connections(spark, connection(1, 7), connection(2, None), connection(3, 7, service="new"), connection(4, 7, service=None))
+    rows = connections(
+        spark, connection(1, 7), connection(2, None), connection(3, 7, service="new"), connection(4, 7, service=None)
+    )
     assert tuples(judge(rows, DETECTOR, "skip"), "conn_id", "status", "anomaly") == [
         (1, "scored", 1),
         (2, "incomplete", 0),
@@ -63,6 +66,46 @@ def test_the_strict_policy_names_the_field_and_writes_nothing(spark, tmp_path, f
     assert not (tmp_path / "out").exists()
 
 
+def test_strict_assignment_gives_its_report_whether_or_not_it_succeeds(spark, tmp_path):
+    output = str(tmp_path / "out")
+    with pytest.raises(UnscorableInputError, match="duration") as refusal:
+        assign_strictly(with_durations(spark, 1, None), MODEL, output, key="conn_id")
+    assert tuples(refusal.value.report, "field", "first_conn_id") == [("duration", 1), ("service", None)]
+    assert not (tmp_path / "out").exists()
+
+    report = assign_strictly(with_durations(spark, 1, 98), MODEL, output, key="conn_id")
+    assert tuples(report, "field", "passed") == [("duration", True), ("service", True)]
+    assert tuples(spark.read.parquet(output)) == [(0, 0, 1.0), (1, 1, 2.0)]
+
+
+def test_moves_between_clusters_include_rows_that_only_one_model_scores(spark):
+    new = ClusterModel(Encoding(MODEL.spec, (("web", "mail"),), (1.0, 0.0, 0.0)), [[30, 0, 0], [0, 0, 0]])
+    rows = connections(spark, connection(1, 0), connection(2, 20), connection(3, 40), connection(4, service="mail"))
+    assert tuples(drift.cluster_moves(rows, MODEL, new)) == [
+        (None, 1, 1, 1.0, False),
+        (0, 0, 2, 2 / 3, True),
+        (0, 1, 1, 1 / 3, False),
+    ]
+
+
+def test_the_delay_runs_from_the_first_connection_of_an_episode_to_its_first_alarm(spark):
+    rows = connections(
+        spark,
+        connection(1, None, label="scan", started_at=at(minute=1)),
+        connection(2, 7, label="scan", started_at=at(minute=3)),
+        connection(3, 9, label="scan", started_at=at(minute=9)),
+        connection(4, 0, label="scan", started_at=at(day=2)),
+        connection(5, 7, label="benign"),
+    )
+    assert tuples(evaluation.detection_delays(rows, DETECTOR)) == [("scan", 2, 1, 120.0, 120.0)]
+
+
+def test_lower_thresholds_trade_missed_attacks_for_false_alarms(spark):
+    rows = connections(spark, connection(1, 3), connection(2, 5, label="scan"), connection(3, 9, label="scan"))
+    curve = evaluation.alarm_quality_by_factor(rows, DETECTOR, [0.5, 1.0, 2.0])
+    assert tuples(curve, "factor", "true_alarms", "false_alarms") == [(0.5, 2, 1), (1.0, 1, 0), (2.0, 0, 0)]
+
+
 def test_scoring_refuses_missing_and_clashing_columns(spark):
     rows = with_durations(spark, 1)
     with pytest.raises(ConfigurationError, match="no column service"):

@@ -13,7 +13,7 @@ from outskirts.errors import ConfigurationError, InvalidModelError, ModelNotFoun
 from outskirts.queries.inputs import Inputs
 from outskirts.sources import upserts
 from outskirts.sources.files import load, load_delimited, save, save_delimited
-from outskirts.sources.folders import all_days, dated_globs, deliver_files, read_days, recent_days, stage_files
+from outskirts.sources.folders import all_days, dated_globs, read_days, recent_days, restore_folders
 from outskirts.sources.lines import read_records
 from outskirts.sources.metrics import RunReport, record_runs, run_history
 from outskirts.sources.models import find_model, load_detector, load_model, save_detector, save_model
@@ -66,12 +66,14 @@ def test_only_the_chosen_days_are_read(spark, tmp_path):
         recent_days(spark, base, date(2024, 3, 2), 0)
 
 
-def test_a_large_archived_file_is_restored_in_pieces(spark, tmp_path):
-    archive = spark.range(100).selectExpr("id AS line_id", "date'2024-01-05' AS folder_date", "'a-1.csv' AS file_name", "string(id) AS line")
-    deliver_files(spark, stage_files(archive, lines_per_piece=10), str(tmp_path))
-    pieces = list(tmp_path.glob("2024/01/05/a-1*.csv"))
-    assert len(pieces) > 1 and tmp_path / "2024/01/05/a-1.csv" in pieces
-    assert sorted(int(line) for piece in pieces for line in piece.read_text().split()) == list(range(100))
+def test_a_day_with_most_of_the_lines_is_restored_by_several_tasks(spark, configure):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2000")
+    day = "if(id < 4000, date'2024-01-05', date'2024-02-29') AS folder_date"
+    archive = spark.range(4010, numPartitions=4).selectExpr(day, "string(id) AS line")
+    base = restore_folders(archive)
+    assert all_days(spark, base) == [date(2024, 1, 5), date(2024, 2, 29)]
+    assert len(read_days(spark, base, [date(2024, 1, 5)]).inputFiles()) > 1
+    assert_same_rows(read_days(spark, base, all_days(spark, base)), archive)
 
 
 def test_loading_no_paths_is_refused(spark):
@@ -160,7 +162,8 @@ def test_work_folders_lie_in_the_shared_folder(spark):
 @pytest.mark.parametrize("master", ["yarn", "spark://somewhere:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert session.shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
