@@ -13,6 +13,7 @@ from pyspark.sql.types import FractionalType, IntegralType, NumericType, StringT
 
 from outskirts.functions.columns import constant_array, quoted
 from outskirts.functions.validity import is_complete, usable_sql
+from outskirts.functions.vectors import raw_numbers
 from outskirts.model import FeatureSpec
 
 # How numbers are spelled in a raw line.
@@ -49,18 +50,16 @@ def record_fields(schema: StructType) -> Column:
 def first_fault(schema: StructType, spec: FeatureSpec) -> Column:
     """The first feature of a parsed record, in record order, that is null, NaN or infinite; else null."""
     features = [name for name in schema.names if name in spec.columns]
-    branches = " ".join(f"WHEN ({usable_sql(spec, name)}) IS NOT TRUE THEN {at}" for at, name in enumerate(features))
-    position = F.when(is_complete(spec), None).otherwise(F.expr(f"CASE {branches} END"))
-    return constant_array(features, "string")[position]
+    usable = F.expr(f"array({', '.join(usable_sql(spec, name) for name in features)})")
+    faulty = F.zip_with(usable, constant_array(features, "string"), lambda ok, name: F.when(ok, None).otherwise(name))
+    return F.when(is_complete(spec), None).otherwise(F.get(F.array_compact(faulty), 0))
 
 
 def fault_reason(schema: StructType, spec: FeatureSpec, field: Column) -> Column:
     """Why ``field`` of ``line`` is unusable: 'missing', 'empty', 'unreadable' or 'not_finite'."""
     cells = F.split(F.regexp_replace("line", f"(?<=^|,){_QUOTED_CELL}", "text"), ",")
     cell = F.get(cells, F.array_position(constant_array(schema.names, "string"), field).cast("int") - 1)
-    numbers = F.map_from_arrays(
-        constant_array(spec.numeric, "string"), F.expr(f"array({', '.join(map(quoted, spec.numeric))})")
-    )
+    numbers = F.map_from_arrays(constant_array(spec.numeric, "string"), raw_numbers(spec))
     return (
         F.when(F.isnull(field), None)
         .when(F.isnull(cell), "missing")

@@ -2,26 +2,37 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from outskirts.functions.columns import quoted
+from outskirts.functions.vectors import raw_numbers
 from outskirts.model import Encoding, FeatureSpec
 
 
+def is_finite(number: Column) -> Column:
+    """Spark sorts NaN above infinity, so one comparison rules out both."""
+    return F.abs(number) < math.inf
+
+
 def usable_sql(spec: FeatureSpec, name: str) -> str:
-    """SQL that holds when a feature is neither null, NaN nor infinite. Spark sorts NaN above infinity."""
+    """SQL that holds when the feature in column ``name`` is neither null, NaN nor infinite."""
     if name in spec.categorical:
         return f"{quoted(name)} IS NOT NULL"
     return f"abs(double({quoted(name)})) < double('inf')"
 
 
 def has_finite_numbers(spec: FeatureSpec) -> Column:
-    return F.expr(" AND ".join(usable_sql(spec, name) for name in spec.numeric) or "true")
+    if spec.vector:
+        return F.forall(raw_numbers(spec), is_finite)
+    return _all_usable(spec, spec.numeric)
 
 
 def is_complete(spec: FeatureSpec) -> Column:
-    return F.expr(" AND ".join(usable_sql(spec, name) for name in spec.columns))
+    return has_finite_numbers(spec) & _all_usable(spec, spec.categorical)
 
 
 def is_listed(encoding: Encoding, name: str) -> Column:
@@ -32,3 +43,7 @@ def is_listed(encoding: Encoding, name: str) -> Column:
 def unknown_category_count(encoding: Encoding) -> Column:
     """How many of a row's categories are null or missing from the encoding's lists."""
     return sum((F.when(is_listed(encoding, name), 0).otherwise(1) for name in encoding.listed), F.lit(0))
+
+
+def _all_usable(spec: FeatureSpec, names: Sequence[str]) -> Column:
+    return F.expr(" AND ".join(usable_sql(spec, name) for name in names) or "true")

@@ -11,20 +11,20 @@ from outskirts.functions.columns import constant_array, quoted
 from outskirts.model import Encoding, FeatureSpec
 
 
-def _array(entries: Sequence[str], element_type: str) -> Column:
-    typed = ", ".join(f"{element_type}({entry})" for entry in entries)
-    return F.expr(f"array({typed})" if entries else f"cast(array() AS array<{element_type}>)")
+def raw_numbers(spec: FeatureSpec) -> Column:
+    """The unscaled numbers of a row as an array of doubles. A vector of the wrong length gives only nulls."""
+    if spec.vector is None:
+        return _array_of(spec.numeric, "double")
+    vector, length = F.col(quoted(spec.vector)), len(spec.numeric)
+    return F.when(F.size(vector) == length, vector.cast("array<double>")).otherwise(F.array_repeat(F.lit(None), length))
 
 
 def raw_features(spec: FeatureSpec) -> list[Column]:
     """The unscaled ``numbers`` and the ``categories`` of a row.
 
-    Two arrays reach Python in half the time that one column per feature takes.
+    Two arrays reach Python faster than one column per feature does.
     """
-    return [
-        _array([quoted(name) for name in spec.numeric], "double").alias("numbers"),
-        _array([quoted(name) for name in spec.categorical], "string").alias("categories"),
-    ]
+    return [raw_numbers(spec).alias("numbers"), _array_of(spec.categorical, "string").alias("categories")]
 
 
 def scaled_numbers(spec: FeatureSpec, stds: Sequence[float]) -> Column:
@@ -32,9 +32,8 @@ def scaled_numbers(spec: FeatureSpec, stds: Sequence[float]) -> Column:
 
     One division per column, fused with the scan, would generate a method too long for the JVM to compile.
     """
-    numbers, _ = raw_features(spec)
     divisors = constant_array(stds[: len(spec.numeric)], "double")
-    return F.zip_with(numbers, divisors, lambda number, std: F.when(std > 0, number / std).otherwise(0.0))
+    return F.zip_with(raw_numbers(spec), divisors, lambda number, std: F.when(std > 0, number / std).otherwise(0.0))
 
 
 def category_position(encoding: Encoding, name: str) -> Column:
@@ -45,8 +44,11 @@ def category_position(encoding: Encoding, name: str) -> Column:
 
 
 def one_hot(index: Column, heights: Sequence[float]) -> Column:
-    """Zeros with ``heights[index]`` at ``index``; only zeros for an index past the end."""
-    size, zero = len(heights), F.lit(0.0)
-    peak = F.slice(constant_array(heights, "double"), index + 1, 1)
-    marked = F.concat(F.array_repeat(zero, index), peak, F.array_repeat(zero, size - 1 - index))
-    return F.when(index < size, marked).otherwise(F.array_repeat(zero, size))
+    """Zeros with ``heights[index]`` at ``index``; only zeros for the index after the last."""
+    zero, peak = F.lit(0.0), F.slice(constant_array(heights, "double"), index + 1, 1)
+    return F.concat(F.array_repeat(zero, index), peak, F.array_repeat(zero, len(heights) - 1 - index))
+
+
+def _array_of(columns: Sequence[str], element_type: str) -> Column:
+    entries = ", ".join(f"{element_type}({quoted(name)})" for name in columns)
+    return F.expr(f"array({entries})" if columns else f"cast(array() AS array<{element_type}>)")

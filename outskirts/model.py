@@ -11,7 +11,7 @@ from itertools import accumulate
 from typing import Any
 
 import numpy as np
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import ArrayType, NumericType, StructType
 
 from outskirts.errors import ConfigurationError, InvalidModelError
 
@@ -22,16 +22,20 @@ DEFAULT_TECHNIQUE = "K-means one-hot scaled"
 
 @dataclass(frozen=True)
 class FeatureSpec:
-    """The columns that make up a feature vector: numbers first, then categories."""
+    """The features that make up a vector: numbers first, then categories.
+
+    Each feature is a column of the same name, unless ``vector`` names an array column that holds all the numbers.
+    """
 
     numeric: tuple[str, ...]
     categorical: tuple[str, ...] = ()
+    vector: str | None = None
 
     def __post_init__(self) -> None:
-        if not self.columns:
-            raise ConfigurationError("at least one feature column is needed")
-        if len(set(self.columns)) < len(self.columns):
-            raise ConfigurationError(f"a feature column is named twice in {self.columns}")
+        if not self.names:
+            raise ConfigurationError("at least one feature is needed")
+        if len(set(self.names)) < len(self.names):
+            raise ConfigurationError(f"a feature is named twice in {self.names}")
 
     @classmethod
     def from_schema(cls, schema: StructType, categorical: Iterable[str], drop: Iterable[str] = ()) -> FeatureSpec:
@@ -43,17 +47,30 @@ class FeatureSpec:
         spec.require_in(schema)
         return spec
 
+    @classmethod
+    def of_vector(cls, column: str, length: int) -> FeatureSpec:
+        """Ready-made vectors in an array column. An array of another length counts as incomplete."""
+        return cls(tuple(f"{column}[{position}]" for position in range(length)), vector=column)
+
     @property
-    def columns(self) -> tuple[str, ...]:
+    def names(self) -> tuple[str, ...]:
         return self.numeric + self.categorical
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The columns that the features are read from."""
+        return (self.vector, *self.categorical) if self.vector else self.names
+
     def require_in(self, schema: StructType) -> None:
-        """Refuse a table that lacks a feature, or that holds something else where a number belongs."""
+        """Refuse a table that lacks a feature, or that holds something else where numbers belong."""
         missing = [name for name in self.columns if name not in schema.names]
         if missing:
             raise ConfigurationError(f"the table has no column {', '.join(missing)}")
-        mistyped = [name for name in self.numeric if not isinstance(schema[name].dataType, NumericType)]
-        if mistyped:
+        if self.vector:
+            kind = schema[self.vector].dataType
+            if not (isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType)):
+                raise ConfigurationError(f"column {self.vector} is not an array of numbers")
+        elif mistyped := [name for name in self.numeric if not isinstance(schema[name].dataType, NumericType)]:
             raise ConfigurationError(f"column {', '.join(mistyped)} is not numeric")
 
 

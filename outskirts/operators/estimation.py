@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outskirts.errors import ConfigurationError
-from outskirts.functions.columns import constant_array, quoted
-from outskirts.functions.vectors import category_position
+from outskirts.functions.columns import constant_array
+from outskirts.functions.vectors import category_position, scaled_numbers
 from outskirts.model import ClusterModel, Encoding
 from outskirts.operators.sampling import SAMPLE_SEED, lottery_number
 from outskirts.operators.scoring import assign_all, center_table
@@ -73,13 +73,13 @@ def _weighted_sample(rows: DataFrame, chance: Column, seed: int, key: str | None
 
 def _relative_length(encoding: Encoding) -> Column:
     """A row's squared vector length per slot. Scaling makes that about 1 for a typical row."""
-    scaled = [f"({quoted(name)} / {std:.17e})" for name, std in zip(encoding.spec.numeric, encoding.stds) if std]
+    numbers = F.aggregate(scaled_numbers(encoding.spec, encoding.stds), F.lit(0.0), lambda total, x: total + x * x)
     squared_heights = np.square(1 / encoding.divisors).tolist()
     categories = [
         constant_array([*squared_heights[stretch], 0.0], "double")[category_position(encoding, name)]
         for name, stretch in zip(encoding.spec.categorical, encoding.category_slots)
     ]
-    return sum(categories, F.expr(" + ".join(f"{value} * {value}" for value in scaled) or "0")) / encoding.slots
+    return sum(categories, numbers) / encoding.slots
 
 
 def _category_boost(pilot: DataFrame, encoding: Encoding) -> Column:

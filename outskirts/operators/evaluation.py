@@ -92,7 +92,7 @@ def detection_delays(test: DataFrame, detector: Detector) -> DataFrame:
     """
     attacks = test.where(is_attack()).where("host_id IS NOT NULL AND started_at IS NOT NULL")
     first_alarm = F.min(F.when(F.col("anomaly") == 1, F.col("started_at")))
-    delay = F.timestamp_diff("MICROSECOND", F.min("started_at"), first_alarm) / 1e6
+    delay = (first_alarm - F.min("started_at")).cast("decimal(18, 6)").cast("double")
     return (
         judge(attacks, detector)
         .groupBy("label", "host_id", F.col("started_at").cast("date"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from outskirts.errors import ConfigurationError
 from outskirts.functions.columns import constant_array, quoted
-from outskirts.functions.vectors import category_position, raw_features
+from outskirts.functions.vectors import category_position, raw_numbers
 from outskirts.model import ClusterModel
 from outskirts.operators.preparation import with_features
 from outskirts.operators.scoring import assign, center_table
@@ -55,7 +55,7 @@ def _slot_totals(rows: DataFrame, model: ClusterModel) -> DataFrame:
 
     A row is expanded into its numbers and its own category slots only, however many categories there are.
     """
-    width, (numbers, _) = len(model.spec.numeric), raw_features(model.spec)
+    width, numbers = len(model.spec.numeric), raw_numbers(model.spec).alias("numbers")
     own_slots = [
         category_position(model.encoding, name) + stretch.start
         for name, stretch in zip(model.spec.categorical, model.encoding.category_slots)

@@ -48,7 +48,7 @@ def sample_deviation(value: str) -> Column:
 def summarize_slots(features: DataFrame, spec: FeatureSpec) -> DataFrame:
     """One row per slot from a single scan of ``numbers`` and ``categories``.
 
-    ``position`` points into ``spec.columns``. Numbers get their ``mean`` and ``std``; a categorical
+    ``position`` points into ``spec.names``. Numbers get their ``mean`` and ``std``; a categorical
     column gets a row for each ``category`` with its ``row_count``.
     """
     entries = F.concat("numbers", F.array_repeat(F.lit(0.0), len(spec.categorical)))
@@ -91,7 +91,7 @@ def rank_categories(summary: DataFrame, spec: FeatureSpec, by_number: Collection
     Equally common values are ordered by code point, or by number in the ``by_number`` columns.
     """
     counts = summary.where(F.col("position") >= len(spec.numeric)).select(
-        constant_array(spec.columns, "string")[F.col("position")].alias("field"), "category", "row_count"
+        constant_array(spec.names, "string")[F.col("position")].alias("field"), "category", "row_count"
     )
     as_number = F.when(F.col("field").isin(*by_number), F.col("category").try_cast("long"))
     order = [F.desc("row_count"), *([as_number] if by_number else []), F.col("category")]

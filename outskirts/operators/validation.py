@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.errors import UnscorableInputError
-from outskirts.functions.columns import quoted
-from outskirts.functions.validity import has_finite_numbers, is_listed, unknown_category_count, usable_sql
+from outskirts.functions.validity import has_finite_numbers, is_finite, is_listed, unknown_category_count
+from outskirts.functions.vectors import raw_numbers
 from outskirts.model import Encoding
 from outskirts.session import small_table
 
@@ -20,8 +20,9 @@ def fault_report(rows: DataFrame, encoding: Encoding, key: str | None = None) ->
     Only faulty rows are expanded into fields, so clean data costs a scan and a filter.
     """
     spec = encoding.spec
-    number_checks = [f"if({quoted(name)} IS NULL, NULL, {usable_sql(spec, name)})" for name in spec.numeric]
-    checks = F.array(*map(F.expr, number_checks), *(is_listed(encoding, name) for name in spec.categorical))
+    # One verdict per feature: true if it is sound, false if it is not finite or not listed, null if it is null.
+    listed = F.array(*(is_listed(encoding, name) for name in spec.categorical))
+    checks = F.concat(F.transform(raw_numbers(spec), is_finite), listed)
     scorable = has_finite_numbers(spec) & (unknown_category_count(encoding) == 0)
     is_number = F.col("position") < len(spec.numeric)
     first_key = [F.min(key).alias(f"first_{key}")] if key else []
@@ -37,7 +38,7 @@ def fault_report(rows: DataFrame, encoding: Encoding, key: str | None = None) ->
             *first_key,
         )
     )
-    fields = small_table(rows.sparkSession, enumerate(spec.columns), "position int, field string")
+    fields = small_table(rows.sparkSession, enumerate(spec.names), "position int, field string")
     return (
         fields.join(F.broadcast(faults), "position", "left")
         .withColumn("passed", F.isnull("null_rows"))

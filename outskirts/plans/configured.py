@@ -8,10 +8,8 @@ from dataclasses import MISSING, dataclass, fields
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from outskirts.errors import ConfigurationError
-from outskirts.functions.columns import quoted
 from outskirts.model import Encoding, FeatureSpec
 from outskirts.operators.blocks import cached_blocks
 from outskirts.operators.kmeans import Fit, fit_models
@@ -76,13 +74,8 @@ def train_and_detect_vectors(
     train: DataFrame, test: DataFrame, column: str, length: int, k: int, model_destination: str, output: str
 ) -> tuple[Fit, Detection]:
     """The same for ready-made vectors in an array column, unscaled. Those of another length are set aside."""
-    spark, clock = train.sparkSession, Stopwatch()
-    spec = FeatureSpec(tuple(f"{column}_{position}" for position in range(length)))
-    entries = [
-        f"if(size({quoted(column)}) = {length}, {quoted(column)}[{position}], NULL) AS {quoted(name)}"
-        for position, name in enumerate(spec.numeric)
-    ]
-    with cached_blocks(train.selectExpr(*entries), spec) as data:
+    spec, clock = FeatureSpec.of_vector(column, length), Stopwatch()
+    with cached_blocks(train, spec) as data:
         (fit,) = fit_models(data, [FitRequest(f"k{k}", Encoding.unscaled(spec), k, technique="K-means unscaled")])
-    fit = training.publish(spark, fit, model_destination, clock)
-    return fit, detect(test.select("*", *map(F.expr, entries)), fit.detector, output)
+    fit = training.publish(train.sparkSession, fit, model_destination, clock)
+    return fit, detect(test, fit.detector, output)

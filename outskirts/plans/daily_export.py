@@ -92,8 +92,9 @@ class DailyExport:
 
         def publish(day: date) -> None:
             rows, folder = staged.where(F.col("folder_date") == day), day_folder(day)
-            save(rows.where("unscored IS NOT NULL").select("unscored.*"), f"{self.quarantine}/{folder}")
+            # Replacing the export drops a former receipt, so the day is unfinished while its quarantine is rewritten.
             save_delimited(rows.where("anomaly IS NOT NULL").select("anomaly.*"), f"{self.output}/{folder}")
+            save(rows.where("unscored IS NOT NULL").select("unscored.*"), f"{self.quarantine}/{folder}")
             receipt = receipts.get(day, {"records": 0, "scored_rows": 0})
             Folder(self.spark, self.output).add_text(_receipt(day), json.dumps(receipt))
             log.info("exported %s: %s", day, receipt)

@@ -26,6 +26,7 @@ def save_model(spark: SparkSession, model: ClusterModel, path: str) -> None:
         "name": model.name,
         "technique": model.technique,
         "numeric": model.spec.numeric,
+        "vector": model.spec.vector,
         "categories": model.encoding.listed,
         "stds": model.encoding.stds,
         "centers": model.centers.tolist(),
@@ -47,9 +48,12 @@ def load_model(spark: SparkSession, path: str) -> ClusterModel:
         if isinstance(error, Py4JJavaError) and error.java_exception.getClass().getName() not in _DAMAGE:
             raise
         raise ModelNotFoundError(f"the model at {path} is half-written or damaged") from error
-    spec = FeatureSpec(tuple(document["numeric"]), tuple(document["categories"]))
-    encoding = Encoding(spec, tuple(map(tuple, document["categories"].values())), tuple(document["stds"]))
-    return ClusterModel(encoding, document["centers"], document["name"], document["technique"], document["facts"])
+    try:
+        spec = FeatureSpec(tuple(document["numeric"]), tuple(document["categories"]), document["vector"])
+        encoding = Encoding(spec, tuple(map(tuple, document["categories"].values())), tuple(document["stds"]))
+        return ClusterModel(encoding, document["centers"], document["name"], document["technique"], document["facts"])
+    except KeyError as error:
+        raise InvalidModelError(f"the model at {path} lacks the entry {error}") from error
 
 
 def find_model(spark: SparkSession, path: str) -> ClusterModel | None:

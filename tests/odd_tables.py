@@ -23,7 +23,8 @@ INTS = [field.name for field in RECORD_SCHEMA if field.dataType.simpleString() =
 RATES = [field.name for field in RECORD_SCHEMA if field.dataType.simpleString() == "double"]
 ODD_TEXTS = [
     *("", " ", "Web", "web ", " web", "a|b", "a,b", 'say "hi"', '"', "back\\slash\\", "it's"),
-    *("#hash", "null", "x" * 5000, "café", "café", "～", "\U0001f600", "two\nlines", "two\r\nlines", "return\r", "tab\t"),
+    *("#hash", "null", "x" * 5000, "café", "café", "～", "\U0001f600"),
+    *("two\nlines", "two\r\nlines", "return\r", "tab\t"),
 ]
 ODD_CELLS = [
     *("", '""', "n/a", "3.5", " 7", "7 ", "+7", "-0", "007", "2147483648", "-2147483648", "1e3", "1d", "0x10", "0x1p3"),

@@ -10,6 +10,7 @@ from outskirts.operators import drift, evaluation, inspection, quality, threshol
 from outskirts.operators.scoring import anomalies, assign, fit_detector, judge, model_scores, with_verdict
 from outskirts.plans.detection import assign_strictly, detect
 from outskirts.queries.inputs import Inputs
+from outskirts.sources.models import load_model, save_model
 from tests.comparing import assert_same_rows
 from tests.toy import DETECTOR, MODEL, at, connection, connections, tuples, with_durations
 
@@ -169,3 +170,16 @@ def test_columns_may_have_any_name_and_categories_any_type(spark):
     rows = spark.createDataFrame([(1.0, 7), (9.0, 8)], ["a.b `c`", "it's"])
     model = ClusterModel(Encoding.unscaled(FeatureSpec(("a.b `c`",), ("it's",)), (("7", "8"),)), [[1, 1, 0], [9, 0, 1]])
     assert tuples(assign(rows, model, "error"), "prediction", "dist") == [(0, 0.0), (1, 0.0)]
+
+
+def test_vectors_of_another_length_are_set_aside_and_never_cut(spark, tmp_path):
+    model = ClusterModel(Encoding.unscaled(FeatureSpec.of_vector("v", 2)), [[0, 0], [9, 9]])
+    vectors = [[3.0, 4.0], [3.0], [3.0, 4.0, 5.0], [3.0, None], [3.0, float("inf")], [], None]
+    rows = spark.createDataFrame(enumerate(vectors), "id int, v array<float>")
+    save_model(spark, model, str(tmp_path))
+    verdicts = judge(rows, fit_detector(rows, load_model(spark, str(tmp_path))))
+    assert tuples(verdicts, "status", "dist") == [*[("incomplete", None)] * 6, ("scored", 5.0)]
+    with pytest.raises(UnscorableInputError, match=r"v\[1\] \(null_rows=5, not_finite_rows=1\)"):
+        assign(rows, model, "error")
+    with pytest.raises(ConfigurationError, match="not an array of numbers"):
+        assign(rows.selectExpr("id AS v"), model)
