@@ -70,7 +70,8 @@ def fault_reason(schema: StructType, spec: FeatureSpec, field: Column) -> Column
 
 
 def _plain_cell(field: StructField) -> str:
-    return "[-+.0-9]*+" if isinstance(field.dataType, NumericType) else '[^,"]*+'
+    """Java tests a list of characters with one lookup, which is quicker than a range."""
+    return "[-+.0123456789]*" if isinstance(field.dataType, NumericType) else '[^,"]*'
 
 
 def _checked_cell(field: StructField) -> str:

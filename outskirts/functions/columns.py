@@ -7,7 +7,7 @@ whereas every ``Column`` operation is a call of its own.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column
@@ -24,5 +24,14 @@ def constant_array(values: Sequence[Any], element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def computed_once(columns: Mapping[str, Column]) -> Column:
+    """Expands into the named columns through a one-row generator, which the optimizer never merges with later steps.
+
+    That keeps a wide expression from being repeated in a filter, from being moved into a Python step, and from
+    growing into a generated method that is too long for the JVM to compile.
+    """
+    return F.stack(F.lit(1), *columns.values()).alias(*columns)
+
+
 def received_date() -> Column:
     return F.col("received_at").cast("date").alias("received_date")

@@ -39,6 +39,17 @@ class Batch(NamedTuple):
     def take(self, chosen: np.ndarray) -> Batch:
         return Batch(self.numbers[chosen], self.codes[chosen], self.values)
 
+    def is_finite(self) -> np.ndarray:
+        """Which rows have no null, NaN or infinite number."""
+        return _rows_without(~np.isfinite(self.numbers))
+
+    def complete(self) -> Batch:
+        """The rows with finite numbers and no null category."""
+        usable = self.is_finite()
+        if None in self.values:
+            usable &= _rows_without(self.codes == self.values.index(None))
+        return self if usable.all() else self.take(usable)
+
 
 class Points(NamedTuple):
     """Scaled numbers, and each category's index in the encoding's list or -1 if it is unlisted."""
@@ -68,9 +79,9 @@ class Encoder:
     def scorable(self, batch: Batch, keep_unknown: bool = False) -> tuple[np.ndarray, Points]:
         """Which rows are finite and, unless ``keep_unknown``, fully listed; and those rows' points."""
         points = self.points(batch)
-        usable = np.isfinite(batch.numbers).all(axis=1)
+        usable = batch.is_finite()
         if not keep_unknown:
-            usable &= (points.indexes >= 0).all(axis=1)
+            usable &= _rows_without(points.indexes < 0)
         return usable, points if usable.all() else points.take(usable)
 
     def vector_sums(self, points: Points, owners: np.ndarray, owner_count: int) -> np.ndarray:
@@ -97,7 +108,7 @@ class Centers:
 
     def squared_distances(self, points: Points, clusters: np.ndarray | int) -> np.ndarray:
         """From each point to the given center. Equal rows get the same bits in any batch."""
-        gaps = points.numbers - self._numbers[clusters]
+        gaps = points.numbers - self._numbers.take(clusters, axis=0)
         total = np.square(gaps, out=gaps).sum(axis=1)
         for column, costs in enumerate(self._category_costs):
             total += costs[points.indexes[:, column], clusters]
@@ -136,6 +147,13 @@ class Centers:
         return clusters, squared
 
 
+def _rows_without(faults: np.ndarray) -> np.ndarray:
+    """Which rows of a boolean matrix are all false. Faults are rare, so listing them beats testing each row."""
+    sound = np.ones(len(faults), dtype=bool)
+    sound[np.flatnonzero(faults) // faults.shape[1]] = False
+    return sound
+
+
 def _category_costs(entries: np.ndarray, heights: np.ndarray) -> np.ndarray:
     """One column's share of the squared distance, by category and center; the last row is for unlisted values.
 

@@ -1,4 +1,7 @@
-"""The nearest-center column: one Arrow function that scores a row under any number of models."""
+"""Arrow functions that find the nearest center of each row under any number of models.
+
+They read the two columns that ``feature_arrays`` adds.
+"""
 
 from collections.abc import Iterator, Mapping, Sequence
 
@@ -7,71 +10,100 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from outskirts.errors import ConfigurationError
 from outskirts.functions.geometry import Batch, Centers, Encoder
-from outskirts.functions.vectors import raw_features
-from outskirts.model import ClusterModel, FeatureSpec, require_shippable
+from outskirts.functions.vectors import FEATURE_ARRAYS
+from outskirts.model import ClusterModel, require_shippable
 
+DISTANCE_TOTALS = "model_position long, prediction int, row_count long, dist_sum double, cost double, max_dist double"
 _MATCHES = "array<struct<model_position: int, prediction: int, dist: double>>"
+_UNSCORED = -1
+
+
+class _Scorer:
+    """Scores batches under several models, encoding them once for all models that share an encoding."""
+
+    def __init__(self, models: Sequence[ClusterModel], keep_unknown: bool = False):
+        encodings = list(dict.fromkeys(model.encoding for model in models))
+        self._encoders = list(map(Encoder, encodings))
+        self._models = [(encodings.index(model.encoding), Centers(model)) for model in models]
+        self._keep_unknown = keep_unknown
+
+    def score(self, batch: Batch) -> tuple[np.ndarray, np.ndarray]:
+        """Clusters and distances as models-by-rows matrices."""
+        encoded = [encoder.scorable(batch, self._keep_unknown) for encoder in self._encoders]
+        clusters = np.full((len(self._models), len(batch.numbers)), _UNSCORED, dtype=np.int32)
+        squared = np.zeros(clusters.shape)
+        for position, (encoding, centers) in enumerate(self._models):
+            usable, points = encoded[encoding]
+            clusters[position, usable], squared[position, usable] = centers.nearest(points)
+        return clusters, np.sqrt(squared)
 
 
 def nearest_centers(models: Sequence[ClusterModel], keep_unknown: bool = False) -> Column:
     """An array with one ``(model_position, prediction, dist)`` for each model that can score the row."""
-    spec = _shared_spec(models)
-    encodings = list(dict.fromkeys(model.encoding for model in models))
-    encoding_of = [encodings.index(model.encoding) for model in models]
+    require_shippable(models)
 
     @F.arrow_udf(_MATCHES)
     def nearest_center(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        encoders, all_centers = list(map(Encoder, encodings)), list(map(Centers, models))
+        scorer = _Scorer(models, keep_unknown)
         for numbers, categories in batches:
-            batch = Batch.from_arrow(numbers, categories)
-            encoded = [encoder.scorable(batch, keep_unknown) for encoder in encoders]
-            clusters = np.full((len(numbers), len(models)), -1)
-            squared = np.zeros(clusters.shape)
-            for position, centers in enumerate(all_centers):
-                usable, points = encoded[encoding_of[position]]
-                clusters[usable, position], squared[usable, position] = centers.nearest(points)
-            yield _matches(clusters, squared)
+            yield _matches(*scorer.score(Batch.from_arrow(numbers, categories)))
 
-    return nearest_center(*raw_features(spec))
+    return nearest_center(*FEATURE_ARRAYS)
 
 
 def nearest_center_in_group(models: Mapping[str, ClusterModel], group: Column) -> Column:
     """Like ``nearest_centers``, but a row meets only the model of its own group."""
-    spec = _shared_spec(list(models.values()))
+    require_shippable(models.values())
 
     @F.arrow_udf(_MATCHES)
     def nearest_center(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        scorers = {name: (Encoder(model.encoding), Centers(model)) for name, model in models.items()}
+        scorers = {name: _Scorer([model]) for name, model in models.items()}
         for groups, numbers, categories in batches:
             batch, coded = Batch.from_arrow(numbers, categories), groups.dictionary_encode(null_encoding="encode")
             codes = coded.indices.to_numpy()
-            clusters, squared = np.full((len(groups), 1), -1), np.zeros((len(groups), 1))
+            clusters, dist = np.full((1, len(groups)), _UNSCORED, dtype=np.int32), np.zeros((1, len(groups)))
             for code, name in enumerate(coded.dictionary.to_pylist()):
                 if name in scorers:
-                    encoder, centers = scorers[name]
                     members = np.flatnonzero(codes == code)
-                    usable, points = encoder.scorable(batch.take(members))
-                    clusters[members[usable], 0], squared[members[usable], 0] = centers.nearest(points)
-            yield _matches(clusters, squared)
-
-    return nearest_center(group.cast("string"), *raw_features(spec))
-
-
-def _shared_spec(models: Sequence[ClusterModel]) -> FeatureSpec:
-    require_shippable(models)
-    specs = {model.spec for model in models}
-    if len(specs) != 1:
-        raise ConfigurationError("scoring needs at least one model, and all must use the same feature columns")
-    return specs.pop()
+                    clusters[:, members], dist[:, members] = scorers[name].score(batch.take(members))
+            yield _matches(clusters, dist)
+
+    return nearest_center(group.cast("string"), *FEATURE_ARRAYS)
+
+
+def distance_totals(
+    models: Sequence[ClusterModel], keep_unknown: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Boil each batch down to one row of ``DISTANCE_TOTALS`` per model and cluster that it has rows in."""
+    scorer = _Scorer(models, keep_unknown)
+    for rows in batches:
+        for position, (clusters, dist) in enumerate(zip(*scorer.score(Batch.from_arrow(*rows.columns)))):
+            if (scored := clusters != _UNSCORED).any():
+                yield _totals(position, clusters[scored], dist[scored])
+
+
+def _totals(model_position: int, clusters: np.ndarray, dist: np.ndarray) -> pa.RecordBatch:
+    row_counts = np.bincount(clusters)
+    held, largest = np.flatnonzero(row_counts), np.zeros(len(row_counts))
+    np.maximum.at(largest, clusters, dist)
+    return pa.RecordBatch.from_pydict(
+        {
+            "model_position": np.full(len(held), model_position),
+            "prediction": held.astype(np.int32),
+            "row_count": row_counts[held],
+            "dist_sum": np.bincount(clusters, dist)[held],
+            "cost": np.bincount(clusters, dist * dist)[held],
+            "max_dist": largest[held],
+        }
+    )
 
 
-def _matches(clusters: np.ndarray, squared: np.ndarray) -> pa.Array:
-    """Turn rows-by-models matrices into lists, leaving out the cells whose cluster is -1."""
-    scored = clusters >= 0
+def _matches(clusters: np.ndarray, dist: np.ndarray) -> pa.Array:
+    """Turn models-by-rows matrices into one list per row, leaving out the models that have not scored it."""
+    scored = clusters.T != _UNSCORED
     entries = pa.StructArray.from_arrays(
-        [np.nonzero(scored)[1].astype(np.int32), clusters[scored].astype(np.int32), np.sqrt(squared[scored])],
+        [np.nonzero(scored)[1].astype(np.int32), clusters.T[scored], dist.T[scored]],
         ["model_position", "prediction", "dist"],
     )
     offsets = np.concatenate([[0], scored.sum(axis=1).cumsum()]).astype(np.int32)

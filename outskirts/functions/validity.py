@@ -19,10 +19,13 @@ def is_finite(number: Column) -> Column:
 
 
 def usable_sql(spec: FeatureSpec, name: str) -> str:
-    """SQL that holds when the feature in column ``name`` is neither null, NaN nor infinite."""
+    """SQL that holds when the feature in column ``name`` is neither null, NaN nor infinite.
+
+    For a column of whole numbers the optimizer reduces the two bounds to a test for null.
+    """
     if name in spec.categorical:
         return f"{quoted(name)} IS NOT NULL"
-    return f"abs(double({quoted(name)})) < double('inf')"
+    return f"{quoted(name)} > double('-inf') AND {quoted(name)} < double('inf')"
 
 
 def has_finite_numbers(spec: FeatureSpec) -> Column:

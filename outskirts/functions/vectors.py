@@ -1,4 +1,4 @@
-"""Feature vectors as array expressions, evaluated inside the JVM."""
+"""Feature vectors as array expressions, evaluated in generated code inside the JVM."""
 
 from __future__ import annotations
 
@@ -7,35 +7,63 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from outskirts.functions.columns import constant_array, quoted
+from outskirts.functions.columns import computed_once, constant_array, quoted
 from outskirts.model import Encoding, FeatureSpec
 
+FEATURE_ARRAYS = NUMBERS, CATEGORIES = "_numbers", "_categories"
+
 
 def raw_numbers(spec: FeatureSpec) -> Column:
     """The unscaled numbers of a row as an array of doubles. A vector of the wrong length gives only nulls."""
     if spec.vector is None:
-        return _array_of(spec.numeric, "double")
+        return _array_of([f"double({quoted(name)})" for name in spec.numeric], "double")
     vector, length = F.col(quoted(spec.vector)), len(spec.numeric)
     return F.when(F.size(vector) == length, vector.cast("array<double>")).otherwise(F.array_repeat(F.lit(None), length))
 
 
-def raw_features(spec: FeatureSpec) -> list[Column]:
-    """The unscaled ``numbers`` and the ``categories`` of a row.
+def raw_categories(spec: FeatureSpec) -> Column:
+    """The values of a row's categorical columns as an array of text."""
+    return _array_of([f"string({quoted(name)})" for name in spec.categorical], "string")
+
+
+def feature_arrays(spec: FeatureSpec) -> Column:
+    """Expands into the unscaled numbers and the categories of a row, the two columns of ``FEATURE_ARRAYS``.
 
-    Two arrays reach Python faster than one column per feature does.
+    Two arrays that are built with the scan reach Python much faster than one column per feature does.
     """
-    return [raw_numbers(spec).alias("numbers"), _array_of(spec.categorical, "string").alias("categories")]
+    return computed_once({NUMBERS: raw_numbers(spec), CATEGORIES: raw_categories(spec)})
 
 
 def scaled_numbers(spec: FeatureSpec, stds: Sequence[float]) -> Column:
-    """Each number divided by its deviation; 0 where the deviation is 0.
-
-    One division per column, fused with the scan, would generate a method too long for the JVM to compile.
-    """
+    """Each number divided by its deviation; 0 where the deviation is 0."""
+    if spec.vector is None:
+        quotients = [f"try_divide({quoted(name)}, {std}D)" if std else "0D" for name, std in zip(spec.numeric, stds)]
+        return _array_of(quotients, "double")
     divisors = constant_array(stds[: len(spec.numeric)], "double")
     return F.zip_with(raw_numbers(spec), divisors, lambda number, std: F.when(std > 0, number / std).otherwise(0.0))
 
 
+def nonzero_positions(array: str, length: int) -> Column:
+    """The ascending positions at which an array column of known length is not 0."""
+    marks = [f"if(get({quoted(array)}, {position}) != 0, {position}, -1)" for position in range(length)]
+    return F.array_remove(_array_of(marks, "int"), -1)
+
+
+def squared_length(encoding: Encoding) -> Column:
+    """The squared length of a row's scaled vector."""
+    spec, squared_heights = encoding.spec, (encoding.divisors**-2).tolist()
+    if spec.vector is None:
+        squares = [f"{height}D * {name} * {name}" for name, height in zip(map(quoted, spec.numeric), squared_heights)]
+        numbers = F.expr(" + ".join(squares) or "0D")
+    else:
+        numbers = F.aggregate(scaled_numbers(spec, encoding.stds), F.lit(0.0), lambda total, x: total + x * x)
+    categories = [
+        constant_array([*squared_heights[stretch], 0.0], "double")[category_position(encoding, name)]
+        for name, stretch in zip(spec.categorical, encoding.category_slots)
+    ]
+    return sum(categories, numbers)
+
+
 def category_position(encoding: Encoding, name: str) -> Column:
     """A value's index in its column's list. Null and unlisted values share the index after the last."""
     values = encoding.listed[name]
@@ -49,6 +77,5 @@ def one_hot(index: Column, heights: Sequence[float]) -> Column:
     return F.concat(F.array_repeat(zero, index), peak, F.array_repeat(zero, len(heights) - 1 - index))
 
 
-def _array_of(columns: Sequence[str], element_type: str) -> Column:
-    entries = ", ".join(f"{element_type}({quoted(name)})" for name in columns)
-    return F.expr(f"array({entries})" if columns else f"cast(array() AS array<{element_type}>)")
+def _array_of(entries: Sequence[str], element_type: str) -> Column:
+    return F.expr(f"array({', '.join(entries)})" if entries else f"cast(array() AS array<{element_type}>)")

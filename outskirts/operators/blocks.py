@@ -1,8 +1,9 @@
-"""Training rows cached as compressed blocks, for fits that pass over them many times.
+"""The complete rows of a table as small matrices, for work that needs linear algebra or many passes.
 
-Turning Spark rows into Arrow costs several times as much as one K-means iteration on them. Blocks
-pay that once. They stay in an ordinary persisted DataFrame with its lineage, so the blocks of a lost
-executor are simply rebuilt. They hold unscaled values, so models with different encodings share them.
+Turning Spark rows into Arrow costs several times as much as one K-means iteration on them, so a fit
+caches them as compressed blocks and pays that once. The cache is an ordinary persisted DataFrame with
+its lineage: the blocks of a lost executor are rebuilt. Blocks hold unscaled values, so models with
+different encodings share them.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.functions.geometry import Batch
+from outskirts.functions.vectors import CATEGORIES, NUMBERS, feature_arrays
 from outskirts.model import FeatureSpec
-from outskirts.operators.preparation import complete_features
-from outskirts.session import partition_count, spread
+from outskirts.session import partition_count, persisted
 
+# With fewer partitions per core than this, uneven ones would hold up every pass, so blocks are dealt out anew.
+_PARTITIONS_PER_CORE = 4
 _CODEC = "lz4"
 _BLOCK_SCHEMA = "group string, size long, numbers binary, codes binary, values array<string>"
 
@@ -29,100 +34,104 @@ Pieces = Iterator[tuple[str, Batch]]
 
 @dataclass(frozen=True)
 class Blocks:
-    """The complete rows of a table. If ``grouped``, each group is fitted by a model of its own."""
+    """A DataFrame whose partitions ``read`` turns into ``(group, batch)`` pieces.
+
+    If ``grouped``, each group has a model of its own; otherwise all rows are in the group with the empty name.
+    """
 
     frame: DataFrame
+    read: Callable[[Iterator[pa.RecordBatch]], Pieces]
     spec: FeatureSpec
     partitions: int
-    grouped: bool = False
-    router: Callable[[Batch], Pieces] | None = None
+    grouped: bool
 
     def map(self, task: Callable[[Pieces], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
-        """Run ``task`` over the ``(group, batch)`` pieces of every partition."""
-        spec, router = self.spec, self.router
-        return self.frame.mapInArrow(lambda stored: iter(task(_unpack(stored, spec, router))), schema)
+        """Run ``task`` over the pieces of every partition."""
+        read = self.read
+        return self.frame.mapInArrow(lambda stored: iter(task(read(stored))), schema)
 
     def only(self, groups: Collection[str]) -> Blocks:
-        """Skip the blocks of other groups before they leave the cache."""
+        """Skip other groups before they reach Python."""
         return replace(self, frame=self.frame.where(F.col("group").isin(*groups)))
 
     def routed(self, router: Callable[[Batch], Pieces]) -> Blocks:
         """The same rows, split into groups by ``router`` each time they are read."""
-        return replace(self, grouped=True, router=router)
+        read = self.read
 
-    def features(self) -> DataFrame:
-        """The rows again, as ``numbers`` and ``categories``."""
-        return self.map(_as_rows, "numbers array<double>, categories array<string>")
+        def read_routed(stored: Iterator[pa.RecordBatch]) -> Pieces:
+            for _, batch in read(stored):
+                yield from router(batch)
 
-    def group_sizes(self) -> DataFrame:
-        return self.frame.groupBy("group").agg(F.sum("size").alias("row_count"))
+        return replace(self, read=read_routed, grouped=True)
 
 
 def uncached_blocks(rows: DataFrame, spec: FeatureSpec, group: Column | None = None) -> Blocks:
-    """The complete rows as blocks that are built anew on every pass.
+    """The complete rows, read from their source on every pass. Rows whose ``group`` is null are left out.
 
     Rows stay in their partitions, so a group that holds most of them is still spread over all tasks.
     """
-    label = F.lit("") if group is None else group.cast("string")
-    features = complete_features(spread(rows), spec, label.alias("group")).where("group IS NOT NULL")
-    if group is not None:
-        features = features.sortWithinPartitions("group")
-    partitions = max(features.sparkSession.sparkContext.defaultParallelism, partition_count(rows))
-    return Blocks(features.mapInArrow(_pack, _BLOCK_SCHEMA), spec, partitions, grouped=group is not None)
+    spec.require_in(rows.schema)
+    if group is None:
+        features = rows.select(feature_arrays(spec))
+    else:
+        features = (
+            rows.select(feature_arrays(spec), group.cast("string").alias("group"))
+            .where("group IS NOT NULL")
+            .sortWithinPartitions("group")
+        )
+    return Blocks(features, _complete_pieces, spec, partition_count(rows), grouped=group is not None)
 
 
 @contextmanager
 def cached_blocks(rows: DataFrame, spec: FeatureSpec, group: Column | None = None) -> Iterator[Blocks]:
-    """Keep the blocks in memory, or on disk where that is short, for the length of a ``with`` statement."""
-    blocks = uncached_blocks(rows, spec, group)
-    blocks.frame.persist()
-    try:
-        yield blocks
-    finally:
-        blocks.frame.unpersist()
+    """The same blocks, kept in memory or on disk for the length of a ``with`` statement."""
+    source = uncached_blocks(rows, spec, group)
+    packed, partitions = source.map(_pack, _BLOCK_SCHEMA), source.partitions
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if partitions < _PARTITIONS_PER_CORE * cores:
+        packed, partitions = packed.repartition(cores), cores
+    with persisted(packed):
+        yield replace(source, frame=packed, read=partial(_unpack, spec), partitions=partitions)
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _complete_pieces(batches: Iterator[pa.RecordBatch]) -> Pieces:
     for rows in batches:
-        groups = rows["group"].dictionary_encode().indices.to_numpy()
-        borders = [0, *(np.flatnonzero(np.diff(groups)) + 1), len(groups)]
-        for start, stop in zip(borders, borders[1:]):
-            run = rows[start:stop]
-            batch = Batch.from_arrow(run["numbers"], run["categories"])
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "group": [run["group"][0].as_py()],
-                    "size": [run.num_rows],
-                    "numbers": [pa.compress(batch.numbers.tobytes(), _CODEC, asbytes=True)],
-                    "codes": [pa.compress(batch.codes.tobytes(), _CODEC, asbytes=True)],
-                    "values": pa.array([batch.values], pa.list_(pa.string())),
-                }
-            )
-
-
-def _unpack(stored: Iterator[pa.RecordBatch], spec: FeatureSpec, router: Callable[[Batch], Pieces] | None) -> Pieces:
-    for blocks in stored:
-        for block in blocks.to_pylist():
-            batch = Batch(
-                _matrix(block["numbers"], block["size"], len(spec.numeric), np.float64),
-                _matrix(block["codes"], block["size"], len(spec.categorical), np.int32),
-                block["values"],
-            )
-            yield from router(batch) if router else [(block["group"], batch)]
+        for group, run in _runs_of_one_group(rows):
+            batch = Batch.from_arrow(run[NUMBERS], run[CATEGORIES]).complete()
+            if len(batch.numbers):
+                yield group, batch
 
 
-def _matrix(compressed: bytes, rows: int, columns: int, dtype: type) -> np.ndarray:
-    raw = pa.decompress(compressed, rows * columns * np.dtype(dtype).itemsize, _CODEC)
-    return np.frombuffer(raw, dtype).reshape(rows, columns)
+def _runs_of_one_group(rows: pa.RecordBatch) -> list[tuple[str, pa.RecordBatch]]:
+    if "group" not in rows.column_names:
+        return [("", rows)]
+    codes = rows["group"].dictionary_encode().indices.to_numpy()
+    borders = [0, *(np.flatnonzero(np.diff(codes)) + 1), len(codes)]
+    return [(rows["group"][start].as_py(), rows[start:stop]) for start, stop in pairwise(borders)]
 
 
-def _as_rows(pieces: Pieces) -> Iterator[pa.RecordBatch]:
-    for _, batch in pieces:
-        steps = np.arange(len(batch.numbers) + 1, dtype=np.int32)
-        categories = pa.array(batch.values, pa.string()).take(batch.codes.ravel())
+def _pack(pieces: Pieces) -> Iterator[pa.RecordBatch]:
+    for group, batch in pieces:
         yield pa.RecordBatch.from_pydict(
             {
-                "numbers": pa.ListArray.from_arrays(steps * batch.numbers.shape[1], batch.numbers.ravel()),
-                "categories": pa.ListArray.from_arrays(steps * batch.codes.shape[1], categories),
+                "group": [group],
+                "size": [len(batch.numbers)],
+                "numbers": [pa.compress(batch.numbers.tobytes(), _CODEC, asbytes=True)],
+                "codes": [pa.compress(batch.codes.tobytes(), _CODEC, asbytes=True)],
+                "values": pa.array([batch.values], pa.list_(pa.string())),
             }
         )
+
+
+def _unpack(spec: FeatureSpec, stored: Iterator[pa.RecordBatch]) -> Pieces:
+    for blocks in stored:
+        for position in range(blocks.num_rows):
+            (block,) = blocks.slice(position, 1).to_pylist()
+            numbers = _matrix(block["numbers"], block["size"], len(spec.numeric), np.float64)
+            codes = _matrix(block["codes"], block["size"], len(spec.categorical), np.int32)
+            yield block["group"], Batch(numbers, codes, block["values"])
+
+
+def _matrix(compressed: bytes, rows: int, columns: int, dtype: type) -> np.ndarray:
+    raw = pa.decompress(compressed, rows * columns * np.dtype(dtype).itemsize, _CODEC)
+    return np.frombuffer(raw, dtype).reshape(rows, columns)

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outskirts.functions.columns import constant_array, quoted, received_date
 from outskirts.functions.validity import is_listed, unknown_category_count
 from outskirts.model import ClusterModel, Detector, Encoding, FeatureSpec
-from outskirts.operators.preparation import complete_features, sample_deviation
+from outskirts.operators.blocks import Pieces, uncached_blocks
 from outskirts.operators.scoring import assign_side_by_side, cluster_distances, judge_all
+from outskirts.operators.summaries import summarize_slots
 
 
 def unlisted_categories(train: DataFrame, test: DataFrame, encoding: Encoding) -> DataFrame:
@@ -35,28 +40,34 @@ def unlisted_categories(train: DataFrame, test: DataFrame, encoding: Encoding) -
 
 def numeric_drift(train: DataFrame, test: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Per day and number: the ``shift`` of its mean in training deviations, and the rows outside the training range."""
-    baseline = sorted(
-        _numbers(train, spec)
-        .groupBy("position")
-        .agg(
-            F.avg("value").alias("mean"),
-            sample_deviation("value").alias("std"),
-            F.min("value").alias("lowest"),
-            F.max("value").alias("highest"),
-        )
-        .collect()
-    )
+    width = len(spec.numeric)
+    baseline = sorted(summarize_slots(uncached_blocks(train, spec)).where(F.col("position") < width).collect())
+    lowest = [number.lowest for number in baseline] or -np.inf
+    highest = [number.highest for number in baseline] or np.inf
 
     def trained(measure: str) -> Column:
         return F.get(constant_array([number[measure] for number in baseline], "double"), "position")
 
+    def batch_totals(pieces: Pieces) -> Iterator[pa.RecordBatch]:
+        for day, batch in pieces:
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "day": [day] * width,
+                    "position": np.arange(width, dtype=np.int32),
+                    "row_count": [len(batch.numbers)] * width,
+                    "total": batch.numbers.sum(axis=0),
+                    "outside": ((batch.numbers < lowest) | (batch.numbers > highest)).sum(axis=0),
+                }
+            )
+
     return (
-        _numbers(test, spec, received_date())
-        .groupBy("received_date", "position")
+        uncached_blocks(test, spec, group=received_date())
+        .map(batch_totals, "day string, position int, row_count long, total double, outside long")
+        .groupBy(F.col("day").cast("date").alias("received_date"), "position")
         .agg(
-            F.count("*").alias("test_rows"),
-            F.avg("value").alias("test_mean"),
-            F.count_if(~F.col("value").between(trained("lowest"), trained("highest"))).alias("outside_rows"),
+            F.sum("row_count").alias("test_rows"),
+            (F.sum("total") / F.sum("row_count")).alias("test_mean"),
+            F.sum("outside").alias("outside_rows"),
         )
         .select(
             "received_date",
@@ -123,7 +134,3 @@ def _unlisted(rows: DataFrame, encoding: Encoding, *keep: str) -> DataFrame:
     values = F.array(*map(if_unlisted, encoding.spec.categorical))
     faulty = rows.where(unknown_category_count(encoding) > 0)
     return faulty.select(*keep, F.inline(values)).where("category IS NOT NULL")
-
-
-def _numbers(rows: DataFrame, spec: FeatureSpec, *keep: Column) -> DataFrame:
-    return complete_features(rows, spec, *keep).select("*", F.posexplode("numbers").alias("position", "value"))

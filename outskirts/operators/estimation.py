@@ -2,8 +2,8 @@
 
 A score counts a small cluster as much as a large one, and one extreme row can dominate its cluster's
 mean, so a uniform sample is often off by more than the score itself. Here a row's chance grows with
-the length of its vector, which is cheap to compute and large for extreme and for rare rows. A small
-pilot sample then shows which categories sway the scores most, and those are drawn more densely still.
+the length of its vector, which is cheap to compute and large for extreme and for rare rows. If that is
+not precise enough, a second sample draws more densely from the categories that sway the scores most.
 """
 
 from __future__ import annotations
@@ -15,44 +15,89 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outskirts.errors import ConfigurationError
-from outskirts.functions.columns import constant_array
-from outskirts.functions.vectors import category_position, scaled_numbers
+from outskirts.functions.columns import computed_once, constant_array
+from outskirts.functions.vectors import category_position, squared_length
 from outskirts.model import ClusterModel, Encoding
 from outskirts.operators.sampling import SAMPLE_SEED, lottery_number
-from outskirts.operators.scoring import assign_all, center_table
+from outskirts.operators.scoring import assign_all, for_every_cluster
+from outskirts.session import checkpointed, small_table
 
-# The pilot's share of the base chance, and the chance of a category of average sway as a multiple of it.
-_PILOT_SHARE = 0.5
+# Precision depends on the size of a sample, not on its share; so by default the share falls as the table grows.
+_DEFAULT_SAMPLE_ROWS = 100_000
+_DEFAULT_MAX_FRACTION = 0.1
+# In the second sample, the chance of a category of average sway as a multiple of the base chance.
 _AVERAGE_BOOST = 2.0
+_SCORE_SCHEMA = "model_name string, k int, sampled_rows long, estimated_rows long, score double, standard_error double"
 
 
 def estimate_scores(
     rows: DataFrame,
     models: Sequence[ClusterModel],
-    fraction: float,
+    fraction: float | None = None,
     seed: int = SAMPLE_SEED,
     key: str | None = None,
+    wanted_error: float = 0.03,
 ) -> DataFrame:
-    """Each model's estimated ``score`` and its ``standard_error``. Every row's chance is at least ``fraction``."""
+    """Each model's estimated ``score`` and its ``standard_error``. Every row's chance is at least ``fraction``.
+
+    The second sample is drawn only if a standard error exceeds the share ``wanted_error`` of its score.
+    """
+    if fraction is None:
+        fraction = min(_DEFAULT_MAX_FRACTION, _DEFAULT_SAMPLE_ROWS / max(rows.count(), 1))
     if not 0 < fraction <= 1:
         raise ConfigurationError(f"the sample fraction must be above 0 and at most 1, not {fraction}")
     encoding = models[0].encoding
-    boost = F.greatest(F.lit(1.0), _relative_length(encoding))
-    if encoding.categories and fraction < 1:
-        pilot = _weighted_sample(rows, boost * fraction * _PILOT_SHARE, seed + 1, key)
-        boost = F.greatest(boost, _category_boost(assign_all(pilot, models), encoding))
+    stratum, strata = _strata(encoding)
+
+    def sampled_sums(boost: Column, draw: int) -> DataFrame:
+        sample = _weighted_sample(rows, boost * fraction, seed + draw, key)
+        return assign_all(sample, models).groupBy("model_name", "prediction", stratum).agg(*_weighted_sums())
+
+    # Scaling gives a typical row a squared length of about 1 per slot.
+    by_length = F.greatest(F.lit(1.0), squared_length(encoding) / encoding.slots)
+    first = checkpointed(sampled_sums(by_length, draw=1))
+    one_row_per_model = _scores(first, models).collect()
+    if all(model.standard_error <= wanted_error * model.score for model in one_row_per_model):
+        return small_table(rows.sparkSession, one_row_per_model, _SCORE_SCHEMA)
+    by_sway = constant_array(_stratum_boosts(first, strata), "double")[stratum]
+    return _scores(sampled_sums(F.greatest(by_length, by_sway), draw=0), models)
+
+
+def _strata(encoding: Encoding) -> tuple[Column, int]:
+    """A row's index in the most varied categorical column, and how many such indexes there are."""
+    if not encoding.categories:
+        return F.lit(0).alias("stratum"), 1
+    column = max(encoding.listed, key=lambda name: len(encoding.listed[name]))
+    return category_position(encoding, column).alias("stratum"), len(encoding.listed[column]) + 1
+
+
+def _weighted_sample(rows: DataFrame, chance: Column, seed: int, key: str | None) -> DataFrame:
+    """Draw each row by its own chance; its ``_weight`` is the number of rows it stands for."""
+    weighted = rows.select("*", computed_once({"_weight": 1 / F.least(F.lit(1.0), chance)}))
+    return weighted.where(lottery_number(seed, key) * F.col("_weight") < 1)
+
+
+def _weighted_sums() -> list[Column]:
+    """Estimated sizes and distance sums, with moments for the sampling ``error`` and for the ``spread`` of rows."""
+    weights = {"error": "_weight * (_weight - 1)", "spread": "if(_weight > 1, _weight, 0)"}
+    moments = [
+        F.expr(f"sum({weight} * pow(dist, {power})) AS {name}{power}")
+        for name, weight in weights.items()
+        for power in range(3)
+    ]
+    sums = ("count(*) AS drawn", "sum(_weight) AS size", "sum(_weight * dist) AS dist_sum")
+    return [*map(F.expr, sums), *moments]
+
 
-    weight = F.col("_weight")
+def _scores(sums: DataFrame, models: Sequence[ClusterModel]) -> DataFrame:
     one_row_per_cluster = (
-        assign_all(_weighted_sample(rows, boost * fraction, seed, key), models)
-        .groupBy("model_name", "prediction")
-        .agg(F.count("*").alias("drawn"), *_weighted_sums(moment_weight=weight * (weight - 1)))
+        sums.groupBy("model_name", "prediction")
+        .agg(*(F.sum(name).alias(name) for name in ("drawn", "size", "dist_sum", "error0", "error1", "error2")))
         .withColumn("mean", F.col("dist_sum") / F.col("size"))
-        .withColumn("variance", _squares_around(F.col("mean")) / F.col("size") ** 2)
+        .withColumn("variance", _squares_around(F.col("mean"), "error") / F.col("size") ** 2)
     )
     return (
-        center_table(rows.sparkSession, models)
-        .join(F.broadcast(one_row_per_cluster), ["model_name", "prediction"], "left")
+        for_every_cluster(one_row_per_cluster, models)
         .fillna(0)
         .groupBy("model_name")
         .agg(
@@ -65,53 +110,25 @@ def estimate_scores(
     )
 
 
-def _weighted_sample(rows: DataFrame, chance: Column, seed: int, key: str | None) -> DataFrame:
-    """Draw each row by its own chance; its ``_weight`` is the number of rows it stands for."""
-    weighted = rows.withColumn("_weight", 1 / F.least(F.lit(1.0), chance))
-    return weighted.where(lottery_number(seed, key) * F.col("_weight") < 1)
-
-
-def _relative_length(encoding: Encoding) -> Column:
-    """A row's squared vector length per slot. Scaling makes that about 1 for a typical row."""
-    numbers = F.aggregate(scaled_numbers(encoding.spec, encoding.stds), F.lit(0.0), lambda total, x: total + x * x)
-    squared_heights = np.square(1 / encoding.divisors).tolist()
-    categories = [
-        constant_array([*squared_heights[stretch], 0.0], "double")[category_position(encoding, name)]
-        for name, stretch in zip(encoding.spec.categorical, encoding.category_slots)
-    ]
-    return sum(categories, numbers) / encoding.slots
-
-
-def _category_boost(pilot: DataFrame, encoding: Encoding) -> Column:
-    """Neyman allocation over the values of the most varied column: by how far a row of each moves the scores."""
-    column = max(encoding.listed, key=lambda name: len(encoding.listed[name]))
-    stratum, weight = category_position(encoding, column), F.col("_weight")
+def _stratum_boosts(sums: DataFrame, strata: int) -> list[float]:
+    """Neyman allocation: a stratum's chance follows how far one of its rows moves the scores."""
     cluster, model = Window.partitionBy("model_name", "prediction"), Window.partitionBy("model_name")
-    squares = _squares_around(F.sum("dist_sum").over(cluster) / F.col("cluster_size"))
+    squares = _squares_around(F.sum("dist_sum").over(cluster) / F.col("cluster_size"), "spread")
     mean_sum = F.sum(F.col("dist_sum") / F.col("cluster_size")).over(model)
-    one_row_per_value = (
-        pilot.groupBy("model_name", "prediction", stratum.alias("stratum"))
-        .agg(*_weighted_sums(moment_weight=F.when(weight > 1, weight).otherwise(0.0)))
-        .repartition("model_name")
+    one_row_per_stratum = (
+        sums.repartition("model_name")
         .withColumn("cluster_size", F.sum("size").over(cluster))
         .withColumn("sway", F.try_divide(squares, (F.col("cluster_size") * mean_sum) ** 2))
-        .where("moment0 > 0 AND sway IS NOT NULL")
+        .where("spread0 > 0 AND sway IS NOT NULL")
         .groupBy("stratum")
-        .agg(F.sum("moment0"), F.sqrt(F.sum("sway") / F.sum("moment0")))
+        .agg(F.sum("spread0"), F.sqrt(F.sum("sway") / F.sum("spread0")))
     )
-    sizes, sways = np.zeros((2, len(encoding.listed[column]) + 1))
-    for position, size, sway in one_row_per_value.collect():
+    sizes, sways = np.zeros((2, strata))
+    for position, size, sway in one_row_per_stratum.collect():
         sizes[position], sways[position] = size, sway
-    if not sways.any():
-        return F.lit(1.0)
-    return constant_array((_AVERAGE_BOOST * sways / np.average(sways, weights=sizes)).tolist(), "double")[stratum]
-
-
-def _weighted_sums(moment_weight: Column) -> list[Column]:
-    weight, dist = F.col("_weight"), F.col("dist")
-    moments = [F.sum(moment_weight * dist**power).alias(f"moment{power}") for power in range(3)]
-    return [F.sum(weight).alias("size"), F.sum(weight * dist).alias("dist_sum"), *moments]
+    return (_AVERAGE_BOOST * sways / np.average(sways, weights=sizes) if sways.any() else sways).tolist()
 
 
-def _squares_around(mean: Column) -> Column:
-    return F.greatest(F.col("moment2") - 2 * mean * F.col("moment1") + mean * mean * F.col("moment0"), F.lit(0.0))
+def _squares_around(mean: Column, moments: str) -> Column:
+    count, first, second = (F.col(f"{moments}{power}") for power in range(3))
+    return F.greatest(second - 2 * mean * first + mean * mean * count, F.lit(0.0))

@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 from outskirts.functions.columns import quoted
 from outskirts.functions.nearest import nearest_center_in_group
+from outskirts.functions.vectors import FEATURE_ARRAYS, feature_arrays
 from outskirts.model import ClusterModel, Encoding, FeatureSpec
 from outskirts.operators.blocks import Blocks, Pieces, cached_blocks
 from outskirts.operators.kmeans import fit_models
-from outskirts.operators.preparation import complete_features, sample_deviation
 from outskirts.operators.ranking import with_preceding_total
 from outskirts.operators.scoring import with_verdict
 from outskirts.operators.seeding import DEFAULT_SEED, FitRequest
+from outskirts.operators.summaries import summarize_slots
 from outskirts.session import checkpointed, small_table
 
 GROUPS_PER_WAVE = 2000
@@ -46,18 +47,17 @@ def fit_group_models(
     Returns one row per such ``group`` with its ``stds``, ``centers``, ``thresholds`` and ``train_rows``.
     """
     spark, spec = train.sparkSession, FeatureSpec(numeric)
-    features = complete_features(train, spec, _as_text(group).alias("group")).where("group IS NOT NULL")
-    large_enough = _deviations(features).where(F.col("row_count") >= min_distinct)
     tables = [small_table(spark, [], _MODEL_SCHEMA)]
-    for wave in _waves(large_enough, wave_size):
-        encodings = {row.group: Encoding(spec, (), tuple(row.stds)) for row in wave}
-        with cached_blocks(train.where(_as_text(group).isin(*encodings)), spec, _as_text(group)) as data:
+    with cached_blocks(train, spec, _as_text(group)) as all_groups:
+        for wave in _waves(_deviations(all_groups).where(F.col("row_count") >= min_distinct), wave_size):
+            encodings = {row.group: Encoding(spec, (), tuple(row.stds)) for row in wave}
+            data = all_groups.only(encodings)
             requests = [FitRequest(name, encodings[name], k, seed) for name in _varied_groups(data, min_distinct)]
             fitted = [
                 (fit.model.name, fit.model.encoding.stds, list(fit.model.centers), fit.totals.max_dist, fit.totals.rows)
                 for fit in fit_models(data, requests)
             ]
-        tables.append(checkpointed(small_table(spark, fitted, _MODEL_SCHEMA).coalesce(1)))
+            tables.append(checkpointed(small_table(spark, fitted, _MODEL_SCHEMA).coalesce(1)))
     return reduce(DataFrame.union, tables)
 
 
@@ -72,11 +72,13 @@ def judge_by_group(
         by_group = {row.group: ClusterModel(Encoding(spec, (), tuple(row.stds)), row.centers) for row in wave}
         thresholds = [(row.group, row.thresholds) for row in wave]
         limits = small_table(rows.sparkSession, thresholds, "_group string, _limits array<double>")
-        assigned = rows.join(F.broadcast(limits), _as_text(group) == F.col("_group")).select(
-            "*", F.inline(nearest_center_in_group(by_group, _as_text(group)))
+        assigned = (
+            rows.join(F.broadcast(limits), _as_text(group) == F.col("_group"))
+            .select("*", feature_arrays(spec))
+            .select("*", F.inline(nearest_center_in_group(by_group, F.col("_group"))))
         )
         judged = with_verdict(assigned, F.col("_limits")[F.col("prediction")])
-        verdicts.append(judged.drop("_group", "_limits", "model_position"))
+        verdicts.append(judged.drop("_group", "_limits", "model_position", *FEATURE_ARRAYS))
     return reduce(DataFrame.unionByName, verdicts)
 
 
@@ -109,16 +111,10 @@ def _as_text(group: str) -> Column:
     return F.col(quoted(group)).cast("string")
 
 
-def _deviations(features: DataFrame) -> DataFrame:
+def _deviations(data: Blocks) -> DataFrame:
     """Per group: its ``row_count`` and the ``stds`` of its numbers."""
-    in_order = F.sort_array(F.collect_list(F.struct("position", "std")))
-    return (
-        features.select("group", F.posexplode("numbers").alias("position", "value"))
-        .groupBy("group", "position")
-        .agg(F.count("*").alias("row_count"), sample_deviation("value").alias("std"))
-        .groupBy("group")
-        .agg(F.max("row_count").alias("row_count"), in_order["std"].alias("stds"))
-    )
+    one_per_number = F.sort_array(F.collect_list(F.struct("position", "std")))["std"].alias("stds")
+    return summarize_slots(data).groupBy("group").agg(F.max("row_count").alias("row_count"), one_per_number)
 
 
 def _varied_groups(data: Blocks, min_distinct: int) -> list[str]:

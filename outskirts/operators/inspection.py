@@ -10,7 +10,7 @@ from outskirts.functions.columns import constant_array, quoted
 from outskirts.functions.vectors import category_position, raw_numbers
 from outskirts.model import ClusterModel
 from outskirts.operators.preparation import with_features
-from outskirts.operators.scoring import assign, center_table
+from outskirts.operators.scoring import assign, center_table, cluster_distances
 
 # 2^14 registers give distinct counts a standard error of 0.8%, in at most 16 KB per cluster.
 _SKETCH_BITS = 14
@@ -18,8 +18,7 @@ _SKETCH_BITS = 14
 
 def cluster_sizes(rows: DataFrame, model: ClusterModel) -> list[int]:
     """The number of rows in each cluster."""
-    sizes = dict(assign(rows, model).groupBy("prediction").count().collect())
-    return [sizes.get(cluster, 0) for cluster in range(model.k)]
+    return [size for _, size in sorted(cluster_distances(rows, [model]).select("prediction", "row_count").collect())]
 
 
 def members(rows: DataFrame, model: ClusterModel, cluster: int | None = None) -> DataFrame:

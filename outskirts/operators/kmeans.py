@@ -17,7 +17,7 @@ from outskirts.operators.passes import ClusterTotals, cluster_totals, model_tota
 from outskirts.operators.preparation import fit_statistics
 from outskirts.operators.ranking import exact_quantiles
 from outskirts.operators.seeding import DEFAULT_SEED, FitRequest, starting_models
-from outskirts.session import small_table
+from outskirts.session import persisted, small_table
 
 MAX_ITERATIONS = 20
 # A fit has converged once no center moves farther than this.
@@ -66,7 +66,7 @@ def fit_table(spark: SparkSession, fits: Iterable[Fit]) -> DataFrame:
 
 def block_encoding(data: Blocks) -> Encoding:
     """Learn categories and deviations from the cache, without reading the source again."""
-    return fit_statistics(data.features(), data.spec).encoding
+    return fit_statistics(data).encoding
 
 
 def refine(
@@ -139,9 +139,6 @@ def refine_trimmed(data: Blocks, model: ClusterModel, kept_permille: int = 990,
 
 
 def _trimmed_totals(data: Blocks, model: ClusterModel, kept_permille: int) -> ClusterTotals:
-    distances = row_distances(data, model).persist()
-    try:
+    with persisted(row_distances(data, model)) as distances:
         cutoffs = exact_quantiles(distances, F.lit(0), F.col("dist"), [kept_permille])
-    finally:
-        distances.unpersist()
     return model_totals(data, model, within=cutoffs[0].value if cutoffs else None)

@@ -6,15 +6,17 @@ import math
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from outskirts.errors import InvalidInputError
-from outskirts.functions.columns import constant_array, quoted
+from outskirts.functions.columns import computed_once, constant_array, quoted
 from outskirts.functions.validity import is_complete
-from outskirts.functions.vectors import category_position, one_hot, raw_features, scaled_numbers
+from outskirts.functions.vectors import category_position, one_hot, raw_categories, scaled_numbers
 from outskirts.model import MAX_SLOTS, Encoding, FeatureSpec
+from outskirts.operators.blocks import Blocks, uncached_blocks
 from outskirts.operators.ranking import with_preceding_total
+from outskirts.operators.summaries import summarize_slots
 from outskirts.session import small_table
 
 
@@ -34,55 +36,36 @@ class SlotStatistics:
         )
 
 
-def complete_features(rows: DataFrame, spec: FeatureSpec, *keep: Column | str) -> DataFrame:
-    """``keep``, ``numbers`` and ``categories`` of the rows in which no feature is null, NaN or infinite."""
-    spec.require_in(rows.schema)
-    return rows.where(is_complete(spec)).select(*keep, *raw_features(spec))
-
-
-def sample_deviation(value: str) -> Column:
-    """The sample standard deviation; exactly 0 when all values are equal, whatever the rounding."""
-    return F.when(F.min(value) < F.max(value), F.stddev_samp(value)).otherwise(0.0)
-
-
-def summarize_slots(features: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """One row per slot from a single scan of ``numbers`` and ``categories``.
-
-    ``position`` points into ``spec.names``. Numbers get their ``mean`` and ``std``; a categorical
-    column gets a row for each ``category`` with its ``row_count``.
-    """
-    entries = F.concat("numbers", F.array_repeat(F.lit(0.0), len(spec.categorical)))
-    category = F.coalesce(F.get("categories", F.col("position") - len(spec.numeric)), F.lit(""))
-    return (
-        features.select("categories", F.posexplode(entries).alias("position", "value"))
-        .groupBy("position", category.alias("category"))
-        .agg(F.count("*").alias("row_count"), F.avg("value").alias("mean"), sample_deviation("value").alias("std"))
-    )
-
-
-def fit_statistics(features: DataFrame, spec: FeatureSpec) -> SlotStatistics:
+def fit_statistics(data: Blocks) -> SlotStatistics:
     """List each column's categories, commonest first and ties by code point, and measure every slot."""
-    summary = summarize_slots(features, spec).limit(MAX_SLOTS + 1).collect()
-    if len(summary) > MAX_SLOTS:
-        raise InvalidInputError(f"more than {MAX_SLOTS} slots; sparse_features prepares columns with so many values")
-    summary.sort(key=lambda slot: (slot.position, -slot.row_count, slot.category))
+    spec, slots = data.spec, _in_slot_order(summarize_slots(data))
     width = len(spec.numeric)
-    total = sum(slot.row_count for slot in summary if slot.position == 0)
+    total = sum(slot.row_count for slot in slots if slot.position == 0)
     means, stds = [0.0] * width, [0.0] * width
-    categories: list[list[str]] = [[] for _ in spec.categorical]
-    for slot in summary:
+    for slot in slots:
         if slot.position < width:
             means[slot.position], stds[slot.position] = slot.mean, slot.std
         else:
-            categories[slot.position - width].append(slot.category)
             means.append(slot.row_count / total)
             stds.append(math.sqrt(slot.row_count * (total - slot.row_count) / (total * max(total - 1, 1))))
-    return SlotStatistics(Encoding(spec, tuple(map(tuple, categories)), tuple(stds)), tuple(means))
+    return SlotStatistics(Encoding(spec, _category_lists(slots, spec), tuple(stds)), tuple(means))
 
 
 def fit_encoding(rows: DataFrame, spec: FeatureSpec) -> Encoding:
     """Learn categories and deviations from the complete rows."""
-    return fit_statistics(complete_features(rows, spec), spec).encoding
+    return fit_statistics(uncached_blocks(rows, spec)).encoding
+
+
+def count_categories(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """The categorical part of a slot summary: ``position``, ``category`` and ``row_count`` over the complete rows."""
+    return (
+        rows.where(is_complete(spec))
+        .groupBy(*map(quoted, spec.categorical))
+        .agg(F.count("*").alias("_rows"))
+        .select("_rows", F.posexplode(raw_categories(spec)).alias("column", "category"))
+        .groupBy((F.col("column") + len(spec.numeric)).alias("position"), "category")
+        .agg(F.sum("_rows").alias("row_count"))
+    )
 
 
 def rank_categories(summary: DataFrame, spec: FeatureSpec, by_number: Collection[str] = ()) -> DataFrame:
@@ -101,15 +84,12 @@ def rank_categories(summary: DataFrame, spec: FeatureSpec, by_number: Collection
 
 def fit_categories(rows: DataFrame, spec: FeatureSpec) -> Encoding:
     """Learn only the categories of the complete rows, for an encoding that does not scale."""
-    categories_only = FeatureSpec((), spec.categorical)
-    return Encoding.unscaled(spec, fit_encoding(rows.where(is_complete(spec)), categories_only).categories)
+    return Encoding.unscaled(spec, _category_lists(_in_slot_order(count_categories(rows, spec)), spec))
 
 
 def index_categories(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Number the values of each categorical column by how often they occur in the complete rows."""
-    categories_only = FeatureSpec((), spec.categorical)
-    features = complete_features(rows.where(is_complete(spec)), categories_only)
-    return rank_categories(summarize_slots(features, categories_only), categories_only)
+    return rank_categories(count_categories(rows, spec), spec)
 
 
 def index_columns(spec: FeatureSpec) -> list[str]:
@@ -142,5 +122,18 @@ def with_features(rows: DataFrame, encoding: Encoding, name: str = "features", u
         one_hot(F.col(quoted(index)), heights[stretch] + extra)
         for index, stretch in zip(index_columns(encoding.spec), encoding.category_slots)
     ]
-    vector = F.concat(scaled_numbers(encoding.spec, encoding.stds), *categories)
-    return with_indexes(rows, encoding).withColumn(name, vector)
+    scaled = rows.select("*", computed_once({"_scaled": scaled_numbers(encoding.spec, encoding.stds)}))
+    return with_indexes(scaled, encoding).withColumn(name, F.concat("_scaled", *categories)).drop("_scaled")
+
+
+def _in_slot_order(summary: DataFrame) -> list[Row]:
+    """The rows of a slot summary, provided that they are few enough for a model to list."""
+    slots = summary.orderBy("position", F.desc("row_count"), "category").limit(MAX_SLOTS + 1).collect()
+    if len(slots) > MAX_SLOTS:
+        raise InvalidInputError(f"more than {MAX_SLOTS} slots; sparse_features prepares columns with so many values")
+    return slots
+
+
+def _category_lists(slots: list[Row], spec: FeatureSpec) -> tuple[tuple[str, ...], ...]:
+    positions = range(len(spec.numeric), len(spec.names))
+    return tuple(tuple(slot.category for slot in slots if slot.position == position) for position in positions)

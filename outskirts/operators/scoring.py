@@ -6,7 +6,8 @@ scan. Whatever is collected or broadcast here has one row per cluster.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,9 +15,10 @@ from pyspark.sql import functions as F
 
 from outskirts.errors import ConfigurationError
 from outskirts.functions.columns import constant_array
-from outskirts.functions.nearest import nearest_centers
+from outskirts.functions.nearest import DISTANCE_TOTALS, distance_totals, nearest_centers
 from outskirts.functions.validity import is_complete
-from outskirts.model import ClusterModel, Detector
+from outskirts.functions.vectors import FEATURE_ARRAYS, feature_arrays
+from outskirts.model import ClusterModel, Detector, FeatureSpec, require_shippable
 from outskirts.operators.validation import require_scorable
 from outskirts.session import small_table
 
@@ -33,14 +35,14 @@ def assign_all(rows: DataFrame, models: Sequence[ClusterModel], policy: Policy =
 
 def assign(rows: DataFrame, model: ClusterModel, policy: Policy = "skip") -> DataFrame:
     """The scorable rows with their nearest cluster, ``prediction``, and the Euclidean ``dist`` to it."""
-    return rows.select("*", F.inline(_matches(rows, [model], policy))).drop("model_position")
+    return _with_matches(rows, [model], policy, F.inline).drop("model_position")
 
 
 def assign_side_by_side(rows: DataFrame, **models: ClusterModel) -> DataFrame:
     """Every row with a struct of ``prediction`` and ``dist`` per named model; null where that one cannot score it."""
-    matched = rows.select("*", F.explode(F.array(_matches(rows, list(models.values()), "skip"))).alias("_matches"))
-    by_position = F.map_from_arrays("_matches.model_position", "_matches")
-    return matched.withColumns({name: by_position[position] for position, name in enumerate(models)}).drop("_matches")
+    matched = _with_matches(rows, list(models.values()), "skip", lambda found: F.stack(F.lit(1), found).alias("_found"))
+    by_position = F.map_from_arrays("_found.model_position", "_found")
+    return matched.withColumns({name: by_position[position] for position, name in enumerate(models)}).drop("_found")
 
 
 def judge_all(rows: DataFrame, detectors: Sequence[Detector], policy: Policy = "skip") -> DataFrame:
@@ -56,7 +58,7 @@ def judge(rows: DataFrame, detector: Detector, policy: Policy = "skip") -> DataF
     The status is 'scored', 'incomplete' or 'unlisted'. Rows that are not scored have nulls and no alarm.
     """
     model = detector.model
-    assigned = rows.select("*", F.inline_outer(_matches(rows, [model], policy))).drop("model_position")
+    assigned = _with_matches(rows, [model], policy, F.inline_outer).drop("model_position")
     status = (
         F.when(F.isnotnull("prediction"), "scored").when(is_complete(model.spec), "unlisted").otherwise("incomplete")
     )
@@ -78,7 +80,7 @@ def with_verdict(assigned: DataFrame, threshold: Column) -> DataFrame:
 def fit_detectors(train: DataFrame, models: Sequence[ClusterModel], policy: Policy = "skip") -> list[Detector]:
     """Take each cluster's largest training distance as its threshold; 0 for a cluster without rows."""
     thresholds = [[0.0] * model.k for model in models]
-    largest = _assign_by_position(train, models, policy).groupBy("model_position", "prediction").max("dist")
+    largest = _batch_totals(train, models, policy).groupBy("model_position", "prediction").max("max_dist")
     for position, cluster, dist in largest.collect():
         thresholds[position][cluster] = dist
     return [Detector(model, tuple(values)) for model, values in zip(models, thresholds)]
@@ -94,21 +96,42 @@ def center_table(spark: SparkSession, models: Sequence[ClusterModel]) -> DataFra
     return small_table(spark, rows, "model_name string, prediction int, center array<double>")
 
 
-def cluster_distances(rows: DataFrame, models: Sequence[ClusterModel], *more: Column) -> DataFrame:
-    """Per model and cluster: ``row_count``, ``dist_sum``, ``cost``, ``mean_dist``, ``max_dist`` and ``more``.
+def for_every_cluster(one_row_per_cluster: DataFrame, models: Sequence[ClusterModel]) -> DataFrame:
+    """Add each cluster's ``center`` to its aggregates, and rows with null aggregates for the clusters without any."""
+    clusters = center_table(one_row_per_cluster.sparkSession, models)
+    return clusters.join(F.broadcast(one_row_per_cluster), ["model_name", "prediction"], "left")
 
-    A cluster without rows is listed with zeros, and with nulls for the aggregates in ``more``.
-    """
-    measures = {
-        "row_count": F.count("*"),
-        "dist_sum": F.sum("dist"),
-        "cost": F.sum(F.col("dist") * F.col("dist")),
-        "mean_dist": F.avg("dist"),
-        "max_dist": F.max("dist"),
-    }
-    key = ["model_name", "prediction"]
-    found = assign_all(rows, models).groupBy(key).agg(*(value.alias(name) for name, value in measures.items()), *more)
-    return center_table(rows.sparkSession, models).join(F.broadcast(found), key, "left").fillna(0, list(measures))
+
+def cluster_distances(rows: DataFrame, models: Sequence[ClusterModel]) -> DataFrame:
+    """Per model and cluster: ``row_count``, ``dist_sum``, ``cost``, ``mean_dist`` and ``max_dist``; zeros if empty."""
+    found = (
+        _batch_totals(rows, models, "skip")
+        .groupBy(_model_name(models), "prediction")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.sum("dist_sum").alias("dist_sum"),
+            F.sum("cost").alias("cost"),
+            (F.sum("dist_sum") / F.sum("row_count")).alias("mean_dist"),
+            F.max("max_dist").alias("max_dist"),
+        )
+    )
+    return for_every_cluster(found, models).fillna(0)
+
+
+def farthest_rows(rows: DataFrame, model: ClusterModel, key: str) -> DataFrame:
+    """Per cluster: ``row_count``, ``mean_dist``, ``max_dist`` and the lowest ``key`` that lies that far out."""
+    found = (
+        assign(rows, model)
+        .groupBy("prediction")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.avg("dist").alias("mean_dist"),
+            F.max("dist").alias("max_dist"),
+            F.min(F.struct(-F.col("dist"), key))[key].alias(f"farthest_{key}"),
+        )
+        .withColumn("model_name", F.lit(model.name))
+    )
+    return for_every_cluster(found, [model]).fillna(0, ["row_count", "mean_dist", "max_dist"])
 
 
 def model_scores(rows: DataFrame, models: Sequence[ClusterModel]) -> DataFrame:
@@ -127,21 +150,39 @@ def model_scores(rows: DataFrame, models: Sequence[ClusterModel]) -> DataFrame:
     )
 
 
+def _model_name(models: Sequence[ClusterModel]) -> Column:
+    return constant_array([model.name for model in models], "string")[F.col("model_position")].alias("model_name")
+
+
 def _assign_by_position(rows: DataFrame, models: Sequence[ClusterModel], policy: Policy) -> DataFrame:
-    names = constant_array([model.name for model in models], "string")
-    assigned = rows.select("*", F.inline(_matches(rows, models, policy)))
-    return assigned.withColumn("model_name", names[F.col("model_position")])
+    return _with_matches(rows, models, policy, F.inline).select("*", _model_name(models))
+
 
+def _batch_totals(rows: DataFrame, models: Sequence[ClusterModel], policy: Policy) -> DataFrame:
+    """Distances added up per batch of rows, which spares aggregates the way back from Python for each row."""
+    features = rows.select(feature_arrays(_checked_spec(rows, models, policy)))
+    return features.mapInArrow(partial(distance_totals, models, policy == "keep"), DISTANCE_TOTALS)
 
-def _matches(rows: DataFrame, models: Sequence[ClusterModel], policy: Policy) -> Column:
-    """The nearest-center column. Expanding it in place keeps a later filter from evaluating it again."""
+
+def _with_matches(
+    rows: DataFrame, models: Sequence[ClusterModel], policy: Policy, expand: Callable[[Column], Column]
+) -> DataFrame:
+    """Add the nearest centers through the generator ``expand``, so that a later filter does not find them again."""
+    with_arrays = rows.select("*", feature_arrays(_checked_spec(rows, models, policy)))
+    if taken := {"model_position", "prediction", "dist"}.intersection(rows.columns):
+        raise ConfigurationError(f"drop or rename column {', '.join(sorted(taken))} before scoring")
+    return with_arrays.select("*", expand(nearest_centers(models, policy == "keep"))).drop(*FEATURE_ARRAYS)
+
+
+def _checked_spec(rows: DataFrame, models: Sequence[ClusterModel], policy: Policy) -> FeatureSpec:
+    """The features that the models share, once it is clear that ``rows`` can be scored under ``policy``."""
     if policy not in POLICIES:
         raise ConfigurationError(f"the policy must be one of {POLICIES}, not {policy!r}")
-    taken = {"model_position", "prediction", "dist"}.intersection(rows.columns)
-    if taken:
-        raise ConfigurationError(f"drop or rename column {', '.join(sorted(taken))} before scoring")
-    for encoding in dict.fromkeys(model.encoding for model in models):
-        encoding.spec.require_in(rows.schema)
-        if policy == "error":
+    if len({model.spec for model in models}) != 1:
+        raise ConfigurationError("scoring needs at least one model, and all must use the same feature columns")
+    require_shippable(models)
+    models[0].spec.require_in(rows.schema)
+    if policy == "error":
+        for encoding in dict.fromkeys(model.encoding for model in models):
             require_scorable(rows, encoding)
-    return nearest_centers(models, keep_unknown=policy == "keep")
+    return models[0].spec

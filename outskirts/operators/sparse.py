@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from outskirts.functions.columns import quoted
+from outskirts.functions.columns import computed_once, quoted
 from outskirts.functions.validity import is_complete
-from outskirts.functions.vectors import raw_features, scaled_numbers
+from outskirts.functions.vectors import nonzero_positions, raw_categories, scaled_numbers
 from outskirts.model import FeatureSpec
-from outskirts.operators.preparation import rank_categories, summarize_slots
+from outskirts.operators.blocks import uncached_blocks
+from outskirts.operators.preparation import rank_categories
+from outskirts.operators.summaries import summarize_slots
 from outskirts.session import checkpointed
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -27,16 +29,13 @@ def sparse_features(
     Slots are those of ``with_features``, but the lists of categories stay tables and are joined in.
     ``key`` identifies a row and is carried along.
     """
-    spec.require_in(rows.schema)
-    complete = rows.where(is_complete(spec))
-    summary = checkpointed(summarize_slots(complete.select(*raw_features(spec)), spec))
+    summary = checkpointed(summarize_slots(uncached_blocks(rows, spec)))
     sizes, width = _column_sizes(summary), len(spec.numeric)
     stds = [size.std for size in sizes[:width]] if sizes else [0.0] * width
     by_number = [name for name in spec.categorical if isinstance(rows.schema[name].dataType, IntegralType)]
     ranked = checkpointed(rank_categories(summary, spec, by_number))
 
-    _, categories = raw_features(spec)
-    vectors = complete.select(quoted(key), categories, scaled_numbers(spec, stds).alias("numbers"))
+    vectors = _sparse_numbers(rows.where(is_complete(spec)), spec, stds, key)
     slots, marks = width, []
     for column, (name, size) in enumerate(zip(spec.categorical, sizes[width:])):
         # A column with a single value is constant, so its slot stays 0.
@@ -46,19 +45,31 @@ def sparse_features(
             if size.bytes <= max_broadcast_bytes:
                 joined = keyed.join(F.broadcast(entries), "category")
             else:
-                joined = _salted_join(keyed, entries, key, size.total)
+                joined = _salted_join(keyed, entries, size.total)
             marks.append(f"mark{column}")
-            vectors = joined.select(*map(quoted, vectors.columns), F.struct("slot", "height").alias(marks[-1]))
+            vectors = joined.select(*vectors.columns, F.struct("slot", "height").alias(marks[-1]))
         slots += size.slots
     marked = F.array(*marks).cast("array<struct<slot: int, height: double>>")
     return vectors.select(
-        quoted(key),
+        F.col("key").alias(key),
         F.lit(slots).alias("slots"),
-        F.concat(_nonzero_positions("numbers"), marked["slot"]).alias("slot_indexes"),
-        F.concat(F.array_remove("numbers", 0.0), marked["height"]).alias("slot_values"),
+        F.concat("indexes", marked["slot"]).alias("slot_indexes"),
+        F.concat("values", marked["height"]).alias("slot_values"),
     )
 
 
+def _sparse_numbers(rows: DataFrame, spec: FeatureSpec, stds: list[float], key: str) -> DataFrame:
+    """Each row's ``key`` and ``categories``, with the ``indexes`` and ``values`` of its non-zero scaled numbers."""
+    dense = {"key": F.col(quoted(key)), "categories": raw_categories(spec), "numbers": scaled_numbers(spec, stds)}
+    sparse = {
+        "key": F.col("key"),
+        "categories": F.col("categories"),
+        "indexes": nonzero_positions("numbers", len(stds)),
+        "values": F.array_remove("numbers", 0.0),
+    }
+    return rows.select(computed_once(dense)).select(computed_once(sparse))
+
+
 def _column_sizes(summary: DataFrame) -> list[Row]:
     """Per feature column, in order: its ``slots``, the ``bytes`` they take, the ``total`` of rows and its ``std``."""
     sizes = summary.groupBy("position").agg(
@@ -70,10 +81,6 @@ def _column_sizes(summary: DataFrame) -> list[Row]:
     return sorted(sizes.collect())
 
 
-def _nonzero_positions(values: str) -> Column:
-    return F.array_remove(F.transform(values, lambda value, position: F.when(value != 0, position).otherwise(-1)), -1)
-
-
 def _entries(ranked: DataFrame, first_slot: int, total: int) -> DataFrame:
     """Each category's slot and its scaled value there, which follows from how many rows have it."""
     share = F.col("row_count") / total
@@ -82,11 +89,11 @@ def _entries(ranked: DataFrame, first_slot: int, total: int) -> DataFrame:
     return ranked.select("category", "row_count", slot, (1 / std).alias("height"))
 
 
-def _salted_join(vectors: DataFrame, entries: DataFrame, key: str, total: int) -> DataFrame:
+def _salted_join(vectors: DataFrame, entries: DataFrame, total: int) -> DataFrame:
     """A shuffle join in which each hot category is cut into as many pieces as its share of the rows needs."""
     entries = entries.withColumn("pieces", F.least(F.ceil(F.col("row_count") / total * _HOT_ONE_IN), "row_count"))
     hot = entries.where("pieces > 1").select("category", "pieces")
-    piece = F.pmod(F.xxhash64(quoted(key)), F.coalesce("pieces", F.lit(1)))
+    piece = F.pmod(F.xxhash64("key"), F.coalesce("pieces", F.lit(1)))
     copies = entries.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))).drop("pieces")
     salted = vectors.join(F.broadcast(hot), "category", "left").withColumn("piece", piece)
     return salted.join(copies, ["category", "piece"])

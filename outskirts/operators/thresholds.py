@@ -13,7 +13,7 @@ from outskirts.model import ClusterModel
 from outskirts.operators.evaluation import is_attack
 from outskirts.operators.ranking import exact_quantiles
 from outskirts.operators.scoring import assign, assign_all, with_verdict
-from outskirts.session import checkpointed, small_table
+from outskirts.session import checkpointed, persisted, small_table
 
 # A table of days and clusters is broadcast up to this many rows: 27 years of a model with 100 clusters.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -24,11 +24,8 @@ _QUANTILE_ACCURACY = 5000
 
 def quantile_alarms(train: DataFrame, test: DataFrame, model: ClusterModel, permilles: Sequence[int]) -> DataFrame:
     """Per cluster and permille: the exact quantile of its training distances, and the test rows beyond it."""
-    distances = assign(train, model).select("prediction", "dist").persist()
-    try:
+    with persisted(assign(train, model).select("prediction", "dist")) as distances:
         found = exact_quantiles(distances, F.col("prediction"), F.col("dist"), permilles)
-    finally:
-        distances.unpersist()
     quantiles = {(row.group, row.permille): (row.group_rows, row.value) for row in found}
     candidates = small_table(
         train.sparkSession,

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from outskirts.operators.estimation import estimate_scores
 from outskirts.operators.inspection import distinct_estimates, members, profiles
 from outskirts.operators.quality import compare_cluster_counts, silhouettes
-from outskirts.operators.scoring import assign, cluster_distances
+from outskirts.operators.scoring import assign, cluster_distances, farthest_rows
 from outskirts.operators.thresholds import distance_quantile_estimates
 from outskirts.plans.training import report_scores
 from outskirts.queries import sql
@@ -61,8 +60,7 @@ CLUSTER_PROFILES_SQL = f"""
 def cluster_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster's threshold, the largest training distance, and the connection that sets it."""
     inputs = Inputs(spark, data_dir)
-    farthest = F.min(F.struct(-F.col("dist"), "conn_id"))["conn_id"].alias("farthest_conn_id")
-    return cluster_distances(inputs.train, [inputs.deployed_model()], farthest).selectExpr(
+    return farthest_rows(inputs.train, inputs.deployed_model(), "conn_id").selectExpr(
         "prediction", "row_count AS train_rows", "max_dist AS threshold", "mean_dist", "farthest_conn_id"
     )
 
@@ -160,7 +158,7 @@ def approx_distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_estimates(inputs.train, inputs.deployed_model()).withColumnRenamed("row_count", "train_rows")
 
 
-def approx_clustering_score(spark: SparkSession, data_dir: str, fraction: float = 0.1) -> DataFrame:
+def approx_clustering_score(spark: SparkSession, data_dir: str, fraction: float | None = None) -> DataFrame:
     """Every saved model's clustering score, with its standard error, estimated from a sample of the training data."""
     inputs = Inputs(spark, data_dir)
     return estimate_scores(inputs.train, inputs.models(), fraction, key="conn_id")

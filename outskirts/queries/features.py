@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from outskirts.errors import UnscorableInputError
 from outskirts.functions.validity import has_finite_numbers, is_complete
 from outskirts.model import FeatureSpec
+from outskirts.operators.blocks import uncached_blocks
 from outskirts.operators.preparation import (
-    complete_features,
     fit_categories,
     fit_encoding,
     fit_statistics,
@@ -152,8 +152,7 @@ ASSEMBLE_FEATURES_SQL = f"""
 
 def feature_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name, mean and sample standard deviation of every slot of the feature vector."""
-    features = complete_features(Inputs(spark, data_dir).train, CONNECTION_FEATURES)
-    return fit_statistics(features, CONNECTION_FEATURES).table(spark)
+    return fit_statistics(uncached_blocks(Inputs(spark, data_dir).train, CONNECTION_FEATURES)).table(spark)
 
 
 FEATURE_DEVIATIONS_SQL = f"WITH {_prepared_sql()} SELECT *, std = 0 AS is_constant FROM slots"

@@ -72,7 +72,7 @@ def save_detector(spark: SparkSession, detector: Detector, path: str) -> None:
 def load_detector(spark: SparkSession, path: str) -> Detector:
     model = load_model(spark, path)
     if "thresholds" not in model.facts:
-        raise InvalidModelError(f"the model at {path} has no thresholds; give training data to take them from")
+        raise InvalidModelError(f"the model at {path} was saved without thresholds; give training data for them")
     return Detector(model, tuple(model.facts["thresholds"]))
 
 
