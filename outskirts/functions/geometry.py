@@ -114,8 +114,13 @@ class Centers:
             total += costs[points.indexes[:, column], clusters]
         return total
 
-    def all_squared_distances(self, points: Points) -> np.ndarray:
-        return np.column_stack([self.squared_distances(points, cluster) for cluster in range(len(self._numbers))])
+    def ranks(self, points: Points) -> np.ndarray:
+        """Points by centers: squared distances less a constant per point, from one matrix product."""
+        ranks = points.numbers @ self._doubled
+        ranks += self._lengths
+        for column, costs in enumerate(self._category_costs):
+            ranks += costs.take(points.indexes[:, column], axis=0)
+        return ranks
 
     def nearest(self, points: Points) -> tuple[np.ndarray, np.ndarray]:
         """Each point's nearest center, the lowest on ties, and the squared distance to it."""
@@ -129,10 +134,7 @@ class Centers:
 
     def _nearest_in_tile(self, points: Points) -> tuple[np.ndarray, np.ndarray]:
         """Rank centers by the fast matrix product, then settle close calls by the direct formula."""
-        ranks = points.numbers @ self._doubled
-        ranks += self._lengths
-        for column, costs in enumerate(self._category_costs):
-            ranks += costs.take(points.indexes[:, column], axis=0)
+        ranks = self.ranks(points)
         clusters = ranks.argmin(axis=1)
         squared = self.squared_distances(points, clusters)
 
@@ -142,7 +144,8 @@ class Centers:
         lead = ranks[rows, ranks.argmin(axis=1)] - best
         close = ~(lead > _TIE_MARGIN * (squared + np.einsum("ij,ij->i", points.numbers, points.numbers)))
         if close.any():
-            exact = self.all_squared_distances(points.take(close))
+            unsure = points.take(close)
+            exact = np.column_stack([self.squared_distances(unsure, each) for each in range(len(self._numbers))])
             clusters[close], squared[close] = exact.argmin(axis=1), exact.min(axis=1)
         return clusters, squared
 

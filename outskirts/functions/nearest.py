@@ -11,10 +11,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from outskirts.functions.geometry import Batch, Centers, Encoder
-from outskirts.functions.vectors import FEATURE_ARRAYS
+from outskirts.functions.vectors import CATEGORIES, FEATURE_ARRAYS, NUMBERS
 from outskirts.model import ClusterModel, require_shippable
 
-DISTANCE_TOTALS = "model_position long, prediction int, row_count long, dist_sum double, cost double, max_dist double"
+DISTANCE_TOTALS = """
+    model_position long, prediction int, group string, row_count long, dist_sum double, cost double, max_dist double
+"""
 _MATCHES = "array<struct<model_position: int, prediction: int, dist: double>>"
 _UNSCORED = -1
 
@@ -75,25 +77,30 @@ def nearest_center_in_group(models: Mapping[str, ClusterModel], group: Column) -
 def distance_totals(
     models: Sequence[ClusterModel], keep_unknown: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Boil each batch down to one row of ``DISTANCE_TOTALS`` per model and cluster that it has rows in."""
+    """Boil each batch down to one row of ``DISTANCE_TOTALS`` per model, cluster and ``group`` that occur in it."""
     scorer = _Scorer(models, keep_unknown)
     for rows in batches:
-        for position, (clusters, dist) in enumerate(zip(*scorer.score(Batch.from_arrow(*rows.columns)))):
+        groups = rows["group"].dictionary_encode(null_encoding="encode")
+        by_model = zip(*scorer.score(Batch.from_arrow(rows[NUMBERS], rows[CATEGORIES])))
+        for position, (clusters, dist) in enumerate(by_model):
             if (scored := clusters != _UNSCORED).any():
-                yield _totals(position, clusters[scored], dist[scored])
+                yield _totals(position, groups.filter(scored), clusters[scored], dist[scored])
 
 
-def _totals(model_position: int, clusters: np.ndarray, dist: np.ndarray) -> pa.RecordBatch:
-    row_counts = np.bincount(clusters)
+def _totals(model_position: int, groups: pa.DictionaryArray, clusters: np.ndarray, dist: np.ndarray) -> pa.RecordBatch:
+    cells = clusters.astype(np.intp) * len(groups.dictionary) + groups.indices.to_numpy()
+    row_counts = np.bincount(cells)
     held, largest = np.flatnonzero(row_counts), np.zeros(len(row_counts))
-    np.maximum.at(largest, clusters, dist)
+    np.maximum.at(largest, cells, dist)
+    held_clusters, held_groups = np.divmod(held, len(groups.dictionary))
     return pa.RecordBatch.from_pydict(
         {
             "model_position": np.full(len(held), model_position),
-            "prediction": held.astype(np.int32),
+            "prediction": held_clusters.astype(np.int32),
+            "group": groups.dictionary.take(held_groups),
             "row_count": row_counts[held],
-            "dist_sum": np.bincount(clusters, dist)[held],
-            "cost": np.bincount(clusters, dist * dist)[held],
+            "dist_sum": np.bincount(cells, dist)[held],
+            "cost": np.bincount(cells, dist * dist)[held],
             "max_dist": largest[held],
         }
     )

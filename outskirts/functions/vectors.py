@@ -43,10 +43,9 @@ def scaled_numbers(spec: FeatureSpec, stds: Sequence[float]) -> Column:
     return F.zip_with(raw_numbers(spec), divisors, lambda number, std: F.when(std > 0, number / std).otherwise(0.0))
 
 
-def nonzero_positions(array: str, length: int) -> Column:
-    """The ascending positions at which an array column of known length is not 0."""
-    marks = [f"if(get({quoted(array)}, {position}) != 0, {position}, -1)" for position in range(length)]
-    return F.array_remove(_array_of(marks, "int"), -1)
+def nonzero_positions(array: str) -> Column:
+    """The ascending positions at which an array column is not 0."""
+    return F.array_remove(F.transform(array, lambda value, position: F.when(value != 0, position).otherwise(-1)), -1)
 
 
 def squared_length(encoding: Encoding) -> Column:

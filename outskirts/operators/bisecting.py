@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -32,21 +31,21 @@ def fit_bisecting(data: Blocks, request: FitRequest) -> Fit:
     A leaf is named by its path of 0s and 1s. All splits of one level share their passes. In the
     result every row counts for its nearest leaf center, whatever branch it went down.
     """
-    random, encoder = np.random.default_rng(request.seed), Encoder(request.encoding)
+    random = np.random.default_rng(request.seed)
     origin = ClusterModel(request.encoding, np.zeros((1, request.encoding.slots)), request.name, request.technique)
     (root,) = refine(data, [origin], max_iterations=1)
     if not root.used_rows:
         raise InvalidInputError("there are no complete rows to cluster")
     leaves = {"": _leaf(root, 0)}
-    splits: dict[str, Centers] = {}
+    splits: dict[str, np.ndarray] = {}
     indivisible: set[str] = set()
     levels = 0
     while paths := _next_splits(leaves, indivisible, request.k):
         starts = [ClusterModel(request.encoding, _halves(leaves[path], random), path) for path in paths]
-        for fit in refine(data.routed(partial(_descend, encoder, dict(splits))), starts, min_gain=MIN_GAIN):
+        for fit in refine(data.routed(_router(origin, splits, paths)), starts, min_gain=MIN_GAIN):
             path = fit.model.name
             if fit.totals.rows.all():
-                splits[path] = Centers(fit.model)
+                splits[path] = fit.model.centers
                 del leaves[path]
                 leaves.update({f"{path}{side}": _leaf(fit, side) for side in (0, 1)})
             else:
@@ -75,13 +74,23 @@ def _halves(leaf: _Leaf, random: np.random.Generator) -> np.ndarray:
     return np.array([leaf.mean - step, leaf.mean + step])
 
 
-def _descend(encoder: Encoder, splits: Mapping[str, Centers], batch: Batch) -> Pieces:
-    points = encoder.points(batch)
-    branches = [("", np.arange(len(batch.numbers)))]
-    while branches:
-        path, members = branches.pop()
-        if path in splits:
-            sides, _ = splits[path].nearest(points.take(members))
-            branches += [(f"{path}{side}", members[sides == side]) for side in (0, 1)]
-        elif len(members):
-            yield path, batch.take(members)
+def _router(origin: ClusterModel, splits: Mapping[str, np.ndarray], wanted: list[str]) -> Callable[[Batch], Pieces]:
+    """Sends rows down the tree to the ``wanted`` leaves. One matrix product decides their side at every split."""
+    if not splits:
+        return lambda batch: iter([("", batch)])
+    encoder, halves = Encoder(origin.encoding), Centers(origin.moved_to(np.vstack(list(splits.values()))))
+    position_of = {path: position for position, path in enumerate(splits)}
+
+    def descend(batch: Batch) -> Pieces:
+        ranks = halves.ranks(encoder.points(batch))
+        sides = ranks[:, 1::2] < ranks[:, ::2]
+        branches = [("", np.arange(len(batch.numbers)))]
+        while branches:
+            path, members = branches.pop()
+            if path in position_of:
+                second = sides[members, position_of[path]]
+                branches += [(f"{path}0", members[~second]), (f"{path}1", members[second])]
+            elif path in wanted and len(members):
+                yield path, batch.take(members)
+
+    return descend

@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from outskirts.functions.geometry import Batch
 from outskirts.functions.vectors import CATEGORIES, NUMBERS, feature_arrays
 from outskirts.model import FeatureSpec
-from outskirts.session import partition_count, persisted
+from outskirts.session import checkpointed, partition_count, persisted
 
 # With fewer partitions per core than this, uneven ones would hold up every pass, so blocks are dealt out anew.
-_PARTITIONS_PER_CORE = 4
+_PARTITIONS_PER_CORE = 2
 _CODEC = "lz4"
 _BLOCK_SCHEMA = "group string, size long, numbers binary, codes binary, values array<string>"
 
@@ -89,7 +89,8 @@ def cached_blocks(rows: DataFrame, spec: FeatureSpec, group: Column | None = Non
     packed, partitions = source.map(_pack, _BLOCK_SCHEMA), source.partitions
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if partitions < _PARTITIONS_PER_CORE * cores:
-        packed, partitions = packed.repartition(cores), cores
+        # A repeated task might cut its rows into other blocks, so they are fixed before they are shuffled.
+        packed, partitions = checkpointed(packed).repartition(cores), cores
     with persisted(packed):
         yield replace(source, frame=packed, read=partial(_unpack, spec), partitions=partitions)
 

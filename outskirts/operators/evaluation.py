@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from outskirts.functions.columns import constant_array
 from outskirts.model import ClusterModel, Detector
 from outskirts.operators.ranking import with_preceding_total
-from outskirts.operators.scoring import assign, assign_all, judge, judge_all, with_verdict
+from outskirts.operators.scoring import cluster_distances_by, judge, judge_all, with_verdict
 from outskirts.schema import BENIGN
 from outskirts.session import small_table
 
@@ -24,11 +24,9 @@ def is_attack() -> Column:
 
 def label_entropy(rows: DataFrame, models: Sequence[ClusterModel]) -> DataFrame:
     """Per model: the size-weighted label ``entropy`` of its clusters, and their ``purity``."""
-    rows_with_label = F.col("count")
+    rows_with_label = F.col("row_count")
     measured = (
-        assign_all(_labelled(rows), models)
-        .groupBy("model_name", "prediction", "label")
-        .count()
+        cluster_distances_by(_labelled(rows), models, "label")
         .groupBy("model_name", "prediction")
         .agg(
             F.sum(rows_with_label).alias("size"),
@@ -48,20 +46,16 @@ def label_entropy(rows: DataFrame, models: Sequence[ClusterModel]) -> DataFrame:
 def label_confusion(train: DataFrame, test: DataFrame, model: ClusterModel) -> DataFrame:
     """Name each cluster by its commonest training label, and count test rows by label and ``predicted_label``."""
     one_name_per_cluster = (
-        assign(_labelled(train), model)
-        .groupBy("prediction", "label")
-        .count()
+        cluster_distances_by(_labelled(train), [model], "label")
         .groupBy("prediction")
-        .agg(F.min(F.struct(-F.col("count"), "label"))["label"].alias("predicted_label"))
+        .agg(F.min(F.struct(-F.col("row_count"), "label"))["label"].alias("predicted_label"))
     )
     return (
-        assign(_labelled(test), model)
-        .groupBy("prediction", "label")
-        .count()
+        cluster_distances_by(_labelled(test), [model], "label")
         .join(F.broadcast(one_name_per_cluster), "prediction", "left")
         .fillna(UNNAMED_CLUSTER, ["predicted_label"])
         .groupBy("label", "predicted_label")
-        .agg(F.sum("count").alias("row_count"))
+        .agg(F.sum("row_count").alias("row_count"))
         .withColumn("label_share", F.col("row_count") / F.sum("row_count").over(Window.partitionBy("label")))
     )
 

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.errors import ConfigurationError
 from outskirts.functions.columns import constant_array, quoted
-from outskirts.functions.vectors import category_position, raw_numbers
-from outskirts.model import ClusterModel
+from outskirts.functions.geometry import Centers, Encoder
+from outskirts.model import ClusterModel, Encoding
+from outskirts.operators.blocks import Pieces, uncached_blocks
 from outskirts.operators.preparation import with_features
 from outskirts.operators.scoring import assign, center_table, cluster_distances
 
@@ -37,36 +42,37 @@ def profiles(rows: DataFrame, model: ClusterModel) -> DataFrame:
     entries = center_table(rows.sparkSession, [model]).select(
         "prediction", F.posexplode("center").alias("slot", "center_scaled")
     )
-    row_count = F.coalesce(F.sum("row_count").over(Window.partitionBy("prediction")), F.lit(0))
     return entries.join(_slot_totals(rows, model), ["prediction", "slot"], "left").select(
         "prediction",
         "slot",
         constant_array(encoding.slot_names, "string")[F.col("slot")].alias("slot_name"),
         "center_scaled",
         (F.col("center_scaled") * constant_array(encoding.stds, "double")[F.col("slot")]).alias("center_value"),
-        row_count.alias("row_count"),
-        F.try_divide(F.coalesce("total", F.lit(0.0)), row_count).alias("member_mean"),
+        F.coalesce("row_count", F.lit(0)).alias("row_count"),
+        (F.col("total") / F.col("row_count")).alias("member_mean"),
     )
 
 
 def _slot_totals(rows: DataFrame, model: ClusterModel) -> DataFrame:
-    """Per cluster and slot: the unscaled ``total``, and the ``row_count`` of the rows whose first entry is there.
-
-    A row is expanded into its numbers and its own category slots only, however many categories there are.
-    """
-    width, numbers = len(model.spec.numeric), raw_numbers(model.spec).alias("numbers")
-    own_slots = [
-        category_position(model.encoding, name) + stretch.start
-        for name, stretch in zip(model.spec.categorical, model.encoding.category_slots)
-    ]
-    values = F.concat("numbers", F.array_repeat(F.lit(1.0), len(own_slots)))
-    slot = F.coalesce(F.get("own_slots", F.col("position") - width), "position")
+    """Per cluster with rows and per slot: the unscaled ``total`` and the cluster's ``row_count``."""
+    unscaled = Encoding.unscaled(model.spec, model.encoding.categories)
+
+    def task_totals(pieces: Pieces) -> Iterator[pa.RecordBatch]:
+        encoder, plain, centers = Encoder(model.encoding), Encoder(unscaled), Centers(model)
+        sizes, totals = np.zeros(model.k, dtype=np.int64), np.zeros(model.centers.shape)
+        for _, batch in pieces:
+            clusters, _ = centers.nearest(encoder.scorable(batch)[1])
+            sizes += np.bincount(clusters, minlength=model.k)
+            totals += plain.vector_sums(plain.scorable(batch)[1], clusters, model.k)
+        if len(held := np.flatnonzero(sizes).astype(np.int32)):
+            yield pa.RecordBatch.from_pydict({"prediction": held, "size": sizes[held], "totals": list(totals[held])})
+
     return (
-        assign(rows, model)
-        .select("prediction", numbers, F.array(*own_slots).cast("array<int>").alias("own_slots"))
-        .select("prediction", "own_slots", F.posexplode(values).alias("position", "value"))
-        .groupBy("prediction", slot.alias("slot"))
-        .agg(F.sum("value").alias("total"), F.count_if(F.col("position") == 0).alias("row_count"))
+        uncached_blocks(rows, model.spec)
+        .map(task_totals, "prediction int, size long, totals array<double>")
+        .select("prediction", "size", F.posexplode("totals").alias("slot", "total"))
+        .groupBy("prediction", "slot")
+        .agg(F.sum("total").alias("total"), F.sum("size").alias("row_count"))
     )
 
 

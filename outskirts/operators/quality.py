@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from outskirts.functions.geometry import Centers
+from outskirts.functions.geometry import Centers, Points
 from outskirts.model import ClusterModel
 from outskirts.operators.blocks import Pieces, cached_blocks
 from outskirts.operators.passes import assignments, model_totals
@@ -36,15 +36,15 @@ def silhouettes(rows: DataFrame, model: ClusterModel) -> DataFrame:
         off_center = np.square(means.centers - model.centers).sum(axis=1)
         variances = np.where(sizes > 0, np.maximum(totals.cost / np.maximum(sizes, 1) - off_center, 0), np.inf)
 
-        def row_silhouettes(pieces: Pieces) -> Iterator[pa.RecordBatch]:
-            to_means = Centers(means)
+        def batch_sums(pieces: Pieces) -> Iterator[pa.RecordBatch]:
+            to_means, held = Centers(means), np.flatnonzero(sizes)
             for assigned in assignments(pieces, {model.name: model}, grouped=False):
-                to_clusters = to_means.all_squared_distances(assigned.points) + variances
-                values = _silhouette(to_clusters, assigned.clusters, sizes[assigned.clusters])
-                yield pa.RecordBatch.from_pydict({"prediction": assigned.clusters, "silhouette": values})
+                values = _row_silhouettes(assigned.points, assigned.clusters, to_means, variances, sizes)
+                by_cluster = np.bincount(assigned.clusters, values, model.k).astype(float)
+                yield pa.RecordBatch.from_pydict({"prediction": held, "silhouette": by_cluster[held]})
 
-        per_row = data.map(row_silhouettes, "prediction long, silhouette double")
-        sums = dict(per_row.groupBy("prediction").sum("silhouette").collect())
+        partial_sums = data.map(batch_sums, "prediction long, silhouette double")
+        sums = dict(partial_sums.groupBy("prediction").sum("silhouette").collect())
     overall = sum(sums.values()) / max(sizes.sum(), 1)
     return small_table(
         rows.sparkSession,
@@ -53,11 +53,14 @@ def silhouettes(rows: DataFrame, model: ClusterModel) -> DataFrame:
     )
 
 
-def _silhouette(to_clusters: np.ndarray, own: np.ndarray, own_sizes: np.ndarray) -> np.ndarray:
-    rows = np.arange(len(own))
-    inside = to_clusters[rows, own] * own_sizes / np.maximum(own_sizes - 1, 1)
-    to_clusters[rows, own] = np.inf
-    outside = to_clusters.min(axis=1)
+def _row_silhouettes(
+    points: Points, own: np.ndarray, means: Centers, variances: np.ndarray, sizes: np.ndarray
+) -> np.ndarray:
+    ranks = means.ranks(points) + variances
+    ranks[np.arange(len(own)), own] = np.inf
+    other = ranks.argmin(axis=1)
+    inside = (means.squared_distances(points, own) + variances[own]) * sizes[own] / np.maximum(sizes[own] - 1, 1)
+    outside = means.squared_distances(points, other) + variances[other]
     larger = np.maximum(inside, outside)
-    defined = (own_sizes > 1) & (larger > 0) & np.isfinite(larger)
+    defined = (sizes[own] > 1) & (other != own) & (larger > 0) & np.isfinite(larger)
     return np.divide(outside - inside, larger, out=np.zeros(len(own)), where=defined)

@@ -29,8 +29,13 @@ POLICIES = get_args(Policy)
 
 
 def assign_all(rows: DataFrame, models: Sequence[ClusterModel], policy: Policy = "skip") -> DataFrame:
-    """One row per row and model that can score it, with ``model_name``, ``prediction`` and ``dist``."""
-    return _assign_by_position(rows, models, policy).drop("model_position")
+    """One row per row and model that can score it: ``model_position``, ``prediction``, ``dist``, ``model_name``."""
+    return _with_matches(rows, models, policy, F.inline).select("*", model_name(models))
+
+
+def model_name(models: Sequence[ClusterModel]) -> Column:
+    """The name of the model at ``model_position``."""
+    return constant_array([model.name for model in models], "string")[F.col("model_position")].alias("model_name")
 
 
 def assign(rows: DataFrame, model: ClusterModel, policy: Policy = "skip") -> DataFrame:
@@ -47,7 +52,7 @@ def assign_side_by_side(rows: DataFrame, **models: ClusterModel) -> DataFrame:
 
 def judge_all(rows: DataFrame, detectors: Sequence[Detector], policy: Policy = "skip") -> DataFrame:
     """``assign_all`` with each model's ``threshold`` and a 0/1 ``anomaly``."""
-    assigned = _assign_by_position(rows, [detector.model for detector in detectors], policy)
+    assigned = assign_all(rows, [detector.model for detector in detectors], policy)
     thresholds = constant_array([detector.thresholds for detector in detectors], "array<double>")
     return with_verdict(assigned, thresholds[F.col("model_position")][F.col("prediction")]).drop("model_position")
 
@@ -105,8 +110,8 @@ def for_every_cluster(one_row_per_cluster: DataFrame, models: Sequence[ClusterMo
 def cluster_distances(rows: DataFrame, models: Sequence[ClusterModel]) -> DataFrame:
     """Per model and cluster: ``row_count``, ``dist_sum``, ``cost``, ``mean_dist`` and ``max_dist``; zeros if empty."""
     found = (
-        _batch_totals(rows, models, "skip")
-        .groupBy(_model_name(models), "prediction")
+        _batch_totals(rows, models)
+        .groupBy(model_name(models), "prediction")
         .agg(
             F.sum("row_count").alias("row_count"),
             F.sum("dist_sum").alias("dist_sum"),
@@ -118,6 +123,16 @@ def cluster_distances(rows: DataFrame, models: Sequence[ClusterModel]) -> DataFr
     return for_every_cluster(found, models).fillna(0)
 
 
+def cluster_distances_by(rows: DataFrame, models: Sequence[ClusterModel], column: str) -> DataFrame:
+    """``row_count`` and ``max_dist`` for each model, cluster and value of ``column`` that occur together."""
+    value = F.col("group").cast(rows.schema[column].dataType).alias(column)
+    return (
+        _batch_totals(rows, models, group=F.col(column))
+        .groupBy(model_name(models), "prediction", value)
+        .agg(F.sum("row_count").alias("row_count"), F.max("max_dist").alias("max_dist"))
+    )
+
+
 def farthest_rows(rows: DataFrame, model: ClusterModel, key: str) -> DataFrame:
     """Per cluster: ``row_count``, ``mean_dist``, ``max_dist`` and the lowest ``key`` that lies that far out."""
     found = (
@@ -150,17 +165,12 @@ def model_scores(rows: DataFrame, models: Sequence[ClusterModel]) -> DataFrame:
     )
 
 
-def _model_name(models: Sequence[ClusterModel]) -> Column:
-    return constant_array([model.name for model in models], "string")[F.col("model_position")].alias("model_name")
-
-
-def _assign_by_position(rows: DataFrame, models: Sequence[ClusterModel], policy: Policy) -> DataFrame:
-    return _with_matches(rows, models, policy, F.inline).select("*", _model_name(models))
-
-
-def _batch_totals(rows: DataFrame, models: Sequence[ClusterModel], policy: Policy) -> DataFrame:
+def _batch_totals(
+    rows: DataFrame, models: Sequence[ClusterModel], policy: Policy = "skip", group: Column | None = None
+) -> DataFrame:
     """Distances added up per batch of rows, which spares aggregates the way back from Python for each row."""
-    features = rows.select(feature_arrays(_checked_spec(rows, models, policy)))
+    label = F.lit(None) if group is None else group
+    features = rows.select(feature_arrays(_checked_spec(rows, models, policy)), label.cast("string").alias("group"))
     return features.mapInArrow(partial(distance_totals, models, policy == "keep"), DISTANCE_TOTALS)
 
 

@@ -35,8 +35,9 @@ def sparse_features(
     by_number = [name for name in spec.categorical if isinstance(rows.schema[name].dataType, IntegralType)]
     ranked = checkpointed(rank_categories(summary, spec, by_number))
 
-    vectors = _sparse_numbers(rows.where(is_complete(spec)), spec, stds, key)
-    slots, marks = width, []
+    scaled = {"key": F.col(quoted(key)), "categories": raw_categories(spec), "numbers": scaled_numbers(spec, stds)}
+    vectors = rows.where(is_complete(spec)).select(computed_once(scaled))
+    slots, indexes, values = width, [], []
     for column, (name, size) in enumerate(zip(spec.categorical, sizes[width:])):
         # A column with a single value is constant, so its slot stays 0.
         if size.slots > 1:
@@ -46,30 +47,18 @@ def sparse_features(
                 joined = keyed.join(F.broadcast(entries), "category")
             else:
                 joined = _salted_join(keyed, entries, size.total)
-            marks.append(f"mark{column}")
-            vectors = joined.select(*vectors.columns, F.struct("slot", "height").alias(marks[-1]))
+            indexes.append(f"slot{column}")
+            values.append(f"height{column}")
+            vectors = joined.selectExpr(*vectors.columns, f"slot AS {indexes[-1]}", f"height AS {values[-1]}")
         slots += size.slots
-    marked = F.array(*marks).cast("array<struct<slot: int, height: double>>")
     return vectors.select(
         F.col("key").alias(key),
         F.lit(slots).alias("slots"),
-        F.concat("indexes", marked["slot"]).alias("slot_indexes"),
-        F.concat("values", marked["height"]).alias("slot_values"),
+        F.concat(nonzero_positions("numbers"), F.array(*indexes)).alias("slot_indexes"),
+        F.concat(F.array_remove("numbers", 0.0), F.array(*values)).alias("slot_values"),
     )
 
 
-def _sparse_numbers(rows: DataFrame, spec: FeatureSpec, stds: list[float], key: str) -> DataFrame:
-    """Each row's ``key`` and ``categories``, with the ``indexes`` and ``values`` of its non-zero scaled numbers."""
-    dense = {"key": F.col(quoted(key)), "categories": raw_categories(spec), "numbers": scaled_numbers(spec, stds)}
-    sparse = {
-        "key": F.col("key"),
-        "categories": F.col("categories"),
-        "indexes": nonzero_positions("numbers", len(stds)),
-        "values": F.array_remove("numbers", 0.0),
-    }
-    return rows.select(computed_once(dense)).select(computed_once(sparse))
-
-
 def _column_sizes(summary: DataFrame) -> list[Row]:
     """Per feature column, in order: its ``slots``, the ``bytes`` they take, the ``total`` of rows and its ``std``."""
     sizes = summary.groupBy("position").agg(

@@ -12,7 +12,7 @@ from outskirts.functions.columns import received_date
 from outskirts.model import ClusterModel
 from outskirts.operators.evaluation import is_attack
 from outskirts.operators.ranking import exact_quantiles
-from outskirts.operators.scoring import assign, assign_all, with_verdict
+from outskirts.operators.scoring import assign, assign_all, cluster_distances_by, model_name, with_verdict
 from outskirts.session import checkpointed, persisted, small_table
 
 # A table of days and clusters is broadcast up to this many rows: 27 years of a model with 100 clusters.
@@ -42,15 +42,20 @@ def quantile_alarms(train: DataFrame, test: DataFrame, model: ClusterModel, perm
 
 
 def distance_quantile_estimates(rows: DataFrame, models: Sequence[ClusterModel]) -> DataFrame:
-    """Per model and cluster with rows: estimates ``p50``, ``p90`` and ``p99`` of its distances, and the largest."""
+    """Per model and cluster with rows: estimates ``p50``, ``p90`` and ``p99`` of its distances, and the largest.
+
+    Tasks sort their rows by group when they hold many sketches, so a group is named by a single integer.
+    """
     return (
         assign_all(rows, models)
-        .groupBy("model_name", "prediction")
+        .groupBy((F.col("prediction") * len(models) + F.col("model_position")).alias("cell"))
         .agg(
             F.count("*").alias("row_count"),
             F.percentile_approx("dist", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY).alias("p"),
             F.max("dist").alias("max_dist"),
         )
+        .selectExpr("*", f"cell % {len(models)} AS model_position", f"int(cell div {len(models)}) AS prediction")
+        .withColumn("model_name", model_name(models))
         .selectExpr("model_name", "prediction", "row_count", "p[0] AS p50", "p[1] AS p90", "p[2] AS p99", "max_dist")
     )
 
@@ -68,10 +73,11 @@ def rolling_alarms(
     tested = checkpointed(_daily_distances(test, model))
     days_before = Window.partitionBy("prediction").orderBy(F.unix_date("received_date")).rangeBetween(-days, -1)
     limits = (
-        _daily_distances(history, model)
-        .union(tested)
+        cluster_distances_by(history.withColumn("received_date", received_date()), [model], "received_date")
+        .select(*key, "row_count", "max_dist")
+        .union(tested.select(*key, F.lit(1), "dist"))
         .groupBy(key)
-        .agg(F.count("*").alias("row_count"), F.max("dist").alias("max_dist"))
+        .agg(F.sum("row_count").alias("row_count"), F.max("max_dist").alias("max_dist"))
         .select(
             *key,
             F.sum("row_count").over(days_before).alias("history_rows"),

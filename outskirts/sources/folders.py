@@ -79,22 +79,21 @@ def folder_windows(archive: DataFrame, days: int) -> DataFrame:
     )
 
 
-def stage_lines(archive: DataFrame, part: Column) -> dict[str, str]:
-    """Write each ``line`` to a text file in the shared work folder, and return the folder of every ``part``.
-
-    Rebalancing gives a small part one file and splits a large one over as many tasks as its size needs.
-    """
-    staging = Folder(archive.sparkSession, work_folder(archive.sparkSession, "staged-lines"))
-    lines = archive.select(part.alias("part"), "line").hint("rebalance", "part")
+def stage_lines(lines: DataFrame) -> dict[str, str]:
+    """Write each ``line`` to text files in the shared work folder, and return the folder of every ``part``."""
+    staging = Folder(lines.sparkSession, work_folder(lines.sparkSession, "staged-lines"))
     lines.write.partitionBy("part").text(staging.path)
     parts = [name for name in staging.names() if name.startswith("part=")]
     return {name.removeprefix("part="): f"{staging.path}/{name}" for name in parts}
 
 
 def restore_folders(archive: DataFrame) -> str:
-    """Lay an archive of ``folder_date`` and ``line`` out as dated folders, and return their base."""
+    """Lay an archive of ``folder_date`` and ``line`` out as dated folders, and return their base.
+
+    Nothing is shuffled: every task writes a file of its own for each day that it holds.
+    """
     base = Folder(archive.sparkSession, work_folder(archive.sparkSession, "dated-folders"))
     base.create()
-    for day, staged in stage_lines(archive, F.col("folder_date")).items():
+    for day, staged in stage_lines(archive.selectExpr("folder_date AS part", "line")).items():
         base.move_in(staged, day_folder(date.fromisoformat(day)))
     return base.path
