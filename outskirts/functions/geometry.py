@@ -66,7 +66,6 @@ class Encoder:
 
     def __init__(self, encoding: Encoding):
         self._divisors = encoding.divisors
-        self._stretches = encoding.category_slots
         self._lists = [{value: index for index, value in enumerate(values)} for values in encoding.categories]
 
     def points(self, batch: Batch) -> Points:
@@ -84,14 +83,29 @@ class Encoder:
             usable &= _rows_without(points.indexes < 0)
         return usable, points if usable.all() else points.take(usable)
 
-    def vector_sums(self, points: Points, owners: np.ndarray, owner_count: int) -> np.ndarray:
-        """The full-length sum of the vectors that belong to each owner. All categories must be listed."""
-        slots, width = len(self._divisors), points.numbers.shape[1]
-        first_cell = owners[:, None] * slots
-        starts = np.array([stretch.start for stretch in self._stretches], dtype=np.intp)
-        sums = np.bincount((first_cell + np.arange(width)).ravel(), points.numbers.ravel(), owner_count * slots)
-        hits = np.bincount((first_cell + starts + points.indexes).ravel(), minlength=owner_count * slots)
-        return sums.reshape(owner_count, slots) + hits.reshape(owner_count, slots) / self._divisors
+
+class VectorSums:
+    """Adds up the full-length vectors of each of several owners, touching only the slots that a row fills."""
+
+    def __init__(self, encoding: Encoding, owner_count: int):
+        self._divisors = encoding.divisors
+        self._first_slots = np.array([stretch.start for stretch in encoding.category_slots], dtype=np.intp)
+        self._numbers = np.zeros((owner_count, len(encoding.spec.numeric)))
+        self._hits = np.zeros((owner_count, encoding.slots))
+
+    def add(self, points: Points, owners: np.ndarray) -> VectorSums:
+        """All categories of the points must be listed."""
+        width, slots = self._numbers.shape[1], self._hits.shape[1]
+        cells = owners[:, None] * width + np.arange(width)
+        sums = np.bincount(cells.ravel(), points.numbers.ravel(), self._numbers.size)
+        self._numbers += sums.reshape(self._numbers.shape)
+        np.add.at(self._hits.ravel(), (owners[:, None] * slots + self._first_slots + points.indexes).ravel(), 1.0)
+        return self
+
+    def totals(self) -> np.ndarray:
+        totals = self._hits / self._divisors
+        totals[:, : self._numbers.shape[1]] = self._numbers
+        return totals
 
 
 class Centers:

@@ -11,19 +11,19 @@ from outskirts.errors import InvalidInputError
 from outskirts.functions.geometry import Batch, Centers, Encoder
 from outskirts.model import ClusterModel
 from outskirts.operators.blocks import Blocks, Pieces
-from outskirts.operators.kmeans import MIN_GAIN, Fit, refine
+from outskirts.operators.kmeans import MIN_GAIN, Fit, halves, refine
 from outskirts.operators.passes import model_totals
 from outskirts.operators.seeding import FitRequest
 
-# The two halves of a leaf start this share of its radius away from its mean, in opposite directions.
-_NUDGE = 1e-2
-
 
 class _Leaf(NamedTuple):
     mean: np.ndarray
     rows: int
     cost: float
 
+    def halves(self, random: np.random.Generator) -> np.ndarray:
+        return halves(self.mean, np.sqrt(self.cost / self.rows), random)
+
 
 def fit_bisecting(data: Blocks, request: FitRequest) -> Fit:
     """Grow a tree of 2-means splits to ``request.k`` leaves, or fewer if no leaf can be split.
@@ -41,7 +41,7 @@ def fit_bisecting(data: Blocks, request: FitRequest) -> Fit:
     indivisible: set[str] = set()
     levels = 0
     while paths := _next_splits(leaves, indivisible, request.k):
-        starts = [ClusterModel(request.encoding, _halves(leaves[path], random), path) for path in paths]
+        starts = [ClusterModel(request.encoding, leaves[path].halves(random), path) for path in paths]
         for fit in refine(data.routed(_router(origin, splits, paths)), starts, min_gain=MIN_GAIN):
             path = fit.model.name
             if fit.totals.rows.all():
@@ -68,12 +68,6 @@ def _next_splits(leaves: Mapping[str, _Leaf], indivisible: set[str], k: int) ->
     return costly[: k - len(leaves)]
 
 
-def _halves(leaf: _Leaf, random: np.random.Generator) -> np.ndarray:
-    direction = random.standard_normal(len(leaf.mean))
-    step = direction * (_NUDGE * np.sqrt(leaf.cost / leaf.rows) / np.linalg.norm(direction))
-    return np.array([leaf.mean - step, leaf.mean + step])
-
-
 def _router(origin: ClusterModel, splits: Mapping[str, np.ndarray], wanted: list[str]) -> Callable[[Batch], Pieces]:
     """Sends rows down the tree to the ``wanted`` leaves. One matrix product decides their side at every split."""
     if not splits:

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from outskirts.functions.columns import constant_array
+from outskirts.functions.columns import constant_array, quoted, received_date
 from outskirts.model import ClusterModel, Detector
 from outskirts.operators.ranking import with_preceding_total
-from outskirts.operators.scoring import cluster_distances_by, judge, judge_all, with_verdict
+from outskirts.operators.scoring import assign, cluster_distances_by, judge, judge_all, with_verdict
 from outskirts.schema import BENIGN
 from outskirts.session import small_table
 
@@ -68,14 +68,57 @@ def alarm_quality(test: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
 
 def alarm_quality_by_factor(test: DataFrame, detector: Detector, factors: Sequence[float]) -> DataFrame:
     """The same measures for one model, if all its thresholds were multiplied by each ``factor``."""
-    tried = small_table(test.sparkSession, [(factor,) for factor in sorted(set(factors))], "factor double")
-    scored = judge_all(_labelled(test), [detector]).select(
-        "label", "dist", "threshold", F.explode(constant_array(sorted(set(factors)), "double")).alias("factor")
+    candidates = {factor: [threshold * factor for threshold in detector.thresholds] for factor in factors}
+    return _quality_of_thresholds(test, detector.model, candidates, "factor double")
+
+
+def alarm_quality_by_window(train: DataFrame, test: DataFrame, model: ClusterModel, days: Sequence[int]) -> DataFrame:
+    """The same measures, if thresholds were taken from only the last ``training_days`` calendar days of training."""
+    (last_day,) = train.agg(F.max(received_date())).first()
+    aged = train.withColumn("age", F.date_diff(F.lit(last_day), received_date()))
+    one_row_per_window_and_cluster = (
+        cluster_distances_by(aged, [model], "age")
+        .withColumn("training_days", F.explode(constant_array(days, "int")))
+        .where("age < training_days")
+        .groupBy("training_days", "prediction")
+        .max("max_dist")
     )
-    one_row_per_factor = (
-        with_verdict(scored, F.col("threshold") * F.col("factor")).groupBy("factor").agg(*_outcome_counts())
+    candidates = {window: [0.0] * model.k for window in days}
+    for window, cluster, threshold in one_row_per_window_and_cluster.collect():
+        candidates[window][cluster] = threshold
+    return _quality_of_thresholds(test, model, candidates, "training_days int")
+
+
+def alarms_by_novelty(train: DataFrame, test: DataFrame, detector: Detector) -> DataFrame:
+    """Scorable attacks and benign rows with their alarms, split by whether training holds the very same record.
+
+    Both tables are merged by one aggregation in place of a join, so a flood of copies is added up inside
+    each task, and every distinct record is scored once.
+    """
+    features = [quoted(name) for name in detector.model.spec.columns]
+    trained = train.select(*features, F.lit(None).cast("boolean").alias("attack"))
+    records = (
+        trained.union(_labelled(test).select(*features, is_attack()))
+        .groupBy(features)
+        .agg(
+            F.bool_or(F.isnull("attack")).alias("seen_in_training"),
+            F.count_if("attack").alias("attack"),
+            F.count_if(~F.col("attack")).alias("benign"),
+        )
+        .where("attack + benign > 0")
+    )
+    return (
+        judge_all(records, [detector])
+        .unpivot(["seen_in_training", "anomaly"], ["attack", "benign"], "traffic", "copies")
+        .where("copies > 0")
+        .groupBy("traffic", "seen_in_training")
+        .agg(
+            F.count("*").alias("distinct_records"),
+            F.sum("copies").alias("scored_rows"),
+            F.sum(F.col("copies") * F.col("anomaly")).alias("anomalies"),
+        )
+        .withColumn("flagged_share", F.col("anomalies") / F.col("scored_rows"))
     )
-    return _with_rates(tried.join(F.broadcast(one_row_per_factor), "factor", "left"))
 
 
 def detection_delays(test: DataFrame, detector: Detector) -> DataFrame:
@@ -149,6 +192,18 @@ def _labelled(rows: DataFrame) -> DataFrame:
     return rows.where("label IS NOT NULL")
 
 
+def _quality_of_thresholds(
+    test: DataFrame, model: ClusterModel, candidates: Mapping[float, Sequence[float]], key_field: str
+) -> DataFrame:
+    """The outcomes under each candidate set of thresholds, from one scan. ``key_field`` declares their keys."""
+    by_cluster = constant_array(list(zip(*candidates.values())), "array<double>")
+    tried = F.posexplode(F.get(by_cluster, "prediction")).alias("candidate", "threshold")
+    scored = assign(_labelled(test), model).select("label", "dist", tried)
+    one_row_per_candidate = with_verdict(scored, F.col("threshold")).groupBy("candidate").agg(*_outcome_counts())
+    keys = small_table(test.sparkSession, enumerate(candidates), f"candidate int, {key_field}")
+    return _with_rates(keys.join(F.broadcast(one_row_per_candidate), "candidate", "left").drop("candidate"))
+
+
 def _outcome_counts() -> list[Column]:
     alarm = F.col("anomaly") == 1
     return [

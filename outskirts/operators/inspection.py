@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from outskirts.errors import ConfigurationError
 from outskirts.functions.columns import constant_array, quoted
-from outskirts.functions.geometry import Centers, Encoder
+from outskirts.functions.geometry import Centers, Encoder, VectorSums
 from outskirts.model import ClusterModel, Encoding
 from outskirts.operators.blocks import Pieces, uncached_blocks
 from outskirts.operators.preparation import with_features
@@ -59,13 +59,14 @@ def _slot_totals(rows: DataFrame, model: ClusterModel) -> DataFrame:
 
     def task_totals(pieces: Pieces) -> Iterator[pa.RecordBatch]:
         encoder, plain, centers = Encoder(model.encoding), Encoder(unscaled), Centers(model)
-        sizes, totals = np.zeros(model.k, dtype=np.int64), np.zeros(model.centers.shape)
+        sizes, sums = np.zeros(model.k, dtype=np.int64), VectorSums(unscaled, model.k)
         for _, batch in pieces:
             clusters, _ = centers.nearest(encoder.scorable(batch)[1])
             sizes += np.bincount(clusters, minlength=model.k)
-            totals += plain.vector_sums(plain.scorable(batch)[1], clusters, model.k)
+            sums.add(plain.scorable(batch)[1], clusters)
         if len(held := np.flatnonzero(sizes).astype(np.int32)):
-            yield pa.RecordBatch.from_pydict({"prediction": held, "size": sizes[held], "totals": list(totals[held])})
+            totals = list(sums.totals()[held])
+            yield pa.RecordBatch.from_pydict({"prediction": held, "size": sizes[held], "totals": totals})
 
     return (
         uncached_blocks(rows, model.spec)

@@ -24,6 +24,8 @@ MAX_ITERATIONS = 20
 TOLERANCE = 1e-4
 # A fit from a random start also ends once moving the centers would cut its cost by less than this share.
 MIN_GAIN = 1e-4
+# The two halves of a cluster start this share of its radius away from its mean, in opposite directions.
+_NUDGE = 1e-2
 
 _FIT_SCHEMA = """
     model_name string, technique string, k int, prediction int, center array<double>, train_rows long,
@@ -70,11 +72,16 @@ def block_encoding(data: Blocks) -> Encoding:
 
 
 def refine(
-    data: Blocks, starts: Sequence[ClusterModel], max_iterations: int = MAX_ITERATIONS, min_gain: float = 0.0
+    data: Blocks,
+    starts: Sequence[ClusterModel],
+    max_iterations: int = MAX_ITERATIONS,
+    min_gain: float = 0.0,
+    reuse_idle: bool = False,
 ) -> Iterator[Fit]:
     """Move centers to the means of their rows until they settle, and yield each fit as soon as it has.
 
-    A center without rows stays where it is, so cluster numbers keep their meaning.
+    A center without rows stays where it is, so that cluster numbers keep their meaning. With ``reuse_idle``
+    it takes over one half of a costly cluster instead.
     """
     moving = {model.name: model for model in starts}
     if len(moving) < len(starts):
@@ -85,27 +92,47 @@ def refine(
         for name, totals in cluster_totals(data, moving).items():
             model = moving.pop(name)
             means = totals.means(model.centers)
-            squared_moves = np.square(means - model.centers).sum(axis=1)
-            gain = squared_moves @ totals.rows
-            if name in converged or iterations == max_iterations or gain < min_gain * totals.cost.sum():
+            gain = np.square(means - model.centers).sum(axis=1) @ totals.rows
+            has_idle = reuse_idle and not totals.rows.all()
+            settled = name in converged or gain < min_gain * totals.cost.sum()
+            if iterations == max_iterations or (settled and not has_idle):
                 yield Fit(model, totals, iterations)
                 continue
-            moving[name] = model.moved_to(means)
-            if np.sqrt(squared_moves.max()) <= TOLERANCE:
+            centers = _with_idle_reused(means, totals, np.random.default_rng(iterations)) if has_idle else means
+            moving[name] = model.moved_to(centers)
+            if np.linalg.norm(centers - model.centers, axis=1).max() <= TOLERANCE:
                 converged.add(name)
         iterations += 1
 
 
+def halves(mean: np.ndarray, radius: float, random: np.random.Generator) -> np.ndarray:
+    """Two centers close to a cluster's mean that share its rows between them."""
+    direction = random.standard_normal(len(mean))
+    step = direction * (_NUDGE * radius / np.linalg.norm(direction))
+    return np.array([mean - step, mean + step])
+
+
 def fit_models(data: Blocks, requests: Sequence[FitRequest], min_gain: float = MIN_GAIN) -> Iterator[Fit]:
     """Fit all requests from random starts in shared passes, and yield each fit as soon as it is done."""
     if requests:
-        yield from refine(data, starting_models(data, requests), min_gain=min_gain)
+        yield from refine(data, starting_models(data, requests), min_gain=min_gain, reuse_idle=True)
+
 
+def fit_kmeans(
+    rows: DataFrame,
+    spec: FeatureSpec,
+    k: int,
+    seed: int = DEFAULT_SEED,
+    name: str | None = None,
+    min_category_share: float = 0.0,
+) -> Fit:
+    """Index, encode, scale and cluster the complete rows. The source is read once.
 
-def fit_kmeans(rows: DataFrame, spec: FeatureSpec, k: int, seed: int = DEFAULT_SEED, name: str | None = None) -> Fit:
-    """Index, encode, scale and cluster the complete rows. The source is read once."""
+    Categories that are rarer than ``min_category_share`` stay unlisted, like those that training has never seen.
+    """
     with cached_blocks(rows, spec) as data:
-        (fit,) = fit_models(data, [FitRequest(name or f"k{k}", block_encoding(data), k, seed)])
+        encoding = fit_statistics(data, min_category_share).encoding
+        (fit,) = fit_models(data, [FitRequest(name or f"k{k}", encoding, k, seed)])
     return fit
 
 
@@ -138,6 +165,13 @@ def refine_trimmed(data: Blocks, model: ClusterModel, kept_permille: int = 990,
     return Fit(model, totals, iterations)
 
 
+def _with_idle_reused(means: np.ndarray, totals: ClusterTotals, random: np.random.Generator) -> np.ndarray:
+    centers = means.copy()
+    for idle, costly in zip(np.flatnonzero(totals.rows == 0), np.argsort(-totals.cost)):
+        centers[[costly, idle]] = halves(means[costly], totals.mean_dist[costly], random)
+    return centers
+
+
 def _trimmed_totals(data: Blocks, model: ClusterModel, kept_permille: int) -> ClusterTotals:
     with persisted(row_distances(data, model)) as distances:
         cutoffs = exact_quantiles(distances, F.lit(0), F.col("dist"), [kept_permille])

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outskirts.functions.geometry import Centers, Encoder, Points
+from outskirts.functions.geometry import Centers, Encoder, Points, VectorSums
 from outskirts.model import ClusterModel, require_shippable
 from outskirts.operators.blocks import Blocks, Pieces
 
@@ -47,22 +47,45 @@ class Assignment(NamedTuple):
     """The rows of one batch that one model can score, with their clusters and squared distances."""
 
     name: str
-    encoder: Encoder
     points: Points
     clusters: np.ndarray
     squared: np.ndarray
 
+    def within(self, distance: float) -> Assignment:
+        kept = np.sqrt(self.squared) <= distance
+        return Assignment(self.name, self.points.take(kept), self.clusters[kept], self.squared[kept])
+
+
+class _TaskTotals:
+    """What one task has seen of the clusters of one model."""
+
+    def __init__(self, model: ClusterModel):
+        self._measures = np.zeros((_MEASURES, model.k))
+        self._vectors = VectorSums(model.encoding, model.k)
+
+    def add(self, assignment: Assignment) -> None:
+        _, points, clusters, squared = assignment
+        dist, (largest, *sums) = np.sqrt(squared), self._measures
+        np.maximum.at(largest, clusters, dist)
+        for total, weights in zip(sums, (None, dist, squared)):
+            total += np.bincount(clusters, weights, len(total))
+        self._vectors.add(points, clusters)
+
+    def cells(self) -> np.ndarray:
+        return np.hstack([self._measures.T, self._vectors.totals()]).ravel()
+
 
 def assignments(pieces: Pieces, models: Mapping[str, ClusterModel], grouped: bool) -> Iterator[Assignment]:
     """Inside a task: assign each piece under every model or, if ``grouped``, under its group's model."""
-    encoder_of, centers_of = cache(Encoder), cache(Centers)
+    shared_encoder, centers_of = cache(Encoder), cache(Centers)
+    encoder_of = cache(lambda model: shared_encoder(model.encoding))
     for group, batch in pieces:
         encoded: dict[Encoder, Points] = {}
         for name in models.keys() & {group} if grouped else models:
-            encoder = encoder_of(models[name].encoding)
+            encoder = encoder_of(models[name])
             if encoder not in encoded:
                 _, encoded[encoder] = encoder.scorable(batch)
-            yield Assignment(name, encoder, encoded[encoder], *centers_of(models[name]).nearest(encoded[encoder]))
+            yield Assignment(name, encoded[encoder], *centers_of(models[name]).nearest(encoded[encoder]))
 
 
 def cluster_totals(
@@ -79,12 +102,12 @@ def cluster_totals(
     first_cell, grouped = dict(zip(models, firsts)), data.grouped
 
     def partial_sums(pieces: Pieces) -> Iterator[pa.RecordBatch]:
-        tables: dict[str, np.ndarray] = {}
+        seen: dict[str, _TaskTotals] = {}
         for assignment in assignments(pieces, models, grouped):
-            if assignment.name not in tables:
-                tables[assignment.name] = np.zeros(shapes[assignment.name])
-            _add(tables[assignment.name], assignment, within)
-        if tables:
+            if assignment.name not in seen:
+                seen[assignment.name] = _TaskTotals(models[assignment.name])
+            seen[assignment.name].add(assignment if within is None else assignment.within(within))
+        if tables := {name: totals.cells() for name, totals in seen.items()}:
             cells = np.concatenate([first_cell[name] + np.flatnonzero(table) for name, table in tables.items()])
             values = np.concatenate([table[table != 0] for table in tables.values()])
             yield pa.RecordBatch.from_pydict({"cell": cells, "total": values, "largest": values})
@@ -118,15 +141,3 @@ def row_distances(data: Blocks, model: ClusterModel) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"dist": np.sqrt(assignment.squared)})
 
     return data.map(distances, "dist double")
-
-
-def _add(table: np.ndarray, assignment: Assignment, within: float | None) -> None:
-    _, encoder, points, clusters, squared = assignment
-    dist = np.sqrt(squared)
-    if within is not None:
-        kept = dist <= within
-        points, clusters, squared, dist = points.take(kept), clusters[kept], squared[kept], dist[kept]
-    np.maximum.at(table[:, 0], clusters, dist)
-    for column, weights in enumerate((None, dist, squared), start=1):
-        table[:, column] += np.bincount(clusters, weights, len(table))
-    table[:, _MEASURES:] += encoder.vector_sums(points, clusters, len(table))

@@ -17,7 +17,7 @@ from outskirts.model import MAX_SLOTS, Encoding, FeatureSpec
 from outskirts.operators.blocks import Blocks, uncached_blocks
 from outskirts.operators.ranking import with_preceding_total
 from outskirts.operators.summaries import summarize_slots
-from outskirts.session import small_table
+from outskirts.session import checkpointed, small_table
 
 
 @dataclass(frozen=True)
@@ -36,9 +36,13 @@ class SlotStatistics:
         )
 
 
-def fit_statistics(data: Blocks) -> SlotStatistics:
-    """List each column's categories, commonest first and ties by code point, and measure every slot."""
-    spec, slots = data.spec, _in_slot_order(summarize_slots(data))
+def fit_statistics(data: Blocks, min_category_share: float = 0.0) -> SlotStatistics:
+    """List each column's categories, commonest first and ties by code point, and measure every slot.
+
+    A category is listed only if at least ``min_category_share`` of the rows have it.
+    """
+    spec, summary = data.spec, summarize_slots(data)
+    slots = _in_slot_order(_common_slots(summary, min_category_share) if min_category_share else summary)
     width = len(spec.numeric)
     total = sum(slot.row_count for slot in slots if slot.position == 0)
     means, stds = [0.0] * width, [0.0] * width
@@ -126,6 +130,12 @@ def with_features(rows: DataFrame, encoding: Encoding, name: str = "features", u
     return with_indexes(scaled, encoding).withColumn(name, F.concat("_scaled", *categories)).drop("_scaled")
 
 
+def _common_slots(summary: DataFrame, min_share: float) -> DataFrame:
+    summary = checkpointed(summary)
+    (total,) = summary.where("position = 0").agg(F.sum("row_count")).first()
+    return summary.where(F.col("row_count") >= min_share * (total or 0))
+
+
 def _in_slot_order(summary: DataFrame) -> list[Row]:
     """The rows of a slot summary, provided that they are few enough for a model to list."""
     slots = summary.orderBy("position", F.desc("row_count"), "category").limit(MAX_SLOTS + 1).collect()

@@ -12,6 +12,7 @@ from outskirts.errors import ConfigurationError
 from outskirts.functions.columns import quoted
 from outskirts.functions.validity import is_complete
 from outskirts.model import FeatureSpec
+from outskirts.session import checkpointed
 
 SAMPLE_SEED = 42
 
@@ -45,6 +46,11 @@ def draw_sample(rows: DataFrame, fraction: float = 1.0, seed: int = SAMPLE_SEED,
     return Sample(rows.where(drawn), sampled, total)
 
 
+def distinct_records(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Each combination of features once, kept in the shared folder so that a fit does not repeat the shuffle."""
+    return checkpointed(rows.select(*map(quoted, spec.columns)).distinct())
+
+
 def measure_dataset(rows: DataFrame, spec: FeatureSpec, fraction: float = 1.0, seed: int = SAMPLE_SEED) -> DataFrame:
     """Count all, sampled and complete rows and, exactly, the distinct complete records, in one scan.
 

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 
 from outskirts.errors import ConfigurationError, InvalidInputError
+from outskirts.functions.geometry import VectorSums
 from outskirts.model import DEFAULT_TECHNIQUE, ClusterModel, Encoding
 from outskirts.operators.blocks import Blocks, Pieces
 from outskirts.operators.passes import ClusterTotals, assignments, cluster_totals
@@ -107,18 +108,24 @@ def _with_new_candidates(
 
     def drawn_rows(pieces: Pieces) -> Iterator[pa.RecordBatch]:
         partition = TaskContext.get().partitionId()
-        for step, (name, encoder, points, _, squared) in enumerate(assignments(pieces, models, grouped)):
+        for step, (name, points, _, squared) in enumerate(assignments(pieces, models, grouped)):
             random = np.random.default_rng([*seeds[name], partition, step])
             chosen = np.flatnonzero(random.random(len(squared)) < rates[name] * squared)
             if len(chosen):
-                vectors = encoder.vector_sums(points.take(chosen), np.arange(len(chosen)), len(chosen))
+                each_alone = VectorSums(models[name].encoding, len(chosen))
+                vectors = each_alone.add(points.take(chosen), np.arange(len(chosen))).totals()
                 yield pa.RecordBatch.from_pydict({"name": [name] * len(chosen), "vector": list(vectors)})
 
     drawn = data.map(drawn_rows, "name string, vector array<double>").toArrow()
     vectors = {name: list(model.centers) for name, model in models.items()}
     for name, vector in zip(drawn["name"].to_pylist(), drawn["vector"].to_numpy()):
         vectors[name].append(vector)
-    return {name: model.moved_to(np.unique(vectors[name], axis=0)) for name, model in models.items()}
+    return {name: model.moved_to(_distinct(vectors[name])) for name, model in models.items()}
+
+
+def _distinct(vectors: list[np.ndarray]) -> np.ndarray:
+    """Each vector once, in an order that does not depend on which task finished first."""
+    return np.array([np.frombuffer(raw) for raw in sorted({vector.tobytes() for vector in vectors})])
 
 
 def _reduce(gaps: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:

@@ -55,6 +55,22 @@ def explanations(test: DataFrame, detector: Detector, count: int) -> DataFrame:
     )
 
 
+def main_causes(test: DataFrame, detector: Detector) -> DataFrame:
+    """Count the anomalies by the slot that adds most to their distance, and by the ``direction`` in which it is off."""
+    direction = F.when(F.col("observed") > F.col("expected"), "above").otherwise("below").alias("direction")
+    return (
+        explanations(test, detector, count=1)
+        .groupBy("slot_name", direction)
+        .agg(
+            F.count("*").alias("anomalies"),
+            F.avg("dist_share").alias("mean_dist_share"),
+            F.min("observed").alias("lowest_observed"),
+            F.max("observed").alias("highest_observed"),
+            F.min("conn_id").alias("first_conn_id"),
+        )
+    )
+
+
 def host_summary(test: DataFrame, detector: Detector) -> DataFrame:
     """Per host: its scored connections, its anomalies, when they came and which service drew most of them."""
     alarm = F.col("anomaly") == 1

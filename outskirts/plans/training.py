@@ -21,12 +21,12 @@ from outskirts.operators.sampling import SAMPLE_SEED, draw_sample, is_drawn
 from outskirts.operators.scoring import model_scores
 from outskirts.operators.seeding import DEFAULT_SEED, FitRequest
 from outskirts.schema import CONNECTION_FEATURES
-from outskirts.session import persisted, spread
+from outskirts.session import spread
 from outskirts.sources.folders import read_days, recent_days
 from outskirts.sources.lines import parse_lines, read_lines
 from outskirts.sources.metrics import RunReport, Stopwatch, record_runs, run_history
 from outskirts.sources.models import find_model, load_model, save_model
-from outskirts.sources.spark_ml import kmeans_pipeline, load_spark_ml
+from outskirts.sources.spark_ml import fit_spark_ml, load_spark_ml
 
 SWEEP_CLUSTER_COUNTS = tuple(range(20, 101, 10))
 
@@ -193,11 +193,10 @@ def train_spark_ml(
     The returned fit holds the saved pipeline as it is taken over again, with thresholds from the same rows.
     """
     spec.require_in(rows.schema)
-    with persisted(spread(rows).where(is_complete(spec)).select(*map(quoted, spec.columns))) as complete:
-        pipeline = kmeans_pipeline(spec, k, seed).fit(complete)
-        pipeline.write().overwrite().save(destination)
-        model = load_spark_ml(destination, f"k{k}")
-        return Fit(model, model_totals(uncached_blocks(complete, spec), model), pipeline.stages[-1].summary.numIter)
+    fitted = fit_spark_ml(spread(rows).where(is_complete(spec)).select(*map(quoted, spec.columns)), spec, k, seed)
+    fitted.write().overwrite().save(destination)
+    model = load_spark_ml(destination, f"k{k}")
+    return Fit(model, model_totals(uncached_blocks(rows, spec), model), fitted.stages[-1].summary.numIter)
 
 
 def compare_techniques(

@@ -12,7 +12,7 @@ from outskirts.operators.thresholds import distance_quantile_estimates
 from outskirts.plans.training import report_scores
 from outskirts.queries import sql
 from outskirts.queries.inputs import SWEEP_MODELS, Inputs
-from outskirts.session import work_folder
+from outskirts.session import lasting_folder, work_folder
 from outskirts.sources.models import load_model, save_model
 
 
@@ -92,10 +92,13 @@ CHOOSE_CLUSTER_COUNT_SQL = f"""
 """
 
 
-def score_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every saved model on the training data and record technique, score and duration in a run history."""
+def score_run_report(spark: SparkSession, data_dir: str, metrics_path: str | None = None) -> DataFrame:
+    """Score every saved model on the training data and append technique, score and duration to the run history.
+
+    All runs share one history, by default in the shared folder. Only this run's reports are returned.
+    """
     inputs = Inputs(spark, data_dir)
-    return report_scores(inputs.train, inputs.models(), work_folder(spark, "run-history"))
+    return report_scores(inputs.train, inputs.models(), metrics_path or lasting_folder(spark, "run-history"))
 
 
 def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from outskirts.functions.validity import unknown_category_count
 from outskirts.operators.preparation import index_columns, with_features
 from outskirts.operators.scoring import anomalies, fit_detector, judge
-from outskirts.operators.triage import changed_alarms, explanations, host_summary, top_per_day, votes
+from outskirts.operators.triage import changed_alarms, explanations, host_summary, main_causes, top_per_day, votes
 from outskirts.plans.daily_export import DailyExport
 from outskirts.plans.detection import detect_files
 from outskirts.queries import sql
@@ -121,6 +121,20 @@ EXPLAIN_ANOMALIES_SQL = f"""
 """
 
 
+def alarm_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the anomalies by the feature that is most to blame, so that analysts can clear a whole kind at once."""
+    inputs = Inputs(spark, data_dir)
+    return main_causes(inputs.test, inputs.deployed_detector())
+
+
+ALARM_CAUSES_SQL = f"""
+    SELECT slot_name, if(observed > expected, 'above', 'below') AS direction, count(*) AS anomalies,
+           avg(dist_share) AS mean_dist_share, min(observed) AS lowest_observed, max(observed) AS highest_observed,
+           min(conn_id) AS first_conn_id
+    FROM ({EXPLAIN_ANOMALIES_SQL}) WHERE place = 1 GROUP BY slot_name, direction
+"""
+
+
 def host_anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per host: how much of its test traffic was flagged, when, and on which service."""
     inputs = Inputs(spark, data_dir)

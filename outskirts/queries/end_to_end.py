@@ -21,6 +21,7 @@ from outskirts.operators.kmeans import (
     refine,
     start_from_categories,
 )
+from outskirts.operators.sampling import distinct_records
 from outskirts.operators.scoring import judge_all
 from outskirts.operators.seeding import FitRequest
 from outskirts.operators.stability import alarms_across_seeds
@@ -92,8 +93,14 @@ def benign_only_detection(spark: SparkSession, data_dir: str, k: int = 20) -> Da
     """Learn from benign training rows alone, so that known attacks get no cluster, and count what is caught."""
     inputs = Inputs(spark, data_dir)
     fit = fit_kmeans(inputs.train.where(F.col("label") == BENIGN), CONNECTION_FEATURES, k)
-    caught = F.count_if((F.col("anomaly") == 1) & is_attack()).alias("caught_attacks")
-    return _cluster_report(fit, _test_counts(inputs.test, fit.detector, caught), ["anomalies", "caught_attacks"])
+    return _report_with_caught_attacks(fit, inputs.test)
+
+
+def distinct_record_detection(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Learn from each distinct training record once, so that floods of copies sway neither scaling nor centers."""
+    inputs = Inputs(spark, data_dir)
+    fit = fit_kmeans(distinct_records(inputs.train, CONNECTION_FEATURES), CONNECTION_FEATURES, k)
+    return _report_with_caught_attacks(fit, inputs.test)
 
 
 def bisecting_kmeans_detection(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -135,6 +142,11 @@ def _test_counts(test: DataFrame, detector: Detector, *more: Column) -> DataFram
     return judge_all(test, [detector]).groupBy("prediction").agg(*counts, *more)
 
 
+def _report_with_caught_attacks(fit: Fit, test: DataFrame) -> DataFrame:
+    caught = F.count_if((F.col("anomaly") == 1) & is_attack()).alias("caught_attacks")
+    return _cluster_report(fit, _test_counts(test, fit.detector, caught), ["anomalies", "caught_attacks"])
+
+
 def _cluster_report(fit: Fit, one_row_per_cluster: DataFrame, measures: list[str] | None = None) -> DataFrame:
     """Each cluster of a fit beside its test counts, with the totals of both sides."""
     return (

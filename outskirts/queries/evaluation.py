@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from outskirts.operators.evaluation import (
     alarm_quality,
     alarm_quality_by_factor,
+    alarm_quality_by_window,
+    alarms_by_novelty,
     detection_delays,
     label_confusion,
     label_entropy,
@@ -17,6 +19,7 @@ from outskirts.queries import sql
 from outskirts.queries.inputs import Inputs
 
 THRESHOLD_FACTORS = (0.1, 0.25, 0.5, 0.75, 1.0, 1.5, 2.0)
+TRAINING_WINDOWS = (1, 3, 7, 14, 30, 60)
 
 _OUTCOMES = """
     count(*) FILTER (alarm AND label <> 'benign') AS true_alarms,
@@ -91,6 +94,41 @@ THRESHOLD_FACTOR_CURVE_SQL = f"""
 """
 
 
+def training_window_curve(spark: SparkSession, data_dir: str, days: tuple[int, ...] = TRAINING_WINDOWS) -> DataFrame:
+    """Hits and false alarms with thresholds from only the last few training days, to decide how many to keep."""
+    inputs = Inputs(spark, data_dir)
+    return alarm_quality_by_window(inputs.train, inputs.test, inputs.deployed_model(), days)
+
+
+TRAINING_WINDOW_CURVE_SQL = f"""
+    WITH {sql.judged()},
+    cuts AS (
+        SELECT training_days, prediction, max(dist) AS cut
+        FROM (SELECT received_at, prediction, dist, unnest({list(TRAINING_WINDOWS)}) AS training_days FROM trained)
+        WHERE received_at::DATE + training_days > (SELECT max(received_at)::DATE FROM train_connections) GROUP BY ALL),
+    tried AS (SELECT label, prediction, dist, unnest({list(TRAINING_WINDOWS)}) AS training_days FROM judged)
+    SELECT training_days, {_OUTCOMES}
+    FROM (SELECT *, dist > coalesce(cut, 0) AS alarm FROM tried LEFT JOIN cuts USING (training_days, prediction))
+    GROUP BY training_days
+"""
+
+
+def novel_record_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much test traffic only repeats training records and so can never be flagged, and how the rest fares."""
+    inputs = Inputs(spark, data_dir)
+    return alarms_by_novelty(inputs.train, inputs.test, inputs.deployed_detector())
+
+
+NOVEL_RECORD_ALARMS_SQL = f"""
+    WITH {sql.judged()}
+    SELECT if(label = 'benign', 'benign', 'attack') AS traffic, seen IS NOT NULL AS seen_in_training,
+           count(DISTINCT ({sql.FEATURES})) AS distinct_records, count(*) AS scored_rows,
+           count(*) FILTER (alarm) AS anomalies, anomalies / scored_rows AS flagged_share
+    FROM judged LEFT JOIN (SELECT DISTINCT {sql.FEATURES}, true AS seen FROM train_connections) USING ({sql.FEATURES})
+    WHERE label IS NOT NULL GROUP BY traffic, seen_in_training
+"""
+
+
 def attack_detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each kind of attack: how many of its daily episodes against a host are noticed at all, and how soon."""
     inputs = Inputs(spark, data_dir)

@@ -23,6 +23,7 @@ MAX_CONCURRENT_JOBS = 8
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Plans over dozens of features generate long methods, and the JVM does not compile those above 8000 bytes.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.streaming.stateStore.providerClass": (
@@ -49,9 +50,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def lasting_folder(spark: SparkSession, name: str) -> str:
+    """A path in the shared folder that is the same for every run."""
+    return f"{shared_folder(spark)}/outskirts/{name}"
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/outskirts/{purpose}-{uuid.uuid4().hex}"
+    return lasting_folder(spark, f"{purpose}-{uuid.uuid4().hex}")
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

@@ -18,10 +18,12 @@ from pyspark.ml.feature import (
     StringIndexerModel,
     VectorAssembler,
 )
+from pyspark.sql import DataFrame
 
 from outskirts.errors import InvalidModelError
 from outskirts.functions.columns import quoted
 from outskirts.model import ClusterModel, Encoding, FeatureSpec
+from outskirts.session import persisted
 
 # Spark ML's one-hot encoder fails on empty text, so it is given a marked copy of each categorical column.
 _VALUE_MARK = "="
@@ -31,8 +33,11 @@ _COLUMN_MARK = "_marked"
 _Listing = tuple[str, tuple[str, ...]]
 
 
-def kmeans_pipeline(spec: FeatureSpec, k: int, seed: int) -> Pipeline:
-    """Index, one-hot encode, assemble, scale and cluster with Spark ML's own stages. It needs complete rows."""
+def fit_spark_ml(complete: DataFrame, spec: FeatureSpec, k: int, seed: int) -> PipelineModel:
+    """Index, one-hot encode, assemble, scale and cluster complete rows with Spark ML's own stages.
+
+    The assembled vectors are cached, so that the scaler and the passes of K-means do not build them again.
+    """
     marked, indexes, vectors = (
         [f"{name}{suffix}" for name in spec.categorical] for suffix in (_COLUMN_MARK, "_index", "_vec")
     )
@@ -41,14 +46,12 @@ def kmeans_pipeline(spec: FeatureSpec, k: int, seed: int) -> Pipeline:
         StringIndexer(inputCols=marked, outputCols=indexes),
         OneHotEncoder(inputCols=indexes, outputCols=vectors, dropLast=False),
     ]
-    return Pipeline(
-        stages=[
-            *(encoders if spec.categorical else []),
-            VectorAssembler(inputCols=[*spec.numeric, *vectors], outputCol="features_vector"),
-            StandardScaler(inputCol="features_vector", outputCol="features", withStd=True, withMean=False),
-            KMeans(k=k, seed=seed, solver="block"),
-        ]
-    )
+    assembler = VectorAssembler(inputCols=[*spec.numeric, *vectors], outputCol="features_vector")
+    scaler = StandardScaler(inputCol="features_vector", outputCol="features", withStd=True, withMean=False)
+    assembly = Pipeline(stages=[*(encoders if spec.categorical else []), assembler]).fit(complete)
+    with persisted(assembly.transform(complete).select("features_vector")) as assembled:
+        clustering = Pipeline(stages=[scaler, KMeans(k=k, seed=seed)]).fit(assembled)
+    return PipelineModel([*assembly.stages, *clustering.stages])
 
 
 def load_spark_ml(path: str, name: str = "imported") -> ClusterModel:

@@ -44,6 +44,12 @@ def test_run_report(spark, odd_dir):
         assert before <= report.run_ts <= datetime.now() and report.duration_s >= 0
 
 
+def test_a_later_run_adds_to_the_history_and_returns_only_its_own_reports(spark, odd_dir, tmp_path):
+    first, second = (clusters.score_run_report(spark, odd_dir, str(tmp_path)).collect() for _ in range(2))
+    assert len(first) == len(second) == 10
+    assert sorted(spark.read.parquet(str(tmp_path)).collect()) == sorted(first + second)
+
+
 def test_estimated_scores_are_close_and_know_their_error(spark, larger_dir):
     exact = exact_distances(larger_dir)
     estimates = clusters.approx_clustering_score(spark, larger_dir).collect()

@@ -157,6 +157,13 @@ def test_benign_only(spark, odd_dir):
     assert column(clusters, "caught_attacks") == list(caught)
 
 
+def test_a_flood_counts_once_among_distinct_records(spark, odd_dir):
+    train, test = slow.complete(slow.read(odd_dir, "train_connections")), slow.read(odd_dir, "test_connections")
+    distinct = {tuple(row[name] for name in CONNECTION_FEATURES.columns): row for row in train}
+    assert len(distinct) < 0.7 * len(train)
+    assert_sound_fit(result(end_to_end.distinct_record_detection, spark, odd_dir), 20, list(distinct.values()), test)
+
+
 def test_spark_ml_prepares_and_clusters_by_the_same_rules(spark, odd_dir):
     train, test = slow.read(odd_dir, "train_connections"), slow.read(odd_dir, "test_connections")
     assert_sound_fit(result(end_to_end.spark_ml_detection, spark, odd_dir), 20, train, test)

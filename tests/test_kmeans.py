@@ -77,6 +77,12 @@ def test_a_center_without_rows_stays(spark):
     assert (fit.score, fit.detector.thresholds) == (0.25, (0.5, 0.0))
 
 
+def test_a_center_without_rows_can_take_over_half_of_the_costliest_cluster(spark):
+    with cached_blocks(points(spark, "array(0, 100, 1000)[id % 3]"), SPEC) as data:
+        (fit,) = refine(data, [ClusterModel(PLAIN, [[50.0], [1000.0], [9000.0]])], reuse_idle=True)
+    assert (sorted(fit.model.centers[:, 0]), list(fit.totals.rows)) == ([0, 100, 1000], [1000] * 3)
+
+
 def test_totals_are_the_same_when_a_shuffle_adds_them_up(spark, odd_dir, monkeypatch):
     inputs = Inputs(spark, odd_dir)
     model = inputs.deployed_model()

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from outskirts import FeatureSpec
 from outskirts.errors import ConfigurationError, InvalidInputError, InvalidModelError
 from outskirts.operators import preparation
-from outskirts.operators.preparation import fit_encoding, with_features
+from outskirts.operators.blocks import uncached_blocks
+from outskirts.operators.preparation import fit_encoding, fit_statistics, with_features
 from outskirts.operators.ranking import exact_quantiles, with_preceding_total
 from outskirts.operators.sampling import draw_sample
 from outskirts.operators.scoring import assign
@@ -66,6 +67,20 @@ def test_one_row_or_none_gives_constant_slots(rows):
     assert fit_encoding(rows.where("x = 0"), SPEC).stds == (0, 0)
 
 
+def test_a_large_offset_does_not_swallow_a_small_spread(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    rows = spark.range(200, numPartitions=5).selectExpr("1e9 + id / 8 AS x", "0.1D AS constant", "'a' AS c")
+    assert fit_encoding(rows, SPEC).stds == pytest.approx((np.std(np.arange(200) / 8, ddof=1), 0, 0), rel=1e-8, abs=0)
+
+
+def test_a_long_tail_of_rare_categories_can_stay_unlisted(spark, monkeypatch):
+    monkeypatch.setattr(preparation, "MAX_SLOTS", 10)
+    rows = spark.range(1000).selectExpr("id AS x", "0 AS constant", "string(if(id < 500, id % 2, id)) AS c")
+    statistics = fit_statistics(uncached_blocks(rows, SPEC), min_category_share=0.01)
+    assert statistics.encoding.listed == {"c": ("0", "1")}
+    assert statistics.means == (499.5, 0, 0.25, 0.25)
+
+
 def test_too_many_categories_are_refused(rows, monkeypatch):
     monkeypatch.setattr(preparation, "MAX_SLOTS", 4)
     with pytest.raises(InvalidInputError, match="sparse_features"):

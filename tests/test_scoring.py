@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 from outskirts import ClusterModel, Encoding, FeatureSpec
 from outskirts.errors import ConfigurationError, InvalidInputError, UnscorableInputError
 from outskirts.operators import drift, evaluation, inspection, quality, thresholds
-from outskirts.operators.scoring import anomalies, assign, fit_detector, judge, model_scores, with_verdict
+from outskirts.operators.scoring import (
+    anomalies,
+    assign,
+    cluster_distances_by,
+    fit_detector,
+    judge,
+    model_scores,
+    with_verdict,
+)
 from outskirts.plans.detection import assign_strictly, detect
 from outskirts.queries.inputs import Inputs
 from outskirts.sources.models import load_model, save_model
@@ -29,6 +37,17 @@ def test_an_empty_cluster_has_threshold_zero_and_counts_as_zero_in_the_score(spa
     assert tuples(model_scores(train, [MODEL]), "score", "empty_clusters", "scored_rows") == [(2.0, 1, 3)]
 
 
+def test_distances_are_totalled_by_any_column_across_batches(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    seen = [(1, 7), (3, 7), (2, None), (None, 8), (None, 7), (104, 7), (2, 7)]
+    rows = connections(spark, *(connection(n, duration, host_id=host) for n, (duration, host) in enumerate(seen)))
+    assert tuples(cluster_distances_by(rows.coalesce(1), [MODEL], "host_id")) == [
+        ("toy", 0, None, 1, 2.0),
+        ("toy", 0, 7, 3, 3.0),
+        ("toy", 1, 7, 1, 4.0),
+    ]
+
+
 def test_only_rows_strictly_beyond_their_threshold_are_anomalies(spark):
     rows = with_durations(spark, 5, 6, 90, 89, 1000, 1001)
     assert tuples(anomalies(rows, DETECTOR), "duration") == [(6,), (89,), (1001,)]
@@ -107,6 +126,22 @@ def test_lower_thresholds_trade_missed_attacks_for_false_alarms(spark):
     assert tuples(curve, "factor", "true_alarms", "false_alarms") == [(0.5, 2, 1), (1.0, 1, 0), (2.0, 0, 0)]
 
 
+def test_a_day_without_traffic_uses_up_a_training_window(spark):
+    train = connections(spark, connection(1, 9, received_at=at(1)), connection(2, 2, received_at=at(3)))
+    curve = evaluation.alarm_quality_by_window(train, with_durations(spark, 5, 101), MODEL, [1, 2, 3])
+    assert tuples(curve, "training_days", "false_alarms") == [(1, 2), (2, 2), (3, 1)]
+
+
+def test_records_known_from_training_are_told_from_novel_ones(spark):
+    attacks = [connection(n, duration, label="scan") for n, duration in enumerate([3, 3, 4, 9, 9, None])]
+    rows = connections(spark, *attacks, connection(7, 3), connection(8, 4, label=None))
+    assert tuples(evaluation.alarms_by_novelty(with_durations(spark, 3, 3, 5), rows, DETECTOR)) == [
+        ("attack", False, 2, 3, 2, 2 / 3),
+        ("attack", True, 1, 2, 0, 0.0),
+        ("benign", True, 1, 1, 0, 0.0),
+    ]
+
+
 def test_scoring_refuses_missing_and_clashing_columns(spark):
     rows = with_durations(spark, 1)
     with pytest.raises(ConfigurationError, match="no column service"):
