@@ -50,6 +50,10 @@ class Blocks:
         read = self.read
         return self.frame.mapInArrow(lambda stored: iter(task(read(stored))), schema)
 
+    def groups(self) -> DataFrame:
+        """The name of each ``group``."""
+        return self.frame.select("group").distinct()
+
     def only(self, groups: Collection[str]) -> Blocks:
         """Skip other groups before they reach Python."""
         return replace(self, frame=self.frame.where(F.col("group").isin(*groups)))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -16,27 +18,26 @@ _SEARCH_SCHEMA = "group int, permille int, group_rows long, rank long, low doubl
 
 
 def with_preceding_total(rows: DataFrame, group: str, order: Sequence[Column], weight: Column, name: str) -> DataFrame:
-    """Add the total ``weight`` of the rows that come earlier in the row's group.
+    """Add the total ``weight``, a count, of the rows that come earlier in the row's group.
 
-    Meant for a handful of very large groups. They are cut into ranges that are totalled in parallel,
-    and each range then receives the total of the ranges before it. Spark picks range borders from a
-    sample, so the cut is checkpointed to let both steps see the same one.
+    Meant for a handful of very large groups. One shuffle cuts them into sorted ranges that are totalled in
+    parallel, and each range then receives the total of the ranges before it. Spark picks range borders from
+    a sample, so the cut is checkpointed to let both steps see the same one.
     """
-    cut = checkpointed(
-        rows.repartitionByRange(F.col(group), *order).withColumns({"_range": F.spark_partition_id(), "_weight": weight})
+    ranges = (
+        rows.repartitionByRange(F.col(group), *order)
+        .sortWithinPartitions(F.col(group), *order)
+        .withColumns({"_range": F.spark_partition_id(), "_weight": weight.cast("long")})
     )
-    earlier_ranges = Window.partitionBy(group).orderBy("_range")
-    earlier_rows = Window.partitionBy(group, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    cut = checkpointed(ranges.mapInArrow(_with_weight_before, ranges.schema.toNullable().add("_before", "long")))
+    earlier_ranges = F.sum("_total").over(Window.partitionBy(group).orderBy("_range")) - F.col("_total")
     one_row_per_range = (
         cut.groupBy(group, "_range")
-        .agg(F.sum("_weight").alias("_total"))
-        .select(group, "_range", (F.sum("_total").over(earlier_ranges) - F.col("_total")).alias("_offset"))
-    )
-    return (
-        cut.withColumn(name, F.sum("_weight").over(earlier_rows) - F.col("_weight"))
-        .join(F.broadcast(one_row_per_range), [group, "_range"])
-        .select(*rows.columns, (F.col(name) + F.col("_offset")).alias(name))
+        .agg(F.sum("_weight").alias("_total"), F.min("_before").alias("_other_groups"))
+        .select(group, "_range", (earlier_ranges - F.col("_other_groups")).alias("_offset"))
     )
+    offsets = cut.join(F.broadcast(one_row_per_range), [group, "_range"])
+    return offsets.select(*rows.columns, (F.col("_before") + F.col("_offset")).alias(name))
 
 
 def exact_quantiles(rows: DataFrame, group: Column, value: Column, permilles: Sequence[int]) -> list[Row]:
@@ -68,6 +69,14 @@ def exact_quantiles(rows: DataFrame, group: Column, value: Column, permilles: Se
     return [Row(group=s.group, permille=s.permille, group_rows=s.group_rows, value=s.low) for s in searches]
 
 
+def _with_weight_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    carried = 0
+    for batch in batches:
+        weights = batch["_weight"].to_numpy()
+        yield batch.append_column("_before", pa.array(carried + np.cumsum(weights) - weights))
+        carried += weights.sum()
+
+
 def _histogram(values: DataFrame, keys: list[str], bucket: Column) -> DataFrame:
     return (
         values.groupBy(*keys, bucket.alias("bucket"))

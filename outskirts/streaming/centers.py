@@ -78,7 +78,7 @@ class MovingCenters:
         model = load_model(self.spark, self.model_path)
         state = _OpenDay.from_facts(model.facts["open_day"])
         with cached_blocks(batch, model.spec, group=received_date()) as data:
-            for (day,) in sorted(data.frame.select("group").distinct().collect()):
+            for (day,) in sorted(data.groups().collect()):
                 if [batch_id, day] <= model.facts["applied_through"]:
                     continue
                 if day > state.day:

@@ -131,7 +131,8 @@ def test_a_category_with_one_value_has_a_slot_but_no_entry(rows):
     assert tuples(vectors, "id", "slots", "slot_indexes") == [(2, 3, [0]), (4, 3, [0])]
 
 
-def test_running_totals_cross_range_borders(spark, uncoalesced):
+def test_running_totals_cross_range_and_batch_borders(spark, uncoalesced, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
     rows = spark.range(1000).selectExpr("if(id < 900, 'hot', 'cold') AS side", "id", "id % 7 AS weight")
     totals = with_preceding_total(rows, "side", [F.desc("id")], F.col("weight"), "earlier")
     expected = {}
