@@ -21,7 +21,7 @@ WHOLE_NUMBER = "[+-]?[0-9]+"
 DECIMAL_NUMBER = "[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN|Inf|-Inf"
 
 _QUOTED_CELL = '"(?:[^"]++|"")++"(?=,|\\z)'
-_PARSER_OPTIONS = """map('escape', '"', 'mode', 'PERMISSIVE')"""
+_DOUBLED_QUOTES = """map('escape', '"')"""
 
 
 def is_blank() -> Column:
@@ -33,15 +33,17 @@ def record_fields(schema: StructType) -> Column:
     """Expands ``line`` into the typed fields of ``schema``, parsing it once however many of them are used."""
     plain_line = ",".join(_plain_cell(field) for field in schema)
     declared = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
+    # After every line the parser clears room for as many cells as it allows, by default over 20,000.
+    narrow = f"map('maxColumns', '{len(schema) + 1}')"
     as_text = ", ".join(f"{quoted(name)} string" for name in schema.names)
     leading_cells = f"^(?:(?:{_QUOTED_CELL}|[^,]*+),?){{{len(schema)}}}"
     checked = ", ".join(f"{_checked_cell(field)} AS {quoted(field.name)}" for field in schema)
     return F.inline(
         F.expr(
             f"""if(line RLIKE r'^{plain_line}\\z',
-                   array(from_csv(line, r'{declared}', {_PARSER_OPTIONS})),
+                   array(from_csv(line, r'{declared}', {narrow})),
                    transform(
-                       array(from_csv(regexp_extract(line, r'{leading_cells}', 0), r'{as_text}', {_PARSER_OPTIONS})),
+                       array(from_csv(regexp_extract(line, r'{leading_cells}', 0), r'{as_text}', {_DOUBLED_QUOTES})),
                        cells -> struct({checked})))"""
         )
     )

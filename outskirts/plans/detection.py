@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,6 +17,8 @@ from outskirts.session import checkpointed, small_table
 from outskirts.sources.lines import read_records
 from outskirts.sources.models import load_detector, load_model
 
+_NO_CLUSTER = -1
+
 log = logging.getLogger(__name__)
 
 
@@ -56,26 +59,28 @@ def detect(
     verdicts = judge(rows, detector, policy)
     if checkpoint:
         verdicts = checkpointed(verdicts)
-    counts = Observation()
-    in_each_cluster = ", ".join(f"count_if(prediction = {cluster})" for cluster in range(detector.model.k))
+    counts, k = Observation(), detector.model.k
     notable = (
         verdicts.observe(
             counts,
-            F.expr(f"array({in_each_cluster}) AS cluster_rows"),
+            # The sketch has room for every value that can occur, so its counts are exact.
+            F.expr(f"approx_top_k(coalesce(prediction, {_NO_CLUSTER}), {k + 1}, {2 * (k + 1)}) AS by_cluster"),
             F.expr("count_if(anomaly = 1) AS anomaly_rows"),
-            F.expr("count_if(prediction IS NULL) AS set_aside_rows"),
         )
         .where("anomaly = 1 OR prediction IS NULL")
         .withColumn("outcome", F.expr("if(anomaly = 1, 'anomaly', 'set_aside')"))
     )
     notable.write.mode("overwrite").partitionBy("outcome").parquet(output)
-    log.info("%(anomaly_rows)d anomalies found, %(set_aside_rows)d unscorable rows set aside", counts.get)
+    rows_in, anomaly_rows = Counter(dict(counts.get["by_cluster"])), counts.get["anomaly_rows"]
+    log.info("%d anomalies found, %d unscorable rows set aside", anomaly_rows, rows_in[_NO_CLUSTER])
     stored = rows.sparkSession.read.schema(notable.schema).parquet(output)
     return Detection(
         detector,
         stored.where("outcome = 'anomaly'").drop("outcome", "status"),
         stored.where("outcome = 'set_aside'").drop("outcome", "prediction", "dist", "threshold", "anomaly"),
-        **counts.get,
+        [rows_in[cluster] for cluster in range(k)],
+        anomaly_rows,
+        rows_in[_NO_CLUSTER],
     )
 
 

@@ -21,6 +21,8 @@ _EXACT_TIMES = {
 }
 # Quotes are doubled, so a backslash is ordinary text, and blanks around a value belong to it.
 _EXACT_TEXT = {"escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Cells that a line may have beyond its schema. Every cell allowed costs the parser time on every line.
+_SPARE_CELLS = 256
 
 
 def path_list(paths: str | Sequence[str]) -> list[str]:
@@ -34,7 +36,7 @@ def load(
     paths: str | Sequence[str],
     file_format: str = "parquet",
     schema: StructType | None = None,
-    **options: str | bool,
+    **options: str | int | bool,
 ) -> DataFrame:
     """Read one path or many, globs included, as one table."""
     return spark.read.load(path_list(paths), file_format, schema, **options)
@@ -46,7 +48,7 @@ def save(
     mode: str = "overwrite",
     max_files: int = MAX_FILES,
     file_format: str = "parquet",
-    **options: str | bool,
+    **options: str | int | bool,
 ) -> None:
     """Write at most ``max_files`` files, without a shuffle.
 
@@ -78,7 +80,8 @@ def load_delimited(
     line_breaks: bool = True,
 ) -> DataFrame:
     """Read what ``save_delimited`` wrote. Without ``line_breaks`` in values, several tasks can share a file."""
-    return load(spark, paths, "csv", schema, sep=delimiter, header=header, multiLine=line_breaks, **_EXACT_TEXT)
+    layout = {"sep": delimiter, "header": header, "multiLine": line_breaks, "maxColumns": len(schema) + _SPARE_CELLS}
+    return load(spark, paths, "csv", schema, **layout, **_EXACT_TEXT)
 
 
 def has_line_breaks(rows: DataFrame) -> bool:

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from outskirts import FeatureSpec
+from outskirts import ClusterModel, Detector, Encoding, FeatureSpec
 from outskirts.errors import ConfigurationError, InvalidInputError
 from outskirts.plans import training
 from outskirts.plans.configured import JobConfig, train_and_detect
@@ -38,6 +38,13 @@ def test_detection_stores_and_counts_anomalies_and_unscorable_rows(spark, tmp_pa
     assert tuples(found.per_cluster()) == [(0, 3, 2), (1, 1, 0), (2, 0, 0)]
 
 
+def test_detection_counts_the_rows_of_many_uneven_clusters_exactly(spark, tmp_path):
+    model = ClusterModel(Encoding.unscaled(FeatureSpec(("x",))), [[center] for center in range(300)])
+    rows = spark.range(-5, 300**2, numPartitions=7).selectExpr("if(id < 0, NULL, floor(sqrt(id))) AS x")
+    found = detect(rows, Detector(model, (0.0,) * 300), str(tmp_path))
+    assert (found.cluster_rows, found.set_aside_rows) == (list(range(1, 600, 2)), 5)
+
+
 def test_detection_without_rows(spark, tmp_path):
     found = detect(with_durations(spark), DETECTOR, str(tmp_path))
     assert found.anomalies.isEmpty() and found.cluster_rows == [0, 0, 0]
