@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -50,7 +51,7 @@ def nonzero_positions(array: str) -> Column:
 
 def squared_length(encoding: Encoding) -> Column:
     """The squared length of a row's scaled vector."""
-    spec, squared_heights = encoding.spec, (encoding.divisors**-2).tolist()
+    spec, squared_heights = encoding.spec, (encoding.divisors**-2).clip(max=sys.float_info.max).tolist()
     if spec.vector is None:
         squares = [f"{height}D * {name} * {name}" for name, height in zip(map(quoted, spec.numeric), squared_heights)]
         numbers = F.expr(" + ".join(squares) or "0D")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outskirts.errors import ConfigurationError
-from outskirts.functions.columns import constant_array
+from outskirts.functions.columns import computed_once, constant_array
 from outskirts.functions.nearest import DISTANCE_TOTALS, distance_totals, nearest_centers
 from outskirts.functions.validity import is_complete
 from outskirts.functions.vectors import FEATURE_ARRAYS, feature_arrays
@@ -45,7 +45,7 @@ def assign(rows: DataFrame, model: ClusterModel, policy: Policy = "skip") -> Dat
 
 def assign_side_by_side(rows: DataFrame, **models: ClusterModel) -> DataFrame:
     """Every row with a struct of ``prediction`` and ``dist`` per named model; null where that one cannot score it."""
-    matched = _with_matches(rows, list(models.values()), "skip", lambda found: F.stack(F.lit(1), found).alias("_found"))
+    matched = _with_matches(rows, list(models.values()), "skip", lambda found: computed_once({"_found": found}))
     by_position = F.map_from_arrays("_found.model_position", "_found")
     return matched.withColumns({name: by_position[position] for position, name in enumerate(models)}).drop("_found")
 

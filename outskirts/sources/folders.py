@@ -48,8 +48,8 @@ def all_days(spark: SparkSession, base: str) -> list[date]:
 
 
 def folder_date() -> Column:
-    """The day of the folder that a file source read the row from."""
-    day = F.left(F.substring_index("_metadata.file_path", "/", -4), F.lit(10))
+    """The day of the dated folder that holds the row's file, directly or in a subfolder."""
+    day = F.regexp_extract("_metadata.file_path", "^.*/([0-9]{4}/[0-9]{2}/[0-9]{2})/", 1)
     return F.replace(day, F.lit("/"), F.lit("-")).cast("date").alias("folder_date")
 
 

@@ -66,6 +66,13 @@ def test_only_the_chosen_days_are_read(spark, tmp_path):
         recent_days(spark, base, date(2024, 3, 2), 0)
 
 
+def test_files_in_subfolders_belong_to_their_day_whatever_the_base_is_called(spark, tmp_path):
+    base, day = tmp_path / "1999/01/01", date(2024, 3, 1)
+    for name in ("tap.csv", "07/tap.csv", "north/23/tap.csv"):
+        write_lines(base / "2024/03/01" / name, name)
+    assert tuples(read_days(spark, str(base), [day]), "folder_date") == [(day,)] * 3
+
+
 def test_a_day_with_most_of_the_lines_is_restored_by_several_tasks(spark, configure):
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2000")
     day = "if(id < 4000, date'2024-01-05', date'2024-02-29') AS folder_date"
