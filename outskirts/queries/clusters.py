@@ -80,15 +80,15 @@ def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CHOOSE_CLUSTER_COUNT_SQL = f"""
     WITH {sql.judged(models=sql.SWEEP)}
-    SELECT model_name, k, dist_sum, cost, empty_clusters, score, test_means / k AS test_score,
-           row_number() OVER (ORDER BY score, k) = 1 AS is_best
+    SELECT model_name, k, coalesce(dist_sum, 0) AS dist_sum, coalesce(cost, 0) AS cost, empty_clusters, score,
+           coalesce(test_means, 0) / k AS test_score, row_number() OVER (ORDER BY score, k) = 1 AS is_best
     FROM (SELECT model_name, k, count(*) FILTER (train_rows = 0)::INT AS empty_clusters, avg(mean_dist) AS score
           FROM clusters GROUP BY ALL)
-    JOIN (SELECT model_name, sum(dist) AS dist_sum, sum(dist * dist) AS cost
-          FROM trained GROUP BY ALL) USING (model_name)
-    JOIN (SELECT model_name, sum(mean) AS test_means
-          FROM (SELECT model_name, prediction, avg(dist) AS mean FROM judged GROUP BY ALL)
-          GROUP BY ALL) USING (model_name)
+    LEFT JOIN (SELECT model_name, sum(dist) AS dist_sum, sum(dist * dist) AS cost
+               FROM trained GROUP BY ALL) USING (model_name)
+    LEFT JOIN (SELECT model_name, sum(mean) AS test_means
+               FROM (SELECT model_name, prediction, avg(dist) AS mean FROM judged GROUP BY ALL)
+               GROUP BY ALL) USING (model_name)
 """
 
 

@@ -84,8 +84,8 @@ DAILY_DETECTION_EXPORT_SQL = f"""
     WITH parsed AS {sql.records("test_lines")}, {sql.judged("parsed")}
     SELECT folder_date, records, count(dist) AS scored_rows, count(*) FILTER (alarm) AS anomalies,
            max(dist) FILTER (alarm) AS max_dist
-    FROM (SELECT folder_date, count(*) AS records FROM parsed GROUP BY ALL) LEFT JOIN judged USING (folder_date)
-    GROUP BY ALL
+    FROM (SELECT folder_date, count(*) FILTER (trim(line, ' ') <> '') AS records FROM test_lines GROUP BY ALL)
+    LEFT JOIN judged USING (folder_date) GROUP BY ALL
 """
 
 

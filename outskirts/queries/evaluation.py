@@ -90,7 +90,9 @@ def threshold_factor_curve(
 THRESHOLD_FACTOR_CURVE_SQL = f"""
     WITH {sql.judged()},
     tried AS (SELECT label, unnest({list(THRESHOLD_FACTORS)}::DOUBLE[]) AS factor, dist, threshold FROM judged)
-    SELECT factor, {_OUTCOMES} FROM (SELECT *, dist > threshold * factor AS alarm FROM tried) GROUP BY factor
+    SELECT factor, {_OUTCOMES}
+    FROM (SELECT unnest({list(THRESHOLD_FACTORS)}::DOUBLE[]) AS factor)
+    LEFT JOIN (SELECT *, dist > threshold * factor AS alarm FROM tried) USING (factor) GROUP BY factor
 """
 
 
@@ -109,7 +111,7 @@ TRAINING_WINDOW_CURVE_SQL = f"""
     tried AS (SELECT label, prediction, dist, unnest({list(TRAINING_WINDOWS)}) AS training_days FROM judged)
     SELECT training_days, {_OUTCOMES}
     FROM (SELECT *, dist > coalesce(cut, 0) AS alarm FROM tried LEFT JOIN cuts USING (training_days, prediction))
-    GROUP BY training_days
+    RIGHT JOIN (SELECT unnest({list(TRAINING_WINDOWS)}) AS training_days) USING (training_days) GROUP BY training_days
 """
 
 
@@ -182,5 +184,5 @@ DETECTION_ROC_AREA_SQL = f"""
     SELECT ranked_by, count(*) FILTER (attack) AS attack_rows, count(*) FILTER (NOT attack) AS benign_rows,
            (sum(middle_rank) FILTER (attack) - attack_rows * (attack_rows + 1) / 2)
            / nullif(attack_rows * benign_rows, 0) AS roc_area
-    FROM ranked GROUP BY ranked_by
+    FROM (SELECT unnest(['dist', 'excess']) AS ranked_by) LEFT JOIN ranked USING (ranked_by) GROUP BY ranked_by
 """

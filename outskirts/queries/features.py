@@ -109,7 +109,8 @@ STRICT_INPUT_CHECK_SQL = f"""
     SELECT field, count(*) FILTER (is_null) AS null_rows, count(*) FILTER (not_finite) AS not_finite_rows,
            count(*) FILTER (unlisted) AS unlisted_rows,
            min(conn_id) FILTER (is_null OR not_finite OR unlisted) AS first_conn_id, first_conn_id IS NULL AS passed
-    FROM ({_CHECKS}) GROUP BY field
+    FROM (SELECT unnest({list(CONNECTION_FEATURES.columns)}) AS field) LEFT JOIN ({_CHECKS}) USING (field)
+    GROUP BY field
 """
 
 

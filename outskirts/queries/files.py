@@ -142,11 +142,11 @@ def save_with_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SAVE_WITH_MODES_SQL = """
     SELECT step, ['overwrite', 'append', 'ignore', 'error', 'overwrite'][step] AS write_mode, step = 4 AS refused,
-           count(*) AS row_count, count(DISTINCT conn_id) AS conn_ids,
+           count(conn_id) AS row_count, count(DISTINCT conn_id) AS conn_ids,
            coalesce(sum(src_bytes), 0)::BIGINT AS src_bytes_sum
     FROM (SELECT unnest([1, 2, 3, 4]) AS step, conn_id, src_bytes FROM train_connections
           UNION ALL SELECT unnest([2, 3, 4, 5]), conn_id, src_bytes FROM test_connections)
-    GROUP BY step
+    RIGHT JOIN (SELECT unnest([1, 2, 3, 4, 5]) AS step) USING (step) GROUP BY step
 """
 
 

@@ -19,8 +19,9 @@ from pyspark.ml.feature import (
     VectorAssembler,
 )
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from outskirts.errors import InvalidModelError
+from outskirts.errors import InvalidInputError, InvalidModelError
 from outskirts.functions.columns import quoted
 from outskirts.model import ClusterModel, Encoding, FeatureSpec
 from outskirts.session import persisted
@@ -50,6 +51,7 @@ def fit_spark_ml(complete: DataFrame, spec: FeatureSpec, k: int, seed: int) -> P
     scaler = StandardScaler(inputCol="features_vector", outputCol="features", withStd=True, withMean=False)
     assembly = Pipeline(stages=[*(encoders if spec.categorical else []), assembler]).fit(complete)
     with persisted(assembly.transform(complete).select("features_vector")) as assembled:
+        _require_distinct_vectors(assembled, k)
         clustering = Pipeline(stages=[scaler, KMeans(k=k, seed=seed)]).fit(assembled)
     return PipelineModel([*assembly.stages, *clustering.stages])
 
@@ -82,6 +84,13 @@ def load_spark_ml(path: str, name: str = "imported") -> ClusterModel:
     return ClusterModel(encoding, np.array(kmeans.clusterCenters())[:, order], name)
 
 
+def _require_distinct_vectors(assembled: DataFrame, k: int) -> None:
+    """Spark ML fails obscurely on fewer than k distinct vectors. They are counted only if an estimate comes close."""
+    (estimate,) = assembled.agg(F.approx_count_distinct(F.xxhash64("features_vector"))).first()
+    if estimate < 2 * k and (distinct := assembled.distinct().count()) < k:
+        raise InvalidInputError(f"k = {k} exceeds the {distinct} distinct vectors")
+
+
 def _marking_statement(columns: Iterable[str]) -> str:
     copies = (f"concat('{_VALUE_MARK}', {quoted(name)}) AS {quoted(name + _COLUMN_MARK)}" for name in columns)
     return f"SELECT *, {', '.join(copies)} FROM __THIS__"

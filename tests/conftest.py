@@ -2,12 +2,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from outskirts.session import build_session
-from tests.odd_tables import write_tables
+from tests.odd_tables import write_tables, write_unscorable_tables
 
 
 @pytest.fixture(scope="session")
@@ -50,6 +51,13 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def unscorable_dir(tmp_path_factory: pytest.TempPathFactory, odd_dir: str) -> str:
+    folder = tmp_path_factory.mktemp("unscorable-tables")
+    write_unscorable_tables(Path(odd_dir), folder)
+    return str(folder)
+
+
 @pytest.fixture(params=["sample_dir", "odd_dir"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)

@@ -13,6 +13,7 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -158,3 +159,15 @@ def write_tables(folder: Path) -> None:
     }
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")
+
+
+def write_unscorable_tables(source: Path, folder: Path) -> None:
+    """Keep the models, but no training rows, only test rows that cannot be scored, and only blank lines."""
+    kept = {
+        "saved_models": None,
+        "train_connections": pc.field("conn_id").is_null(),
+        "test_connections": pc.field("duration").is_null(),
+        "test_lines": pc.field("line") == "",
+    }
+    for name, condition in kept.items():
+        pq.write_table(pq.read_table(source / f"{name}.parquet", filters=condition), folder / f"{name}.parquet")

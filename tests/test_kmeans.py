@@ -21,6 +21,7 @@ from outskirts.operators.preparation import with_features
 from outskirts.operators.seeding import FitRequest
 from outskirts.queries.inputs import Inputs
 from outskirts.schema import CONNECTION_FEATURES
+from outskirts.sources.spark_ml import fit_spark_ml
 from tests.toy import tuples
 
 SPEC = FeatureSpec(("x",))
@@ -48,6 +49,8 @@ def test_k_may_equal_but_not_exceed_the_distinct_vectors_even_in_a_flood(spark):
     assert sorted(fitted(rows, k=6).totals.rows) == [1, 1, 1, 1, 1, 2995]
     with pytest.raises(InvalidInputError, match="k = 7 exceeds the 6 distinct vectors"):
         fitted(rows, k=7)
+    with pytest.raises(InvalidInputError, match="k = 7 exceeds the 6 distinct vectors"):
+        fit_spark_ml(rows, SPEC, k=7, seed=1)
 
 
 def test_a_table_without_complete_rows_is_refused(spark):

@@ -18,6 +18,16 @@ PAIRS = [
     for name, statement in vars(module).items()
     if name.endswith("_SQL")
 ]
+REPORTS_WITH_FIXED_ROWS = {
+    "choose_cluster_count",
+    "cluster_profiles",
+    "cluster_thresholds",
+    "daily_detection_export",
+    "detection_roc_area",
+    "save_with_modes",
+    "threshold_factor_curve",
+    "training_window_curve",
+}
 
 
 @pytest.mark.parametrize(("query", "statement"), PAIRS)
@@ -27,3 +37,10 @@ def test_query_matches_its_sql(spark, data_dir, query, statement):
 
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
+
+
+@pytest.mark.parametrize(("query", "statement"), [pair for pair in PAIRS if pair.id in REPORTS_WITH_FIXED_ROWS])
+def test_a_report_keeps_its_rows_when_nothing_can_be_scored(spark, unscorable_dir, query, statement):
+    expected = run_sql(statement, unscorable_dir)
+    assert expected.num_rows > 0
+    assert_same_rows(query(spark, unscorable_dir), expected)
