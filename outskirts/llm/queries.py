@@ -5,18 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outskirts.llm.archive import ContentArchive, page_index
 from outskirts.llm.decontamination import contamination_report
+from outskirts.llm.embedding_dedup import embedding_duplicates
 from outskirts.llm.html_text import extract_main_text
 from outskirts.llm.language import fit_profiles, identify_languages
+from outskirts.llm.line_dedup import drop_duplicate_lines
+from outskirts.llm.minhash import Similarity, near_duplicates
 from outskirts.llm.packing import pack_documents
+from outskirts.llm.quality import judge_quality
 from outskirts.llm.tokenizing import load_vocabulary
-from outskirts.session import spread
+from outskirts.llm.warc import read_warc, write_warc
+from outskirts.session import spread, work_folder
 from outskirts.sources.tables import table
 
 TRAINING_VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 2
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page by content, export the reconstructed records as WARC files, and index what those hold."""
+    folder = work_folder(spark, "page-archive")
+    archive = ContentArchive(spark, f"{folder}/archive")
+    archive.add_pages(table(spark, data_dir, "pages"))
+    write_warc(archive.records(), f"{folder}/warc")
+    return page_index(read_warc(spark, f"{folder}/warc"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document. A quarter is ``held_out`` of learning, to measure accuracy on."""
     docs = spread(table(spark, data_dir, "documents"))
@@ -25,11 +40,27 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the lines that repeat an earlier one exactly or nearly, and how many went."""
+    docs = spread(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return drop_duplicate_lines(docs, count_as="n_removed_lines")
+
+
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether and where it holds a passage of the benchmark."""
     return contamination_report(spread(table(spark, data_dir, "documents")), table(spark, data_dir, "benchmark"))
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, by an overlap of 85% in shingles of three words."""
+    return near_duplicates(spread(table(spark, data_dir, "documents")), Similarity(shingle_words=3, percent=85))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's number of links and its group, by a cosine of 0.95 or more."""
+    return embedding_duplicates(table(spark, data_dir, "embeddings"), min_cosine=0.95)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
     vocabulary = load_vocabulary(spark, TRAINING_VOCABULARY)
@@ -38,6 +69,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being good and of being toxic, learned from the labelled ones."""
+    return judge_quality(spread(table(spark, data_dir, "documents")), table(spark, data_dir, "labels"))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, and its length in code points."""
     texts = extract_main_text(spread(table(spark, data_dir, "pages")))
