@@ -60,7 +60,9 @@ class ContentArchive:
             .where("copies > 1"),
             "originals",
         )
-        self._add(captures.join(originals, "address", "left").withColumn("head", _page_head(captured_at)), payloads)
+        revisits = F.coalesce(F.col("original.record_id") != F.col("record_id"), F.lit(False))
+        columns = {"head": _page_head(captured_at, revisits), "address": F.when(~revisits, F.col("address"))}
+        self._add(captures.join(originals, "address", "left").withColumns(columns), payloads)
 
     def records(self) -> DataFrame:
         """Every record's ``head`` and ``payload`` as they were added. A lost or changed payload fails the job."""
@@ -126,8 +128,7 @@ def _target_uri(url: Column) -> Column:
     return F.coalesce(F.nullif(url, F.lit("")), F.lit("about:blank"))
 
 
-def _page_head(captured_at: str) -> Column:
-    revisits = F.coalesce(F.col("original.record_id") != F.col("record_id"), F.lit(False))
+def _page_head(captured_at: str, revisits: Column) -> Column:
     fields = {
         "WARC-Type": F.when(revisits, "revisit").otherwise("response"),
         "WARC-Record-ID": F.col("record_id"),
