@@ -154,7 +154,8 @@ def _article(
 ) -> tuple[list[bool], bool]:
     """Which blocks lie in the article, and whether the page itself says that nothing else does.
 
-    Without a trusted mark, the article is the element whose paragraphs hold the most prose.
+    Without a trusted mark, the article is the element whose paragraphs hold the most prose. If that element
+    also holds the headline, it counts as marked. A page without paragraphs has only its longest block.
     """
     prose = [0 if skipped else _prose(block) for block, skipped in zip(blocks, furniture)]
     articles = [element for element in marked if element.article]
@@ -167,7 +168,8 @@ def _article(
         if size and block.tag == "p" and block.link_density <= rules.max_link_density and "©" not in block.text:
             weights[block.container] += size * (rules.low_stop_density + rules.stop_density(block.text))
     if not weights:
-        return [size == most > 0 for most in [max(prose, default=0)] for size in prose], False
+        longest = max(prose, default=0)
+        return [size == longest > 0 for size in prose], False
     container = max(weights, key=weights.__getitem__)
     own = [
         at
@@ -176,7 +178,7 @@ def _article(
     ]
     whole = container.tag not in ("", "html", "body") and container.stop - container.start < len(blocks)
     start, stop = (container.start, container.stop) if whole else (own[0], own[-1] + 1)
-    return [start <= at < stop for at in range(len(blocks))], False
+    return [start <= at < stop for at in range(len(blocks))], whole and blocks[own[0]].tag == "h1"
 
 
 def _prose(block: Block) -> float:

@@ -29,7 +29,15 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = ContentArchive(spark, f"{folder}/archive")
     archive.add_pages(table(spark, data_dir, "pages"))
     write_warc(archive.records(), f"{folder}/warc")
-    return page_index(read_warc(spark, f"{folder}/warc"))
+    return page_index(read_warc(spark, f"{folder}/warc")).drop("record_id")
+
+
+ARCHIVED_PAGES_SQL = """
+    SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+           if(payload_bytes >= 1000 AND page_id < last_page, 'revisit', 'response') AS record_type,
+           if(record_type = 'revisit', last_page, NULL) AS refers_to
+    FROM (SELECT page_id, coalesce(html, '') AS payload, max(page_id) OVER (PARTITION BY html) AS last_page FROM pages)
+"""
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
