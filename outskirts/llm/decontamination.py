@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from outskirts.errors import ConfigurationError
 from outskirts.llm.batches import Batches, offsets_of, owners_of, text_slices
 from outskirts.llm.words import odd_multipliers, plain_words
-from outskirts.llm.work import stored
+from outskirts.llm.work import id_lookup, stored
 
 # The filter of benchmark seeds has at most 2^28 bits, which is 32 MB.
 MAX_FILTER_BITS_LOG2 = 28
@@ -137,7 +137,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, rule: OverlapRul
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """The rows of ``docs`` without any overlap, unchanged. Rows without an id cannot be cleared, and go too."""
-    contaminated = stored(find_overlaps(docs, benchmark, rule).select("doc_id").distinct(), "contaminated")
+    contaminated = id_lookup(find_overlaps(docs, benchmark, rule).select("doc_id").distinct(), "contaminated")
     return docs.where(F.col("doc_id").isNotNull()).join(contaminated, "doc_id", "anti")
 
 

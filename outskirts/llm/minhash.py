@@ -26,7 +26,7 @@ from outskirts.llm.batches import Batches, from_binary, offsets_of, owners_of, t
 from outskirts.llm.buckets import BlockLimit, link_buckets
 from outskirts.llm.components import Forest
 from outskirts.llm.words import odd_multipliers, split_words
-from outskirts.llm.work import stored
+from outskirts.llm.work import id_lookup, stored
 
 _SIGNATURE_SCHEMA = "doc_id long, n_shingles long, digest binary, bands array<long>"
 _SHINGLE_BYTES = 8
@@ -81,7 +81,8 @@ def near_duplicates(
     )
 
     def shingles_of(ids: DataFrame) -> DataFrame:
-        return texts.join(ids, "id", "semi").mapInArrow(partial(_spell_out, similarity), "id long, payload binary")
+        candidates = texts.join(id_lookup(ids, "candidates"), "id", "semi")
+        return candidates.mapInArrow(partial(_spell_out, similarity), "id long, payload binary")
 
     postings = sets.select(F.explode("bands").alias("key"), "id", "size", F.lit(True).alias("indexed"))
     components = link_buckets(postings, shingles_of, partial(_match_sets, similarity.percent), limit)
@@ -101,7 +102,7 @@ def near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One unchanged row of ``docs`` for each group of near duplicates: the one with the smallest id."""
-    surplus = stored(near_duplicates(docs, similarity).where(~F.col("kept")).select("doc_id"), "near-duplicates")
+    surplus = id_lookup(near_duplicates(docs, similarity).where(~F.col("kept")).select("doc_id"), "near-duplicates")
     return docs.dropna(subset="doc_id").dropDuplicates(["doc_id"]).join(surplus, "doc_id", "anti")
 
 

@@ -20,7 +20,7 @@ from outskirts.errors import ConfigurationError
 from outskirts.llm.batches import Batches
 from outskirts.llm.logistic import LinearScore, fit_calibrated, prior_log_odds, probability
 from outskirts.llm.quality_views import VIEWS, describe, marker_words, view_matrix
-from outskirts.llm.work import stored
+from outskirts.llm.work import id_lookup, stored
 
 _LESSON_SCHEMA = "doc_id long, pupil string, label long, margin double, view binary"
 _RANKING_SALTS = 256
@@ -85,7 +85,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoT
 
 def drop_rejected(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()) -> DataFrame:
     """The rows of ``docs`` that ``judge_quality`` keeps, unchanged."""
-    rejected = stored(judge_quality(docs, labels, settings).where(~F.col("kept")).select("doc_id"), "rejected")
+    rejected = id_lookup(judge_quality(docs, labels, settings).where(~F.col("kept")).select("doc_id"), "rejected")
     return docs.dropna(subset="doc_id").join(rejected, "doc_id", "anti")
 
 

@@ -2,25 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from outskirts.session import work_folder
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+MAX_BROADCAST_IDS = 2_000_000
+
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each write as soon as it ends, not at some later garbage collection."""
-    former = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def releasing_shuffles(spark: SparkSession, settings: Mapping[str, str] | None = None) -> Iterator[None]:
+    """Have Spark free the shuffle files of each write as soon as it ends, not at some later garbage collection.
+
+    Any further ``settings`` hold just as long.
+    """
+    changed = {**_SHUFFLE_CLEANUP, **(settings or {})}
+    former = {name: spark.conf.get(name) for name in changed}
     try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, former)
+        for name, value in former.items():
+            spark.conf.set(name, value)
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
@@ -34,3 +42,9 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     with releasing_shuffles(spark):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def id_lookup(ids: DataFrame, purpose: str) -> DataFrame:
+    """A column of ids to filter a large table by. It is counted, and broadcast only if it is small enough."""
+    ids = stored(ids, purpose)
+    return ids.hint("broadcast" if ids.count() <= MAX_BROADCAST_IDS else "merge")
