@@ -6,11 +6,13 @@ import logging
 import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from outskirts.errors import ConfigurationError, InvalidInputError, InvalidModelError, ModelNotFoundError
 from outskirts.operators.inspection import cluster_sizes
@@ -18,13 +20,14 @@ from outskirts.operators.scoring import POLICIES
 from outskirts.plans import training
 from outskirts.plans.configured import JobConfig, train_and_detect
 from outskirts.plans.daily_export import DailyExport
-from outskirts.plans.detection import detect_files, open_detector
+from outskirts.plans.detection import detect, detect_files, open_detector
 from outskirts.plans.ingest import compact_days, screen_lines
 from outskirts.plans.threshold_table import ThresholdTable
 from outskirts.session import build_session
 from outskirts.sources.files import MAX_FILES, load, save
-from outskirts.sources.lines import read_lines, read_records
-from outskirts.sources.models import load_model, save_model
+from outskirts.sources.folders import load_recent
+from outskirts.sources.lines import RecordLayout, read_lines
+from outskirts.sources.models import MODEL_FORMATS, load_model, save_model
 from outskirts.sources.spark_ml import load_spark_ml
 from outskirts.streaming.alerts import Alerts, VerdictLog
 from outskirts.streaming.base import connection_stream, line_stream
@@ -54,8 +57,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _train(spark: SparkSession, options: Namespace) -> None:
-    """Fit and save a model for each cluster count from raw connection files."""
-    training.sweep_files(spark, options.input, options.destination, options.fraction, options.k, options.metrics)
+    """Fit and save a model for each cluster count from raw files."""
+    sweep = (options.input, options.destination, options.fraction, options.k, options.metrics)
+    training.sweep_files(spark, *sweep, _layout(options), options.model_format)
 
 
 def _resume(spark: SparkSession, options: Namespace) -> None:
@@ -70,9 +74,19 @@ def _retrain(spark: SparkSession, options: Namespace) -> None:
 
 
 def _detect(spark: SparkSession, options: Namespace) -> None:
-    """Write the anomalies of raw connection files."""
-    train = _training_rows(spark, options)
-    detect_files(spark, train, options.model, options.input, options.output, options.policy, options.checkpoint)
+    """Write the anomalies of raw files. The model may be one of this library or a saved Spark ML pipeline."""
+    layout = _layout(options)
+    train = _training_rows(spark, options, layout)
+    detect_files(spark, train, options.model, options.input, options.output, options.policy, options.checkpoint, layout)
+
+
+def _detect_recent(spark: SparkSession, options: Namespace) -> None:
+    """Write the anomalies of the most recent dated folders, with saved thresholds or those of the days before."""
+    test, train = load_recent(spark, options.base, options.base_date, options.days, options.format), None
+    if options.train_days:
+        first_test_day = options.base_date - timedelta(options.days)
+        train = load_recent(spark, options.base, first_test_day, options.train_days, options.format)
+    detect(test, open_detector(spark, options.model, train), options.output)
 
 
 def _score(spark: SparkSession, options: Namespace) -> None:
@@ -157,16 +171,25 @@ def _query(spark: SparkSession, options: Namespace) -> None:
         raise ConfigurationError(f"there is no query {options.name}") from error
     result = query(spark, options.data)
     if options.output:
-        save(result, options.output)
+        save(result, options.output, max_files=None)
     else:
         result.show()
 
 
-def _training_rows(spark: SparkSession, options: Namespace) -> DataFrame | None:
+def _layout(options: Namespace) -> RecordLayout:
+    if options.schema is None:
+        return RecordLayout(not_features=("label", *options.not_features), line_breaks=options.line_breaks)
+    try:
+        return RecordLayout(StructType.fromDDL(options.schema), tuple(options.not_features), options.line_breaks)
+    except ParseException as error:
+        raise ConfigurationError(f"the schema cannot be read: {options.schema}") from error
+
+
+def _training_rows(spark: SparkSession, options: Namespace, layout: RecordLayout = RecordLayout()) -> DataFrame | None:
     if not options.train:
         return None
     if options.train_format == "csv":
-        return read_records(spark, options.train)
+        return layout.read(spark, options.train)
     return load(spark, options.train, options.train_format)
 
 
@@ -185,6 +208,8 @@ def _parser() -> ArgumentParser:
 
     command = add(_train, destination="folder that receives a k=<k> folder per model")
     _add_raw_input(command)
+    _add_layout(command)
+    command.add_argument("--model-format", choices=MODEL_FORMATS, default="json", help="how the models are saved")
     command.add_argument("--fraction", type=float, default=1.0, help="share of the lines to train on")
     command.add_argument("--k", type=int, nargs="+", default=training.SWEEP_CLUSTER_COUNTS, help="cluster counts")
     command.add_argument("--metrics", help="run history to append to")
@@ -200,10 +225,16 @@ def _parser() -> ArgumentParser:
 
     command = add(_detect, model="model path", output="folder for anomalies and unscorable rows")
     _add_raw_input(command)
+    _add_layout(command)
     command.add_argument("--policy", choices=POLICIES, default="skip", help="what to do with faulty rows")
     command.add_argument("--checkpoint", action="store_true", help="keep all judged rows in the checkpoint folder")
     _add_training_data(command)
 
+    command = add(_detect_recent, model="model path", base="folder of dated folders", output="folder for anomalies")
+    _add_window(command, days=1)
+    command.add_argument("--format", default="parquet", help="csv for raw files, or a table format")
+    command.add_argument("--train-days", type=int, help="number of earlier days to take thresholds from")
+
     command = add(_score, metrics="run history to append to")
     command.add_argument("--model", nargs="+", required=True, help="model paths")
     _add_training_data(command, required=True)
@@ -249,6 +280,12 @@ def _add_raw_input(command: ArgumentParser) -> None:
     command.add_argument("--input", nargs="+", required=True, help="raw files, folders or globs")
 
 
+def _add_layout(command: ArgumentParser) -> None:
+    command.add_argument("--schema", help="fields of records other than connections, such as 'kind string, size int'")
+    command.add_argument("--not-features", nargs="+", default=(), help="fields that are neither number nor category")
+    command.add_argument("--line-breaks", action="store_true", help="quoted cells may span lines")
+
+
 def _add_window(command: ArgumentParser, days: int) -> None:
     command.add_argument("--base-date", type=date.fromisoformat, required=True, help="the day after the last one read")
     command.add_argument("--days", type=int, default=days, help="number of days to read")

@@ -1,8 +1,8 @@
 """Reading the cells of a raw comma-separated line.
 
-Double quotes may enclose a cell and nothing is trimmed. An empty, missing or unreadable cell is null
-and spoils no other; cells beyond the schema are dropped. Spark's CSV parser does the work, but it also
-takes ``' 0.5'``, ``'1d'`` or ``'0x1p3'`` for numbers, so cells of unusual lines are checked first.
+Double quotes may enclose a whole cell; any other quote is ordinary text, and nothing is trimmed. An empty, missing
+or unreadable cell is null and spoils no other; cells beyond the schema are dropped. Spark's CSV parser reads the
+plain lines. It is too lenient with numbers and quotes for the others, which are split and checked here.
 """
 
 from __future__ import annotations
@@ -20,8 +20,7 @@ from outskirts.model import FeatureSpec
 WHOLE_NUMBER = "[+-]?[0-9]+"
 DECIMAL_NUMBER = "[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN|Inf|-Inf"
 
-_QUOTED_CELL = '"(?:[^"]++|"")++"(?=,|\\z)'
-_DOUBLED_QUOTES = """map('escape', '"')"""
+_QUOTED_CELL = '"(?:[^"]++|"")*+"'
 
 
 def is_blank() -> Column:
@@ -35,16 +34,12 @@ def record_fields(schema: StructType) -> Column:
     declared = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
     # After every line the parser clears room for as many cells as it allows, by default over 20,000.
     narrow = f"map('maxColumns', '{len(schema) + 1}')"
-    as_text = ", ".join(f"{quoted(name)} string" for name in schema.names)
-    leading_cells = f"^(?:(?:{_QUOTED_CELL}|[^,]*+),?){{{len(schema)}}}"
-    checked = ", ".join(f"{_checked_cell(field)} AS {quoted(field.name)}" for field in schema)
+    checked = ", ".join(f"{_checked_cell(at, field)} AS {quoted(field.name)}" for at, field in enumerate(schema))
     return F.inline(
         F.expr(
             f"""if(line RLIKE r'^{plain_line}\\z',
                    array(from_csv(line, r'{declared}', {narrow})),
-                   transform(
-                       array(from_csv(regexp_extract(line, r'{leading_cells}', 0), r'{as_text}', {_DOUBLED_QUOTES})),
-                       cells -> struct({checked})))"""
+                   transform(array({_cells(schema)}), cells -> struct({checked})))"""
         )
     )
 
@@ -59,27 +54,34 @@ def first_fault(schema: StructType, spec: FeatureSpec) -> Column:
 
 def fault_reason(schema: StructType, spec: FeatureSpec, field: Column) -> Column:
     """Why ``field`` of ``line`` is unusable: 'missing', 'empty', 'unreadable' or 'not_finite'."""
-    cells = F.split(F.regexp_replace("line", f"(?<=^|,){_QUOTED_CELL}", "text"), ",")
+    cells = F.expr(_cells(schema))
     cell = F.get(cells, F.array_position(constant_array(schema.names, "string"), field).cast("int") - 1)
     numbers = F.map_from_arrays(constant_array(spec.numeric, "string"), raw_numbers(spec))
     return (
         F.when(F.isnull(field), None)
         .when(F.isnull(cell), "missing")
-        .when(cell.isin("", '""'), "empty")
+        .when(cell == "", "empty")
         .when(F.isnull(numbers[field]), "unreadable")
         .otherwise("not_finite")
     )
 
 
+def _cells(schema: StructType) -> str:
+    """SQL for the text of the leading cells of ``line``. Values and reasons for refusal both come from it."""
+    written = f"slice(regexp_extract_all(line || ',', r'({_QUOTED_CELL}|[^,]*+),', 1), 1, {len(schema)})"
+    unquoted = """replace(substr(cell, 2, length(cell) - 2), '""', '"')"""
+    return f"transform({written}, cell -> if(cell RLIKE r'^{_QUOTED_CELL}\\z', {unquoted}, cell))"
+
+
 def _plain_cell(field: StructField) -> str:
     """Java tests a list of characters with one lookup, which is quicker than a range."""
     return "[-+.0123456789]*" if isinstance(field.dataType, NumericType) else '[^,"]*'
 
 
-def _checked_cell(field: StructField) -> str:
-    cell = f"cells.{quoted(field.name)}"
+def _checked_cell(position: int, field: StructField) -> str:
+    cell = f"get(cells, {position})"
     if isinstance(field.dataType, StringType):
-        return cell
+        return f"if({cell} = '', NULL, {cell})"
     typed = f"try_cast({cell} AS {field.dataType.simpleString()})"
     if isinstance(field.dataType, IntegralType):
         return f"if({cell} RLIKE r'^({WHOLE_NUMBER})\\z', {typed}, NULL)"

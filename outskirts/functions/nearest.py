@@ -3,7 +3,7 @@
 They read the two columns that ``feature_arrays`` adds.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from outskirts.functions.geometry import Batch, Centers, Encoder
 from outskirts.functions.vectors import CATEGORIES, FEATURE_ARRAYS, NUMBERS
-from outskirts.model import ClusterModel, require_shippable
+from outskirts.model import ClusterModel, Encoding, FeatureSpec, require_shippable
 
 DISTANCE_TOTALS = """
     model_position long, prediction int, group string, row_count long, dist_sum double, cost double, max_dist double
@@ -54,24 +54,22 @@ def nearest_centers(models: Sequence[ClusterModel], keep_unknown: bool = False)
     return nearest_center(*FEATURE_ARRAYS)
 
 
-def nearest_center_in_group(models: Mapping[str, ClusterModel], group: Column) -> Column:
-    """Like ``nearest_centers``, but a row meets only the model of its own group."""
-    require_shippable(models.values())
+def nearest_center_in_group(spec: FeatureSpec, group: str, stds: str, centers: str) -> Column:
+    """Like ``nearest_centers``, but each row carries the numeric model of its group, with the centers end to end."""
 
     @F.arrow_udf(_MATCHES)
-    def nearest_center(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        scorers = {name: _Scorer([model]) for name, model in models.items()}
-        for groups, numbers, categories in batches:
-            batch, coded = Batch.from_arrow(numbers, categories), groups.dictionary_encode(null_encoding="encode")
-            codes = coded.indices.to_numpy()
-            clusters, dist = np.full((1, len(groups)), _UNSCORED, dtype=np.int32), np.zeros((1, len(groups)))
-            for code, name in enumerate(coded.dictionary.to_pylist()):
-                if name in scorers:
-                    members = np.flatnonzero(codes == code)
-                    clusters[:, members], dist[:, members] = scorers[name].score(batch.take(members))
-            yield _matches(clusters, dist)
-
-    return nearest_center(group.cast("string"), *FEATURE_ARRAYS)
+    def nearest_center(
+        groups: pa.Array, stds: pa.Array, centers: pa.Array, numbers: pa.Array, categories: pa.Array
+    ) -> pa.Array:
+        batch, codes = Batch.from_arrow(numbers, categories), groups.dictionary_encode().indices.to_numpy()
+        clusters, dist = np.full((1, len(groups)), _UNSCORED, dtype=np.int32), np.zeros((1, len(groups)))
+        for members in np.split(np.argsort(codes), np.cumsum(np.bincount(codes)))[:-1]:
+            encoding = Encoding(spec, (), tuple(stds[members[0]].as_py()))
+            model = ClusterModel(encoding, centers[members[0]].values.to_numpy().reshape(-1, encoding.slots))
+            clusters[:, members], dist[:, members] = _Scorer([model]).score(batch.take(members))
+        return _matches(clusters, dist)
+
+    return nearest_center(group, stds, centers, *FEATURE_ARRAYS)
 
 
 def distance_totals(

@@ -11,7 +11,7 @@ from outskirts.errors import InvalidInputError
 from outskirts.functions.geometry import Batch, Centers, Encoder
 from outskirts.model import ClusterModel
 from outskirts.operators.blocks import Blocks, Pieces
-from outskirts.operators.kmeans import MIN_GAIN, Fit, halves, refine
+from outskirts.operators.kmeans import Fit, halves, refine
 from outskirts.operators.passes import model_totals
 from outskirts.operators.seeding import FitRequest
 
@@ -42,7 +42,7 @@ def fit_bisecting(data: Blocks, request: FitRequest) -> Fit:
     levels = 0
     while paths := _next_splits(leaves, indivisible, request.k):
         starts = [ClusterModel(request.encoding, leaves[path].halves(random), path) for path in paths]
-        for fit in refine(data.routed(_router(origin, splits, paths)), starts, min_gain=MIN_GAIN):
+        for fit in refine(data.routed(_router(origin, splits, paths)), starts):
             path = fit.model.name
             if fit.totals.rows.all():
                 splits[path] = fit.model.centers

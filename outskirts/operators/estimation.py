@@ -2,73 +2,41 @@
 
 A score counts a small cluster as much as a large one, and one extreme row can dominate its cluster's
 mean, so a uniform sample is often off by more than the score itself. Here a row's chance grows with
-the length of its vector, which is cheap to compute and large for extreme and for rare rows. If that is
-not precise enough, a second sample draws more densely from the categories that sway the scores most.
+the length of its vector, which is cheap to compute and large for extreme and for rare rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.errors import ConfigurationError
-from outskirts.functions.columns import computed_once, constant_array
-from outskirts.functions.vectors import category_position, squared_length
-from outskirts.model import ClusterModel, Encoding
+from outskirts.functions.columns import computed_once
+from outskirts.functions.vectors import squared_length
+from outskirts.model import ClusterModel
 from outskirts.operators.sampling import SAMPLE_SEED, lottery_number
 from outskirts.operators.scoring import assign_all, for_every_cluster
-from outskirts.session import checkpointed, small_table
 
-# Precision depends on the size of a sample, not on its share; so by default the share falls as the table grows.
-_DEFAULT_SAMPLE_ROWS = 100_000
-_DEFAULT_MAX_FRACTION = 0.1
-# In the second sample, the chance of a category of average sway as a multiple of the base chance.
-_AVERAGE_BOOST = 2.0
-_SCORE_SCHEMA = "model_name string, k int, sampled_rows long, estimated_rows long, score double, standard_error double"
+DEFAULT_FRACTION = 0.1
 
 
 def estimate_scores(
     rows: DataFrame,
     models: Sequence[ClusterModel],
-    fraction: float | None = None,
+    fraction: float = DEFAULT_FRACTION,
     seed: int = SAMPLE_SEED,
     key: str | None = None,
-    wanted_error: float = 0.03,
 ) -> DataFrame:
-    """Each model's estimated ``score`` and its ``standard_error``. Every row's chance is at least ``fraction``.
-
-    The second sample is drawn only if a standard error exceeds the share ``wanted_error`` of its score.
-    """
-    if fraction is None:
-        fraction = min(_DEFAULT_MAX_FRACTION, _DEFAULT_SAMPLE_ROWS / max(rows.count(), 1))
+    """Each model's estimated ``score`` and ``standard_error`` from one scan. A row's chance is ``fraction`` or more."""
     if not 0 < fraction <= 1:
         raise ConfigurationError(f"the sample fraction must be above 0 and at most 1, not {fraction}")
     encoding = models[0].encoding
-    stratum, strata = _strata(encoding)
-
-    def sampled_sums(boost: Column, draw: int) -> DataFrame:
-        sample = _weighted_sample(rows, boost * fraction, seed + draw, key)
-        return assign_all(sample, models).groupBy("model_name", "prediction", stratum).agg(*_weighted_sums())
-
-    # Scaling gives a typical row a squared length of about 1 per slot.
-    by_length = F.greatest(F.lit(1.0), squared_length(encoding) / encoding.slots)
-    first = checkpointed(sampled_sums(by_length, draw=1))
-    one_row_per_model = _scores(first, models).collect()
-    if all(model.standard_error <= wanted_error * model.score for model in one_row_per_model):
-        return small_table(rows.sparkSession, one_row_per_model, _SCORE_SCHEMA)
-    by_sway = constant_array(_stratum_boosts(first, strata), "double")[stratum]
-    return _scores(sampled_sums(F.greatest(by_length, by_sway), draw=0), models)
-
-
-def _strata(encoding: Encoding) -> tuple[Column, int]:
-    """A row's index in the most varied categorical column, and how many such indexes there are."""
-    if not encoding.categories:
-        return F.lit(0).alias("stratum"), 1
-    column = max(encoding.listed, key=lambda name: len(encoding.listed[name]))
-    return category_position(encoding, column).alias("stratum"), len(encoding.listed[column]) + 1
+    # Scaling gives a row of common categories a squared length of about 1 per feature.
+    by_length = F.greatest(F.lit(1.0), squared_length(encoding) / len(encoding.spec.names))
+    sample = _weighted_sample(rows, by_length * fraction, seed, key)
+    return _scores(assign_all(sample, models), models)
 
 
 def _weighted_sample(rows: DataFrame, chance: Column, seed: int, key: str | None) -> DataFrame:
@@ -77,24 +45,14 @@ def _weighted_sample(rows: DataFrame, chance: Column, seed: int, key: str | None
     return weighted.where(lottery_number(seed, key) * F.col("_weight") < 1)
 
 
-def _weighted_sums() -> list[Column]:
-    """Estimated sizes and distance sums, with moments for the sampling ``error`` and for the ``spread`` of rows."""
-    weights = {"error": "_weight * (_weight - 1)", "spread": "if(_weight > 1, _weight, 0)"}
-    moments = [
-        F.expr(f"sum({weight} * pow(dist, {power})) AS {name}{power}")
-        for name, weight in weights.items()
-        for power in range(3)
-    ]
-    sums = ("count(*) AS drawn", "sum(_weight) AS size", "sum(_weight * dist) AS dist_sum")
-    return [*map(F.expr, sums), *moments]
-
-
-def _scores(sums: DataFrame, models: Sequence[ClusterModel]) -> DataFrame:
+def _scores(assigned: DataFrame, models: Sequence[ClusterModel]) -> DataFrame:
+    moments = [f"sum(_weight * (_weight - 1) * pow(dist, {power})) AS moment{power}" for power in range(3)]
+    sums = ("count(*) AS drawn", "sum(_weight) AS size", "sum(_weight * dist) / sum(_weight) AS mean", *moments)
+    squares = F.expr("greatest(moment2 - 2 * mean * moment1 + mean * mean * moment0, 0)")
     one_row_per_cluster = (
-        sums.groupBy("model_name", "prediction")
-        .agg(*(F.sum(name).alias(name) for name in ("drawn", "size", "dist_sum", "error0", "error1", "error2")))
-        .withColumn("mean", F.col("dist_sum") / F.col("size"))
-        .withColumn("variance", _squares_around(F.col("mean"), "error") / F.col("size") ** 2)
+        assigned.groupBy("model_name", "prediction")
+        .agg(*map(F.expr, sums))
+        .withColumn("variance", squares / F.col("size") ** 2)
     )
     return (
         for_every_cluster(one_row_per_cluster, models)
@@ -108,27 +66,3 @@ def _scores(sums: DataFrame, models: Sequence[ClusterModel]) -> DataFrame:
             (F.sqrt(F.sum("variance")) / F.count("*")).alias("standard_error"),
         )
     )
-
-
-def _stratum_boosts(sums: DataFrame, strata: int) -> list[float]:
-    """Neyman allocation: a stratum's chance follows how far one of its rows moves the scores."""
-    cluster, model = Window.partitionBy("model_name", "prediction"), Window.partitionBy("model_name")
-    squares = _squares_around(F.sum("dist_sum").over(cluster) / F.col("cluster_size"), "spread")
-    mean_sum = F.sum(F.col("dist_sum") / F.col("cluster_size")).over(model)
-    one_row_per_stratum = (
-        sums.repartition("model_name")
-        .withColumn("cluster_size", F.sum("size").over(cluster))
-        .withColumn("sway", F.try_divide(squares, (F.col("cluster_size") * mean_sum) ** 2))
-        .where("spread0 > 0 AND sway IS NOT NULL")
-        .groupBy("stratum")
-        .agg(F.sum("spread0"), F.sqrt(F.sum("sway") / F.sum("spread0")))
-    )
-    sizes, sways = np.zeros((2, strata))
-    for position, size, sway in one_row_per_stratum.collect():
-        sizes[position], sways[position] = size, sway
-    return (_AVERAGE_BOOST * sways / np.average(sways, weights=sizes) if sways.any() else sways).tolist()
-
-
-def _squares_around(mean: Column, moments: str) -> Column:
-    count, first, second = (F.col(f"{moments}{power}") for power in range(3))
-    return F.greatest(second - 2 * mean * first + mean * mean * count, F.lit(0.0))

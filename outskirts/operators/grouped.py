@@ -1,7 +1,7 @@
 """One model per group, such as per service, with all groups fitted in the same passes.
 
 A group is never gathered in one task, so it may hold any share of the rows. The models live in a
-table and are handled in waves of bounded size, so there may be any number of groups.
+table and are fitted in waves of bounded size, so there may be any number of groups.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from outskirts.functions.columns import quoted
 from outskirts.functions.nearest import nearest_center_in_group
 from outskirts.functions.vectors import FEATURE_ARRAYS, feature_arrays
-from outskirts.model import ClusterModel, Encoding, FeatureSpec
+from outskirts.model import Encoding, FeatureSpec
 from outskirts.operators.blocks import Blocks, Pieces, cached_blocks
 from outskirts.operators.kmeans import fit_models
 from outskirts.operators.ranking import with_preceding_total
@@ -28,6 +28,8 @@ from outskirts.operators.summaries import summarize_slots
 from outskirts.session import checkpointed, small_table
 
 GROUPS_PER_WAVE = 2000
+_SALTS = 64
+_MODEL_COLUMNS = ("_group", "_stds", "_centers", "_limits")
 _MODEL_SCHEMA = """
     group string, stds array<double>, centers array<array<double>>, thresholds array<double>, train_rows array<long>
 """
@@ -64,22 +66,23 @@ def fit_group_models(
 def judge_by_group(
     rows: DataFrame, models: DataFrame, group: str, numeric: tuple[str, ...], wave_size: int = GROUPS_PER_WAVE
 ) -> DataFrame:
-    """The rows whose group has a model, with ``prediction``, ``dist``, ``threshold`` and ``anomaly`` under it."""
+    """The rows whose group has a model, with ``prediction``, ``dist``, ``threshold`` and ``anomaly`` under it.
+
+    ``rows`` is read once. Up to ``wave_size`` models are broadcast, and more are joined by a salted shuffle.
+    """
     spec = FeatureSpec(numeric)
-    no_rows = rows.where(F.lit(False)).withColumns({"prediction": F.lit(0), "dist": F.lit(0.0)})
-    verdicts = [with_verdict(no_rows, F.lit(0.0))]
-    for wave in _waves(models, wave_size):
-        by_group = {row.group: ClusterModel(Encoding(spec, (), tuple(row.stds)), row.centers) for row in wave}
-        thresholds = [(row.group, row.thresholds) for row in wave]
-        limits = small_table(rows.sparkSession, thresholds, "_group string, _limits array<double>")
-        assigned = (
-            rows.join(F.broadcast(limits), _as_text(group) == F.col("_group"))
-            .select("*", feature_arrays(spec))
-            .select("*", F.inline(nearest_center_in_group(by_group, F.col("_group"))))
-        )
-        judged = with_verdict(assigned, F.col("_limits")[F.col("prediction")])
-        verdicts.append(judged.drop("_group", "_limits", "model_position", *FEATURE_ARRAYS))
-    return reduce(DataFrame.unionByName, verdicts)
+    keyed = rows.withColumn("_group", _as_text(group))
+    lookup = models.select("group", "stds", F.flatten("centers"), "thresholds").toDF(*_MODEL_COLUMNS)
+    if models.count() <= wave_size:
+        joined = keyed.join(F.broadcast(lookup), "_group")
+    else:
+        salted = keyed.withColumn("_salt", F.pmod(F.hash(*map(quoted, rows.columns)), _SALTS))
+        copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        joined = salted.join(copies.hint("merge"), ["_group", "_salt"])
+    nearest = nearest_center_in_group(spec, "_group", "_stds", "_centers")
+    assigned = joined.select("*", feature_arrays(spec)).select("*", F.inline(nearest))
+    judged = with_verdict(assigned, F.col("_limits")[F.col("prediction")])
+    return judged.drop(*_MODEL_COLUMNS, "_salt", "model_position", *FEATURE_ARRAYS)
 
 
 def group_clusters(models: DataFrame, verdicts: DataFrame, group: str) -> DataFrame:

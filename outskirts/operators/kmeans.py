@@ -22,8 +22,6 @@ from outskirts.session import persisted, small_table
 MAX_ITERATIONS = 20
 # A fit has converged once no center moves farther than this.
 TOLERANCE = 1e-4
-# A fit from a random start also ends once moving the centers would cut its cost by less than this share.
-MIN_GAIN = 1e-4
 # The two halves of a cluster start this share of its radius away from its mean, in opposite directions.
 _NUDGE = 1e-2
 
@@ -72,11 +70,7 @@ def block_encoding(data: Blocks) -> Encoding:
 
 
 def refine(
-    data: Blocks,
-    starts: Sequence[ClusterModel],
-    max_iterations: int = MAX_ITERATIONS,
-    min_gain: float = 0.0,
-    reuse_idle: bool = False,
+    data: Blocks, starts: Sequence[ClusterModel], max_iterations: int = MAX_ITERATIONS, reuse_idle: bool = False
 ) -> Iterator[Fit]:
     """Move centers to the means of their rows until they settle, and yield each fit as soon as it has.
 
@@ -92,10 +86,8 @@ def refine(
         for name, totals in cluster_totals(data, moving).items():
             model = moving.pop(name)
             means = totals.means(model.centers)
-            gain = np.square(means - model.centers).sum(axis=1) @ totals.rows
             has_idle = reuse_idle and not totals.rows.all()
-            settled = name in converged or gain < min_gain * totals.cost.sum()
-            if iterations == max_iterations or (settled and not has_idle):
+            if iterations == max_iterations or (name in converged and not has_idle):
                 yield Fit(model, totals, iterations)
                 continue
             centers = _with_idle_reused(means, totals, np.random.default_rng(iterations)) if has_idle else means
@@ -112,27 +104,16 @@ def halves(mean: np.ndarray, radius: float, random: np.random.Generator) -> np.n
     return np.array([mean - step, mean + step])
 
 
-def fit_models(data: Blocks, requests: Sequence[FitRequest], min_gain: float = MIN_GAIN) -> Iterator[Fit]:
+def fit_models(data: Blocks, requests: Sequence[FitRequest]) -> Iterator[Fit]:
     """Fit all requests from random starts in shared passes, and yield each fit as soon as it is done."""
     if requests:
-        yield from refine(data, starting_models(data, requests), min_gain=min_gain, reuse_idle=True)
+        yield from refine(data, starting_models(data, requests), reuse_idle=True)
 
 
-def fit_kmeans(
-    rows: DataFrame,
-    spec: FeatureSpec,
-    k: int,
-    seed: int = DEFAULT_SEED,
-    name: str | None = None,
-    min_category_share: float = 0.0,
-) -> Fit:
-    """Index, encode, scale and cluster the complete rows. The source is read once.
-
-    Categories that are rarer than ``min_category_share`` stay unlisted, like those that training has never seen.
-    """
+def fit_kmeans(rows: DataFrame, spec: FeatureSpec, k: int, seed: int = DEFAULT_SEED, name: str | None = None) -> Fit:
+    """Index, encode, scale and cluster the complete rows. The source is read once."""
     with cached_blocks(rows, spec) as data:
-        encoding = fit_statistics(data, min_category_share).encoding
-        (fit,) = fit_models(data, [FitRequest(name or f"k{k}", encoding, k, seed)])
+        (fit,) = fit_models(data, [FitRequest(name or f"k{k}", block_encoding(data), k, seed)])
     return fit
 
 

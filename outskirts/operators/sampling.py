@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +49,16 @@ def draw_sample(rows: DataFrame, fraction: float = 1.0, seed: int = SAMPLE_SEED,
     return Sample(rows.where(drawn), sampled, total)
 
 
+def thin_out_copies(rows: DataFrame, key: str = "conn_id") -> DataFrame:
+    """Keep one row per ``key`` in each batch of each task, so that a flood of copies is no hot key in a shuffle."""
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)[1])
+
+    return rows.mapInArrow(first_of_each, rows.schema.toNullable())
+
+
 def distinct_records(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Each combination of features once, kept in the shared folder so that a fit does not repeat the shuffle."""
     return checkpointed(rows.select(*map(quoted, spec.columns)).distinct())

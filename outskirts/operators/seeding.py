@@ -1,26 +1,27 @@
 """Starting centers by k-means|| (Bahmani et al., "Scalable K-Means++", 2012), for many models at once.
 
-A few passes draw candidate centers, favouring rows far from the candidates so far, and weigh each by
-the rows nearest it. That summary, a small multiple of k in size, is then reduced to k centers.
+A few passes draw candidate centers, favouring rows far from the candidates so far, and weigh each by all
+the rows nearest it, repeats included. That summary, a small multiple of k in size, is then reduced to k centers.
+A row's luck in a draw is a hash of the seed and its values, so the start depends neither on how the rows are
+partitioned nor on the other models of the same passes.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from itertools import count
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from outskirts.errors import ConfigurationError, InvalidInputError
-from outskirts.functions.geometry import VectorSums
+from outskirts.functions.geometry import Points, VectorSums
 from outskirts.model import DEFAULT_TECHNIQUE, ClusterModel, Encoding
 from outskirts.operators.blocks import Blocks, Pieces
-from outskirts.operators.passes import ClusterTotals, assignments, cluster_totals
+from outskirts.operators.passes import assignments, cluster_totals
 
 DEFAULT_SEED = 1
 # The summary is reduced through a matrix of about 4k by 4k distances; this keeps it near 128 MB.
@@ -29,6 +30,7 @@ _DRAWS = 2
 _CANDIDATES_PER_CENTER = 2
 _REDUCTION_ATTEMPTS = 3
 _REDUCTION_ITERATIONS = 30
+_TASKS_PER_RANKING = 256
 
 
 @dataclass(frozen=True)
@@ -47,85 +49,95 @@ class FitRequest:
         if self.seed < 0:
             raise ConfigurationError(f"the seed must not be negative, not {self.seed}")
 
+    @property
+    def rows_per_draw(self) -> int:
+        """Follows k rounded up to a power of two, so that similar cluster counts can share their candidates."""
+        return _CANDIDATES_PER_CENTER << (self.k - 1).bit_length()
 
-def starting_models(data: Blocks, requests: Sequence[FitRequest]) -> list[ClusterModel]:
-    """Starting centers for each request. A k above the number of distinct vectors is refused.
 
-    Requests that differ only in k share the candidates drawn for the largest of them.
-    """
+def starting_models(data: Blocks, requests: Sequence[FitRequest]) -> list[ClusterModel]:
+    """Starting centers for each request. A k above the number of distinct vectors is refused."""
     families: dict[tuple, list[FitRequest]] = defaultdict(list)
     for request in requests:
-        families[request.name if data.grouped else None, request.encoding, request.seed].append(request)
-    largest = [max(family, key=lambda request: request.k) for family in families.values()]
-    summaries = _summarize(data, {request.name: request for request in largest})
+        group = request.name if data.grouped else None
+        families[group, request.encoding, request.seed, request.rows_per_draw].append(request)
+    summaries = cluster_totals(data, _candidates(data, {family[0].name: family[0] for family in families.values()}))
 
     models = []
-    for leader, family in zip(largest, families.values()):
-        summary = summaries[leader.name]
+    for family in families.values():
+        summary = summaries[family[0].name]
+        if not np.isfinite(summary.cost.sum()):
+            raise InvalidInputError(f"{family[0].name}: squared distances overflow; scale the features")
         weights = summary.rows[summary.rows > 0]
-        if len(weights) < leader.k:
-            raise InvalidInputError(f"{leader.name}: k = {leader.k} exceeds the {len(weights)} distinct vectors")
         candidates = summary.vector_sums[summary.rows > 0] / weights[:, None]
         gaps = np.array([np.square(candidates - candidate).sum(axis=1) for candidate in candidates])
         for request in family:
+            if len(weights) < request.k:
+                raise InvalidInputError(f"{request.name}: k = {request.k} exceeds the {len(weights)} distinct vectors")
             centers = _reduce(gaps, weights, request.k, np.random.default_rng(request.seed)) @ candidates
             models.append(ClusterModel(request.encoding, centers, request.name, request.technique))
     return models
 
 
-def _summarize(data: Blocks, requests: Mapping[str, FitRequest]) -> dict[str, ClusterTotals]:
-    """Draw candidates until k of them hold rows, or until every row is a candidate."""
-    growing = {
-        name: ClusterModel(request.encoding, np.zeros((1, request.encoding.slots)), name)
-        for name, request in requests.items()
-    }
-    summaries: dict[str, ClusterTotals] = {}
-    for draw in count():
-        summaries.update(cluster_totals(data, growing))
-        for name in list(growing):
-            cost, holding = summaries[name].cost.sum(), np.count_nonzero(summaries[name].rows)
-            if not np.isfinite(cost):
-                raise InvalidInputError(f"{name}: squared distances overflow; scale the features")
-            if cost == 0 or (draw >= _DRAWS and holding >= requests[name].k):
-                del growing[name]
-        if not growing:
-            break
-        growing = _with_new_candidates(data, growing, requests, summaries, draw)
-    return summaries
-
-
-def _with_new_candidates(
-    data: Blocks,
-    models: Mapping[str, ClusterModel],
-    requests: Mapping[str, FitRequest],
-    summaries: Mapping[str, ClusterTotals],
-    draw: int,
-) -> dict[str, ClusterModel]:
-    """Add rows drawn in proportion to their squared distance: about 2k per model, however many rows there are."""
-    rates = {name: _CANDIDATES_PER_CENTER * requests[name].k / summaries[name].cost.sum() for name in models}
-    seeds = {name: [requests[name].seed, zlib.crc32(name.encode()), draw] for name in models}
-    grouped = data.grouped
-
-    def drawn_rows(pieces: Pieces) -> Iterator[pa.RecordBatch]:
-        partition = TaskContext.get().partitionId()
-        for step, (name, points, _, squared) in enumerate(assignments(pieces, models, grouped)):
-            random = np.random.default_rng([*seeds[name], partition, step])
-            chosen = np.flatnonzero(random.random(len(squared)) < rates[name] * squared)
-            if len(chosen):
-                each_alone = VectorSums(models[name].encoding, len(chosen))
-                vectors = each_alone.add(points.take(chosen), np.arange(len(chosen))).totals()
-                yield pa.RecordBatch.from_pydict({"name": [name] * len(chosen), "vector": list(vectors)})
-
-    drawn = data.map(drawn_rows, "name string, vector array<double>").toArrow()
-    vectors = {name: list(model.centers) for name, model in models.items()}
-    for name, vector in zip(drawn["name"].to_pylist(), drawn["vector"].to_numpy()):
-        vectors[name].append(vector)
-    return {name: model.moved_to(_distinct(vectors[name])) for name, model in models.items()}
-
-
-def _distinct(vectors: list[np.ndarray]) -> np.ndarray:
-    """Each vector once, in an order that does not depend on which task finished first."""
-    return np.array([np.frombuffer(raw) for raw in sorted({vector.tobytes() for vector in vectors})])
+def _candidates(data: Blocks, requests: Mapping[str, FitRequest]) -> dict[str, ClusterModel]:
+    """The origin and the drawn rows, as the centers of one model per request."""
+    models = {}
+    for name, request in requests.items():
+        # The last bits of a deviation depend on the order of summing, and must not decide any draw.
+        encoding = replace(request.encoding, stds=tuple(float(f"{std:.8g}") for std in request.encoding.stds))
+        models[name] = ClusterModel(encoding, np.zeros((1, encoding.slots)), name)
+    for draw in range(_DRAWS):
+        drawn = _draw(data, models, requests, draw)
+        vectors = {name: list(model.centers) for name, model in models.items()}
+        for name, vector in zip(drawn["name"].to_pylist(), drawn["vector"].to_numpy()):
+            vectors[name].append(vector)
+        models = {name: model.moved_to(np.array(vectors[name])) for name, model in models.items()}
+    return models
+
+
+def _draw(data: Blocks, models: Mapping[str, ClusterModel], requests: Mapping[str, FitRequest], draw: int) -> pa.Table:
+    """For each model, the distinct rows of highest priority: squared distance divided by a lottery number."""
+    wanted, grouped = {name: request.rows_per_draw for name, request in requests.items()}, data.grouped
+    seeds = {name: [request.seed, draw] for name, request in requests.items()}
+
+    def nominate(pieces: Pieces) -> Iterator[pa.RecordBatch]:
+        leaders: dict[str, tuple[np.ndarray, ...]] = {}
+        for name, points, _, squared in assignments(pieces, models, grouped):
+            entrants = (squared / _lottery_numbers(points, seeds[name]), *points)
+            if name in leaders:
+                entrants = tuple(map(np.concatenate, zip(leaders[name], entrants)))
+            priorities, rows = np.unique(entrants[0], return_index=True)
+            leaders[name] = tuple(column[rows[priorities > 0][-wanted[name] :]] for column in entrants)
+        for name, (priorities, *points) in leaders.items():
+            if size := len(priorities):
+                vectors = VectorSums(models[name].encoding, size).add(Points(*points), np.arange(size)).totals()
+                about = {"name": [name] * size, "wanted": [wanted[name]] * size}
+                yield pa.RecordBatch.from_pydict({**about, "priority": priorities, "vector": list(vectors)})
+
+    nominees = data.map(nominate, "name string, wanted long, priority double, vector array<double>")
+    if data.partitions > _TASKS_PER_RANKING:
+        # Too many to collect. Copies are merged, and rankings within salts and then overall thin the rest out.
+        nominees = nominees.dropDuplicates(["name", "priority"])
+        for salts in (data.partitions // _TASKS_PER_RANKING, 1):
+            order = Window.partitionBy("name", F.pmod(F.hash("priority"), salts)).orderBy(F.desc("priority"))
+            nominees = nominees.withColumn("place", F.row_number().over(order)).where("place <= wanted")
+    return _highest(nominees.toArrow())
+
+
+def _highest(nominees: pa.Table) -> pa.Table:
+    ranking = nominees.select(["name", "wanted", "priority"]).to_pandas().drop_duplicates(["name", "priority"])
+    if np.isinf(ranking["priority"]).any():
+        raise InvalidInputError("squared distances overflow; scale the features")
+    ranking = ranking.sort_values("priority", ascending=False)
+    return nominees.take(ranking.index[ranking.groupby("name").cumcount() < ranking["wanted"]].to_numpy())
+
+
+def _lottery_numbers(points: Points, seed: list[int]) -> np.ndarray:
+    """A number above 0 and up to 1 for each point, which follows from its values and the seed alone."""
+    words = np.hstack([(points.numbers + 0.0).view(np.uint32), points.indexes.astype(np.uint32)])
+    *factors, offset, mixer = np.random.PCG64(seed).random_raw(words.shape[1] + 2) | np.uint64(1)
+    hashes = words @ np.array(factors) + offset
+    return (((hashes ^ hashes >> np.uint64(32)) * mixer >> np.uint64(11)) + 1) / 2.0**53
 
 
 def _reduce(gaps: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
@@ -134,7 +146,9 @@ def _reduce(gaps: np.ndarray, weights: np.ndarray, k: int, random: np.random.Gen
     Returns each candidate's share in each center, for the cheapest of a few attempts.
     """
     attempts = [_settle(gaps, weights, _spread_out(gaps, weights, k, random)) for _ in range(_REDUCTION_ATTEMPTS)]
-    return min(attempts, key=lambda attempt: attempt[0])[1]
+    _, shares = min(attempts, key=lambda attempt: attempt[0])
+    # Attempts may find the same clusters in different orders, and then only rounding tells their costs apart.
+    return shares[np.argsort((shares > 0).argmax(axis=1))]
 
 
 def _spread_out(gaps: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> list[int]:

@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 
 from outskirts.functions.columns import constant_array, quoted, received_date
 from outskirts.model import Detector, Encoding
+from outskirts.operators.precedents import nearest_precedents
 from outskirts.operators.preparation import with_features
+from outskirts.operators.sampling import thin_out_copies
 from outskirts.operators.scoring import anomalies, assign_side_by_side, judge_all
+from outskirts.schema import BENIGN
+from outskirts.session import checkpointed
 
 
 def top_per_day(test: DataFrame, detector: Detector, count: int) -> DataFrame:
@@ -28,9 +32,10 @@ def top_per_day(test: DataFrame, detector: Detector, count: int) -> DataFrame:
         anomalies(test, detector)
         .withColumn("excess", F.col("dist") - F.col("threshold"))
         .select(received_date(), *details)
-        .distinct()
-        .select("received_date", F.row_number().over(by_excess).alias("place"), *details)
+        .transform(thin_out_copies)
+        .select("received_date", F.dense_rank().over(by_excess).alias("place"), *details)
         .where(F.col("place") <= count)
+        .distinct()
     )
 
 
@@ -71,6 +76,21 @@ def main_causes(test: DataFrame, detector: Detector) -> DataFrame:
     )
 
 
+def precedents(train: DataFrame, test: DataFrame, detector: Detector) -> DataFrame:
+    """For each anomaly, the nearest benign training row and the nearest attack; nulls if training has none."""
+    flagged = anomalies(test, detector).select("conn_id", "prediction", *map(quoted, detector.model.spec.columns))
+    flagged = checkpointed(flagged.distinct())
+    kind = F.when(F.col("label") == BENIGN, "benign").when(F.isnotnull("label"), "attack")
+    found = nearest_precedents(flagged, train.withColumn("kind", kind), detector.model, "conn_id")
+    return (
+        flagged.join(found, "conn_id", "left")
+        .groupBy("conn_id", "prediction")
+        .pivot("kind", ["benign", "attack"])
+        .agg(F.min("precedent").alias("conn_id"), F.min("dist").alias("dist"), F.min("label").alias("label"))
+        .drop("benign_label")
+    )
+
+
 def host_summary(test: DataFrame, detector: Detector) -> DataFrame:
     """Per host: its scored connections, its anomalies, when they came and which service drew most of them."""
     alarm = F.col("anomaly") == 1

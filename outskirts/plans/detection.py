@@ -14,7 +14,7 @@ from outskirts.model import ClusterModel, Detector
 from outskirts.operators.scoring import Policy, assign, fit_detector, judge
 from outskirts.operators.validation import require_scorable
 from outskirts.session import checkpointed, small_table
-from outskirts.sources.lines import read_records
+from outskirts.sources.lines import RecordLayout
 from outskirts.sources.models import load_detector, load_model
 
 _NO_CLUSTER = -1
@@ -92,10 +92,11 @@ def detect_files(
     output: str,
     policy: Policy = "skip",
     checkpoint: bool = False,
+    layout: RecordLayout = RecordLayout(),
 ) -> Detection:
-    """The detection entry point: judge raw connection files, without their labels, against a saved model."""
+    """The detection entry point: judge raw files, without their labels, against a model saved in either format."""
     detector = open_detector(spark, model_path, train, policy)
-    return detect(read_records(spark, test_paths).drop("label"), detector, output, policy, checkpoint)
+    return detect(layout.read(spark, test_paths).drop("label"), detector, output, policy, checkpoint)
 
 
 def assign_strictly(rows: DataFrame, model: ClusterModel, output: str, key: str) -> DataFrame:

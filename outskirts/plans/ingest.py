@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from outskirts.functions.cells import fault_reason, first_fault, is_blank
 from outskirts.schema import CONNECTION_FEATURES, RECORD_SCHEMA
 from outskirts.sources.files import MAX_FILES, load, save
-from outskirts.sources.folders import read_days, recent_days
+from outskirts.sources.folders import load_recent
 from outskirts.sources.lines import parse_lines
 
 log = logging.getLogger(__name__)
@@ -70,6 +70,6 @@ def compact_days(
     spark: SparkSession, base: str, base_date: date, days: int, output: str, max_files: int = MAX_FILES
 ) -> DataFrame:
     """Replace ``output`` with the typed records of the dated folders before ``base_date``, and return it."""
-    records = parse_lines(read_days(spark, base, recent_days(spark, base, base_date, days))).drop("line")
+    records = load_recent(spark, base, base_date, days, "csv")
     save(records, output, max_files=max_files)
     return load(spark, output, schema=records.schema)

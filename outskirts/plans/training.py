@@ -21,11 +21,10 @@ from outskirts.operators.sampling import SAMPLE_SEED, draw_sample, is_drawn
 from outskirts.operators.scoring import model_scores
 from outskirts.operators.seeding import DEFAULT_SEED, FitRequest
 from outskirts.schema import CONNECTION_FEATURES
-from outskirts.session import spread
 from outskirts.sources.folders import read_days, recent_days
-from outskirts.sources.lines import parse_lines, read_lines
+from outskirts.sources.lines import RecordLayout, parse_lines, read_lines
 from outskirts.sources.metrics import RunReport, Stopwatch, record_runs, run_history
-from outskirts.sources.models import find_model, load_model, save_model
+from outskirts.sources.models import ModelFormat, find_model, load_model, save_model
 from outskirts.sources.spark_ml import fit_spark_ml, load_spark_ml
 
 SWEEP_CLUSTER_COUNTS = tuple(range(20, 101, 10))
@@ -43,7 +42,9 @@ def sweep_path(destination: str, k: int) -> str:
     return f"{destination}/k={k}"
 
 
-def publish(spark: SparkSession, fit: Fit, path: str, clock: Stopwatch, **facts: int) -> Fit:
+def publish(
+    spark: SparkSession, fit: Fit, path: str, clock: Stopwatch, model_format: ModelFormat = "json", **facts: int
+) -> Fit:
     """Save a fit with its thresholds and score, and return it with the model as loaded back."""
     described = fit.model.with_facts(
         thresholds=fit.detector.thresholds,
@@ -53,7 +54,7 @@ def publish(spark: SparkSession, fit: Fit, path: str, clock: Stopwatch, **facts:
         duration_s=clock.seconds,
         **facts,
     )
-    save_model(spark, described, path)
+    save_model(spark, described, path, model_format)
     log.info("saved %s to %s: %d rows, score %g", fit.model.name, path, fit.used_rows, fit.score)
     return Fit(load_model(spark, path), fit.totals, fit.iterations)
 
@@ -97,18 +98,28 @@ def sweep(
     destination: str,
     ks: Sequence[int] = SWEEP_CLUSTER_COUNTS,
     spec: FeatureSpec = CONNECTION_FEATURES,
+    model_format: ModelFormat = "json",
+    stop_after: int | None = None,
     **facts: int,
 ) -> list[Fit]:
-    """Fit a model for every k and save each under ``destination/k=<k>`` as soon as it is done.
+    """Fit a model for every k and save each under ``destination/k=<k>``, as soon as it and all smaller ones are done.
 
-    The source is read once, the preparation is fitted once, and all fits share their passes.
+    The source is read once, the preparation is fitted once, and all fits share their passes. A model's duration
+    is therefore the time from the start of the sweep until it was ready; the model itself does not depend on the
+    other ks. Once the model ``stop_after`` is saved, the fits still under way are abandoned.
     """
-    clock = Stopwatch()
+    clock, rising, saved = Stopwatch(), sorted(set(ks)), []
     with cached_blocks(rows, spec) as data:
         encoding = block_encoding(data)
-        fits = fit_models(data, [FitRequest(f"k{k}", encoding, k) for k in sorted(ks)])
-        saved = [publish(rows.sparkSession, fit, sweep_path(destination, fit.model.k), clock, **facts) for fit in fits]
-    return sorted(saved, key=lambda fit: fit.model.k)
+        fits, done = fit_models(data, [FitRequest(f"k{k}", encoding, k) for k in rising]), {}
+        for k in rising:
+            while k not in done:
+                fit = next(fits)
+                done[fit.model.k] = fit
+            saved.append(publish(rows.sparkSession, done[k], sweep_path(destination, k), clock, model_format, **facts))
+            if k == stop_after:
+                break
+    return saved
 
 
 def sweep_files(
@@ -118,10 +129,17 @@ def sweep_files(
     fraction: float = 1.0,
     ks: Sequence[int] = SWEEP_CLUSTER_COUNTS,
     metrics_path: str | None = None,
+    layout: RecordLayout = RecordLayout(),
+    model_format: ModelFormat = "json",
 ) -> Sweep:
-    """The training entry point: sample raw connection files and run the sweep. Only drawn lines are parsed."""
-    sample = draw_sample(read_lines(spark, input_paths).where(~is_blank()), fraction)
-    fits = sweep(parse_lines(sample.rows), destination, ks)
+    """The training entry point: sample raw files and run the sweep. Lines that are not drawn are not parsed."""
+    if layout.line_breaks:
+        sample = draw_sample(layout.read(spark, input_paths), fraction)
+        records = sample.rows
+    else:
+        sample = draw_sample(read_lines(spark, input_paths).where(~is_blank()), fraction)
+        records = parse_lines(sample.rows, layout.schema)
+    fits = sweep(records, destination, ks, layout.spec, model_format)
     record_fits(spark, [fit.model for fit in fits], metrics_path)
     return Sweep(fits, sample.sampled_rows, sample.total_rows)
 
@@ -132,8 +150,9 @@ def resume_sweep(
     metrics_path: str,
     ks: Sequence[int] = SWEEP_CLUSTER_COUNTS,
     spec: FeatureSpec = CONNECTION_FEATURES,
+    stop_after: int | None = None,
 ) -> list[ClusterModel]:
-    """Finish a sweep: keep the models found at ``destination``, fit the others, and report each once.
+    """Go on with a sweep: keep the models found at ``destination``, fit the others, and report each once.
 
     Each model notes in ``facts["run"]`` which run, counted from 1, has fitted it.
     """
@@ -143,7 +162,8 @@ def resume_sweep(
     log.info("found models for k = %s; fitting %s", sorted(models), missing)
     if missing:
         run = 1 + max((model.facts.get("run", 1) for model in models.values()), default=0)
-        models.update({fit.model.k: fit.model for fit in sweep(rows, destination, missing, spec, run=run)})
+        fits = sweep(rows, destination, missing, spec, stop_after=stop_after, run=run)
+        models.update({fit.model.k: fit.model for fit in fits})
     record_fits(spark, models.values(), metrics_path)
     return [models[k] for k in sorted(models)]
 
@@ -193,7 +213,7 @@ def train_spark_ml(
     The returned fit holds the saved pipeline as it is taken over again, with thresholds from the same rows.
     """
     spec.require_in(rows.schema)
-    fitted = fit_spark_ml(spread(rows).where(is_complete(spec)).select(*map(quoted, spec.columns)), spec, k, seed)
+    fitted = fit_spark_ml(rows.where(is_complete(spec)).select(*map(quoted, spec.columns)), spec, k, seed)
     fitted.write().overwrite().save(destination)
     model = load_spark_ml(destination, f"k{k}")
     return Fit(model, model_totals(uncached_blocks(rows, spec), model), fitted.stages[-1].summary.numIter)
@@ -202,8 +222,11 @@ def train_spark_ml(
 def compare_techniques(
     rows: DataFrame, k: int, metrics_path: str, spec: FeatureSpec = CONNECTION_FEATURES
 ) -> list[Fit]:
-    """Fit on the bare numbers, with one-hot categories, and with scaling as well, and record each fit."""
-    clock, fits, reports = Stopwatch(), [], []
+    """Fit on the bare numbers, with one-hot categories, and with scaling as well, and record each fit.
+
+    The fits run one after another over the same cache, so each duration is that of its own fit alone.
+    """
+    fits, reports = [], []
     with cached_blocks(rows, spec) as data:
         scaled = block_encoding(data)
         encodings = {
@@ -211,9 +234,10 @@ def compare_techniques(
             "one_hot": Encoding.unscaled(spec, scaled.categories),
             "one_hot_scaled": scaled,
         }
-        for fit in fit_models(data, [FitRequest(name, each, k, technique=name) for name, each in encodings.items()]):
+        for name, encoding in encodings.items():
+            clock = Stopwatch()
+            (fit,) = fit_models(data, [FitRequest(name, encoding, k, technique=name)])
             fits.append(fit)
-            name = fit.model.name
             reports.append(RunReport(name, name, k, fit.used_rows, fit.score, *clock.reading()))
     record_runs(rows.sparkSession, reports, metrics_path)
     return fits

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from outskirts.operators.estimation import estimate_scores
+from outskirts.functions.validity import is_complete
+from outskirts.operators.blocks import cached_blocks
+from outskirts.operators.estimation import DEFAULT_FRACTION, estimate_scores
 from outskirts.operators.inspection import distinct_estimates, members, profiles
+from outskirts.operators.projection import principal_axes
 from outskirts.operators.quality import compare_cluster_counts, silhouettes
-from outskirts.operators.scoring import assign, cluster_distances, farthest_rows
+from outskirts.operators.scoring import assign, assign_side_by_side, cluster_distances, farthest_rows
 from outskirts.operators.thresholds import distance_quantile_estimates
 from outskirts.plans.training import report_scores
 from outskirts.queries import sql
 from outskirts.queries.inputs import SWEEP_MODELS, Inputs
+from outskirts.schema import CONNECTION_FEATURES
 from outskirts.session import lasting_folder, work_folder
 from outskirts.sources.models import load_model, save_model
 
@@ -95,7 +100,8 @@ CHOOSE_CLUSTER_COUNT_SQL = f"""
 def score_run_report(spark: SparkSession, data_dir: str, metrics_path: str | None = None) -> DataFrame:
     """Score every saved model on the training data and append technique, score and duration to the run history.
 
-    All runs share one history, by default in the shared folder. Only this run's reports are returned.
+    All sessions with the same settings share one history, by default below ``spark.checkpoint.dir`` or else in
+    the warehouse. Only this run's reports are returned. The models share one scan, and so its duration.
     """
     inputs = Inputs(spark, data_dir)
     return report_scores(inputs.train, inputs.models(), metrics_path or lasting_folder(spark, "run-history"))
@@ -161,7 +167,21 @@ def approx_distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_estimates(inputs.train, inputs.deployed_model()).withColumnRenamed("row_count", "train_rows")
 
 
-def approx_clustering_score(spark: SparkSession, data_dir: str, fraction: float | None = None) -> DataFrame:
+def approx_clustering_score(spark: SparkSession, data_dir: str, fraction: float = DEFAULT_FRACTION) -> DataFrame:
     """Every saved model's clustering score, with its standard error, estimated from a sample of the training data."""
     inputs = Inputs(spark, data_dir)
     return estimate_scores(inputs.train, inputs.models(), fraction, key="conn_id")
+
+
+def traffic_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complete training connection on the two main axes of the prepared features, with its cluster, if any."""
+    inputs = Inputs(spark, data_dir)
+    with cached_blocks(inputs.train, CONNECTION_FEATURES) as data:
+        axes = dict(zip("xy", principal_axes(data, 2)))
+    complete = inputs.train.where(is_complete(CONNECTION_FEATURES))
+    return assign_side_by_side(complete, deployed=inputs.deployed_model()).select(
+        "conn_id",
+        *(axis.position().alias(name) for name, axis in axes.items()),
+        *(F.lit(axis.share).cast("double").alias(f"{name}_share") for name, axis in axes.items()),
+        "deployed.prediction",
+    )

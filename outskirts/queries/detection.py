@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from outskirts.functions.columns import received_date
 from outskirts.functions.validity import unknown_category_count
-from outskirts.operators.preparation import index_columns, with_features
-from outskirts.operators.scoring import anomalies, fit_detector, judge
-from outskirts.operators.triage import changed_alarms, explanations, host_summary, main_causes, top_per_day, votes
+from outskirts.model import Detector
+from outskirts.operators import triage
+from outskirts.operators.preparation import index_columns, with_features, with_indexes
+from outskirts.operators.scoring import anomalies, cluster_distances, fit_detector, judge
 from outskirts.plans.daily_export import DailyExport
-from outskirts.plans.detection import detect_files
+from outskirts.plans.detection import detect, detect_files, open_detector
 from outskirts.queries import sql
 from outskirts.queries.inputs import DEPLOYED_MODEL, FORMER_MODEL, SWEEP_MODELS, Inputs
-from outskirts.schema import RECORD_SCHEMA
+from outskirts.schema import CONNECTION_SCHEMA, RECORD_SCHEMA
 from outskirts.session import work_folder
+from outskirts.sources.folders import load_recent, recent_days, save_by_day
 from outskirts.sources.models import save_model
 
 
@@ -39,6 +45,77 @@ DETECT_ANOMALIES_FROM_CSV_SQL = f"""
 """
 
 
+def detect_from_spark_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the deployed model as a Spark ML pipeline, and detect with nothing but the path of that pipeline."""
+    inputs, folder = Inputs(spark, data_dir), work_folder(spark, "spark-ml-detection")
+    save_model(spark, inputs.deployed_model(), f"{folder}/model", "spark-ml")
+    found = detect(inputs.test, open_detector(spark, f"{folder}/model", inputs.train), f"{folder}/output")
+    encoding = found.detector.model.encoding
+    return with_indexes(found.anomalies, encoding).select(
+        "conn_id", *index_columns(encoding.spec), "prediction", "dist", "threshold"
+    )
+
+
+DETECT_FROM_SPARK_MODEL_SQL = f"""
+    WITH {sql.judged()}
+    SELECT conn_id,
+           {", ".join(f"(list_position({name}s, {name}) - 1)::INT AS {name}_index" for name in sql.CATEGORIES)},
+           prediction, dist, threshold
+    FROM judged WHERE alarm
+"""
+
+
+def detect_from_dated_parquet(
+    spark: SparkSession,
+    data_dir: str,
+    train_window: tuple[date, int] = (date(2024, 2, 18), 60),
+    test_window: tuple[date, int] = (date(2024, 3, 10), 21),
+) -> DataFrame:
+    """Archive all connections in dated Parquet folders, then judge one window of days by thresholds from another.
+
+    A window is a base date and the number of days before it. Returns one row per test day that has a folder.
+    """
+    inputs, base = Inputs(spark, data_dir), work_folder(spark, "dated-parquet")
+    save_by_day(inputs.train.union(inputs.test).withColumn("folder_date", received_date()), base)
+    train, test = (load_recent(spark, base, *days, schema=CONNECTION_SCHEMA) for days in (train_window, test_window))
+    model = inputs.deployed_model()
+    clusters = sorted(cluster_distances(train, [model]).select("prediction", "row_count", "max_dist").collect())
+    alarm = F.col("anomaly") == 1
+    return (
+        judge(test, Detector(model, tuple(cluster.max_dist for cluster in clusters)))
+        .groupBy("folder_date")
+        .agg(
+            F.count("*").alias("records"),
+            F.count("prediction").alias("scored_rows"),
+            F.count_if(alarm).alias("anomalies"),
+            F.max(F.when(alarm, F.col("dist"))).alias("max_dist"),
+            F.lit(len(recent_days(spark, base, *train_window))).alias("train_folders"),
+            F.lit(sum(cluster.row_count for cluster in clusters)).cast("long").alias("train_rows"),
+        )
+    )
+
+
+_ARCHIVED = "(FROM main.train_connections UNION ALL FROM main.test_connections) WHERE received_at::DATE"
+DETECT_FROM_DATED_PARQUET_SQL = f"""
+    WITH train_connections AS (FROM {_ARCHIVED} BETWEEN DATE '2023-12-20' AND DATE '2024-02-17'),
+    tested_days AS (SELECT *, received_at::DATE AS folder_date
+                    FROM {_ARCHIVED} BETWEEN DATE '2024-02-18' AND DATE '2024-03-09'),
+    {sql.judged("tested_days")}
+    SELECT folder_date, records, count(dist) AS scored_rows, count(*) FILTER (alarm) AS anomalies,
+           max(dist) FILTER (alarm) AS max_dist,
+           (SELECT count(DISTINCT received_at::DATE)::INT FROM train_connections) AS train_folders,
+           (SELECT count(*) FROM trained) AS train_rows
+    FROM (SELECT folder_date, count(*) AS records FROM tested_days GROUP BY ALL) LEFT JOIN judged USING (folder_date)
+    GROUP BY folder_date, records
+"""
+
+
+def anomaly_precedents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each anomaly, the most similar benign connection and the most similar known attack of the training data."""
+    inputs = Inputs(spark, data_dir)
+    return triage.precedents(inputs.train, inputs.test, inputs.deployed_detector())
+
+
 def flag_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every test connection, with its cluster, distance and threshold, or why it has none."""
     inputs = Inputs(spark, data_dir)
@@ -92,7 +169,7 @@ DAILY_DETECTION_EXPORT_SQL = f"""
 def top_anomalies(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     """Each day's connections that lie farthest beyond their cluster's threshold."""
     inputs = Inputs(spark, data_dir)
-    return top_per_day(inputs.test, inputs.deployed_detector(), count)
+    return triage.top_per_day(inputs.test, inputs.deployed_detector(), count)
 
 
 TOP_ANOMALIES_SQL = f"""
@@ -107,7 +184,7 @@ TOP_ANOMALIES_SQL = f"""
 def explain_anomalies(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
     """Explain each anomaly by the features that add most to its distance."""
     inputs = Inputs(spark, data_dir)
-    return explanations(inputs.test, inputs.deployed_detector(), count)
+    return triage.explanations(inputs.test, inputs.deployed_detector(), count)
 
 
 EXPLAIN_ANOMALIES_SQL = f"""
@@ -124,7 +201,7 @@ EXPLAIN_ANOMALIES_SQL = f"""
 def alarm_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the anomalies by the feature that is most to blame, so that analysts can clear a whole kind at once."""
     inputs = Inputs(spark, data_dir)
-    return main_causes(inputs.test, inputs.deployed_detector())
+    return triage.main_causes(inputs.test, inputs.deployed_detector())
 
 
 ALARM_CAUSES_SQL = f"""
@@ -138,7 +215,7 @@ ALARM_CAUSES_SQL = f"""
 def host_anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per host: how much of its test traffic was flagged, when, and on which service."""
     inputs = Inputs(spark, data_dir)
-    return host_summary(inputs.test, inputs.deployed_detector())
+    return triage.host_summary(inputs.test, inputs.deployed_detector())
 
 
 HOST_ANOMALY_SUMMARY_SQL = f"""
@@ -156,7 +233,7 @@ HOST_ANOMALY_SUMMARY_SQL = f"""
 def model_swap_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connections whose alarm would appear or vanish if the deployed model replaced the former one."""
     inputs = Inputs(spark, data_dir)
-    return changed_alarms(inputs.test, *inputs.detectors(FORMER_MODEL, DEPLOYED_MODEL))
+    return triage.changed_alarms(inputs.test, *inputs.detectors(FORMER_MODEL, DEPLOYED_MODEL))
 
 
 MODEL_SWAP_DIFF_SQL = f"""
@@ -174,7 +251,7 @@ def model_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     detectors = inputs.detectors(*SWEEP_MODELS)
     cluster_counts = [detector.model.k for detector in detectors]
-    return votes(inputs.test, detectors, cluster_counts).withColumnRenamed("marks", "flagged_ks")
+    return triage.votes(inputs.test, detectors, cluster_counts).withColumnRenamed("marks", "flagged_ks")
 
 
 MODEL_VOTES_SQL = f"""

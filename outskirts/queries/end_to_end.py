@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from outskirts.functions.validity import is_complete
 from outskirts.model import Detector
@@ -32,10 +36,11 @@ from outskirts.queries.inputs import Inputs
 from outskirts.schema import BENIGN, CONNECTION_FEATURES
 from outskirts.session import work_folder
 from outskirts.sources.files import load, save
-from outskirts.sources.lines import read_records
+from outskirts.sources.lines import RecordLayout, read_records, write_records
 
 # A repeatable fit raises an alarm only this far beyond a threshold, so that rounding never decides one.
 _REPEATABLE_MARGIN = 1e-9
+_EVENT_FIELDS = "event_id long, ts timestamp_ntz, user_id long, event_type string, value double, props string"
 
 
 def train_then_detect(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -70,6 +75,25 @@ def configured_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cluster_report(fit, found.per_cluster())
 
 
+def own_schema_csv_detection(
+    spark: SparkSession, data_dir: str, ks: tuple[int, ...] = (10, 20, 30), test_from: date = date(2024, 1, 16)
+) -> DataFrame:
+    """Sweep cluster counts and detect on raw files of user events, whose schema is declared here."""
+    schema, folder = StructType.fromDDL(_EVENT_FIELDS), work_folder(spark, "event-files")
+    events = Inputs(spark, data_dir).table("events").select(schema.names)
+    trains = F.coalesce(F.to_date("ts") < test_from, F.lit(False))
+    sides = {"train": events.where(trains), "test": events.where(~trains)}
+    line_breaks = [write_records(rows, f"{folder}/{name}") for name, rows in sides.items()]
+    layout = RecordLayout(schema, ("event_id", "ts", "user_id", "props"), any(line_breaks))
+    reports = []
+    for fit in training.sweep_files(spark, f"{folder}/train", f"{folder}/models", ks=ks, layout=layout).fits:
+        model, output = (training.sweep_path(f"{folder}/{name}", fit.model.k) for name in ("models", "output"))
+        found = detect_files(spark, None, model, f"{folder}/test", output, layout=layout)
+        k, value_std = F.lit(fit.model.k).alias("k"), F.lit(fit.model.encoding.stds[0]).alias("value_std")
+        reports.append(_cluster_report(fit, found.per_cluster()).select(k, "*", value_std))
+    return reduce(DataFrame.union, reports)
+
+
 def embedding_anomalies(spark: SparkSession, data_dir: str, length: int = 64, k: int = 10) -> DataFrame:
     """Cluster ready-made vectors without any preparation. Every fifth vector trains; all others are tested."""
     folder = work_folder(spark, "vectors")
@@ -117,7 +141,7 @@ def per_service_models(spark: SparkSession, data_dir: str, k: int = 5, min_disti
     inputs, path = Inputs(spark, data_dir), work_folder(spark, "service-models")
     complete, numbers = is_complete(CONNECTION_FEATURES), CONNECTION_FEATURES.numeric
     fitted = fit_group_models(inputs.train.where(complete), "service", numbers, k, min_distinct)
-    save(fitted, path)
+    save(fitted, path, max_files=None)
     models = load(spark, path, schema=fitted.schema)
     verdicts = judge_by_group(inputs.test.where(complete), models, "service", numbers)
     return group_clusters(models, verdicts, "service")

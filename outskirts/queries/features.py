@@ -22,7 +22,9 @@ from outskirts.operators.preparation import (
 )
 from outskirts.operators.sampling import SAMPLE_SEED, draw_sample, measure_dataset
 from outskirts.operators.sparse import sparse_features
+from outskirts.operators.traffic import traffic_features
 from outskirts.plans.detection import assign_strictly
+from outskirts.operators.traffic import traffic_features
 from outskirts.plans.training import SWEEP_CLUSTER_COUNTS
 from outskirts.queries import sql
 from outskirts.queries.inputs import Inputs
@@ -202,3 +204,25 @@ WIDE_SPARSE_FEATURES_SQL = f"""
            coalesce(list(entry / std ORDER BY slot) FILTER (entry <> 0 AND std > 0), []) AS slot_values
     FROM entries JOIN slots USING (slot_name) GROUP BY conn_id
 """
+
+
+def derive_traffic_features(spark: SparkSession, data_dir: str, windows_s: tuple[int, ...] = (2, 3600)) -> DataFrame:
+    """Work out each connection's traffic counts and rates from nothing but hosts, times, services and flags."""
+    return traffic_features(Inputs(spark, data_dir).train, windows_s)
+
+
+DERIVE_TRAFFIC_FEATURES_SQL = """
+    WITH used AS (FROM train_connections WHERE COLUMNS('^(host_id|started_at|service|flag)$') IS NOT NULL),
+    pasts AS (
+        SELECT own.conn_id, window_s, past.flag, past.host_id = own.host_id AS host, past.service = own.service AS srv
+        FROM (SELECT *, unnest([2, 3600]) AS window_s FROM used) AS own
+        JOIN used AS past ON past.started_at BETWEEN own.started_at - to_seconds(window_s) AND own.started_at)
+    SELECT conn_id, window_s, (count(*) FILTER (host))::INT AS count, (count(*) FILTER (srv))::INT AS srv_count,
+           avg((flag = 'no_reply')::INT) FILTER (host) AS serror_rate,
+           avg((flag = 'no_reply')::INT) FILTER (srv) AS srv_serror_rate,
+           avg((flag = 'refused')::INT) FILTER (host) AS rerror_rate,
+           avg((flag = 'refused')::INT) FILTER (srv) AS srv_rerror_rate,
+           avg(srv::INT) FILTER (host) AS same_srv_rate, avg((NOT srv)::INT) FILTER (host) AS diff_srv_rate,
+           avg((NOT host)::INT) FILTER (srv) AS srv_diff_host_rate
+    FROM pasts GROUP BY ALL
+"""

@@ -17,7 +17,7 @@ from outskirts.queries import sql
 from outskirts.queries.inputs import Inputs
 from outskirts.schema import CONNECTION_FEATURES, CONNECTION_SCHEMA, RECORD_SCHEMA
 from outskirts.session import run_concurrently, small_table, spread, work_folder
-from outskirts.sources.files import has_line_breaks, load, load_delimited, save, save_delimited
+from outskirts.sources.files import load, load_delimited, save, save_delimited
 from outskirts.sources.folders import folder_windows
 from outskirts.sources.lines import read_records
 
@@ -89,7 +89,7 @@ def load_several_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def write(target: tuple[str, str]) -> None:
         file_format, name = target
-        save(inputs.table(name), f"{folder}/{file_format}/{name}", file_format=file_format)
+        save(inputs.table(name), f"{folder}/{file_format}/{name}", max_files=None, file_format=file_format)
 
     def loaded(file_format: str) -> DataFrame:
         rows = load(spark, [f"{folder}/{file_format}/{name}" for name in names], file_format, CONNECTION_SCHEMA)
@@ -153,8 +153,8 @@ SAVE_WITH_MODES_SQL = """
 def export_pipe_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the training connections as pipe-delimited text without a header, and return them as read back."""
     train, folder = Inputs(spark, data_dir).train, work_folder(spark, "delimited")
-    save_delimited(spread(train), folder)
-    return load_delimited(spark, folder, CONNECTION_SCHEMA, line_breaks=has_line_breaks(train))
+    line_breaks = save_delimited(spread(train), folder)
+    return load_delimited(spark, folder, CONNECTION_SCHEMA, line_breaks=line_breaks)
 
 
 EXPORT_PIPE_DELIMITED_SQL = f"""

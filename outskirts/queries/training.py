@@ -27,6 +27,12 @@ def train_sweep_from_csv(spark: SparkSession, data_dir: str, fraction: float = 1
     )
 
 
+def sweep_to_spark_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a Spark ML pipeline for every cluster count from 20 to 100, and describe the copies loaded back."""
+    fits = training.sweep(Inputs(spark, data_dir).train, work_folder(spark, "spark-ml-sweep"), model_format="spark-ml")
+    return fit_table(spark, fits).select("k", "prediction", "center", "train_rows", "threshold", "used_rows", "slots")
+
+
 def train_model(spark: SparkSession, data_dir: str, k: int = 40) -> DataFrame:
     """Fit and save one model from the typed training table, and describe the copy that is loaded back."""
     fit = training.train(Inputs(spark, data_dir).train, k, work_folder(spark, "model"))
@@ -36,10 +42,9 @@ def train_model(spark: SparkSession, data_dir: str, k: int = 40) -> DataFrame:
 
 
 def resume_training_sweep(spark: SparkSession, data_dir: str, stop_after: int = 40) -> DataFrame:
-    """Run the sweep up to k = ``stop_after``, then restart it: the second run fits only what is missing."""
+    """Stop the sweep once k = ``stop_after`` is saved, then restart it: the second run fits only what is missing."""
     train, folder = Inputs(spark, data_dir).train, work_folder(spark, "resumed-sweep")
-    first_counts = [k for k in training.SWEEP_CLUSTER_COUNTS if k <= stop_after]
-    training.resume_sweep(train, f"{folder}/models", f"{folder}/metrics", first_counts)
+    training.resume_sweep(train, f"{folder}/models", f"{folder}/metrics", stop_after=stop_after)
     models = training.resume_sweep(train, f"{folder}/models", f"{folder}/metrics")
     return small_table(
         spark,

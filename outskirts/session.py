@@ -51,13 +51,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def lasting_folder(spark: SparkSession, name: str) -> str:
-    """A path in the shared folder that is the same for every run."""
-    return f"{shared_folder(spark)}/outskirts/{name}"
+    """A path that is the same for all sessions with the same settings: in the named shared folder, or the warehouse."""
+    base = spark.conf.get(CHECKPOINT_SETTING, None) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.rstrip('/')}/outskirts/{name}"
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return lasting_folder(spark, f"{purpose}-{uuid.uuid4().hex}")
+    return f"{shared_folder(spark)}/outskirts/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

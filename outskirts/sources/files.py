@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from outskirts.errors import ConfigurationError
 from outskirts.functions.columns import quoted
+from outskirts.session import partition_count
 
 MAX_FILES = 200
 DELIMITER = "|"
@@ -46,29 +47,33 @@ def save(
     rows: DataFrame,
     path: str,
     mode: str = "overwrite",
-    max_files: int = MAX_FILES,
+    max_files: int | None = MAX_FILES,
     file_format: str = "parquet",
     **options: str | int | bool,
 ) -> None:
-    """Write at most ``max_files`` files, without a shuffle.
+    """Write at most ``max_files`` files, or with None one per task.
 
-    That many tasks also compute the last stage of ``rows``, so raise the limit for very large tables.
+    The limit never narrows the work that makes ``rows``: more tasks than that hand their rows on by a shuffle.
     """
-    if max_files < 1:
-        raise ConfigurationError(f"max_files must be at least 1, not {max_files}")
-    rows.coalesce(max_files).write.save(path, file_format, mode, **{**_EXACT_TIMES, **options})
+    _within_file_limit(rows, max_files).write.save(path, file_format, mode, **{**_EXACT_TIMES, **options})
 
 
 def save_delimited(
     rows: DataFrame,
     path: str,
     mode: str = "overwrite",
-    max_files: int = MAX_FILES,
+    max_files: int | None = MAX_FILES,
     delimiter: str = DELIMITER,
     header: bool = False,
-) -> None:
-    """Write delimited text that ``load_delimited`` reads back unchanged, except that empty text becomes null."""
-    save(rows, path, mode, max_files, "csv", sep=delimiter, header=header, **_EXACT_TEXT)
+) -> bool:
+    """Write delimited text that ``load_delimited`` reads back unchanged, except that empty text becomes null.
+
+    Returns whether any value holds a line break, which is noted during the write.
+    """
+    seen = Observation()
+    observed = _within_file_limit(rows, max_files).observe(seen, F.count_if(_has_line_break(rows)).alias("rows"))
+    save(observed, path, mode, None, "csv", sep=delimiter, header=header, **_EXACT_TEXT)
+    return seen.get["rows"] > 0
 
 
 def load_delimited(
@@ -84,7 +89,14 @@ def load_delimited(
     return load(spark, paths, "csv", schema, **layout, **_EXACT_TEXT)
 
 
-def has_line_breaks(rows: DataFrame) -> bool:
-    """Whether any text value holds a line break. Only the text columns are read."""
-    texts = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, StringType)]
-    return not rows.where(F.concat_ws("", *texts).rlike("[\\r\\n]")).isEmpty()
+def _within_file_limit(rows: DataFrame, max_files: int | None) -> DataFrame:
+    if max_files is None:
+        return rows
+    if max_files < 1:
+        raise ConfigurationError(f"max_files must be at least 1, not {max_files}")
+    return rows.repartition(max_files) if partition_count(rows) > max_files else rows.coalesce(max_files)
+
+
+def _has_line_break(rows: DataFrame) -> Column:
+    texts = F.concat_ws("", *(quoted(field.name) for field in rows.schema if isinstance(field.dataType, StringType)))
+    return texts.contains("\n") | texts.contains("\r")

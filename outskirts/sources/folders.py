@@ -1,17 +1,21 @@
-"""Raw files in dated folders, ``BASE/YYYY/MM/DD/<file>``."""
+"""Raw files and tables in dated folders, ``BASE/YYYY/MM/DD/<file>``."""
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from outskirts.errors import ConfigurationError
+from outskirts.errors import ConfigurationError, InvalidInputError
+from outskirts.schema import RECORD_SCHEMA
 from outskirts.session import small_table, work_folder
-from outskirts.sources.lines import read_lines
+from outskirts.sources.files import load
+from outskirts.sources.lines import parse_lines, read_lines
 from outskirts.sources.storage import Folder
 
 
@@ -48,9 +52,9 @@ def all_days(spark: SparkSession, base: str) -> list[date]:
 
 
 def folder_date() -> Column:
-    """The day of the dated folder that holds the row's file, directly or in a subfolder."""
-    day = F.regexp_extract("_metadata.file_path", "^.*/([0-9]{4}/[0-9]{2}/[0-9]{2})/", 1)
-    return F.replace(day, F.lit("/"), F.lit("-")).cast("date").alias("folder_date")
+    """The day of the dated folder that holds the row's file at any depth. Spark's ``folder_date=<day>`` counts too."""
+    day = F.regexp_extract("_metadata.file_path", "^.*/([0-9]{4}/[0-9]{2}/[0-9]{2}|folder_date=[0-9-]{10})/", 1)
+    return F.replace(F.right(day, F.lit(10)), F.lit("/"), F.lit("-")).cast("date").alias("folder_date")
 
 
 def read_days(spark: SparkSession, base: str, days: Sequence[date]) -> DataFrame:
@@ -60,6 +64,29 @@ def read_days(spark: SparkSession, base: str, days: Sequence[date]) -> DataFrame
     return read_lines(spark, [f"{base}/{day_folder(day)}" for day in days]).select(folder_date(), "line")
 
 
+def load_recent(
+    spark: SparkSession,
+    base: str,
+    base_date: date,
+    days: int,
+    file_format: str = "parquet",
+    schema: StructType | None = None,
+) -> DataFrame:
+    """The dated folders of the ``days`` before ``base_date`` as one table, with each row's ``folder_date``.
+
+    No other folder is listed or opened, and a day without a folder adds nothing. 'csv' means raw files.
+    """
+    found = recent_days(spark, base, base_date, days)
+    if file_format == "csv":
+        return parse_lines(read_days(spark, base, found), schema or RECORD_SCHEMA).drop("line")
+    if found:
+        folders = [f"{base}/{day_folder(day)}" for day in found]
+        return load(spark, folders, file_format, schema, recursiveFileLookup=True).select(folder_date(), "*")
+    if schema is None:
+        raise InvalidInputError(f"none of the {days} days before {base_date} has a folder to take the columns from")
+    return small_table(spark, [], f"folder_date date, {schema.toDDL()}")
+
+
 def folder_windows(archive: DataFrame, days: int) -> DataFrame:
     """For each ``base_path`` and day of an archive of lines: the folders a run on that day would load.
 
@@ -79,21 +106,20 @@ def folder_windows(archive: DataFrame, days: int) -> DataFrame:
     )
 
 
-def stage_lines(lines: DataFrame) -> dict[str, str]:
-    """Write each ``line`` to text files in the shared work folder, and return the folder of every ``part``."""
-    staging = Folder(lines.sparkSession, work_folder(lines.sparkSession, "staged-lines"))
-    lines.write.partitionBy("part").text(staging.path)
-    parts = [name for name in staging.names() if name.startswith("part=")]
-    return {name.removeprefix("part="): f"{staging.path}/{name}" for name in parts}
-
-
-def restore_folders(archive: DataFrame) -> str:
-    """Lay an archive of ``folder_date`` and ``line`` out as dated folders, and return their base.
+def save_by_day(rows: DataFrame, base: str, file_format: str = "parquet") -> None:
+    """Add a dated folder for each ``folder_date``, holding the other columns. A day that has one is refused.
 
     Nothing is shuffled: every task writes a file of its own for each day that it holds.
     """
-    base = Folder(archive.sparkSession, work_folder(archive.sparkSession, "dated-folders"))
-    base.create()
-    for day, staged in stage_lines(archive.selectExpr("folder_date AS part", "line")).items():
-        base.move_in(staged, day_folder(date.fromisoformat(day)))
-    return base.path
+    folder, staging = Folder(rows.sparkSession, base), f"_staging-{uuid.uuid4().hex}"
+    rows.write.partitionBy("folder_date").save(f"{base}/{staging}", file_format)
+    for name in folder.names(staging):
+        if name.startswith("folder_date="):
+            folder.move_in(f"{base}/{staging}/{name}", day_folder(date.fromisoformat(name.partition("=")[2])))
+
+
+def restore_folders(archive: DataFrame) -> str:
+    """Lay an archive of ``folder_date`` and ``line`` out as dated folders of raw files, and return their base."""
+    base = work_folder(archive.sparkSession, "dated-folders")
+    save_by_day(archive.select("folder_date", "line"), base, "text")
+    return base

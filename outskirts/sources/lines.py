@@ -3,13 +3,44 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
 
+from outskirts.errors import ConfigurationError
 from outskirts.functions.cells import is_blank, record_fields
+from outskirts.functions.columns import quoted
+from outskirts.model import FeatureSpec
 from outskirts.schema import RECORD_SCHEMA
-from outskirts.sources.files import load
+from outskirts.sources.files import load, load_delimited, save_delimited
+
+
+@dataclass(frozen=True)
+class RecordLayout:
+    """What the cells of raw files are. Text fields are categories and all others numbers, except ``not_features``.
+
+    With ``line_breaks``, quoted cells may span lines. Such files must be well-formed, and one task reads each.
+    """
+
+    schema: StructType = RECORD_SCHEMA
+    not_features: tuple[str, ...] = ("label",)
+    line_breaks: bool = False
+
+    def __post_init__(self) -> None:
+        if unknown := sorted(set(self.not_features) - set(self.schema.names)):
+            raise ConfigurationError(f"the schema has no field {', '.join(unknown)}")
+
+    @property
+    def spec(self) -> FeatureSpec:
+        texts = [field.name for field in self.schema if isinstance(field.dataType, StringType)]
+        return FeatureSpec.from_schema(self.schema, texts, self.not_features)
+
+    def read(self, spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+        if self.line_breaks:
+            return load_delimited(spark, paths, self.schema, delimiter=",")
+        return read_records(spark, paths, self.schema)
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -25,3 +56,15 @@ def parse_lines(lines: DataFrame, schema: StructType = RECORD_SCHEMA) -> DataFra
 def read_records(spark: SparkSession, paths: str | Sequence[str], schema: StructType = RECORD_SCHEMA) -> DataFrame:
     """The records of raw files. Types come from ``schema`` and are never inferred."""
     return parse_lines(read_lines(spark, paths), schema).drop("line")
+
+
+def write_records(rows: DataFrame, path: str) -> bool:
+    """Write raw files that read back unchanged, but empty text as null. Tells whether they have ``line_breaks``."""
+    return save_delimited(rows.select(*map(_as_cell, rows.schema)), path, "error", max_files=None, delimiter=",")
+
+
+def _as_cell(field: StructField) -> Column:
+    value = F.col(quoted(field.name))
+    if isinstance(field.dataType, DoubleType | FloatType):
+        return F.replace(value.cast("string"), F.lit("Infinity"), F.lit("Inf")).alias(field.name)
+    return value

@@ -48,7 +48,7 @@ def record_runs(spark: SparkSession, reports: Sequence[RunReport], path: str) ->
     """Append, as one file, the reports that the history lacks. A model and its run's start identify a report."""
     recorded = run_history(spark, path)
     unrecorded = small_table(spark, reports, _SCHEMA).join(recorded, ["model_name", "run_ts"], "left_anti")
-    save(unrecorded.select(*RunReport._fields), path, mode="append", max_files=1)
+    save(unrecorded.select(*RunReport._fields).coalesce(1), path, mode="append", max_files=None)
 
 
 def run_history(spark: SparkSession, path: str) -> DataFrame:

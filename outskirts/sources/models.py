@@ -1,45 +1,66 @@
 """Save and load models.
 
 A model path is a folder of numbered JSON documents, of which the highest is the model. A save adds
-the next document in a single step, so a job that fails leaves the former model in use.
+the next document in a single step, so a job that fails leaves the former model in use. A path
+may hold a pipeline in Spark ML's own format instead, and is then read in the same way.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from dataclasses import replace
+from typing import Literal, get_args
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-from outskirts.errors import InvalidModelError, ModelNotFoundError
+from outskirts.errors import ConfigurationError, InvalidModelError, ModelNotFoundError
 from outskirts.model import ClusterModel, Detector, Encoding, FeatureSpec
+from outskirts.sources.spark_ml import load_spark_ml, to_spark_ml
 from outskirts.sources.storage import Folder
 
+ModelFormat = Literal["json", "spark-ml"]
+MODEL_FORMATS = get_args(ModelFormat)
+
 _DOCUMENT = re.compile(r"model-([0-9]{8})\.json")
+# Beside a pipeline, this file holds what Spark ML has no place for, such as thresholds. Spark ignores it.
+_DESCRIPTION = "_description.json"
 _DAMAGE = {"org.apache.hadoop.fs.ChecksumException", "java.io.EOFException"}
 
 
-def save_model(spark: SparkSession, model: ClusterModel, path: str) -> None:
-    """Store categories, deviations and centers together, in place of any model at ``path``."""
-    document = {
-        "name": model.name,
-        "technique": model.technique,
+def save_model(spark: SparkSession, model: ClusterModel, path: str, model_format: ModelFormat = "json") -> None:
+    """Store categories, deviations and centers together, in place of any model at ``path``.
+
+    Spark ML's format cannot be replaced in one step, so it needs a path that is still free.
+    """
+    if model_format not in MODEL_FORMATS:
+        raise ConfigurationError(f"the model format must be one of {MODEL_FORMATS}, not {model_format!r}")
+    folder = Folder(spark, path)
+    description = {"name": model.name, "technique": model.technique, "facts": dict(model.facts)}
+    if model_format == "spark-ml":
+        if folder.has(""):
+            raise ConfigurationError(f"{path} exists already; a Spark ML pipeline needs a new path")
+        to_spark_ml(spark, model).save(path)
+        folder.add_text(_DESCRIPTION, json.dumps(description))
+        return
+    document = description | {
         "numeric": model.spec.numeric,
         "vector": model.spec.vector,
         "categories": model.encoding.listed,
         "stds": model.encoding.stds,
         "centers": model.centers.tolist(),
-        "facts": dict(model.facts),
     }
-    folder = Folder(spark, path)
     folder.add_text(_document_name(_latest_version(folder) + 1), json.dumps(document))
 
 
 def load_model(spark: SparkSession, path: str) -> ClusterModel:
-    """The model last saved at ``path``, equal to the original in every bit."""
+    """The model last saved at ``path``, by this library or by Spark ML, equal to the original in every bit."""
     folder = Folder(spark, path)
     version = _latest_version(folder)
+    if not version and folder.has("stages"):
+        description = json.loads(folder.read_text(_DESCRIPTION)) if folder.has(_DESCRIPTION) else {}
+        return replace(load_spark_ml(path, folder.path.rpartition("/")[2]), **description)
     if not version:
         raise ModelNotFoundError(f"no completely written model at {path}")
     try:

@@ -1,4 +1,4 @@
-"""Spark ML pipelines: the standard one for this kind of model, and taking over a fitted one."""
+"""Spark ML pipelines: fitting the standard one for this kind of model, and converting models to and from it."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from itertools import accumulate
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import (
     OneHotEncoder,
@@ -18,7 +18,9 @@ from pyspark.ml.feature import (
     StringIndexerModel,
     VectorAssembler,
 )
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import DenseVector
+from pyspark.ml.wrapper import JavaWrapper
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outskirts.errors import InvalidInputError, InvalidModelError
@@ -39,23 +41,37 @@ def fit_spark_ml(complete: DataFrame, spec: FeatureSpec, k: int, seed: int) -> P
 
     The assembled vectors are cached, so that the scaler and the passes of K-means do not build them again.
     """
-    marked, indexes, vectors = (
-        [f"{name}{suffix}" for name in spec.categorical] for suffix in (_COLUMN_MARK, "_index", "_vec")
-    )
-    encoders = [
-        SQLTransformer(statement=_marking_statement(spec.categorical)),
-        StringIndexer(inputCols=marked, outputCols=indexes),
-        OneHotEncoder(inputCols=indexes, outputCols=vectors, dropLast=False),
-    ]
-    assembler = VectorAssembler(inputCols=[*spec.numeric, *vectors], outputCol="features_vector")
-    scaler = StandardScaler(inputCol="features_vector", outputCol="features", withStd=True, withMean=False)
-    assembly = Pipeline(stages=[*(encoders if spec.categorical else []), assembler]).fit(complete)
+    *encoders, assembler, scaler = _preparation(spec)
+    assembly = Pipeline(stages=[*encoders, assembler]).fit(complete)
     with persisted(assembly.transform(complete).select("features_vector")) as assembled:
         _require_distinct_vectors(assembled, k)
         clustering = Pipeline(stages=[scaler, KMeans(k=k, seed=seed)]).fit(assembled)
     return PipelineModel([*assembly.stages, *clustering.stages])
 
 
+def to_spark_ml(spark: SparkSession, model: ClusterModel) -> PipelineModel:
+    """The same categories, deviations and centers as fitted stages, which need nothing but Spark to assign rows.
+
+    Python can make such stages only by fitting them, so they are put together from their JVM classes.
+    """
+    if model.spec.vector:
+        raise InvalidModelError("a model of ready-made vectors has no Spark ML pipeline")
+    *encoders, assembler, scaler = _preparation(model.spec)
+    if encoders:
+        marking, indexer, encoder = encoders
+        labels = [[_VALUE_MARK + value for value in values] for values in model.encoding.categories]
+        encoders = [
+            marking,
+            *map(StringIndexerModel.from_labels, labels, indexer.getInputCols(), indexer.getOutputCols()),
+            _as_fitted(encoder, JavaWrapper._new_java_array(list(map(len, labels)), spark._jvm.int)),
+        ]
+    scaled = _as_fitted(scaler, DenseVector(model.encoding.stds), DenseVector(np.zeros(model.encoding.slots)))
+    mllib = spark._jvm.org.apache.spark.mllib
+    centers = [mllib.linalg.Vectors.parse(str(center).replace(" ", "")) for center in model.centers.tolist()]
+    clusters = mllib.clustering.KMeansModel(JavaWrapper._new_java_array(centers, mllib.linalg.Vector))
+    return PipelineModel([*encoders, assembler, scaled, _as_fitted(KMeans(k=max(model.k, 2)), clusters)])
+
+
 def load_spark_ml(path: str, name: str = "imported") -> ClusterModel:
     """Load a saved chain of indexers, one-hot encoders, assembler, scaler and K-means as a model that assigns alike.
 
@@ -84,6 +100,27 @@ def load_spark_ml(path: str, name: str = "imported") -> ClusterModel:
     return ClusterModel(encoding, np.array(kmeans.clusterCenters())[:, order], name)
 
 
+def _preparation(spec: FeatureSpec) -> list[Estimator | Transformer]:
+    marked, indexes, vectors = (
+        [f"{name}{suffix}" for name in spec.categorical] for suffix in (_COLUMN_MARK, "_index", "_vec")
+    )
+    encoders = [
+        SQLTransformer(statement=_marking_statement(spec.categorical)),
+        StringIndexer(inputCols=marked, outputCols=indexes),
+        OneHotEncoder(inputCols=indexes, outputCols=vectors, dropLast=False),
+    ]
+    assembler = VectorAssembler(inputCols=[*spec.numeric, *vectors], outputCol="features_vector")
+    scaler = StandardScaler(inputCol="features_vector", outputCol="features", withStd=True, withMean=False)
+    return [*(encoders if spec.categorical else []), assembler, scaler]
+
+
+def _as_fitted(estimator: Estimator, *learned: object) -> Transformer:
+    """The model that ``estimator`` would return if it had learned these values."""
+    java_class = f"{estimator._java_obj.getClass().getName()}Model"
+    fitted = JavaWrapper._new_java_obj(java_class, estimator.uid, *learned)
+    return estimator._copyValues(estimator._create_model(fitted))
+
+
 def _require_distinct_vectors(assembled: DataFrame, k: int) -> None:
     """Spark ML fails obscurely on fewer than k distinct vectors. They are counted only if an estimate comes close."""
     (estimate,) = assembled.agg(F.approx_count_distinct(F.xxhash64("features_vector"))).first()

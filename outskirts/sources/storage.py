@@ -17,6 +17,10 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified_path(self) -> str:
+        """The path with its file system, and from the root."""
+        return self._files.makeQualified(self._at("")).toString()
+
     def create(self) -> None:
         self._files.mkdirs(self._at(""))
 

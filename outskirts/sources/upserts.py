@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,9 +47,7 @@ class UpsertTable:
         if not paths:
             return small_table(self._spark, [], self._schema)
         changes = self._spark.read.schema(f"{self._schema}, {RETIRED} boolean, version long").parquet(*paths)
-        others = [name for name in [*self._fields.names, RETIRED] if name not in self._key]
-        newest = changes.groupBy(self._key).agg(*(F.max_by(name, "version").alias(name) for name in others))
-        return newest.where(~F.col(RETIRED)).select(self._fields.names)
+        return _newest(changes, self._fields, self._key)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Replace or add the rows' keys as ``version``, unless the table has reached that version already."""
@@ -65,12 +64,10 @@ class UpsertTable:
 
     def _write(self, rows: DataFrame, version: Column, versions: Sequence[int], kind: str) -> None:
         folder = uuid.uuid4().hex
-        rows.select(
-            *(F.col(field.name).cast(field.dataType) for field in self._fields),
-            (F.col(RETIRED) if RETIRED in rows.columns else F.lit(False)).alias(RETIRED),
-            version.cast("long").alias("version"),
-            version.alias("part"),
-        ).write.partitionBy("part").parquet(f"{self._folder.path}/rows/{folder}")
+        changes = rows.select(*_stored_columns(rows, self._fields), version.cast("long").alias("version"))
+        changes.withColumn("part", F.col("version")).write.partitionBy("part").parquet(
+            f"{self._folder.path}/rows/{folder}"
+        )
         written = self._folder.names(f"rows/{folder}")
         for number in versions:
             self._folder.add_text(f"commits/{number:012d}-{kind}-{folder if f'part={number}' in written else ''}", "")
@@ -80,3 +77,45 @@ class UpsertTable:
         markers = [name.split("-") for name in self._folder.names("commits") if name[0].isdigit()]
         commits = [_Commit(int(version), kind == "whole", folder) for version, kind, folder in markers]
         return commits[max((at for at, commit in enumerate(commits) if commit.whole), default=0) :]
+
+
+class DailyUpsertTable:
+    """The same for a table that grows with the traffic. Rows have a ``day``, and only the days asked for are read.
+
+    A version that did not count must be written again with the same rows, as the replayed batch of a stream is.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
+        self._spark, self._folder = spark, Folder(spark, path)
+        self._schema, self._key = f"{schema}, day date", [*key, "day"]
+        self._fields = StructType.fromDDL(self._schema)
+
+    def last_version(self) -> int:
+        return max((int(name) for name in self._folder.names("commits") if name.isdigit()), default=-1)
+
+    def read(self, days: Iterable[date] | None = None, through: int | None = None) -> DataFrame:
+        """The given days or all, as they were after version ``through`` or as they are now."""
+        names = ["rows"] if days is None else [f"rows/day={day}" for day in days]
+        if not (paths := [f"{self._folder.path}/{name}" for name in names if self._folder.has(name)]):
+            return small_table(self._spark, [], self._schema)
+        reader = self._spark.read.schema(f"{self._schema}, {RETIRED} boolean, version long")
+        changes = reader.option("basePath", f"{self._folder.path}/rows").parquet(*paths)
+        last = self.last_version() if through is None else through
+        return _newest(changes.where(F.col("version") <= last), self._fields, self._key)
+
+    def upsert(self, rows: DataFrame, version: int) -> None:
+        if version > self.last_version():
+            changes = rows.select(*_stored_columns(rows, self._fields), F.lit(version).alias("version"))
+            changes.write.partitionBy("day", "version").parquet(f"{self._folder.path}/rows", mode="append")
+            self._folder.add_text(f"commits/{version:012d}", "")
+
+
+def _stored_columns(rows: DataFrame, fields: StructType) -> list[Column]:
+    retired = F.col(RETIRED) if RETIRED in rows.columns else F.lit(False)
+    return [*(F.col(field.name).cast(field.dataType) for field in fields), retired.alias(RETIRED)]
+
+
+def _newest(changes: DataFrame, fields: StructType, key: list[str]) -> DataFrame:
+    others = [name for name in [*fields.names, RETIRED] if name not in key]
+    newest = changes.groupBy(key).agg(*(F.max_by(name, "version").alias(name) for name in others))
+    return newest.where(~F.col(RETIRED)).select(fields.names)

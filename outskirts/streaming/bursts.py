@@ -12,8 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from outskirts.model import Detector
 from outskirts.operators.scoring import anomalies
 from outskirts.session import checkpointed
-from outskirts.sources.upserts import RETIRED, UpsertTable
-from outskirts.streaming.base import drop_copies, upsert_sink
+from outskirts.sources.upserts import RETIRED, DailyUpsertTable
+from outskirts.streaming.base import SeenConnections, upsert_sink
 
 _SCHEMA = "host_id long, burst_start timestamp_ntz, burst_end timestamp_ntz, anomalies long, max_dist double"
 
@@ -23,7 +23,8 @@ class Bursts:
     """A host's anomalies form one burst until more than ``gap_minutes`` pass between their starts.
 
     Spark's session windows either drop late rows or rewrite all sessions in every batch. Here a batch is
-    merged with the stored bursts of its own hosts, and only what changes is written.
+    merged with the stored bursts of its own hosts and days, and only what changes is written. A burst is stored
+    under each day on which an anomaly could still join it, so a batch finds it without reading any other day.
     """
 
     spark: SparkSession
@@ -32,18 +33,20 @@ class Bursts:
 
     def job(self, connections: DataFrame, detector: Detector) -> DataStreamWriter:
         flagged = anomalies(connections.where("host_id IS NOT NULL AND started_at IS NOT NULL"), detector)
-        fresh = drop_copies(flagged.select("conn_id", "host_id", "started_at", "dist"))
-        return upsert_sink(fresh, self._table(), f"{self.path}/progress", "append", self._changes)
+        narrow = flagged.select("conn_id", "host_id", "started_at", "dist")
+        return upsert_sink(narrow, self._table(), f"{self.path}/progress", "append", self._changes)
 
     def read(self) -> DataFrame:
-        return self._table().read()
+        return self._table().read().where(F.col("day") == F.to_date("burst_start")).drop("day")
 
-    def _changes(self, fresh: DataFrame) -> DataFrame:
+    def _changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The bursts that gain anomalies, and a retired row for each stored burst absorbed into an earlier one.
 
         Anomalies within one gap-long stretch of the clock always share a burst, so they are added up
         first. A host under heavy attack thus brings one row per stretch to its window, not one per anomaly.
         """
+        fresh, days = SeenConnections(self.spark, f"{self.path}/seen").admit(batch, batch_id)
+        gap = timedelta(minutes=self.gap_minutes)
         stretches = checkpointed(
             fresh.groupBy("host_id", F.window("started_at", f"{self.gap_minutes} minutes"))
             .agg(
@@ -54,10 +57,11 @@ class Bursts:
             )
             .drop("window")
         )
-        stored = self.read().join(stretches, "host_id", "left_semi")
+        stored = self._table().read(days).drop("day").distinct().join(stretches, "host_id", "left_semi")
         in_time = Window.partitionBy("host_id").orderBy("burst_start")
         reach = F.max("burst_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        continues = F.col("burst_start") <= reach + timedelta(minutes=self.gap_minutes)
+        continues = F.col("burst_start") <= reach + gap
+        days_in_reach = F.sequence(F.to_date(F.col("burst_start") - gap), F.to_date(F.col("burst_end") + gap))
         return (
             stretches.withColumn("is_new", F.lit(True))
             .unionByName(stored.withColumn("is_new", F.lit(False)))
@@ -74,7 +78,8 @@ class Bursts:
             .where("changed")
             .withColumn("burst_start", F.explode(F.array_union("stored_starts", F.array("merged_start"))))
             .withColumn(RETIRED, F.col("burst_start") != F.col("merged_start"))
+            .withColumn("day", F.explode(days_in_reach))
         )
 
-    def _table(self) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.path}/table", _SCHEMA, key=["host_id", "burst_start"])
+    def _table(self) -> DailyUpsertTable:
+        return DailyUpsertTable(self.spark, f"{self.path}/table", _SCHEMA, key=["host_id", "burst_start"])

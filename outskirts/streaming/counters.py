@@ -1,7 +1,6 @@
 """Live aggregates: hourly traffic counts, and thresholds that follow incoming training traffic.
 
-Neither sets a watermark, because no row may be dropped for being late. Their aggregate state has one
-row per hour and protocol, or per cluster.
+Neither sets a watermark, because no row may be dropped for being late, and neither has state that grows with traffic.
 """
 
 from __future__ import annotations
@@ -15,8 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from outskirts.model import ClusterModel, Detector
 from outskirts.operators.scoring import assign, judge_all
 from outskirts.session import small_table
-from outskirts.sources.upserts import UpsertTable
-from outskirts.streaming.base import drop_copies, upsert_sink
+from outskirts.sources.upserts import DailyUpsertTable, UpsertTable
+from outskirts.streaming.base import SeenConnections, upsert_sink
 
 
 @dataclass(frozen=True)
@@ -29,23 +28,34 @@ class HourlyCounts:
     def job(self, connections: DataFrame, detector: Detector) -> DataStreamWriter:
         """Each batch upserts only the hours it touches, so a late row corrects its own hour."""
         judged = judge_all(connections.where("started_at IS NOT NULL"), [detector])
-        counts = (
-            drop_copies(judged.select("conn_id", "started_at", "protocol_type", "dist", "anomaly"))
-            .groupBy(F.window("started_at", "1 hour")["start"].alias("hour_start"), "protocol_type")
+        narrow = judged.select("conn_id", "started_at", "protocol_type", "dist", "anomaly")
+        return upsert_sink(narrow, self._table(), f"{self.path}/progress", "append", self._changes)
+
+    def read(self) -> DataFrame:
+        return self._table().read().drop("day")
+
+    def _changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        fresh, days = SeenConnections(self.spark, f"{self.path}/seen").admit(batch, batch_id)
+        hour_start = F.expr("timestampadd(HOUR, hour(started_at), cast(day AS timestamp_ntz))")
+        added = fresh.select(hour_start, "protocol_type", F.lit(1), "anomaly", "dist", "day", F.lit(True))
+        return (
+            self._table()
+            .read(days)
+            .withColumn("is_new", F.lit(False))
+            .union(added)
+            .groupBy("day", "hour_start", "protocol_type")
             .agg(
-                F.count("*").alias("connections"),
-                F.sum("anomaly").alias("anomalies"),
-                F.max("dist").alias("max_dist"),
+                F.sum("connections").alias("connections"),
+                F.sum("anomalies").alias("anomalies"),
+                F.max("max_dist").alias("max_dist"),
+                F.bool_or("is_new").alias("changed"),
             )
+            .where("changed")
         )
-        return upsert_sink(counts, self._table(), f"{self.path}/progress", "update")
 
-    def read(self) -> DataFrame:
-        return self._table().read()
-
-    def _table(self) -> UpsertTable:
+    def _table(self) -> DailyUpsertTable:
         schema = "hour_start timestamp_ntz, protocol_type string, connections long, anomalies long, max_dist double"
-        return UpsertTable(self.spark, f"{self.path}/table", schema, key=["hour_start", "protocol_type"])
+        return DailyUpsertTable(self.spark, f"{self.path}/table", schema, key=["hour_start", "protocol_type"])
 
 
 @dataclass(frozen=True)
@@ -60,7 +70,8 @@ class RunningThresholds:
 
     def job(self, connections: DataFrame) -> DataStreamWriter:
         measures = assign(connections, self.model).groupBy("prediction").agg(F.count("*"), F.max("dist"), F.avg("dist"))
-        return upsert_sink(measures, self._table(), f"{self.path}/progress", "complete", self._for_all_clusters)
+        progress = f"{self.path}/progress"
+        return upsert_sink(measures, self._table(), progress, "complete", lambda rows, _: self._for_all_clusters(rows))
 
     def read(self) -> DataFrame:
         table = self._table()

@@ -77,6 +77,18 @@ def lloyd(vectors: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, int]:
     return centers, iteration
 
 
+def best_fit(vectors: np.ndarray, k: int, attempts: int = 3) -> np.ndarray:
+    """The cheapest of a few fits from k-means++ starts."""
+    random, fits = np.random.default_rng(0), []
+    for _ in range(attempts):
+        centers = [random.choice(vectors)]
+        while len(centers) < k:
+            costs = nearest(vectors, np.array(centers))[1] ** 2
+            centers.append(random.choice(vectors, p=costs / costs.sum()))
+        fits.append(lloyd(vectors, np.array(centers))[0])
+    return min(fits, key=lambda centers: np.square(nearest(vectors, centers)[1]).sum())
+
+
 def measures(centers: np.ndarray, train: np.ndarray, test: np.ndarray | None = None) -> dict[str, list]:
     """Every per-cluster figure that a training query may report, by column name."""
     k = len(centers)

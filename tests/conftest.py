@@ -12,11 +12,12 @@ from tests.odd_tables import write_tables, write_unscorable_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[*, 2]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("tests", settings)
@@ -40,8 +41,20 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def tables_dir() -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(tables_dir: str) -> str:
+    return os.path.join(tables_dir, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def larger_dir(tables_dir: str) -> str:
+    return os.path.join(tables_dir, "sf0.01")
 
 
 @pytest.fixture(scope="session")

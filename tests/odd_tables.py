@@ -136,6 +136,21 @@ def embeddings(random: Random) -> list[dict]:
     return [{"vec_id": number, "embedding": vector, "label": 0} for number, vector in enumerate(vectors)]
 
 
+def events(random: Random) -> list[dict]:
+    kinds = [*["click", "view"] * 40, None, *ODD_TEXTS[:12], "two\nlines"]
+    return [
+        {
+            "event_id": number // 2,
+            "ts": random.choice([None, *(datetime(2024, 1, day, microsecond=number) for day in range(5, 25))]),
+            "user_id": random.choice([None, 1, 2]),
+            "event_type": random.choice([*kinds, f"rare{number}"]),
+            "value": random.choice([*[random.expovariate(0.02)] * 30, None, math.nan, -math.inf]),
+            "props": random.choice([None, '{"k": 1, "v": "a,b"}', *ODD_TEXTS]),
+        }
+        for number in range(900)
+    ]
+
+
 def write_tables(folder: Path) -> None:
     random = Random(7)
     train = connections(random, 800, 1, datetime(2024, 1, 18), days=10)
@@ -156,6 +171,7 @@ def write_tables(folder: Path) -> None:
         "saved_models": pa.Table.from_pylist(models(random)),
         "lineitem": pa.Table.from_pylist(order_lines(random)),
         "embeddings": pa.Table.from_pylist(embeddings(random)),
+        "events": pa.Table.from_pylist(events(random)),
     }
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")

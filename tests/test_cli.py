@@ -78,6 +78,25 @@ def test_a_model_fitted_by_spark_ml_is_taken_over(spark, tmp_path, run):
     assert sorted(model.centers[:, 0] * model.encoding.stds[0]) == pytest.approx([1, 101, 1001])
 
 
+def test_raw_files_of_another_schema_through_a_spark_ml_pipeline(spark, tmp_path, stored):
+    write_lines(tmp_path / "old/sizes.csv", *(f"{n},small,{n}" for n in (0, 2, 100, 102)))
+    write_lines(tmp_path / "new/sizes.csv", "7,small,1", "8,small,140")
+    layout = ["--schema", "id long, kind string, size double", "--not-features", "id"]
+    for command in (
+        "train --input ~/old --destination ~/models --k 2 --model-format spark-ml",
+        "detect --model ~/models/k=2 --input ~/new --output ~/found",
+    ):
+        assert main([*command.replace("~", str(tmp_path)).split(), *layout], spark) == 0
+    assert stored("found", "id", "outcome") == [(8, "anomaly")]
+
+
+def test_recent_days_of_a_dated_archive(tmp_path, run, stored):
+    write_connections(tmp_path / "days/2024/03/01/a.parquet", connection(1, 20))
+    write_connections(tmp_path / "days/2024/03/03/a.parquet", connection(2, 19), connection(3, 21))
+    assert run("detect-recent --model ~/toy --base ~/days --base-date 2024-03-04 --train-days 5 --output ~/found") == 0
+    assert stored("found", "conn_id") == [(3,)]
+
+
 def test_a_configuration(tmp_path, run, stored):
     paths = [f'model_destination = "{tmp_path}/model"', f'output = "{tmp_path}/found"']
     write_lines(tmp_path / "job.toml", 'numeric = ["duration"]', "k = 2", *paths)

@@ -1,6 +1,5 @@
 """Queries that sample or estimate, checked against exact figures and their stated error bounds."""
 
-import os
 from collections import Counter
 from datetime import datetime
 
@@ -12,11 +11,6 @@ from outskirts.schema import CONNECTION_FEATURES
 from tests import brute_force as slow
 
 
-@pytest.fixture(scope="module")
-def larger_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-
-
 def exact_distances(data_dir):
     """For each saved model, the sorted training distances of each of its clusters."""
     train, vectors, found = slow.read(data_dir, "train_connections"), {}, {}

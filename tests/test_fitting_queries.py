@@ -46,6 +46,23 @@ def test_sweep_from_raw_files(spark, odd_dir):
         assert_sound_fit([cluster for cluster in clusters if cluster["k"] == k], k, train)
 
 
+def test_sweep_to_spark_ml_pipelines(spark, odd_dir):
+    clusters, train = result(training.sweep_to_spark_models, spark, odd_dir), slow.read(odd_dir, "train_connections")
+    for k in range(20, 101, 10):
+        assert_sound_fit([cluster for cluster in clusters if cluster["k"] == k], k, train)
+
+
+def test_raw_files_with_a_declared_schema(spark, odd_dir):
+    rows = [row | {"event_type": row["event_type"] or None} for row in slow.read(odd_dir, "events")]
+    train = [row for row in rows if row["ts"] and row["ts"].day < 16]
+    test = [row for row in rows if not row["ts"] or row["ts"].day >= 16]
+    clusters = result(end_to_end.own_schema_csv_detection, spark, odd_dir)
+    for k in (10, 20, 30):
+        own = [cluster for cluster in clusters if cluster["k"] == k]
+        space, _ = assert_sound_fit(own, k, train, test, FeatureSpec(("value",), ("event_type",)))
+        assert column(own, "value_std") == pytest.approx([space.stds[0]] * k)
+
+
 def test_single_model(spark, data_dir):
     assert_sound_fit(result(training.train_model, spark, data_dir), 40, slow.read(data_dir, "train_connections"))
 
@@ -75,7 +92,7 @@ def test_centers_from_a_sample_cost_little_more_than_a_full_fit(spark, sample_di
     vectors = Space.fitted(train).vectors(train)
     clusters = result(training.train_on_sample, spark, sample_dir)
     centers = assert_describes(clusters, vectors)
-    full_fit, _ = slow.lloyd(vectors, centers)
+    full_fit = slow.best_fit(vectors, len(centers))
     assert abs(clusters[0]["sampled_rows"] - len(vectors) / 10) < 1.5 * len(vectors) ** 0.5
     full_cost = sum(slow.measures(full_fit, vectors)["cost"])
     assert sum(column(clusters, "cost")) < min(cost_of_one_center(vectors), 1.3 * full_cost)

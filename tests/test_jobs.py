@@ -1,7 +1,9 @@
 """The batch jobs, with stops and restarts. The damage done here is made up for the tests."""
 
+import time
 from datetime import date
 
+import numpy as np
 import pytest
 
 from outskirts import ClusterModel, Detector, Encoding, FeatureSpec
@@ -12,6 +14,7 @@ from outskirts.plans.daily_export import DailyExport
 from outskirts.plans.detection import detect
 from outskirts.plans.ingest import compact_days, screen_lines
 from outskirts.plans.threshold_table import ThresholdTable
+from outskirts.queries.inputs import Inputs
 from outskirts.sources.lines import read_lines
 from outskirts.sources.metrics import run_history
 from outskirts.sources.models import load_model, save_model
@@ -58,6 +61,16 @@ def test_screened_lines_add_up(spark, tmp_path):
     assert tuples(screening.quarantine) == [("1,tcp", "service", "missing"), (raw_line("x"), "duration", "unreadable")]
 
 
+def test_damaged_quoting_spoils_only_its_own_cell(spark, tmp_path):
+    services, durations = ['"', '"http', '"http" '], ['"', '"10', '"10" ']
+    lines = [*(raw_line(1, service=text) for text in services), *map(raw_line, durations)]
+    write_lines(tmp_path / "in" / "tap.csv", *lines, raw_line(1, service='"http', src_bytes=""))
+    screening = screen_lines(read_lines(spark, str(tmp_path / "in")), str(tmp_path / "out"))
+    assert tuples(screening.accepted, "service", "flag") == [(text, "done") for text in services]
+    faults = [("duration", "unreadable")] * 3 + [("src_bytes", "empty")]
+    assert tuples(screening.quarantine, "field", "reason") == faults
+
+
 def test_compacting_twice_leaves_the_same_table(spark, tmp_path):
     write_lines(tmp_path / "in/2024/02/29/tap.csv", raw_line(1), raw_line(1))
     for _ in range(2):
@@ -104,6 +117,32 @@ def test_a_sweep_resumes_after_a_stop_between_saving_and_reporting(spark, tmp_pa
     assert files_with_times(tmp_path / "models/k=2") == finished
 
 
+def test_a_sweep_stopped_after_40_resumes_to_the_models_of_an_unbroken_one(spark, sample_dir, tmp_path, monkeypatch):
+    def save_then_stop(spark, model, *where):
+        save_model(spark, model, *where)
+        if model.k == 40:
+            raise KeyboardInterrupt
+
+    rows, models, metrics = Inputs(spark, sample_dir).train, tmp_path / "models", str(tmp_path / "metrics")
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(training, "save_model", save_then_stop)
+        training.resume_sweep(rows, str(models), metrics)
+    assert sorted(path.name for path in models.iterdir()) == ["k=20", "k=30", "k=40"]
+
+    resumed, unbroken = training.resume_sweep(rows, str(models), metrics), training.sweep(rows, str(tmp_path / "whole"))
+    for model, fit in zip(resumed, unbroken, strict=True):
+        np.testing.assert_allclose(model.centers, fit.model.centers, atol=1e-9)
+    assert run_history(spark, metrics).count() == 9
+
+
+def test_each_preparation_is_timed_on_its_own(spark, tmp_path):
+    began = time.monotonic()
+    training.compare_techniques(with_durations(spark, *range(30)), 2, str(tmp_path))
+    elapsed, runs = time.monotonic() - began, tuples(run_history(spark, str(tmp_path)), "run_ts", "duration_s")
+    assert len(runs) == 3 and sum(seconds for _, seconds in runs) < elapsed
+    assert all((later - start).total_seconds() > seconds - 0.01 for (start, seconds), (later, _) in zip(runs, runs[1:]))
+
+
 def test_a_failed_retraining_leaves_the_former_model(spark, tmp_path):
     write_lines(tmp_path / "in/2024/03/01/tap.csv", raw_line(1), raw_line(2))
     model_path, window = str(tmp_path / "model"), (str(tmp_path / "in"), date(2024, 3, 2), 30)

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from outskirts import ClusterModel, Encoding, FeatureSpec
 from outskirts.errors import InvalidInputError
 from outskirts.functions.validity import is_complete
-from outskirts.operators import passes
+from outskirts.operators import passes, seeding
 from outskirts.operators.bisecting import fit_bisecting
 from outskirts.operators.blocks import cached_blocks
 from outskirts.operators.grouped import fit_group_models, judge_by_group
 from outskirts.operators.kmeans import fit_kmeans, fit_models, refine
 from outskirts.operators.preparation import with_features
+from outskirts.operators.scoring import anomalies
 from outskirts.operators.seeding import FitRequest
 from outskirts.queries.inputs import Inputs
 from outskirts.schema import CONNECTION_FEATURES
@@ -65,6 +66,22 @@ def test_the_same_seed_gives_the_same_model_and_nothing_stays_cached(spark):
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
+def test_the_seed_decides_the_model_and_the_layout_of_the_rows_does_not(spark, larger_dir, configure, monkeypatch):
+    def outcome(partitions, batch_rows, seed=1):
+        configure("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
+        fit = fit_kmeans(inputs.train.repartition(partitions), CONNECTION_FEATURES, 20, seed)
+        return fit.model.centers, tuples(anomalies(inputs.test, fit.detector), "conn_id")
+
+    inputs = Inputs(spark, larger_dir)
+    monkeypatch.setattr(seeding, "_TASKS_PER_RANKING", 16)
+    centers, alarms = outcome(1, 10_000)
+    for layout in ((7, 300), (64, 10_000)):
+        other_centers, other_alarms = outcome(*layout)
+        np.testing.assert_allclose(other_centers, centers, atol=1e-9)
+        assert other_alarms == alarms
+    assert not np.allclose(outcome(1, 10_000, seed=2)[0], centers)
+
+
 def test_the_fit_costs_no_more_than_that_of_spark_ml(spark, sample_dir):
     train = Inputs(spark, sample_dir).train
     fit = fit_kmeans(train, CONNECTION_FEATURES, 20)
@@ -126,6 +143,8 @@ def test_groups_are_fitted_and_judged_in_waves(spark):
     test = spark.createDataFrame([(1001.0, site) for site in ("0", "1", "2", "tiny", None)], ["x", "site"])
     verdicts = judge_by_group(test, models, "site", ("x",), wave_size=2)
     assert tuples(verdicts, "site", "anomaly") == [("0", 1), ("1", 0), ("2", 1)]
+    plan = verdicts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == plan.count("ExistingRDD[x#") == 1 and "Broadcast" not in plan
 
 
 def test_no_group_may_be_large_enough(spark):

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from outskirts.queries import clusters, detection, features
+from outskirts.sources.files import _within_file_limit
+from outskirts.sources.lines import parse_lines
 
 # The JVM interprets longer methods instead of compiling them, which makes them many times slower.
 LONGEST_COMPILED_METHOD = 8000
@@ -32,11 +34,19 @@ def test_wide_projections_stay_short_enough_to_be_compiled(spark, sample_dir, ca
     assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
 
 
-def test_all_models_are_scored_in_one_scan(spark, sample_dir, capsys):
-    plan = explained(detection.model_votes(spark, sample_dir), "simple", capsys).partition("Initial Plan")[0]
+@pytest.mark.parametrize("query", [detection.model_votes, clusters.approx_clustering_score])
+def test_all_models_are_scored_in_one_scan(spark, sample_dir, capsys, query):
+    plan = explained(query(spark, sample_dir), "simple", capsys).partition("Initial Plan")[0]
     assert plan.count("FileScan") == plan.count("ArrowEvalPython") == 1
 
 
 def test_each_task_keeps_only_its_leaders_ahead_of_the_daily_ranking(spark, sample_dir, capsys):
     plan = explained(detection.top_anomalies(spark, sample_dir), "simple", capsys)
     assert re.search("WindowGroupLimit.*Partial", plan)
+
+
+def test_a_file_limit_does_not_narrow_the_parsing(spark):
+    records = parse_lines(spark.range(250, numPartitions=250).selectExpr("string(id) AS line"))
+    plan = _within_file_limit(records, 200)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange RoundRobinPartitioning\(200\).*from_csv.*splits=250", plan, re.DOTALL)
+    assert "Coalesce" not in plan

@@ -6,15 +6,25 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql.types import StructType
 
 from outskirts import session
 from outskirts.errors import ConfigurationError, InvalidModelError, ModelNotFoundError
+from outskirts.operators.scoring import assign
 from outskirts.queries.inputs import Inputs
 from outskirts.sources import upserts
 from outskirts.sources.files import load, load_delimited, save, save_delimited
-from outskirts.sources.folders import all_days, dated_globs, read_days, recent_days, restore_folders
-from outskirts.sources.lines import read_records
+from outskirts.sources.folders import (
+    all_days,
+    dated_globs,
+    load_recent,
+    read_days,
+    recent_days,
+    restore_folders,
+    save_by_day,
+)
+from outskirts.sources.lines import RecordLayout, read_records, write_records
 from outskirts.sources.metrics import RunReport, record_runs, run_history
 from outskirts.sources.models import find_model, load_detector, load_model, save_detector, save_model
 from outskirts.sources.upserts import UpsertTable
@@ -34,6 +44,11 @@ def test_damaged_lines_keep_what_is_readable(spark, tmp_path):
         '2147483648,"",1d': (None, None, None),
         "3.5,#,-Inf": (None, "#", -math.inf),
         "\t": (None, None, None),
+        '"10,http,1': (None, "http", 1.0),
+        '10,"http,1': (10, '"http', 1.0),
+        '",http,1': (None, "http", 1.0),
+        '"10" ,"http" ,"1"': (None, '"http" ', 1.0),
+        '1,"""",2': (1, '"', 2.0),
     }
     write_lines(tmp_path / "lines.csv", "", *expected, "   ")
     records = read_records(spark, str(tmp_path), StructType.fromDDL("a int, b string, c double"))
@@ -66,6 +81,25 @@ def test_only_the_chosen_days_are_read(spark, tmp_path):
         recent_days(spark, base, date(2024, 3, 2), 0)
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_a_window_of_dated_tables_opens_only_its_own_folders(spark, tmp_path, file_format):
+    days = [(date(2024, 2, 27), 1), (date(2024, 2, 29), 2), (date(2024, 3, 1), 3), (date(2024, 3, 2), 4)]
+    save_by_day(session.small_table(spark, days, "folder_date date, n int"), str(tmp_path), file_format)
+    window = load_recent(spark, str(tmp_path), date(2024, 3, 2), 3, file_format)
+    assert (tuples(window), len(window.inputFiles())) == (days[1:3], 2)
+    assert load_recent(spark, str(tmp_path), date(2020, 1, 1), 3, file_format, StructType.fromDDL("n int")).isEmpty()
+
+
+@pytest.mark.parametrize("line_breaks", [False, True])
+def test_records_of_another_schema_read_back_unchanged(spark, tmp_path, line_breaks):
+    texts = [text for text in ODD_TEXTS[1:] if line_breaks or not {"\r", "\n"} & set(text)]
+    numbers, times = [1 / 3, 1e-300, -math.inf, math.nan, None], [datetime(2024, 3, 10, 2, 30, 0, 1), None]
+    values = [(text, numbers[n % 5], times[n % 2]) for n, text in enumerate(texts)]
+    rows = session.small_table(spark, [*values, (None,) * 3], "kind string, size double, seen timestamp_ntz")
+    assert write_records(rows, str(tmp_path / "raw")) == line_breaks
+    assert_same_rows(RecordLayout(rows.schema, ("seen",), line_breaks).read(spark, str(tmp_path / "raw")), rows)
+
+
 def test_files_in_subfolders_belong_to_their_day_whatever_the_base_is_called(spark, tmp_path):
     base, day = tmp_path / "1999/01/01", date(2024, 3, 1)
     for name in ("tap.csv", "07/tap.csv", "north/23/tap.csv"):
@@ -91,7 +125,7 @@ def test_loading_no_paths_is_refused(spark):
 def test_saving_replaces_and_bounds_the_number_of_files(spark, tmp_path):
     save(spark.range(5), str(tmp_path))
     save(spark.range(1000, numPartitions=250), str(tmp_path))
-    assert len(list(tmp_path.glob("*.parquet"))) == 200
+    assert 190 < len(list(tmp_path.glob("*.parquet"))) <= 200
     assert load(spark, str(tmp_path)).count() == 1000
 
 
@@ -116,6 +150,21 @@ def test_a_model_loads_back_bit_for_bit_and_a_second_save_replaces_it(spark, odd
         load_detector(spark, str(tmp_path))
 
 
+def test_an_exported_model_needs_only_spark_and_loads_back_bit_for_bit(spark, odd_dir, tmp_path):
+    inputs, path = Inputs(spark, odd_dir), tmp_path / "pipeline"
+    model = inputs.deployed_model().with_facts(score=1.5)
+    save_model(spark, model, str(path), "spark-ml")
+    written, loaded = files_with_times(path), load_model(spark, str(path))
+    assert (loaded.name, loaded.facts, loaded.encoding) == (model.name, model.facts, model.encoding)
+    assert np.array_equal(loaded.centers, model.centers)
+
+    ours = assign(inputs.train, model).selectExpr("prediction AS ours", *model.spec.columns)
+    assert PipelineModel.load(str(path)).transform(ours).where("prediction != ours").isEmpty()
+    with pytest.raises(ConfigurationError, match="exists already"):
+        save_model(spark, model, str(path), "spark-ml")
+    assert files_with_times(path) == written
+
+
 def test_a_missing_or_half_written_model_is_reported(spark, tmp_path):
     with pytest.raises(ModelNotFoundError, match="no completely written model"):
         load_model(spark, str(tmp_path / "nowhere"))
@@ -166,6 +215,15 @@ def test_work_folders_lie_in_the_shared_folder(spark):
     assert session.work_folder(spark, "job") != session.work_folder(spark, "job")
 
 
+@pytest.mark.parametrize("setting", ["spark.checkpoint.dir", "spark.sql.warehouse.dir"])
+def test_two_sessions_with_the_same_settings_append_to_one_history(spark, tmp_path, setting):
+    for day in (1, 2):
+        context = SimpleNamespace(master="local", getCheckpointDir=lambda: f"{tmp_path}/session-{day}")
+        path = session.lasting_folder(SimpleNamespace(conf={setting: str(tmp_path)}, sparkContext=context), "history")
+        record_runs(spark, [RunReport("k2", "K-means", 2, 10, 1.5, datetime(2024, 1, day, tzinfo=UTC), 0.1)], path)
+        assert run_history(spark, path).count() == day
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://somewhere:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     def cluster(settings):
