@@ -7,17 +7,19 @@ that could be another line's. Lines that meet are verified by edit distance. No
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.errors import ConfigurationError
-from outskirts.llm.batches import owners_of
+from outskirts.llm.batches import Batches, owners_of, text_slices
 from outskirts.llm.buckets import BlockLimit, link_buckets
 from outskirts.llm.components import Forest
 from outskirts.llm.edit_distance import within_edits
@@ -25,6 +27,8 @@ from outskirts.llm.work import stored
 
 _PADDING = " \t\r"
 _HISTOGRAM_BINS = 64
+_REMEMBERED_LENGTHS = 4096
+_LINE_SCHEMA = "doc_id long, line_no long, size long, digest binary, keys array<long>"
 
 
 @dataclass(frozen=True)
@@ -41,6 +45,26 @@ class LineRule:
         if self.max_edits < 0 or self.min_length < 8 * max(self.max_edits, 1):
             raise ConfigurationError("max_edits must not be negative, and min_length must allow 8 characters for each")
 
+    def substrings(self, length: int) -> list[tuple[slice, int]]:
+        """A line's own segments, then its probes, each with the number of its index. A short line has none.
+
+        There is an index per segment and class of lengths. A line probes those of its own class, and of the next
+        lower one if lines within the limit can be there. Some unchanged segment i has at most i edits before it
+        and at most ``max_edits`` - i after it. Early segments are therefore counted from the start of the line
+        and late ones from its end, where they have shifted least.
+        """
+        if length < self.min_length:
+            return []
+        segments, found = self.max_edits + 1, []
+        reach = [min(segment, self.max_edits - segment) for segment in range(segments)]
+        shifts = [(segment, shift) for segment, most in enumerate(reach) for shift in range(-most, most + 1)]
+        for length_class in dict.fromkeys(map(_length_class, (length, max(length - self.max_edits, self.min_length)))):
+            width = length_class // segments
+            for segment, shift in sorted(shifts, key=lambda probe: abs(probe[1])):
+                start = width * segment if segment == reach[segment] else length - width * (segments - segment)
+                found.append((slice(start + shift, start + shift + width), length_class * segments + segment))
+        return found
+
 
 def duplicate_lines(docs: DataFrame, rule: LineRule = LineRule(), limit: BlockLimit = BlockLimit()) -> DataFrame:
     """Every line but the first of each group of duplicates: ``doc_id``, ``line_no``, and that ``first`` one's place.
@@ -49,23 +73,15 @@ def duplicate_lines(docs: DataFrame, rule: LineRule = LineRule(), limit: BlockLi
     Lines end at line feeds and are compared without the blanks, tabs and carriage returns around them. Blank
     lines are never duplicates. Repeated rows count once, and rows with a null id or text have no lines.
     """
-    texts = docs.select("doc_id", "text").dropna()
-    lines = stored(
-        texts.select("doc_id", F.posexplode(_lines()).alias("line_no", "line"))
-        .withColumn("line", _trimmed(F.col("line")))
-        .withColumn("length", F.length("line"))
-        .where(F.col("line") != "")
-        .withColumns({"high": F.xxhash64("line"), "low": F.xxhash64("length", "line"), "keys": _keys(rule)})
-        .drop("line"),
-        "lines",
-    )
+    texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
+    lines = stored(texts.mapInArrow(partial(_index_lines, rule), _LINE_SCHEMA), "lines")
     place = F.struct("doc_id", "line_no")
     distinct = stored(
-        lines.groupBy("high", "low")
+        lines.groupBy("digest")
         .agg(
             F.min(place).alias("first"),
             F.count("*").alias("copies"),
-            F.first("length").alias("size"),
+            F.first("size").alias("size"),
             F.first("keys").alias("keys"),
         )
         .withColumn("id", F.monotonically_increasing_id()),
@@ -83,7 +99,7 @@ def duplicate_lines(docs: DataFrame, rule: LineRule = LineRule(), limit: BlockLi
     postings = postings.withColumn("indexed", F.col("position") <= rule.max_edits)
     components = link_buckets(postings, text_of, partial(_match_lines, rule.max_edits), limit)
     return (
-        lines.join(_first_of_groups(distinct, components), ["high", "low"])
+        lines.join(_first_of_groups(distinct, components), "digest")
         .where(place != F.col("first"))
         .select("doc_id", "line_no", "first")
         .distinct()
@@ -124,39 +140,26 @@ def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(_PADDING))
 
 
-def _keys(rule: LineRule) -> Column:
-    """The keys of a line's own segments, followed by its probes. A short line has none.
-
-    Lines of about the same length share an index and a segment width, so a line probes only its own index, and
-    the next lower one if lines within the limit can be there.
-    """
-    length = F.col("length")
-    own, lower = _length_class(length), _length_class(F.greatest(length - rule.max_edits, F.lit(rule.min_length)))
-    own_keys, lower_keys = _substring_keys(own, rule.max_edits), _substring_keys(lower, rule.max_edits)
-    keys = F.when(own == lower, F.array(*own_keys)).otherwise(F.array(*own_keys, *lower_keys))
-    return F.when(length >= rule.min_length, keys)
-
-
-def _length_class(length: Column) -> Column:
+def _length_class(length: int) -> int:
     """The length rounded down to its three highest bits."""
-    dropped_bits = F.length(F.bin(length)) - 3
-    return F.call_function("shiftleft", F.call_function("shiftright", length, dropped_bits), dropped_bits)
-
-
-def _substring_keys(length_class: Column, edits: int) -> list[Column]:
-    """Keys of the substrings that may equal a segment of a line in that class, the unshifted ones first.
-
-    Some unchanged segment i has at most i edits before it and at most ``edits`` - i after it. Early segments are
-    therefore counted from the start of the line and late ones from its end, where they have shifted least.
-    """
-    width = F.floor(length_class / (edits + 1)).cast("int")
-    reach = [min(segment, edits - segment) for segment in range(edits + 1)]
-    probes = [(segment, shift) for segment, most in enumerate(reach) for shift in range(-most, most + 1)]
-    keys = []
-    for segment, shift in sorted(probes, key=lambda probe: abs(probe[1])):
-        start = width * segment if 2 * segment <= edits else F.col("length") - width * (edits + 1 - segment)
-        keys.append(F.xxhash64(length_class, F.lit(segment), F.substring("line", start + shift + 1, width)))
-    return keys
+    dropped_bits = length.bit_length() - 3
+    return length >> dropped_bits << dropped_bits
+
+
+def _index_lines(rule: LineRule, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """The digest and the keys of every line that is not blank. The texts themselves stay where they are."""
+    substrings, key_of = lru_cache(_REMEMBERED_LENGTHS)(rule.substrings), xxhash.xxh3_64_intdigest
+    for batch in text_slices(batches):
+        rows, keys, offsets = [], [], [0]
+        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+            for number, padded in enumerate(text.split("\n")):
+                if line := padded.strip(_PADDING):
+                    rows.append((doc_id, number, len(line), xxhash.xxh3_128_digest(line.encode())))
+                    keys += [key_of(line[part].encode(), index) for part, index in substrings(len(line))]
+                    offsets.append(len(keys))
+        if rows:
+            key_lists = pa.ListArray.from_arrays(offsets, np.array(keys, np.uint64).view(np.int64))
+            yield pa.record_batch([*map(list, zip(*rows)), key_lists], ["doc_id", "line_no", "size", "digest", "keys"])
 
 
 def _match_lines(edits: int, payloads: pa.Array, tiles: np.ndarray, forest: Forest) -> None:
@@ -186,6 +189,6 @@ def _first_of_groups(distinct: DataFrame, components: DataFrame) -> DataFrame:
     """The place of its group's first line, for each distinct line that is not alone in its group."""
     members = components.union(components.select("component", "component").distinct())
     repeated = distinct.join(members, "id", "left").where((F.col("copies") > 1) | F.col("component").isNotNull())
-    repeated = stored(repeated.select("high", "low", "first", F.coalesce("component", "id").alias("group")), "repeats")
+    repeated = stored(repeated.select("digest", "first", F.coalesce("component", "id").alias("group")), "repeats")
     firsts = stored(repeated.groupBy("group").agg(F.min("first").alias("first")), "firsts")
     return stored(repeated.drop("first").join(firsts, "group").drop("group"), "first-lines")
