@@ -31,16 +31,16 @@ _IMPLIED_ENDS = {
 }
 # Tags, and words in a class, id or role, by which pages mark what surrounds the article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs comment
-    commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion
-    footer gdpr header login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    recommended related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe
-    toolbar topbar widget""".split()
+_ADVERT_WORDS = frozenset("ad ads advert advertisement advertising adverts promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    """alert alertdialog aside banner breadcrumb breadcrumbs comment commentlist comments complementary consent
+    contentinfo cookie cookies copyright dialog disclaimer discussion foot footer gdpr header login masthead menu modal
+    nav navbar navigation newsletter notice pager pagination popup recommended related replies reply respond search
+    share sharing sidebar signup social subscribe toolbar topbar widget""".split()
 )
 _ARTICLE_NAME = re.compile(r"\b(?:article|entry|main|post|story) (?:body|content|text)\b")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_TOPIC_CLASS = re.compile(r"\b(?:category|has|no|tag|with)-\S+")
+_TOPIC_CLASS = re.compile(r"\b(?:(?:category|has|no|tag|with)-\S+|comments-(?:closed|open))")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # No character has a number this long, and Python refuses to convert thousands of digits.
 _OVERLONG_REFERENCE = re.compile(r"&#(\d{10,})")
@@ -110,7 +110,9 @@ class _BlockParser(HTMLParser):
             article = tag in ("article", "main") or values.get("role") == "main"
             article = article or bool(names and _ARTICLE_NAME.search(" ".join(names)))
             self._elements.append(Element(tag, len(self.blocks), 0, bool(hints), hints == {"header"}, article))
-        elif tag == "a":
+        else:
+            silent = silent or bool(hints & _ADVERT_WORDS)
+        if tag == "a":
             self._in_link = "href" in values
         self._open.append((tag, silent))
         self._depth[tag] += 1

@@ -7,7 +7,7 @@ and comment sections is taken out beforehand, and the rules are more lenient wit
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate, groupby
@@ -42,7 +42,7 @@ class BlockRules:
     high_stop_density: float = 0.2
     max_link_density: float = 0.25
     max_article_link_density: float = 0.7
-    # An article that the page marks itself is all of the main text if it holds this share of the prose.
+    # A marked article is all of the main text if it holds the headline or this share of the prose.
     trusted_article_share: float = 0.3
 
     def classify(self, block: Block, in_article: bool) -> str:
@@ -126,23 +126,25 @@ def inherit_labels(labels: list[str], edge: str) -> list[str]:
 def _furniture(blocks: list[Block], marked: list[Element]) -> list[bool]:
     """Which blocks lie in furniture.
 
-    An element with the headline and most of the prose wraps the whole page, whatever it is called.
-    The headings in an article's own header belong to the article.
+    Whatever it is called, an element wraps the whole page if it holds ``main``, or else a headline, most of the
+    prose and every marked article. The headings in an article's own header belong to the article.
     """
     prose = list(accumulate(map(_prose, blocks), initial=0))
     headlines = list(accumulate((block.tag == "h1" for block in blocks), initial=0))
-    main = next((element for element in marked if element.tag == "main"), None)
+    articles = [element for element in marked if element.article]
+    mains = [element for element in articles if element.tag == "main"]
+    first = min((element.start for element in mains or articles), default=len(blocks))
+    last = max((element.stop for element in mains or articles), default=0)
 
     def wraps_page(element: Element) -> bool:
-        if main and element.start <= main.start and main.stop <= element.stop:
-            return True
-        has_headline = headlines[element.stop] > headlines[element.start]
-        return has_headline and not element.header and 2 * (prose[element.stop] - prose[element.start]) > prose[-1]
+        start, stop = element.start, element.stop
+        dominant = headlines[stop] > headlines[start] and 2 * (prose[stop] - prose[start]) > prose[-1]
+        return start <= first and last <= stop and (bool(mains) or (dominant and not element.header))
 
     elements = [element for element in marked if element.furniture and not wraps_page(element)]
     in_header = _covered(len(blocks), (element for element in elements if element.header))
     in_other = _covered(len(blocks), (element for element in elements if not element.header))
-    in_article = _covered(len(blocks), (element for element in marked if element.article))
+    in_article = _covered(len(blocks), articles)
     return [
         in_other[at] or (in_header[at] and not (in_article[at] and block.tag in HEADINGS))
         for at, block in enumerate(blocks)
@@ -152,31 +154,37 @@ def _furniture(blocks: list[Block], marked: list[Element]) -> list[bool]:
 def _article(
     blocks: list[Block], marked: list[Element], furniture: list[bool], rules: BlockRules
 ) -> tuple[list[bool], bool]:
-    """Which blocks lie in the article, and whether the page itself says that nothing else does.
-
-    Without a trusted mark, the article is the element whose paragraphs hold the most prose. If that element
-    also holds the headline, it counts as marked. A page without paragraphs has only its longest block.
-    """
+    """Which blocks lie in the article, and whether the markup says that no main text lies outside it."""
     prose = [0 if skipped else _prose(block) for block, skipped in zip(blocks, furniture)]
     articles = [element for element in marked if element.article]
     for elements in ([element for element in articles if element.tag == "article"], articles):
         inside = _covered(len(blocks), elements)
-        if sum(size for size, within in zip(prose, inside) if within) > rules.trusted_article_share * sum(prose):
+        held = [at for at, size in enumerate(prose) if size and inside[at]]
+        has_headline = any(blocks[at].tag == "h1" for at in held)
+        if has_headline or sum(prose[at] for at in held) > rules.trusted_article_share * sum(prose):
             return inside, True
-    weights: Counter[Element] = Counter()
-    for block, size in zip(blocks, prose):
-        if size and block.tag == "p" and block.link_density <= rules.max_link_density and "©" not in block.text:
-            weights[block.container] += size * (rules.low_stop_density + rules.stop_density(block.text))
-    if not weights:
+    return _unmarked_article(blocks, prose, rules)
+
+
+def _unmarked_article(blocks: list[Block], prose: list[float], rules: BlockRules) -> tuple[list[bool], bool]:
+    """The element whose paragraphs hold the most prose; where that is the whole page, the stretch that they span.
+
+    An element that starts with the headline counts as marked. A page without paragraphs has its longest block.
+    """
+    paragraphs: dict[Element, list[int]] = defaultdict(list)
+    for at, block in enumerate(blocks):
+        tagged = block.tag in ("p", "h1") and block.link_density <= rules.max_link_density and "©" not in block.text
+        if prose[at] and (tagged or rules.classify(block, in_article=False) in (GOOD, NEAR_GOOD)):
+            paragraphs[block.container].append(at)
+    if not paragraphs:
         longest = max(prose, default=0)
         return [size == longest > 0 for size in prose], False
-    container = max(weights, key=weights.__getitem__)
-    own = [
-        at
-        for at in range(container.start, container.stop)
-        if blocks[at].container is container and blocks[at].tag in ("p", "h1") and "©" not in blocks[at].text
-    ]
-    whole = container.tag not in ("", "html", "body") and container.stop - container.start < len(blocks)
+
+    def weight(at: int) -> float:
+        return prose[at] * (rules.low_stop_density + rules.stop_density(blocks[at].text))
+
+    container, own = max(paragraphs.items(), key=lambda entry: sum(map(weight, entry[1])))
+    whole = len(own) > 1 and container.tag not in ("html", "body") and container.stop - container.start < len(blocks)
     start, stop = (container.start, container.stop) if whole else (own[0], own[-1] + 1)
     return [start <= at < stop for at in range(len(blocks))], whole and blocks[own[0]].tag == "h1"
 

@@ -36,6 +36,9 @@ STORY_TEXT = "\n\n".join(["Title", FIRST, "Short.", "More", SECOND, "The end."])
         f"<article>{STORY.replace('<h1>Title</h1>', '<header><h1>Title</h1><p>By us</p></header>')}</article>",
         f"<article>{STORY.replace('<h2>', f'<div class=ad>{OTHER}</div>{LINKS}<p hidden>No</p><h2>')}</article>",
         f"<title>No</title><style>p{{}}</style><script>a='<p>{OTHER}</p>'</script><!-- <p>No</p> -->{STORY}",
+        f"<article class='comments-open'>{STORY}</article><aside><h1>Also</h1>{f'<p>{OTHER}</p>' * 9}</aside>",
+        f"<article>{STORY.replace('Short.', 'Short.<span class=ad> Buy!</span>')}</article>{f'<p>{OTHER}' * 9}",
+        f"<div><p>We use cookies.</p></div><div>{STORY.replace('p>', 'div>')}</div><div>Imprint</div>",
         f"<article>{STORY.replace('</p>', '').replace('<p>', '<P><b>')}",
     ],
 )
