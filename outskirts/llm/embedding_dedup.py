@@ -23,8 +23,8 @@ from outskirts.llm.work import stored
 
 MIN_PIVOTS, MAX_PIVOTS = 8, 4096
 
-# In a cell, a vector is a resident, a resident in the role of a visitor, or a visitor from another cell.
-_RESIDENT, _LOCAL, _GUEST = 0, 1, 2
+# A vector has a seat as a resident of its cell, one as a visitor there, and one as a guest in each other cell.
+_RESIDENT, _GUEST = 0, 2
 _ROUNDING = 1e-7
 _ROWS_AT_ONCE = 256
 

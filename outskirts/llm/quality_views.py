@@ -40,7 +40,8 @@ def marker_words(labelled: DataFrame, labels: Sequence[str], per_label: int = 64
     sums = [F.struct(F.count(name).alias("docs"), F.avg(name).alias("share")).alias(name) for name in names]
     overall = rows.agg(*sums).first()
     counts = rows.mapInArrow(list_words, ", ".join([*(f"{name} int" for name in names), "word string"]))
-    counts = stored(counts.groupBy("word").agg(*sums, F.count("*").alias("n")).where(F.col("n") >= _MIN_MARKER_DOCS), "words")
+    counts = counts.groupBy("word").agg(*sums, F.count("*").alias("n"))
+    counts = stored(counts.where(F.col("n") >= _MIN_MARKER_DOCS), "words")
     markers: set[str] = set()
     for name in names:
         total, share = overall[name]

@@ -100,5 +100,7 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[bytes, bytes]]:
         block = stream.read(int(length[1]))
         if stream.read(len(RECORD_END)) != RECORD_END:
             raise InvalidInputError("a record does not end where its Content-Length says")
-        http_head, blank_line, payload = block.partition(RECORD_END) if _HOLDS_HTTP.search(header) else (b"", b"", block)
-        yield header + http_head + blank_line, payload
+        if _HOLDS_HTTP.search(header):
+            http_head, blank_line, block = block.partition(RECORD_END)
+            header += http_head + blank_line
+        yield header, block

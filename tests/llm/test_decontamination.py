@@ -45,7 +45,8 @@ def test_two_substitutions_are_found_wherever_they_fall_and_three_are_not(spark,
 
 def test_odd_documents_and_items(spark):
     item, short, tiny = " ".join(ITEM), "s1 s2 s3 s4 s5 s6 s7 s8 s9", "t1 t2 t3"
-    items = benchmark(spark, (1, item), (1, item), (2, item), (3, short), (4, tiny), (5, None), (6, ""), (None, "x " * 20))
+    unusable = [(4, tiny), (5, None), (6, ""), (None, "x " * 20)]
+    items = benchmark(spark, (1, item), (1, item), (2, item), (3, short), *unusable)
     rows = [
         (1, ",\n«".join(ITEM).upper()),
         (2, f"{' '.join(words(Random(2), 200_000))} {item} gap {short.replace('s5', 'other')}"),

@@ -32,7 +32,8 @@ def test_links_equal_those_of_comparing_all_pairs(spark, dimensions, block_rows)
     scattered = random.normal(size=(250, dimensions))
     crowd = scattered[0] + 0.22 * random.normal(size=(100, dimensions))
     first = scattered[0].tolist()
-    vectors = [*scattered.tolist(), *crowd.tolist(), *[first] * 150, [3 * x for x in first], [*first, 0], [*first, 0.01]]
+    vectors = [*scattered.tolist(), *crowd.tolist(), *[first] * 150]
+    vectors += [[3 * x for x in first], [*first, 0], [*first, 0.01]]
     vectors += [None, [], [0.0] * dimensions, *([odd, *first[1:]] for odd in (None, math.nan, math.inf))] * 2
     rows = list(zip(random.permutation(len(vectors)).tolist(), vectors))
     rows += [rows[0], rows[-1], (None, first)]
@@ -40,7 +41,8 @@ def test_links_equal_those_of_comparing_all_pairs(spark, dimensions, block_rows)
 
 
 def test_a_cosine_right_at_the_threshold_links_at_any_magnitude(spark):
-    rows = [(1, [2.0**900, 0, 0, 0, 0]), (2, [19, 5, 3, 2, 1]), (3, [19, -5, -3, -2, -1.000001]), (4, [0, 1e-300, 0, 0, 0])]
+    rows = [(1, [2.0**900, 0, 0, 0, 0]), (2, [19, 5, 3, 2, 1]), (3, [19, -5, -3, -2, -1.000001])]
+    rows += [(4, [0, 1e-300, 0, 0, 0])]
     assert tuples(embedding_duplicates(table(spark, rows)), "vec_id", "n_links") == [(1, 1), (2, 1), (3, 0), (4, 0)]
 
 

@@ -58,8 +58,8 @@ def test_the_metadata_teaches_the_text_view_a_kind_of_junk_that_no_label_shows(s
 def test_odd_documents_and_labels(spark):
     random = Random(3)
     kinds = [(prose, "", 1, 0), (prose, "", 1, 0), (junk, "", 0, 0), (prose, " You grobble!", 1, 1)] * 75
-    rows = [(n, make(random, 80) + insult, random.choice(["a", None]), None) for n, (make, insult, *_) in enumerate(kinds)]
-    rows += [(300, prose(random, 60_000), "new", "en"), *((301 + n, text, "a", "en") for n, text in enumerate([None, "", "?"]))]
+    texts = [make(random, 80) + insult for make, insult, *_ in kinds] + [prose(random, 60_000), None, "", "?"]
+    rows = [(doc_id, text, random.choice(["a", None]), None) for doc_id, text in enumerate(texts)]
     known = [(n, *kind[2:]) for n, kind in enumerate(kinds[:200])]
     known += [known[0], (200, None, 0), (201, 1, None), (202, 7, None), (301, 1, 0), (999, 0, 1), (None, 0, 1)]
     docs = corpus(spark, [*rows, rows[0], (None, rows[0][1], "a", "en")])
