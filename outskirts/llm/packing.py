@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from outskirts.errors import ConfigurationError
 from outskirts.llm.batches import Batches, offsets_of, owners_of, text_slices, to_binary
-from outskirts.llm.tokenizing import ENCODER_SLICE_BYTES, Encoder, Vocabulary
+from outskirts.llm.tokenizing import ENCODER_SLICE_BYTES, Vocabulary
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 _SEQUENCES_PER_PARTITION = 1 << 33
@@ -67,9 +67,8 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacit
         raise ConfigurationError("a sequence must hold at least one token")
 
     def pack(batches: Batches) -> Iterator[pa.RecordBatch]:
-        encoder, packer = None, SumOfSquaresPacker(capacity)
+        encoder, packer = vocabulary.encoder.value, SumOfSquaresPacker(capacity)
         for batch in text_slices(batches, size=ENCODER_SLICE_BYTES):
-            encoder = encoder or Encoder(vocabulary.definition.value)
             ids, bounds = encoder.encode(batch["text"])
             ids, doc_tokens = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False), np.diff(bounds) + 1
             first_piece = offsets_of(-(-doc_tokens // capacity))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from outskirts.errors import ConfigurationError
 from outskirts.llm.batches import Batches, text_slices
-from outskirts.llm.tokenizing import ENCODER_SLICE_BYTES, Encoder, Vocabulary
+from outskirts.llm.tokenizing import ENCODER_SLICE_BYTES, Vocabulary
 from outskirts.llm.work import stored
 from outskirts.session import small_table
 from outskirts.sources.storage import Folder
@@ -34,9 +34,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        encoder = vocabulary.encoder.value
         for batch in text_slices(batches, size=ENCODER_SLICE_BYTES):
-            encoder = encoder or Encoder(vocabulary.definition.value)
             n_tokens = pa.array(np.diff(encoder.encode(batch["text"])[1]))
             versions = pa.repeat(vocabulary.version, len(batch))
             yield batch.drop_columns("text").append_column("n_tokens", n_tokens).append_column(GROUP[-1], versions)

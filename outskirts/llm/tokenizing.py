@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
@@ -19,7 +20,7 @@ from outskirts.llm.batches import from_binary, offsets_of, to_binary
 
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 MAX_VOCABULARY_BYTES = 1 << 26
-MAX_REMEMBERED_WORDS = 600_000
+MAX_REMEMBERED_WORDS = 1_000_000
 ENCODER_SLICE_BYTES = 1 << 22
 
 # Texts are cut between these two characters, so no word holds them both.
@@ -32,7 +33,7 @@ class Vocabulary(NamedTuple):
     """A tokenizer as tasks receive it. ``version`` changes whenever the content of its file does."""
 
     version: str
-    definition: Broadcast[str]
+    encoder: Broadcast[Encoder]
 
 
 def load_vocabulary(spark: SparkSession, name: str, folder: str | None = None) -> Vocabulary:
@@ -45,46 +46,60 @@ def load_vocabulary(spark: SparkSession, name: str, folder: str | None = None) -
         raise ConfigurationError(f"{path} is larger than {MAX_VOCABULARY_BYTES} bytes")
     content = path.read_bytes()
     version = f"{path.stem}@{hashlib.sha256(content).hexdigest()[:12]}"
-    return Vocabulary(version, spark.sparkContext.broadcast(content.decode()))
+    return Vocabulary(version, spark.sparkContext.broadcast(Encoder(content.decode())))
 
 
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
-    Most tokenizers never let a token reach past the end of a word. Each distinct word of a task is then encoded
-    once and looked up afterwards. A tokenizer that encodes a probe text differently that way gets whole texts.
+    Most tokenizers never let a token reach past the end of a word. Each distinct word is then encoded once and
+    looked up afterwards. A Python worker keeps a broadcast value from task to task, and with it these words.
+    A tokenizer that encodes a probe text differently that way gets whole texts.
     """
 
     def __init__(self, definition: str, max_words: int = MAX_REMEMBERED_WORDS):
-        self._tokenizer = _untruncated(definition)
-        expected = self._ids([_PROBE])[0]
-        self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
-        self._max_words = max_words
+        self.definition, self._max_words = definition, max_words
+        self.by_words: bool | None = None
         self._words = pa.array([], pa.binary())
         self._word_ids = pa.array([], pa.large_list(pa.uint32()))
-        self.by_words = np.array_equal(self._encode_by_words(pa.array([_PROBE]))[0], expected)
-        if not self.by_words:
-            self._tokenizer = _untruncated(definition)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and where those of each text start. A null text has none."""
+        if self.by_words is None:
+            self._load()
         texts = texts.fill_null("")
         return self._encode_by_words(texts) if self.by_words else self._ids(texts.to_pylist())
 
+    def _load(self) -> None:
+        self._tokenizer = _untruncated(self.definition)
+        expected = self._ids([_PROBE])[0]
+        self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
+        self.by_words = np.array_equal(self._encode_by_words(pa.array([_PROBE]))[0], expected)
+        if not self.by_words:
+            self._tokenizer = _untruncated(self.definition)
+
     def _encode_by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._words) > self._max_words:
-            # The words met first are mostly the common ones.
-            keep = self._max_words // 2
-            self._words, self._word_ids = self._words[:keep], self._word_ids[:keep]
         data, text_starts = from_binary(texts, np.uint8)
         word_starts = _word_starts(data, text_starts)
-        known = len(self._words)
-        encoded = pa.concat_arrays([self._words, to_binary(data, word_starts)]).dictionary_encode()
-        self._words = encoded.dictionary
-        self._word_ids = pa.concat_arrays([self._word_ids, self._ids_of_words(self._words[known:])])
-        ids = self._word_ids.take(encoded.indices[known:])
+        words = to_binary(data, word_starts).dictionary_encode()
+        ids = self._look_up(words.dictionary).take(words.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(word_starts, text_starts)]
 
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words. Those not met before are encoded and remembered."""
+        if len(self._words) > self._max_words:
+            # The words met first are mostly the common ones.
+            keep = self._max_words * 3 // 4
+            self._words, self._word_ids = self._words[:keep], self._word_ids[:keep]
+        found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        new_ids = self._ids_of_words(new)
+        self._words, self._word_ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._word_ids, new_ids])
+        return self._word_ids.take(places)
+
     def _ids_of_words(self, words: pa.Array) -> pa.Array:
         groups = batched(words.cast(pa.string()).to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
         ids, _ = self._ids([_SEPARATOR.join(group) + _SEPARATOR for group in groups])

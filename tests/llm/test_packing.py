@@ -36,21 +36,21 @@ def fills(pieces, capacity):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_remembered_words_give_the_ids_of_whole_texts(spark, name):
-    random, definition = Random(1), load_vocabulary(spark, name).definition.value
+    random, definition = Random(1), load_vocabulary(spark, name).encoder.value.definition
     encoder, tokenizer = Encoder(definition, max_words=500), Tokenizer.from_str(definition)
-    assert encoder.by_words
     assert_encodes_alike(encoder, tokenizer, [None, ""])
+    assert encoder.by_words
     for _ in range(10):
         texts = ["".join(random.choices(TRICKY, k=random.randrange(25))) for _ in range(500)]
         assert_encodes_alike(encoder, tokenizer, [*texts, None, prose(random, 300)])
 
 
 def test_a_tokenizer_that_looks_beyond_words_gets_whole_texts(vocabulary):
-    tokenizer = Tokenizer.from_str(vocabulary.definition.value)
+    tokenizer = Tokenizer.from_str(vocabulary.encoder.value.definition)
     tokenizer.normalizer = normalizers.Prepend("#")
     encoder = Encoder(tokenizer.to_str())
-    assert not encoder.by_words
     assert_encodes_alike(encoder, tokenizer, ["two words~\v", None])
+    assert not encoder.by_words
 
 
 def test_a_vocabulary_needs_a_folder(spark, monkeypatch):
