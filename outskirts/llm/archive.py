@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outskirts.llm.warc import header_field, record_head
+from outskirts.llm.warc import RECORD_SCHEMA, header_field, record_head
 from outskirts.llm.work import releasing_shuffles, stored
-from outskirts.session import small_table
+from outskirts.session import partition_count, small_table
 from outskirts.sources.storage import Folder
 
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PAGE_ID_FIELD = "Page-ID"
+# A payload that more records share than this is joined apart from its bucket, by as many tasks as it takes.
+POPULAR_FROM = 10_000
 
-_SCHEMAS = {"heads": "head binary, address binary", "payloads": "address binary, payload binary"}
+_HEAD_SCHEMA, _PAYLOAD_SCHEMA = "head binary, address binary", "address binary, payload binary"
+_BUCKET_COUNT = "bucket-count"
 
 
 class ContentArchive:
@@ -23,10 +30,14 @@ class ContentArchive:
     Addresses are computed from the bytes, never taken from a header, and are checked again on every read. Adding
     is for one writer at a time. It stores payloads before heads and skips what is there, so a job that stopped
     half-way leaves no record without its payload and can simply run again.
+
+    Payloads are bucketed by address, so once they are stored no join shuffles them again. ``buckets`` is fixed by
+    the first addition, and defaults to its number of partitions; name more for an archive that will grow.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self._spark, self._folder = spark, Folder(spark, path)
+        self._wanted_buckets = buckets
 
     def add_records(self, records: DataFrame) -> None:
         """Add rows of ``head`` and ``payload``. Equal records are kept once, and a null payload is an empty one."""
@@ -66,26 +77,56 @@ class ContentArchive:
 
     def records(self) -> DataFrame:
         """Every record's ``head`` and ``payload`` as they were added. A lost or changed payload fails the job."""
-        heads, address = self._read("heads"), F.col("address")
+        if not self._folder.has("heads"):
+            return small_table(self._spark, [], RECORD_SCHEMA)
+        heads, payloads, address = self._heads().dropna(subset="address"), self._payloads(), F.col("address")
+        popular = stored(heads.groupBy("address").count().where(F.col("count") > POPULAR_FROM), "popular-addresses")
+        if popular.isEmpty():
+            filled = heads.join(payloads, "address", "left")
+        else:
+            shared = stored(popular.select("address").join(payloads, "address", "left"), "popular-payloads")
+            filled = heads.join(popular, "address", "anti").join(payloads, "address", "left")
+            filled = filled.unionByName(heads.join(shared, "address"))
         fault = F.raise_error(F.concat(F.lit("the archived payload is missing or changed: "), F.hex(address)))
         verified = F.when(_address() == address, F.col("payload")).otherwise(fault)
-        filled = heads.where(address.isNotNull()).join(self._read("payloads"), "address", "left")
-        empty = heads.where(address.isNull()).select("head", F.lit(b"").alias("payload"))
+        empty = self._heads().where(address.isNull()).select("head", F.lit(b"").alias("payload"))
         return filled.select("head", verified.alias("payload")).unionByName(empty)
 
     def _add(self, heads: DataFrame, payloads: DataFrame) -> None:
-        self._append("payloads", payloads.select("address", "payload").where(F.length("payload") > 0), "address")
-        self._append("heads", heads.select("head", "address"), "head")
-
-    def _append(self, name: str, rows: DataFrame, key: str) -> None:
-        new = rows.dropDuplicates([key]).join(self._read(name).select(key), key, "anti")
+        if not self._folder.has(_BUCKET_COUNT):
+            Folder(self._spark, f"{self._folder.path}/payloads").create()
+            self._folder.add_text(_BUCKET_COUNT, str(self._wanted_buckets or max(partition_count(payloads), 1)))
+        payloads = payloads.where(F.length("payload") > 0).select("address", "payload").dropDuplicates(["address"])
+        # With as many partitions as buckets, the shuffle that removes copies also deals the payloads to their files.
+        layout = {"spark.sql.shuffle.partitions": self._folder.read_text(_BUCKET_COUNT)}
+        with releasing_shuffles(self._spark, layout), self._payload_table() as name:
+            payloads.join(self._payloads(), "address", "anti").write.insertInto(name)
+        heads = heads.select("head", "address").distinct().join(self._heads(), "head", "anti")
         with releasing_shuffles(self._spark):
-            new.write.parquet(f"{self._folder.path}/{name}", mode="append", compression="zstd")
-
-    def _read(self, name: str) -> DataFrame:
-        if not self._folder.has(name):
-            return small_table(self._spark, [], _SCHEMAS[name])
-        return self._spark.read.schema(_SCHEMAS[name]).parquet(f"{self._folder.path}/{name}")
+            heads.write.parquet(f"{self._folder.path}/heads", mode="append", compression="zstd")
+
+    def _heads(self) -> DataFrame:
+        if not self._folder.has("heads"):
+            return small_table(self._spark, [], _HEAD_SCHEMA)
+        return self._spark.read.schema(_HEAD_SCHEMA).parquet(f"{self._folder.path}/heads")
+
+    def _payloads(self) -> DataFrame:
+        with self._payload_table() as name:
+            return self._spark.table(name)
+
+    @contextmanager
+    def _payload_table(self) -> Iterator[str]:
+        """Spark knows buckets only from its catalog, so the folder is briefly entered there as an external table."""
+        name, buckets = f"payloads_{uuid.uuid4().hex}", int(self._folder.read_text(_BUCKET_COUNT))
+        self._spark.sql(
+            f"""CREATE TABLE {name} ({_PAYLOAD_SCHEMA}) USING parquet OPTIONS (compression 'zstd')
+                CLUSTERED BY (address) INTO {buckets} BUCKETS LOCATION {{folder}}""",
+            folder=f"{self._folder.qualified_path()}/payloads",
+        )
+        try:
+            yield name
+        finally:
+            self._spark.sql(f"DROP TABLE {name}")
 
 
 def page_index(records: DataFrame) -> DataFrame:

@@ -75,6 +75,19 @@ def test_large_copies_revisit_the_page_with_the_largest_id(spark, tmp_path):
     assert uris == {"http://a.example/", "http://a.example/%20%0D%0AWARC-Type:%20x", "about:blank", "u"}
 
 
+def test_stored_payloads_are_not_shuffled_and_popular_ones_are_joined_apart(spark, tmp_path, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [(b"head %03d" % n, b"popular" if n % 3 == 0 else b"payload %d" % n) for n in range(90)]
+    archive = ContentArchive(spark, str(tmp_path / "it's an archive"), buckets=5)
+    for some in (rows[:50], rows[40:]):
+        archive.add_records(small_table(spark, some, RECORD_SCHEMA))
+    assert archive.records()._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert tuples(archive.records()) == rows
+    monkeypatch.setattr("outskirts.llm.archive.POPULAR_FROM", 10)
+    assert tuples(archive.records()) == rows
+    assert not spark.catalog.listTables()
+
+
 def test_a_changed_payload_is_noticed(spark, tmp_path):
     archive = ContentArchive(spark, str(tmp_path))
     archive.add_records(small_table(spark, [(b"head", b"payload"), (None, b"x"), (b"bare", None)], RECORD_SCHEMA))
