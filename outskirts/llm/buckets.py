@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from outskirts.llm.batches import Batches, run_bounds, whole_groups
 from outskirts.llm.components import LINK_SCHEMA, Forest, connected_components
+from outskirts.llm.prefix_filter import Tokens, prefix_keys
 from outskirts.llm.work import stored
 
 # Takes the payloads of a batch and where each tile starts in it, and joins the matching rows of each tile.
@@ -19,14 +20,22 @@ type Matcher = Callable[[pa.Array, np.ndarray, Forest], None]
 
 
 class BlockLimit(NamedTuple):
-    """How much of a bucket is compared at once. A tile, the unit of work, holds one block or two."""
+    """How much of a bucket is compared at once. A tile, the unit of work, holds one block or two.
+
+    Beyond ``crowd`` blocks of unconnected items, sorting them into finer buckets is cheaper than tiling them.
+    """
 
     rows: int = 512
     size: int = 1 << 22
+    crowd: int = 16
 
 
 def link_buckets(
-    postings: DataFrame, payloads_of: Callable[[DataFrame], DataFrame], match: Matcher, limit: BlockLimit
+    postings: DataFrame,
+    payloads_of: Callable[[DataFrame], DataFrame],
+    match: Matcher,
+    tokens_of: Tokens,
+    limit: BlockLimit,
 ) -> DataFrame:
     """The connected components of all matching items that share a bucket.
 
@@ -34,19 +43,12 @@ def link_buckets(
     and whether it is ``indexed`` there or only probes. ``payloads_of`` adds the ``payload`` to a table of ids, and
     is asked only for items that have a candidate.
 
-    Buckets with the same smallest id are merged into a group, so that items which share many buckets meet about
-    once. A group too large for a block is dealt into blocks in two different ways. That connects a flood of near
-    copies in linear work; only the items left outside it are then compared with every block of their group.
+    A group of buckets that is too large for a block is dealt into blocks in two different ways. That connects a
+    flood of near copies in linear work. Only the items left outside it are then compared with every block of
+    their group or, if they are a crowd, of the finer buckets of an exact prefix filter.
     """
-    groups = stored(
-        postings.groupBy("key")
-        .agg(F.min("id").alias("group"), F.count("*").alias("n"), F.max("indexed").alias("indexed"))
-        .where((F.col("n") > 1) & F.col("indexed"))
-        .select("key", "group"),
-        "shared-buckets",
-    )
-    weight = F.least(F.greatest("size", F.lit(limit.size // limit.rows)), F.lit(limit.size)).alias("weight")
-    members = stored(postings.join(groups, "key").select("group", "id", weight).distinct(), "bucket-members")
+    weight = F.least(F.greatest("size", F.lit(limit.size // limit.rows)), F.lit(limit.size))
+    members = _grouped(postings.withColumn("weight", weight), (F.count("*") > 1) & F.max("indexed"), "id", "weight")
     payloads = stored(payloads_of(members.select("id").distinct()), "payloads")
     sizes = members.groupBy("group").agg(F.ceil(F.sum("weight") / limit.size).alias("blocks"))
     large = stored(sizes.where("blocks > 1"), "large-groups")
@@ -57,34 +59,55 @@ def link_buckets(
     components = connected_components(_compare(tiles, payloads, match))
     if large.isEmpty():
         return components
-    tiles = _remaining_tiles(members.join(large, "group", "semi"), components, limit)
+
+    members = members.join(large, "group", "semi").join(components, "id", "left")
+    members = stored(members.withColumn("component", F.coalesce("component", "id")), "labelled-members")
+    layout, crowded = _layout(members, limit), F.col("outer_blocks") > limit.crowd
+    tiles = _remaining_tiles(members, layout.where(~crowded))
+    if not layout.where(crowded).isEmpty():
+        keys = prefix_keys(members.join(layout.where(crowded), "group"), payloads, tokens_of)
+        members = _grouped(keys, F.min("component") < F.max("component"), "id", "weight", "component")
+        tiles = tiles.union(_remaining_tiles(members, _layout(members, limit)))
     return connected_components(components.unionByName(_compare(tiles, payloads, match)))
 
 
-def _remaining_tiles(members: DataFrame, components: DataFrame, limit: BlockLimit) -> DataFrame:
-    """Tiles that bring together every two members of a group, unless both are in its largest component."""
-    labelled = members.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    labelled = stored(labelled, "labelled-members")
-    layout = stored(
-        labelled.groupBy("group", "component")
-        .agg(F.sum("weight").alias("weight"))
+def _grouped(postings: DataFrame, worthwhile: Column, *columns: str) -> DataFrame:
+    """The members of the ``worthwhile`` buckets, each with its ``group``.
+
+    Buckets with the same smallest id form one group, so that items which share many buckets meet about once.
+    """
+    buckets = postings.groupBy("key").agg(F.min("id").alias("group"), worthwhile.alias("worthwhile"))
+    groups = stored(buckets.where("worthwhile").select("key", "group"), "shared-buckets")
+    return stored(postings.select("key", *columns).join(groups, "key").drop("key").distinct(), "bucket-members")
+
+
+def _layout(members: DataFrame, limit: BlockLimit) -> DataFrame:
+    """For each group that is not all connected: its ``largest`` component, and the blocks in and outside that."""
+    layout = (
+        members.groupBy("group", "component")
+        .agg(F.sum("weight").alias("weight"), F.count("*").alias("n_members"))
         .groupBy("group")
         .agg(
+            F.sum("n_members").alias("n_members"),
             F.max_by("component", "weight").alias("largest"),
             F.ceil(F.max("weight") / limit.size).alias("inner_blocks"),
             F.ceil((F.sum("weight") - F.max("weight")) / limit.size).alias("outer_blocks"),
         )
-        .where("outer_blocks > 0"),
-        "group-layout",
     )
+    return stored(layout.where("outer_blocks > 0"), "group-layout")
+
+
+def _remaining_tiles(members: DataFrame, layout: DataFrame) -> DataFrame:
+    """Tiles that bring together every two members of a group, unless both are in its largest component."""
     inside, outer_blocks = F.col("component") == F.col("largest"), F.col("outer_blocks")
     block = F.when(inside, outer_blocks + _block("inner_blocks", 0)).otherwise(_block("outer_blocks", 0))
     partners = F.when(inside, outer_blocks).otherwise(outer_blocks + F.col("inner_blocks"))
+    tile = F.xxhash64("group", F.least("block", "partner"), F.greatest("block", "partner"))
     return (
-        labelled.join(layout, "group")
+        members.join(layout, "group")
         .select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"))
         .where("block != partner")
-        .withColumn("tile", F.xxhash64("group", F.least("block", "partner"), F.greatest("block", "partner")))
+        .select("id", "component", tile.alias("tile"))
     )
 
 

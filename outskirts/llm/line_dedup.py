@@ -27,6 +27,7 @@ from outskirts.llm.work import stored
 
 _PADDING = " \t\r"
 _HISTOGRAM_BINS = 64
+_GRAM_LENGTH = 8
 _REMEMBERED_LENGTHS = 4096
 _LINE_SCHEMA = "doc_id long, line_no long, size long, digest binary, keys array<long>"
 
@@ -97,7 +98,7 @@ def duplicate_lines(docs: DataFrame, rule: LineRule = LineRule(), limit: BlockLi
 
     postings = distinct.select("id", "size", F.posexplode("keys").alias("position", "key"))
     postings = postings.withColumn("indexed", F.col("position") <= rule.max_edits)
-    components = link_buckets(postings, text_of, partial(_match_lines, rule.max_edits), limit)
+    components = link_buckets(postings, text_of, partial(_match_lines, rule.max_edits), partial(_grams, rule), limit)
     return (
         lines.join(_first_of_groups(distinct, components), "digest")
         .where(place != F.col("first"))
@@ -162,6 +163,13 @@ def _index_lines(rule: LineRule, batches: Batches) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([*map(list, zip(*rows)), key_lists], ["doc_id", "line_no", "size", "digest", "keys"])
 
 
+def _grams(rule: LineRule, line: str) -> tuple[np.ndarray, int]:
+    """Hashes of the line's substrings of a fixed length, of which one edit destroys no more than that length."""
+    length = min(_GRAM_LENGTH, rule.min_length // (rule.max_edits + 1))
+    grams = {xxhash.xxh3_64_intdigest(line[at : at + length].encode()) for at in range(len(line) - length + 1)}
+    return np.fromiter(grams, np.uint64).view(np.int64), length * rule.max_edits
+
+
 def _match_lines(edits: int, payloads: pa.Array, tiles: np.ndarray, forest: Forest) -> None:
     """Compare each line with the next longer ones of its tile. Counts of characters rule most pairs out cheaply."""
     lines, tile = payloads.to_pylist(), owners_of(tiles)

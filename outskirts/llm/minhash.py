@@ -85,7 +85,8 @@ def near_duplicates(
         return candidates.mapInArrow(partial(_spell_out, similarity), "id long, payload binary")
 
     postings = sets.select(F.explode("bands").alias("key"), "id", "size", F.lit(True).alias("indexed"))
-    components = link_buckets(postings, shingles_of, partial(_match_sets, similarity.percent), limit)
+    match, tokens_of = partial(_match_sets, similarity.percent), partial(_tokens, similarity.percent)
+    components = link_buckets(postings, shingles_of, match, tokens_of, limit)
     grouped = stored(
         sets.join(components, "id", "left")
         .where((F.col("copies") > 1) | F.col("component").isNotNull())
@@ -152,6 +153,11 @@ def _spell_out(similarity: Similarity, batches: Batches) -> Iterator[pa.RecordBa
         yield pa.record_batch({"id": batch["id"], "payload": payloads})
 
 
+def _tokens(percent: int, payload: bytes) -> tuple[np.ndarray, int]:
+    shingles = np.frombuffer(payload, np.int64)
+    return shingles, len(shingles) * (100 - percent) // 100
+
+
 def _match_sets(percent: int, payloads: pa.Array, tiles: np.ndarray, forest: Forest) -> None:
     hashes, offsets = from_binary(payloads, np.uint64)
     for first, last in pairwise(tiles):

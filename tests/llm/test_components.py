@@ -48,23 +48,26 @@ def test_components_of_a_long_path_and_a_star(spark, max_links_per_task):
     assert sorted(found) == sorted((node, root) for node, root in expected.items() if node != root)
 
 
-@pytest.mark.parametrize("strangers", [0, 30])
-def test_a_hot_bucket_is_compared_in_bounded_tiles_and_loses_no_link(spark, strangers):
-    """Items match if their numbers differ by one at most. A flood of equal ones costs linear work."""
-    numbers = [0] * 300 + Random(2).sample(range(10, 70), strangers)
-    items = small_table(spark, enumerate(numbers), "id long, payload long")
-    compared = spark.sparkContext.accumulator(0)
+@pytest.mark.parametrize(("strangers", "most_seats_each"), [(0, 2), (30, 6), (1500, 4)])
+def test_a_hot_bucket_is_compared_in_bounded_tiles_and_loses_no_link(spark, strangers, most_seats_each):
+    """Items match if their numbers differ by one at most. Neither a flood nor a crowd of strangers is quadratic."""
+    numbers = [0] * 300 + Random(2).sample(range(10, 10 + 2 * strangers), strangers)
+    items = small_table(spark, enumerate(map(str, numbers)), "id long, payload string")
+    seats = spark.sparkContext.accumulator(0)
 
     def match(payloads, tiles, forest):
         for first, last in pairwise(tiles):
-            own = payloads.to_numpy()[first:last]
+            own = payloads[first:last].cast(pa.int64()).to_numpy()
             assert len(own) < 100
-            compared.add(len(own))
+            seats.add(len(own))
             forest.join(*(first + side for side in np.nonzero(abs(own[:, None] - own) <= 1)))
 
+    def tokens_of(payload):
+        return np.array([-3, -2, -1, int(payload), int(payload) + 1]), 1
+
     postings = items.selectExpr("7L AS key", "id", "1 AS size", "true AS indexed")
-    found = link_buckets(postings, lambda ids: ids.join(items, "id"), match, BlockLimit(rows=25))
+    found = link_buckets(postings, lambda ids: ids.join(items, "id"), match, tokens_of, BlockLimit(rows=25))
     pairs = [(a, b) for a, b in combinations(range(len(numbers)), 2) if abs(numbers[a] - numbers[b]) <= 1]
     expected = smallest_reachable(range(len(numbers)), pairs)
     assert dict(found.collect()) == {node: root for node, root in expected.items() if node != root}
-    assert strangers or compared.value == 2 * len(numbers)
+    assert seats.value <= most_seats_each * len(numbers)

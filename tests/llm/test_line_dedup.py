@@ -61,7 +61,7 @@ def test_the_banded_distance_of_long_lines():
         assert within_edits(line, other, 3) == (edit_distance(line, other) <= 3)
 
 
-@pytest.mark.parametrize(("rule", "limit"), [(LineRule(), BlockLimit()), (LineRule(2, 16), BlockLimit(rows=8))])
+@pytest.mark.parametrize(("rule", "limit"), [(LineRule(), BlockLimit()), (LineRule(2, 16), BlockLimit(8, crowd=2))])
 def test_duplicates_equal_those_of_comparing_all_lines(spark, rule, limit):
     random, lines = Random(2), []
     for length in [*range(12, 140), *range(12, 140), 255, 256, 257, 40_000]:

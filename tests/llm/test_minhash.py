@@ -37,7 +37,7 @@ def numbered(start, stop):
     return " ".join(f"w{number}" for number in range(start, stop))
 
 
-@pytest.mark.parametrize(("size", "percent", "limit"), [(3, 85, BlockLimit()), (5, 80, BlockLimit(rows=8))])
+@pytest.mark.parametrize(("size", "percent", "limit"), [(3, 85, BlockLimit()), (5, 80, BlockLimit(rows=8, crowd=2))])
 def test_groups_equal_those_of_comparing_all_pairs(spark, size, percent, limit):
     random = Random(1)
     popular, long = prose(random, 200), prose(random, 30_000)
@@ -51,7 +51,8 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, size, percent, limit):
     assert tuples(found) == brute_force(rows, size, percent)
 
 
-def test_a_pair_right_at_the_threshold_is_linked_and_one_row_of_each_group_stays(spark):
+def test_a_pair_right_at_the_threshold_is_linked_and_one_row_of_each_group_stays(spark, monkeypatch):
+    monkeypatch.setattr("outskirts.llm.work.MAX_BROADCAST_IDS", 0)
     rows = [(1, numbered(0, 104)), (2, numbered(0, 84)), (3, numbered(200, 304)), (4, numbered(200, 283)), (5, None)]
     docs = documents(spark, [*rows, rows[0], (None, "text")])
     kept = drop_near_duplicates(docs)
