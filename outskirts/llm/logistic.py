@@ -10,6 +10,7 @@ _PENALTY = 3.0
 _CALIBRATION_PENALTY = 0.1
 _MIN_SPREAD = 0.02
 _MAX_STEPS = 30
+_ROWS_AT_ONCE = 1024
 
 
 class LinearScore(NamedTuple):
@@ -36,13 +37,16 @@ def fit_calibrated(rows: np.ndarray, labels: np.ndarray, n_true: int) -> LinearS
     Calibration needs scores of rows that the fit has not seen. One Newton step away from the fit gives each row
     the score that it would have had if it had been left out, so no labels have to be set aside.
     """
-    mean, spread = rows.mean(axis=0, dtype=float), np.maximum(rows.std(axis=0, dtype=float), _MIN_SPREAD)
-    design = np.column_stack([(rows - mean) / spread, np.ones(len(rows))])
+    design = np.ones((len(rows), rows.shape[1] + 1))
+    features, mean = design[:, :-1], rows.mean(axis=0, dtype=float)
+    np.subtract(rows, mean, out=features)
+    spread = np.maximum(np.sqrt(np.einsum("ij,ij->j", features, features) / len(rows)), _MIN_SPREAD)
+    features /= spread
     weights, covariance = _newton(design, labels, _PENALTY)
 
     design, labels = design[:n_true], labels[:n_true]
     fitted = probability(design @ weights)
-    leverage = ((design @ covariance) * design).sum(axis=1)
+    leverage = np.concatenate([((part @ covariance) * part).sum(axis=1) for part in _parts(design)])
     unseen = design @ weights + leverage * (fitted - labels) / (1 - leverage * fitted * (1 - fitted))
     positives, negatives = labels.sum(), n_true - labels.sum()
     targets = np.where(labels == 1, (positives + 1) / (positives + 2), 1 / (negatives + 2))
@@ -55,7 +59,7 @@ def fit_calibrated(rows: np.ndarray, labels: np.ndarray, n_true: int) -> LinearS
 
 
 def _newton(design: np.ndarray, targets: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
-    """The weights of least penalised log loss, and the inverse curvature there. The last column is the intercept."""
+    """The weights of least penalised log loss and the inverse curvature there. The last column is the intercept."""
     penalties = np.append(np.full(design.shape[1] - 1, penalty), 1e-3)
 
     def loss(weights: np.ndarray) -> float:
@@ -65,9 +69,9 @@ def _newton(design: np.ndarray, targets: np.ndarray, penalty: float) -> tuple[np
     weights = np.zeros(design.shape[1])
     for _ in range(_MAX_STEPS):
         fitted = probability(design @ weights)
-        weighted = design * np.sqrt(fitted * (1 - fitted))[:, None]
+        weighted = map(np.multiply, _parts(design), _parts(np.sqrt(fitted * (1 - fitted))[:, None]))
         # Not ``solve``: the threaded LU of OpenBLAS can deadlock in a process that has forked, as Spark's client has.
-        covariance = np.linalg.pinv(weighted.T @ weighted + np.diag(penalties), hermitian=True)
+        covariance = np.linalg.pinv(sum(part.T @ part for part in weighted) + np.diag(penalties), hermitian=True)
         step = covariance @ (design.T @ (fitted - targets) + penalties * weights)
         before = loss(weights)
         while loss(weights - step) > before:
@@ -76,3 +80,7 @@ def _newton(design: np.ndarray, targets: np.ndarray, penalty: float) -> tuple[np
         if np.abs(step).max() < 1e-3:
             break
     return weights, covariance
+
+
+def _parts(matrix: np.ndarray) -> list[np.ndarray]:
+    return np.split(matrix, range(_ROWS_AT_ONCE, len(matrix), _ROWS_AT_ONCE))

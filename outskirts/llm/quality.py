@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -107,20 +108,29 @@ def co_train(
     views = describe(docs, marker_words(sample, names), settings.categories).dropDuplicates(["doc_id"])
     described = stored(views.join(labels, "doc_id", "left"), "document-views")
     usable = described.where("has_words")
-    examples = usable.join(F.broadcast(sample.select("doc_id")), "doc_id", "semi").toArrow().sort_by("doc_id")
+    sampled = usable.join(F.broadcast(sample.select("doc_id")), "doc_id", "semi")
+    rows, truths = _collect_examples(sampled, names)
     models = {}
-    for name in names:
-        unlabelled = usable.where(F.col(name).isNull()).select("doc_id", *VIEWS)
-        models[name] = _exchange_labels(examples.filter(examples[name].is_valid()), name, unlabelled, settings)
+    for name, truth in truths.items():
+        known, unlabelled = ~np.isnan(truth), usable.where(F.col(name).isNull()).select("doc_id", *VIEWS)
+        models[name] = _exchange_labels({view: rows[view][known] for view in VIEWS}, truth[known], unlabelled, settings)
     return described.drop(*names), models
 
 
-def _exchange_labels(examples: pa.Table, name: str, unlabelled: DataFrame, settings: CoTraining) -> TwoViews:
-    truth = examples[name].to_numpy()
+def _collect_examples(sampled: DataFrame, names: Sequence[str]) -> tuple[dict[str, np.ndarray], dict[str, np.ndarray]]:
+    """A matrix per view and the values of each label, NaN where unknown, in the order of the ids."""
+    examples = sampled.toArrow()
+    order = np.argsort(examples["doc_id"].to_numpy())
+    rows = {view: np.vstack([*map(view_matrix, filter(len, examples[view].chunks))] or [[]])[order] for view in VIEWS}
+    return rows, {name: examples[name].to_numpy().astype(float)[order] for name in names}
+
+
+def _exchange_labels(
+    rows: dict[str, np.ndarray], truth: np.ndarray, unlabelled: DataFrame, settings: CoTraining
+) -> TwoViews:
     prior = prior_log_odds(truth)
     if len(set(truth)) < 2:
         return TwoViews({}, prior, {})
-    rows = {view: view_matrix(examples[view].combine_chunks()) for view in VIEWS}
     labels = dict.fromkeys(VIEWS, truth)
     taught = dict.fromkeys(VIEWS, np.zeros(0, np.int64))
     scores = {view: fit_calibrated(rows[view], truth, len(truth)) for view in VIEWS}
@@ -159,9 +169,14 @@ def _most_confident(
                         {"doc_id": ids[best], **about, "margin": margin[best], "view": batch[pupil].take(best)}
                     )
 
-    nominees, rank = unlabelled.mapInArrow(nominate, _LESSON_SCHEMA), F.col("rank")
     # A salted ranking first keeps the nominees of all tasks from meeting in one.
-    for salt in ([F.pmod(F.xxhash64("doc_id"), _RANKING_SALTS)], []):
-        order = Window.partitionBy("pupil", "label", *salt).orderBy(F.desc("margin"), "doc_id")
-        nominees = nominees.withColumn("rank", F.row_number().over(order)).where(rank <= max(quotas))
-    return nominees.where(rank <= F.lit(list(quotas))[F.col("label")]).toArrow().sort_by("doc_id")
+    salt, order = F.pmod(F.xxhash64("doc_id"), _RANKING_SALTS), (F.desc("margin"), "doc_id")
+    rank = F.row_number().over(Window.partitionBy("pupil", "label", salt).orderBy(*order))
+    nominees = unlabelled.mapInArrow(nominate, _LESSON_SCHEMA).withColumn("rank", rank)
+    shortlist = stored(nominees.where(F.col("rank") <= max(quotas)), "lessons")
+    best = [
+        shortlist.where((F.col("pupil") == pupil) & (F.col("label") == label)).orderBy(*order).limit(quota)
+        for pupil in VIEWS
+        for label, quota in enumerate(quotas)
+    ]
+    return reduce(DataFrame.union, best).toArrow().sort_by("doc_id")
