@@ -24,9 +24,11 @@ _SIZE_CLASSES = 24
 # A word must be this unevenly spread over the labels, by chi-square, to be more than chance among a million words.
 _MIN_CHI_SQUARE = 25
 _MIN_MARKER_DOCS = 4
+# A marker counts nearly in full once it makes up this share of the words, so one slip in a long text counts little.
+_TELLING_SHARE = 1 / 1000
 
 
-def marker_words(labelled: DataFrame, labels: Sequence[str], per_label: int = 64) -> list[str]:
+def marker_words(labelled: DataFrame, labels: Sequence[str], per_label: int = 128) -> list[str]:
     """The words of ``text`` whose presence says most about each of the 0/1 columns ``labels``."""
 
     def list_words(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -101,10 +103,10 @@ def _text_view(texts: pa.Array, markers: Sequence[str]) -> tuple[np.ndarray, np.
         np.bincount(owners[follows[first == second]], minlength=rows),
         np.bincount(holders, counts * pc.utf8_length(words.vocabulary).to_numpy().clip(max=30)[codes], rows),
         commonest,
-        marker_counts,
     ]
-    word_shares = np.column_stack(word_counts) / np.maximum(n_words, 1)[:, None]
-    return np.column_stack([np.sqrt(_character_shares(texts)), np.sqrt(word_shares), marker_counts > 0]), n_words
+    per_word = 1 / np.maximum(n_words, 1)[:, None]
+    shares = np.column_stack([_character_shares(texts), np.column_stack(word_counts) * per_word])
+    return np.column_stack([np.sqrt(shares), np.tanh(marker_counts * per_word / _TELLING_SHARE)]), n_words
 
 
 def _character_shares(texts: pa.Array) -> np.ndarray:
