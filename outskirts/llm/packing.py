@@ -67,7 +67,7 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacit
         raise ConfigurationError("a sequence must hold at least one token")
 
     def pack(batches: Batches) -> Iterator[pa.RecordBatch]:
-        encoder, packer = vocabulary.encoder.value, SumOfSquaresPacker(capacity)
+        encoder, packer = vocabulary.encoder(), SumOfSquaresPacker(capacity)
         for batch in text_slices(batches, size=ENCODER_SLICE_BYTES):
             ids, bounds = encoder.encode(batch["text"])
             ids, doc_tokens = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False), np.diff(bounds) + 1

@@ -34,7 +34,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-        encoder = vocabulary.encoder.value
+        encoder = vocabulary.encoder()
         for batch in text_slices(batches, size=ENCODER_SLICE_BYTES):
             n_tokens = pa.array(np.diff(encoder.encode(batch["text"])[1]))
             versions = pa.repeat(vocabulary.version, len(batch))
@@ -117,7 +117,9 @@ def _deltas(history: DataFrame, counts: DataFrame, deletes: DataFrame) -> DataFr
     )
     changes = stored(changes, "count-changes")
     replaced = F.col("deleted") | F.array_contains("new.tokenizer_version", F.col("tokenizer_version"))
-    taken_back = history.join(changes, "doc_id").where(replaced)
+    # The range reaches the Parquet statistics, so a batch of fresh, higher ids reads no rows of the history.
+    low, high = changes.agg(F.min("doc_id"), F.max("doc_id")).first()
+    taken_back = history.where(F.col("doc_id").between(low, high)).join(changes, "doc_id").where(replaced)
     taken_back = taken_back.select("doc_id", *GROUP, *((-F.col(name)).alias(name) for name in ("n_docs", "n_tokens")))
     added = changes.select("doc_id", F.inline("new"), F.lit(1).cast("long").alias("n_docs"))
     return _net(taken_back.unionByName(added), "doc_id", *GROUP)

@@ -6,7 +6,7 @@ import hashlib
 import os
 from itertools import batched, chain
 from pathlib import Path
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,14 @@ class Vocabulary(NamedTuple):
     """A tokenizer as tasks receive it. ``version`` changes whenever the content of its file does."""
 
     version: str
-    encoder: Broadcast[Encoder]
+    shipped: Broadcast[dict[str, Any]]
+
+    def encoder(self) -> Encoder:
+        """This process's encoder. A Python worker keeps a broadcast value from task to task, and so its words."""
+        held = self.shipped.value
+        if "encoder" not in held:
+            held["encoder"] = Encoder(held["definition"])
+        return held["encoder"]
 
 
 def load_vocabulary(spark: SparkSession, name: str, folder: str | None = None) -> Vocabulary:
@@ -46,38 +53,32 @@ def load_vocabulary(spark: SparkSession, name: str, folder: str | None = None) -
         raise ConfigurationError(f"{path} is larger than {MAX_VOCABULARY_BYTES} bytes")
     content = path.read_bytes()
     version = f"{path.stem}@{hashlib.sha256(content).hexdigest()[:12]}"
-    return Vocabulary(version, spark.sparkContext.broadcast(Encoder(content.decode())))
+    return Vocabulary(version, spark.sparkContext.broadcast({"definition": content.decode()}))
 
 
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
     Most tokenizers never let a token reach past the end of a word. Each distinct word is then encoded once and
-    looked up afterwards. A Python worker keeps a broadcast value from task to task, and with it these words.
-    A tokenizer that encodes a probe text differently that way gets whole texts.
+    looked up afterwards. A tokenizer that encodes a probe text differently that way gets whole texts.
     """
 
     def __init__(self, definition: str, max_words: int = MAX_REMEMBERED_WORDS):
-        self.definition, self._max_words = definition, max_words
-        self.by_words: bool | None = None
+        self._max_words = max_words
         self._words = pa.array([], pa.binary())
-        self._word_ids = pa.array([], pa.large_list(pa.uint32()))
+        self._word_ids = pa.array([], pa.list_(pa.uint32()))
+        self._tokenizer = _untruncated(definition)
+        expected = self._ids([_PROBE])[0]
+        self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
+        self.by_words = np.array_equal(self._encode_by_words(pa.array([_PROBE]))[0], expected)
+        if not self.by_words:
+            self._tokenizer = _untruncated(definition)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and where those of each text start. A null text has none."""
-        if self.by_words is None:
-            self._load()
         texts = texts.fill_null("")
         return self._encode_by_words(texts) if self.by_words else self._ids(texts.to_pylist())
 
-    def _load(self) -> None:
-        self._tokenizer = _untruncated(self.definition)
-        expected = self._ids([_PROBE])[0]
-        self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
-        self.by_words = np.array_equal(self._encode_by_words(pa.array([_PROBE]))[0], expected)
-        if not self.by_words:
-            self._tokenizer = _untruncated(self.definition)
-
     def _encode_by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_starts = from_binary(texts, np.uint8)
         word_starts = _word_starts(data, text_starts)
@@ -104,7 +105,7 @@ class Encoder:
         groups = batched(words.cast(pa.string()).to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
         ids, _ = self._ids([_SEPARATOR.join(group) + _SEPARATOR for group in groups])
         ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_SEPARATOR))
-        return pa.LargeListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+        return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
 
     def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         lists = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]

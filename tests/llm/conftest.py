@@ -13,5 +13,5 @@ def vocabulary(spark):
 @pytest.fixture(scope="session")
 def plain_ids(vocabulary):
     """Encodes a whole text with the tokenizer itself."""
-    tokenizer = Tokenizer.from_str(vocabulary.encoder.value.definition)
+    tokenizer = Tokenizer.from_str(vocabulary.shipped.value["definition"])
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids

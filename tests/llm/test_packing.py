@@ -1,3 +1,4 @@
+import pickle
 import zlib
 from collections import Counter, defaultdict
 from random import Random
@@ -36,7 +37,7 @@ def fills(pieces, capacity):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_remembered_words_give_the_ids_of_whole_texts(spark, name):
-    random, definition = Random(1), load_vocabulary(spark, name).encoder.value.definition
+    random, definition = Random(1), load_vocabulary(spark, name).shipped.value["definition"]
     encoder, tokenizer = Encoder(definition, max_words=500), Tokenizer.from_str(definition)
     assert_encodes_alike(encoder, tokenizer, [None, ""])
     assert encoder.by_words
@@ -46,13 +47,17 @@ def test_remembered_words_give_the_ids_of_whole_texts(spark, name):
 
 
 def test_a_tokenizer_that_looks_beyond_words_gets_whole_texts(vocabulary):
-    tokenizer = Tokenizer.from_str(vocabulary.encoder.value.definition)
+    tokenizer = Tokenizer.from_str(vocabulary.shipped.value["definition"])
     tokenizer.normalizer = normalizers.Prepend("#")
     encoder = Encoder(tokenizer.to_str())
     assert_encodes_alike(encoder, tokenizer, ["two words~\v", None])
     assert not encoder.by_words
 
 
+def test_executors_can_unpack_a_vocabulary_without_this_package(spark):
+    assert b"outskirts.llm" not in pickle.dumps(load_vocabulary(spark, "word_bpe_49k.json").shipped.value)
+
+
 def test_a_vocabulary_needs_a_folder(spark, monkeypatch):
     monkeypatch.delenv("TOKENIZER_DIR")
     with pytest.raises(ConfigurationError, match="TOKENIZER_DIR"):
