@@ -21,7 +21,7 @@ from outskirts.errors import ConfigurationError, InvalidInputError
 from outskirts.functions.geometry import Points, VectorSums
 from outskirts.model import DEFAULT_TECHNIQUE, ClusterModel, Encoding
 from outskirts.operators.blocks import Blocks, Pieces
-from outskirts.operators.passes import assignments, cluster_totals
+from outskirts.operators.passes import MAX_COLLECTED_PARTIALS, assignments, cluster_totals
 
 DEFAULT_SEED = 1
 # The summary is reduced through a matrix of about 4k by 4k distances; this keeps it near 128 MB.
@@ -115,10 +115,10 @@ def _draw(data: Blocks, models: Mapping[str, ClusterModel], requests: Mapping[st
                 yield pa.RecordBatch.from_pydict({**about, "priority": priorities, "vector": list(vectors)})
 
     nominees = data.map(nominate, "name string, wanted long, priority double, vector array<double>")
-    if data.partitions > _TASKS_PER_RANKING:
+    if data.partitions * sum(wanted[name] * models[name].encoding.slots for name in models) > MAX_COLLECTED_PARTIALS:
         # Too many to collect. Copies are merged, and rankings within salts and then overall thin the rest out.
         nominees = nominees.dropDuplicates(["name", "priority"])
-        for salts in (data.partitions // _TASKS_PER_RANKING, 1):
+        for salts in (data.partitions // _TASKS_PER_RANKING + 1, 1):
             order = Window.partitionBy("name", F.pmod(F.hash("priority"), salts)).orderBy(F.desc("priority"))
             nominees = nominees.withColumn("place", F.row_number().over(order)).where("place <= wanted")
     return _highest(nominees.toArrow())

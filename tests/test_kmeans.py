@@ -73,7 +73,7 @@ def test_the_seed_decides_the_model_and_the_layout_of_the_rows_does_not(spark, l
         return fit.model.centers, tuples(anomalies(inputs.test, fit.detector), "conn_id")
 
     inputs = Inputs(spark, larger_dir)
-    monkeypatch.setattr(seeding, "_TASKS_PER_RANKING", 16)
+    monkeypatch.setattr(seeding, "MAX_COLLECTED_PARTIALS", 200_000)
     centers, alarms = outcome(1, 10_000)
     for layout in ((7, 300), (64, 10_000)):
         other_centers, other_alarms = outcome(*layout)
@@ -82,6 +82,13 @@ def test_the_seed_decides_the_model_and_the_layout_of_the_rows_does_not(spark, l
     assert not np.allclose(outcome(1, 10_000, seed=2)[0], centers)
 
 
+def test_repeats_weigh_in_the_start(spark):
+    """Two floods lie close together, and only their weight makes them worth a center each."""
+    with cached_blocks(points(spark, "if(id < 6, 1000 + 50 * id, id % 2 * 10)", count=30_000), SPEC) as data:
+        (start,) = seeding.starting_models(data, [FitRequest("start", PLAIN, 3)])
+    assert sorted(start.centers[:, 0]) == pytest.approx([0, 10, 1125])
+
+
 def test_the_fit_costs_no_more_than_that_of_spark_ml(spark, sample_dir):
     train = Inputs(spark, sample_dir).train
     fit = fit_kmeans(train, CONNECTION_FEATURES, 20)
