@@ -1,27 +1,40 @@
-"""Cutting Arrow batches to size inside tasks, and index arithmetic on the ragged arrays that they hold."""
+"""Keeping Arrow batches small, and index arithmetic on the ragged arrays that they hold."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 type Batches = Iterable[pa.RecordBatch]
 
-SLICE_BYTES = 1 << 21
+BATCH_BYTES, SLICE_BYTES = 1 << 22, 1 << 21
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Every row counts as this much at least, so that a slice of tiny texts is bounded too.
 _ROW_BYTES = 1 << 10
 
 
+def map_texts(rows: DataFrame, task: Callable[[Batches], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """``mapInArrow`` for large values. Unless the session limits the bytes of a batch, this sets that limit for good.
+
+    Spark's default batches of whole texts take hundreds of megabytes per task outside the JVM's heap.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    return rows.mapInArrow(task, schema)
+
+
 def text_slices(batches: Batches, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about ``size`` bytes of ``column``, which bounds a task's working arrays."""
-    for batch in batches:
-        sizes = np.maximum(pc.binary_length(batch[column]).fill_null(0).to_numpy(), _ROW_BYTES)
-        for start, stop in pairwise(run_bounds(np.cumsum(sizes) // size)):
+    for batch in filter(len, batches):
+        offsets = offsets_of(np.maximum(pc.binary_length(batch[column]).fill_null(0).to_numpy(), _ROW_BYTES))
+        for start, stop in pairwise(run_bounds(offsets[:-1] * round(offsets[-1] / size) // offsets[-1])):
             yield batch.slice(start, stop - start)
+        pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Batches, column: str) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outskirts.llm.batches import Batches, run_bounds, whole_groups
+from outskirts.llm.batches import Batches, map_texts, run_bounds, whole_groups
 from outskirts.llm.components import LINK_SCHEMA, Forest, connected_components
 from outskirts.llm.prefix_filter import Tokens, prefix_keys
 from outskirts.llm.work import stored
@@ -123,4 +123,4 @@ def _compare(tiles: DataFrame, payloads: DataFrame, match: Matcher) -> DataFrame
             yield forest.links()
 
     rows = tiles.join(payloads, "id").select("tile", "component", "payload")
-    return rows.repartition("tile").sortWithinPartitions("tile").mapInArrow(compare, LINK_SCHEMA)
+    return map_texts(rows.repartition("tile").sortWithinPartitions("tile"), compare, LINK_SCHEMA)

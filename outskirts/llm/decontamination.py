@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from outskirts.errors import ConfigurationError
-from outskirts.llm.batches import Batches, offsets_of, owners_of, text_slices
+from outskirts.llm.batches import Batches, map_texts, offsets_of, owners_of, text_slices
 from outskirts.llm.words import odd_multipliers, plain_words
 from outskirts.llm.work import id_lookup, stored
 
@@ -81,7 +81,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("id"), "text").dropna()
     item_windows = stored(
-        items.mapInArrow(lambda batches: _item_windows(batches, rule), _WINDOW_SCHEMA)
+        map_texts(items, lambda batches: _item_windows(batches, rule), _WINDOW_SCHEMA)
         .select("id", "words", F.explode("seeds").alias("seed"))
         .groupBy("seed", F.col("words").alias("item_words"))
         .agg(F.min("id").alias("item_id")),
@@ -100,9 +100,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
                 yield _windows(batch["id"], hashes, words.offsets, seeds, hits, width)
 
     hits = (
-        docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-        .dropna()
-        .mapInArrow(probe, _WINDOW_SCHEMA)
+        map_texts(docs.select(F.col("doc_id").cast("long").alias("id"), "text").dropna(), probe, _WINDOW_SCHEMA)
         .select(F.col("id").alias("doc_id"), "start", "words", F.explode("seeds").alias("seed"))
         .join(item_windows, "seed")
     )

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outskirts.llm.batches import Batches, text_slices
+from outskirts.llm.batches import Batches, map_texts, text_slices
 from outskirts.llm.html_blocks import HEADINGS, Block, Element, parse_page
 
 GOOD, NEAR_GOOD, SHORT, BAD = "good", "near-good", "short", "bad"
@@ -77,7 +77,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
             yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
     rows = pages.select(F.col("page_id").cast("long"), "url", "html")
-    return rows.mapInArrow(extract, "page_id long, url string, text string")
+    return map_texts(rows, extract, "page_id long, url string, text string")
 
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.errors import ConfigurationError
-from outskirts.llm.batches import Batches, offsets_of, owners_of, run_bounds, text_slices
+from outskirts.llm.batches import Batches, map_texts, offsets_of, owners_of, run_bounds, text_slices
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
@@ -137,9 +137,7 @@ def fit_profiles(docs: DataFrame, dimensions: int = 2048, seed: int = 1) -> Lang
             yield pa.record_batch({"lang": langs.dictionary, "part": list(space.bundle(found, len(langs.dictionary)))})
 
     rows = (
-        docs.select("lang", "text")
-        .dropna()
-        .mapInArrow(count, "lang string, gram long, n long")
+        map_texts(docs.select("lang", "text").dropna(), count, "lang string, gram long, n long")
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
         .mapInArrow(bundle, "lang string, part array<double>")
@@ -177,7 +175,7 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
             yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": names.take(best), "score": score})
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(identify, "doc_id long, lang_pred string, score double")
+    return map_texts(rows, identify, "doc_id long, lang_pred string, score double")
 
 
 def _unit_rows(vectors: np.ndarray) -> np.ndarray:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.errors import ConfigurationError
-from outskirts.llm.batches import Batches, owners_of, text_slices
+from outskirts.llm.batches import Batches, map_texts, owners_of, text_slices
 from outskirts.llm.buckets import BlockLimit, link_buckets
 from outskirts.llm.components import Forest
 from outskirts.llm.edit_distance import within_edits
@@ -75,7 +75,7 @@ def duplicate_lines(docs: DataFrame, rule: LineRule = LineRule(), limit: BlockLi
     lines are never duplicates. Repeated rows count once, and rows with a null id or text have no lines.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
-    lines = stored(texts.mapInArrow(partial(_index_lines, rule), _LINE_SCHEMA), "lines")
+    lines = stored(map_texts(texts, partial(_index_lines, rule), _LINE_SCHEMA), "lines")
     place = F.struct("doc_id", "line_no")
     distinct = stored(
         lines.groupBy("digest")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.errors import ConfigurationError
-from outskirts.llm.batches import Batches, from_binary, offsets_of, owners_of, text_slices, to_binary
+from outskirts.llm.batches import Batches, from_binary, map_texts, offsets_of, owners_of, text_slices, to_binary
 from outskirts.llm.buckets import BlockLimit, link_buckets
 from outskirts.llm.components import Forest
 from outskirts.llm.words import odd_multipliers, split_words
@@ -67,7 +67,7 @@ def near_duplicates(
     out, other columns are ignored, and an empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").dropna(subset="id")
-    signatures = stored(texts.mapInArrow(partial(_sign, similarity), _SIGNATURE_SCHEMA), "signatures")
+    signatures = stored(map_texts(texts, partial(_sign, similarity), _SIGNATURE_SCHEMA), "signatures")
     sets = stored(
         signatures.where("n_shingles > 0")
         .groupBy("digest")
@@ -82,7 +82,7 @@ def near_duplicates(
 
     def shingles_of(ids: DataFrame) -> DataFrame:
         candidates = texts.join(id_lookup(ids, "candidates"), "id", "semi")
-        return candidates.mapInArrow(partial(_spell_out, similarity), "id long, payload binary")
+        return map_texts(candidates, partial(_spell_out, similarity), "id long, payload binary")
 
     postings = sets.select(F.explode("bands").alias("key"), "id", "size", F.lit(True).alias("indexed"))
     match, tokens_of = partial(_match_sets, similarity.percent), partial(_tokens, similarity.percent)

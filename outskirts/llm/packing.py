@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.errors import ConfigurationError
-from outskirts.llm.batches import Batches, offsets_of, owners_of, text_slices, to_binary
-from outskirts.llm.tokenizing import ENCODER_SLICE_BYTES, Vocabulary
+from outskirts.llm.batches import BATCH_BYTES, Batches, map_texts, offsets_of, owners_of, text_slices, to_binary
+from outskirts.llm.tokenizing import Vocabulary
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 _SEQUENCES_PER_PARTITION = 1 << 33
@@ -68,7 +68,7 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacit
 
     def pack(batches: Batches) -> Iterator[pa.RecordBatch]:
         encoder, packer = vocabulary.encoder(), SumOfSquaresPacker(capacity)
-        for batch in text_slices(batches, size=ENCODER_SLICE_BYTES):
+        for batch in text_slices(batches, size=BATCH_BYTES):
             ids, bounds = encoder.encode(batch["text"])
             ids, doc_tokens = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False), np.diff(bounds) + 1
             first_piece = offsets_of(-(-doc_tokens // capacity))
@@ -90,7 +90,7 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacit
 
     first_sequence = F.spark_partition_id().cast("long") * _SEQUENCES_PER_PARTITION
     rows = docs.select(F.col("doc_id").cast("long"), "text", first_sequence.alias("first_sequence"))
-    return rows.sortWithinPartitions("doc_id", "text").mapInArrow(pack, PIECE_SCHEMA)
+    return map_texts(rows.sortWithinPartitions("doc_id", "text"), pack, PIECE_SCHEMA)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) -> DataFrame:

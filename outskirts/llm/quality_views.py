@@ -11,7 +11,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outskirts.llm.batches import Batches, from_binary, offsets_of, owners_of, run_bounds, text_slices, to_binary
+from outskirts.llm.batches import (
+    Batches,
+    from_binary,
+    map_texts,
+    offsets_of,
+    owners_of,
+    run_bounds,
+    text_slices,
+    to_binary,
+)
 from outskirts.llm.html_text import STOP_WORDS
 from outskirts.llm.words import plain_words
 from outskirts.llm.work import stored
@@ -41,7 +50,7 @@ def marker_words(labelled: DataFrame, labels: Sequence[str], per_label: int = 12
     rows = labelled.select(*(F.col(label).cast("int").alias(name) for label, name in zip(labels, names)), "text")
     sums = [F.struct(F.count(name).alias("docs"), F.avg(name).alias("share")).alias(name) for name in names]
     overall = rows.agg(*sums).first()
-    counts = rows.mapInArrow(list_words, ", ".join([*(f"{name} int" for name in names), "word string"]))
+    counts = map_texts(rows, list_words, ", ".join([*(f"{name} int" for name in names), "word string"]))
     counts = counts.groupBy("word").agg(*sums, F.count("*").alias("n"))
     counts = stored(counts.where(F.col("n") >= _MIN_MARKER_DOCS), "words")
     markers: set[str] = set()
@@ -69,7 +78,7 @@ def describe(docs: DataFrame, markers: Sequence[str], categories: Sequence[str])
 
     slots = F.array(*(F.pmod(F.xxhash64(F.lit(name), name), _CATEGORY_SLOTS) for name in categories))
     rows = docs.select(F.col("doc_id").cast("long"), "text", slots.cast("array<long>").alias("slots"))
-    return rows.mapInArrow(views, "doc_id long, has_words boolean, text_view binary, metadata_view binary")
+    return map_texts(rows, views, "doc_id long, has_words boolean, text_view binary, metadata_view binary")
 
 
 def view_matrix(column: pa.Array) -> np.ndarray:

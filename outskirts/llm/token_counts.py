@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outskirts.errors import ConfigurationError
-from outskirts.llm.batches import Batches, text_slices
-from outskirts.llm.tokenizing import ENCODER_SLICE_BYTES, Vocabulary
+from outskirts.llm.batches import BATCH_BYTES, Batches, map_texts, text_slices
+from outskirts.llm.tokenizing import Vocabulary
 from outskirts.llm.work import stored
 from outskirts.session import small_table
 from outskirts.sources.storage import Folder
@@ -35,12 +35,12 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
         encoder = vocabulary.encoder()
-        for batch in text_slices(batches, size=ENCODER_SLICE_BYTES):
+        for batch in text_slices(batches, size=BATCH_BYTES):
             n_tokens = pa.array(np.diff(encoder.encode(batch["text"])[1]))
             versions = pa.repeat(vocabulary.version, len(batch))
             yield batch.drop_columns("text").append_column("n_tokens", n_tokens).append_column(GROUP[-1], versions)
 
-    return docs.select(F.col("doc_id").cast("long"), "source", "lang", "text").mapInArrow(count, COUNT_SCHEMA)
+    return map_texts(docs.select(F.col("doc_id").cast("long"), "source", "lang", "text"), count, COUNT_SCHEMA)
 
 
 class _Commit(NamedTuple):

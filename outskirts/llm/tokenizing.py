@@ -21,7 +21,6 @@ from outskirts.llm.batches import from_binary, offsets_of, to_binary
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 MAX_VOCABULARY_BYTES = 1 << 26
 MAX_REMEMBERED_WORDS = 1_000_000
-ENCODER_SLICE_BYTES = 1 << 22
 
 # Texts are cut between these two characters, so no word holds them both.
 _SEPARATOR = "~\v"

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outskirts.errors import InvalidInputError
-from outskirts.llm.batches import Batches, text_slices
+from outskirts.llm.batches import Batches, map_texts, text_slices
 from outskirts.llm.work import releasing_shuffles
 
 RECORD_SCHEMA = "head binary, payload binary"
@@ -65,7 +65,7 @@ def write_warc(records: DataFrame, path: str, records_per_file: int = 10_000, le
             yield pa.record_batch({"member": [member(record) for record in batch["record"].to_pylist()]})
 
     record = F.concat("head", F.coalesce("payload", F.lit(b"")), F.lit(RECORD_END))
-    members = records.dropna(subset="head").select(record.alias("record")).mapInArrow(compress, "member binary")
+    members = map_texts(records.dropna(subset="head").select(record.alias("record")), compress, "member binary")
     with releasing_shuffles(records.sparkSession):
         writer = members.select(F.col("member").cast("string")).write.option("maxRecordsPerFile", records_per_file)
         writer.text(path, compression="none", lineSep="\0")
@@ -85,7 +85,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
                 except (InvalidInputError, EOFError, gzip.BadGzipFile, zlib.error) as error:
                     raise InvalidInputError(f"{name} is damaged: {error}") from error
 
-    return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(parse, RECORD_SCHEMA)
+    return map_texts(spark.read.format("binaryFile").load(path).select("path", "content"), parse, RECORD_SCHEMA)
 
 
 def parse_records(stream: BinaryIO) -> Iterator[tuple[bytes, bytes]]:
