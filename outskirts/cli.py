@@ -9,10 +9,8 @@ from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from pathlib import Path
 
-from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from outskirts.errors import ConfigurationError, InvalidInputError, InvalidModelError, ModelNotFoundError
 from outskirts.operators.inspection import cluster_sizes
@@ -26,7 +24,7 @@ from outskirts.plans.threshold_table import ThresholdTable
 from outskirts.session import build_session
 from outskirts.sources.files import MAX_FILES, load, save
 from outskirts.sources.folders import load_recent
-from outskirts.sources.lines import RecordLayout, read_lines
+from outskirts.sources.lines import RecordLayout, parse_schema, read_lines
 from outskirts.sources.models import MODEL_FORMATS, load_model, save_model
 from outskirts.sources.spark_ml import load_spark_ml
 from outskirts.streaming.alerts import Alerts, VerdictLog
@@ -120,9 +118,9 @@ def _merge_thresholds(spark: SparkSession, options: Namespace) -> None:
 
 
 def _configured(spark: SparkSession, options: Namespace) -> None:
-    """Train and detect on tables of any schema, as a TOML file describes them."""
+    """Train and detect on tables or raw files of any schema, as a TOML file describes them."""
     config = JobConfig.from_toml(options.config.read_text())
-    train_and_detect(load(spark, options.train, options.format), load(spark, options.test, options.format), config)
+    train_and_detect(*(config.read(spark, path, options.format) for path in (options.train, options.test)), config)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -179,10 +177,7 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 def _layout(options: Namespace) -> RecordLayout:
     if options.schema is None:
         return RecordLayout(not_features=("label", *options.not_features), line_breaks=options.line_breaks)
-    try:
-        return RecordLayout(StructType.fromDDL(options.schema), tuple(options.not_features), options.line_breaks)
-    except ParseException as error:
-        raise ConfigurationError(f"the schema cannot be read: {options.schema}") from error
+    return RecordLayout(parse_schema(options.schema), tuple(options.not_features), options.line_breaks)
 
 
 def _training_rows(spark: SparkSession, options: Namespace, layout: RecordLayout = RecordLayout()) -> DataFrame | None:

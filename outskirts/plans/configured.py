@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from dataclasses import MISSING, dataclass, fields
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from outskirts.errors import ConfigurationError
 from outskirts.model import Encoding, FeatureSpec
@@ -17,12 +17,17 @@ from outskirts.operators.scoring import POLICIES, Policy
 from outskirts.operators.seeding import DEFAULT_SEED, FitRequest
 from outskirts.plans import training
 from outskirts.plans.detection import Detection, detect, open_detector
+from outskirts.sources.files import load
+from outskirts.sources.lines import parse_schema, read_records
 from outskirts.sources.metrics import Stopwatch
 
 
 @dataclass(frozen=True)
 class JobConfig:
-    """The model is saved to ``model_destination``; detection loads ``model_source``, by default the same path."""
+    """The model is saved to ``model_destination``; detection loads ``model_source``, by default the same path.
+
+    With a ``schema``, the inputs are header-less CSV files of those fields.
+    """
 
     k: int
     model_destination: str
@@ -32,6 +37,7 @@ class JobConfig:
     model_source: str | None = None
     seed: int = DEFAULT_SEED
     policy: Policy = "skip"
+    schema: str | None = None
 
     def __post_init__(self) -> None:
         if isinstance(self.numeric, str) or isinstance(self.categorical, str):
@@ -58,6 +64,9 @@ class JobConfig:
     def spec(self) -> FeatureSpec:
         return FeatureSpec(tuple(self.numeric), tuple(self.categorical))
 
+    def read(self, spark: SparkSession, path: str, table_format: str = "parquet") -> DataFrame:
+        return read_records(spark, path, parse_schema(self.schema)) if self.schema else load(spark, path, table_format)
+
 
 def train_and_detect(train: DataFrame, test: DataFrame, config: JobConfig) -> tuple[Fit, Detection]:
     """Fit and save a model, load the configured one, and store the test rows that it finds anomalous."""

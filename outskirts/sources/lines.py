@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import ParseException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
@@ -43,6 +44,14 @@ class RecordLayout:
         return read_records(spark, paths, self.schema)
 
 
+def parse_schema(fields: str) -> StructType:
+    """A schema from text such as ``kind string, size double``."""
+    try:
+        return StructType.fromDDL(fields)
+    except ParseException as error:
+        raise ConfigurationError(f"the schema cannot be read: {fields}") from error
+
+
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Every ``line`` of the files at or below ``paths``."""
     return load(spark, paths, "text", recursiveFileLookup=True).withColumnRenamed("value", "line")

@@ -104,6 +104,14 @@ def test_a_configuration(tmp_path, run, stored):
     assert stored("found", "conn_id") == [(2,)]
 
 
+@pytest.mark.parametrize(("schema", "status"), [("size int, kind string", 0), ("size, int", 1)])
+def test_a_configuration_with_the_schema_of_raw_files(tmp_path, run, stored, schema, status):
+    paths = [f'model_destination = "{tmp_path}/model"', f'output = "{tmp_path}/found"']
+    write_lines(tmp_path / "job.toml", f'schema = "{schema}"', 'numeric = ["size"]', "k = 3", *paths)
+    assert run("configured --config ~/job.toml --train ~/train --test ~/test") == status
+    assert status or stored("found", "outcome", "size") == [("anomaly", 140), ("set_aside", None)]
+
+
 def test_streams(spark, tmp_path, run, stored):
     inputs = "--model ~/toy --inbox ~/new"
     assert run(f"stream alerts {inputs} --output ~/alerts") == 0
