@@ -50,6 +50,7 @@ class ContentArchive:
         Among pages of this call with equal payloads of ``min_revisit_bytes`` or more, the one with the largest id
         is a response and the others revisit it. A null html is empty, a null url becomes ``about:blank``, and a
         null id ranks lowest. Repeated rows give one record, other columns are ignored, and no pages add nothing.
+        A page of any length is stored whole.
         """
         payloads = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
         payloads = payloads.withColumn("address", _address())

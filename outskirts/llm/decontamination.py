@@ -118,6 +118,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, rule: OverlapRul
     """One row per ``doc_id``: whether it is ``contaminated``, the ``item_ids`` found, and the ``overlaps``.
 
     Null and empty texts are clean, and so is everything under an empty benchmark. Rows without an id are left out.
+    Texts of any length are searched whole, repeated rows count once, and an empty table gives no rows.
     """
     overlap = F.struct("start", "stop", "item_id", "exact")
     found = find_overlaps(docs, benchmark, rule).select("doc_id", "item_id", overlap.alias("overlap"))

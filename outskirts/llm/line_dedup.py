@@ -34,7 +34,7 @@ _LINE_SCHEMA = "doc_id long, line_no long, size long, digest binary, keys array<
 
 @dataclass(frozen=True)
 class LineRule:
-    """Lines are duplicates if they are equal, or have ``min_length`` characters each and differ by ``max_edits``.
+    """Lines of ``min_length`` characters or more are duplicates if they differ by at most ``max_edits`` edits.
 
     Shorter lines must be equal, because a few edits turn them into lines of another meaning.
     """
@@ -112,6 +112,7 @@ def drop_duplicate_lines(docs: DataFrame, rule: LineRule = LineRule(), count_as:
 
     A text without duplicates stays as it is, also a null or empty one. One that is left with blank lines only
     becomes empty. Other columns are unchanged. Repeated rows give one row, and rows without an id are left out.
+    Texts and lines of any length are compared whole, and an empty table gives no rows.
     """
     # A name longer than that of any column clashes with none.
     cut = "cut_" + "_" * max(map(len, docs.columns))

@@ -64,7 +64,8 @@ def near_duplicates(
     Words lie between ASCII white space, with A to Z in lower case. A text with fewer words than a shingle is one
     shingle; one that is null or has no words is linked with nothing. Documents with equal sets are folded into
     one before the search, so copies add no comparisons. Repeated rows count once, rows without an id are left
-    out, other columns are ignored, and an empty table gives no rows.
+    out, other columns are ignored, and an empty table gives no rows. Texts of any length are compared whole, and
+    a pair right at the threshold is linked.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").dropna(subset="id")
     signatures = stored(map_texts(texts, partial(_sign, similarity), _SIGNATURE_SCHEMA), "signatures")

@@ -67,7 +67,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoT
     unless it is more likely poor than good, or more likely toxic than not. A text that is null or has no word
     scores 0 and goes. A label with only one value gives all documents its smoothed share, so without any labels
     every document with words is kept. Null metadata is a category of its own. Repeated rows count once, rows
-    without an id are left out, other columns are ignored, and an empty table gives no rows.
+    without an id are left out, other columns are ignored, and an empty table gives no rows. Texts of any length
+    are read whole. Of contradicting labels the 1 holds, and equally confident verdicts rank by id.
     """
     described, models = co_train(docs, labels, ("quality", "toxic"), settings)
 

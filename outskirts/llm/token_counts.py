@@ -67,6 +67,7 @@ class TokenRollup:
         change nothing. Then ``counts``, as from ``count_tokens``, inserts documents or revises their count,
         source and language under one version. Of rows for the same document and version, the largest count
         holds. Rows without an id or version are left out, a null count is 0, and other columns are ignored.
+        An empty batch is recorded and leaves the totals as they are.
         """
         if not _BATCH_ID.fullmatch(batch_id):
             raise ConfigurationError("a batch id has up to 128 letters, digits, stops, hyphens and underscores")

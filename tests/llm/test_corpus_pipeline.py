@@ -3,6 +3,7 @@
 from random import Random
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from outskirts.llm.work import stored
@@ -47,5 +48,22 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, plai
     assert [(doc_id, np.frombuffer(ids, "<u4").tolist()) for doc_id, ids in pieces] == expected
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("quality_classifier", [3, 3, 4, 5]),
+        ("line_dedup", [3, 5]),
+        ("minhash_near_dedup", [1, 2, 3, 5]),
+        ("benchmark_decontamination", [1, 2, 3, 3, 4, 5]),
+        ("packing", [None, 1, 2, 3, 3, 4, *[5] * 25]),
+    ],
+)
+def test_each_stage_takes_odd_rows_on_its_own(spark, tmp_path, name, expected):
+    texts = [(None, "orphan"), (1, None), (2, ""), (3, "twin"), (3, "twin"), (4, "twin"), (5, "long " * 100_000)]
+    folder = write_tables(spark, tmp_path, documents=[(*row, None, None, None) for row in texts])
+    result = dict(corpus_pipeline.STAGES)[name](spark, table(spark, folder, "documents"), folder)
+    assert tuples(result, "doc_id") == list(zip(expected))
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path)).isEmpty()
