@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences: filter, remove repeats and benchmark passages, and pack.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the tables ``documents``, ``labels`` and
-``benchmark``. All but the last return the columns that they were given.
+``benchmark``. All but the last return the columns that they were given, whatever their names. Every stage
+works on whole texts of any length, accepts nulls in every column, lets the lowest id win a tie, and turns an empty
+table into an empty one.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from outskirts.sources.tables import table
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents judged poor or toxic, and those without an id or without any word."""
+    """Drop the documents judged poor or toxic, and those without an id or any word. Repeated rows share a verdict."""
     return drop_rejected(docs, table(spark, sf_dir, "labels"))
 
 
@@ -43,7 +45,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_overlaps(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark or have no id. Null and empty texts stay."""
+    """Drop the documents that hold a passage of the benchmark or have no id.
+
+    Null and empty texts stay, and repeated rows share a verdict.
+    """
     return drop_contaminated(docs, table(spark, sf_dir, "benchmark"))
 
 
