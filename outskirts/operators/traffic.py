@@ -29,7 +29,7 @@ def traffic_features(log: DataFrame, windows_s: Sequence[int]) -> DataFrame:
     work does not depend on how many connections a window holds. Counts run within slices of a minute and then
     receive the total of the earlier slices, so a busy host or service is not gathered in one task.
     """
-    started = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', started_at)")
+    started = F.expr(f"bigint(cast(started_at - TIMESTAMP_NTZ '1970-01-01' AS decimal(18, 6)) * {_MICROS})")
     sign, stay = F.col("sign"), F.col("window_s").cast("long") * _MICROS + 1
     steps = (
         log.dropna(subset=["host_id", "started_at", "service", "flag"])

@@ -1,5 +1,6 @@
 """Indexing, encoding, scaling, sampling, and the ranking steps beneath them."""
 
+from datetime import datetime, timedelta
 from itertools import accumulate
 from random import Random
 
@@ -18,10 +19,11 @@ from outskirts.operators.ranking import exact_quantiles, with_preceding_total
 from outskirts.operators.sampling import draw_sample
 from outskirts.operators.scoring import assign
 from outskirts.operators.sparse import sparse_features
+from outskirts.operators.traffic import traffic_features
 from outskirts.queries.inputs import Inputs
 from outskirts.sources.spark_ml import load_spark_ml
 from tests.comparing import assert_same_rows
-from tests.toy import tuples
+from tests.toy import connection, connections, tuples
 
 SPEC = FeatureSpec(("x", "constant"), ("c",))
 
@@ -164,3 +166,16 @@ def test_a_keyed_sample_depends_on_the_seed_but_not_on_partitioning(spark):
         return tuples(draw_sample(spark.range(500, numPartitions=partitions), 0.2, seed, "id").rows)
 
     assert drawn(1, seed=42) == drawn(7, seed=42) != drawn(7, seed=43)
+
+
+def test_a_past_includes_both_ends_and_ignores_the_clock_change_of_the_session(spark, configure):
+    configure("spark.sql.session.timeZone", "America/New_York")
+    first = datetime(2024, 3, 10, 1, 59, 59)
+    log = connections(
+        spark,
+        connection(1, started_at=first, flag="no_reply"),
+        connection(2, started_at=first + timedelta(seconds=2), service="mail"),
+        connection(3, started_at=first + timedelta(seconds=2, microseconds=1), service="mail"),
+    )
+    found = tuples(traffic_features(log, [2]), "conn_id", "count", "srv_count", "serror_rate", "same_srv_rate")
+    assert found == [(1, 1, 1, 1.0, 1.0), (2, 2, 1, 0.5, 0.5), (3, 2, 2, 0.0, 1.0)]
