@@ -21,6 +21,7 @@ from outskirts.operators.sampling import SAMPLE_SEED, draw_sample, is_drawn
 from outskirts.operators.scoring import model_scores
 from outskirts.operators.seeding import DEFAULT_SEED, FitRequest
 from outskirts.schema import CONNECTION_FEATURES
+from outskirts.session import run_concurrently
 from outskirts.sources.folders import read_days, recent_days
 from outskirts.sources.lines import RecordLayout, parse_lines, read_lines
 from outskirts.sources.metrics import RunReport, Stopwatch, record_runs, run_history
@@ -106,17 +107,25 @@ def sweep(
 
     The source is read once, the preparation is fitted once, and all fits share their passes. A model's duration
     is therefore the time from the start of the sweep until it was ready; the model itself does not depend on the
-    other ks. Once the model ``stop_after`` is saved, the fits still under way are abandoned.
+    other ks. Once the model ``stop_after`` is saved, the fits still under way are abandoned. Without such a stop,
+    Spark ML pipelines are saved side by side at the end.
     """
     clock, rising, saved = Stopwatch(), sorted(set(ks)), []
+
+    def save(fit: Fit) -> Fit:
+        return publish(rows.sparkSession, fit, sweep_path(destination, fit.model.k), clock, model_format, **facts)
+
     with cached_blocks(rows, spec) as data:
         encoding = block_encoding(data)
         fits, done = fit_models(data, [FitRequest(f"k{k}", encoding, k) for k in rising]), {}
+        if model_format == "spark-ml" and stop_after is None:
+            # Saving and loading a pipeline takes dozens of tiny jobs, which would leave the cluster idle.
+            return run_concurrently(rows.sparkSession, save, sorted(fits, key=lambda fit: fit.model.k))
         for k in rising:
             while k not in done:
                 fit = next(fits)
                 done[fit.model.k] = fit
-            saved.append(publish(rows.sparkSession, done[k], sweep_path(destination, k), clock, model_format, **facts))
+            saved.append(save(done[k]))
             if k == stop_after:
                 break
     return saved
