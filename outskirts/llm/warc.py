@@ -29,6 +29,7 @@ _GZIP_MAGIC = b"\x1f\x8b"
 _CONTENT_LENGTH = re.compile(rb"\r\nContent-Length:[ \t]*(\d+)", re.IGNORECASE)
 _HOLDS_HTTP = re.compile(rb"\r\nContent-Type:[ \t]*application/http", re.IGNORECASE)
 _RECORDS_PER_BATCH = 256
+_RUNS_PER_FILE = 16
 
 
 def record_head(fields: Mapping[str, Column], http_head: Column, payload_bytes: Column) -> Column:
@@ -48,31 +49,34 @@ def header_field(name: str) -> Column:
     return F.nullif(F.regexp_extract(header, rf"(?i)\r\n{re.escape(name)}:[ \t]*([^\r\n]*)", 1), F.lit(""))
 
 
-def write_warc(records: DataFrame, path: str, records_per_file: int = 10_000, level: int = 1) -> None:
+def write_warc(records: DataFrame, path: str, file_bytes: int = 1 << 24, level: int = 1) -> None:
     """Write a new folder of WARC files with one gzip member per record, as crawlers do.
 
+    A file holds up to 16 runs of records, each of at most a sixteenth of ``file_bytes`` or else a single record.
+    Large pages thus give more files, not files too large to read back.
+
     The files go through Spark's text writer, which commits each task's output once on any file system but names
     them ``*.txt``. It ends every row with a separator. That is a zero byte here, and stands in for the last byte
-    of the member: the highest byte of its size.
+    of the run: the highest byte of its last member's size.
     """
 
-    def member(record: bytes) -> bytes:
-        packed = gzip.compress(record, level, mtime=0)
-        return (packed + gzip.compress(b"", mtime=0) if packed[-1] else packed)[:-1]
-
     def compress(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "record"):
-            yield pa.record_batch({"member": [member(record) for record in batch["record"].to_pylist()]})
+        plain = (record for batch in text_slices(batches, "record") for record in batch["record"].to_pylist())
+        for run in _runs((gzip.compress(record, level, mtime=0) for record in plain), file_bytes // _RUNS_PER_FILE):
+            yield pa.record_batch({"run": [(run + gzip.compress(b"", mtime=0) if run[-1] else run)[:-1]]})
 
     record = F.concat("head", F.coalesce("payload", F.lit(b"")), F.lit(RECORD_END))
-    members = map_texts(records.dropna(subset="head").select(record.alias("record")), compress, "member binary")
+    runs = map_texts(records.dropna(subset="head").select(record.alias("record")), compress, "run binary")
     with releasing_shuffles(records.sparkSession):
-        writer = members.select(F.col("member").cast("string")).write.option("maxRecordsPerFile", records_per_file)
+        writer = runs.select(F.col("run").cast("string")).write.option("maxRecordsPerFile", _RUNS_PER_FILE)
         writer.text(path, compression="none", lineSep="\0")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The records of the plain or gzipped WARC files at ``path``. A damaged file fails the job and is named."""
+    """The records of the plain or gzipped WARC files at ``path``. A damaged file fails the job and is named.
+
+    Spark hands each file to a task in one piece, so it must fit into memory and be smaller than 2 GB.
+    """
 
     def parse(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,3 +108,15 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[bytes, bytes]]:
             http_head, blank_line, block = block.partition(RECORD_END)
             header += http_head + blank_line
         yield header, block
+
+
+def _runs(members: Iterator[bytes], size: int) -> Iterator[bytes]:
+    """The members end to end, in runs of at most ``size`` bytes. A larger member is a run of its own."""
+    run = bytearray()
+    for member in members:
+        if run and len(run) + len(member) > size:
+            yield bytes(run)
+            run.clear()
+        run += member
+    if run:
+        yield bytes(run)

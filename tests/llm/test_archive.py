@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import io
 import zlib
+from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -52,10 +53,20 @@ def test_foreign_records_come_back_byte_for_byte_from_payloads_stored_once(spark
     for source in ("in/plain.warc", "in"):
         archive.add_records(read_warc(spark, str(tmp_path / source)))
     assert pq.read_table(tmp_path / "archive/payloads").num_rows == 3
-    write_warc(archive.records(), str(tmp_path / "out"), records_per_file=2)
+    write_warc(archive.records(), str(tmp_path / "out"), file_bytes=4000)
     assert sorted(filter(None, gzip_members(tmp_path / "out"))) == sorted(originals)
 
 
+def test_large_records_give_more_files_instead_of_larger_ones(spark, tmp_path):
+    random = Random(1)
+    originals = [record(random.randbytes(random.choice([10, 5000]))) for _ in range(300)]
+    rows = list(parse_records(io.BytesIO(b"".join(originals))))
+    write_warc(small_table(spark, rows, RECORD_SCHEMA).coalesce(1), str(tmp_path / "out"), file_bytes=100_000)
+    sizes = [path.stat().st_size for path in (tmp_path / "out").glob("part-*")]
+    assert max(sizes) <= 100_000 < sum(sizes) and len(sizes) < 16
+    assert tuples(read_warc(spark, str(tmp_path / "out"))) == sorted(rows)
+
+
 def test_large_copies_revisit_the_page_with_the_largest_id(spark, tmp_path):
     large, small, long = "é" * 500, "x" * 999, "<p>long</p>" * 200_000
     rows = [(1, "http://a.example/", large), (3, None, large), (2, "http://a.example/ \r\nWARC-Type: x", large)]
