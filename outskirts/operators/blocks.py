@@ -27,7 +27,7 @@ from outskirts.session import checkpointed, partition_count, persisted
 # With fewer partitions per core than this, uneven ones would hold up every pass, so blocks are dealt out anew.
 _PARTITIONS_PER_CORE = 2
 _CODEC = "lz4"
-_BLOCK_SCHEMA = "group string, size long, numbers binary, codes binary, values array<string>"
+_BLOCK_SCHEMA = "group string, rows_read long, size long, numbers binary, codes binary, values array<string>"
 
 Pieces = Iterator[tuple[str, Batch]]
 
@@ -51,8 +51,12 @@ class Blocks:
         return self.frame.mapInArrow(lambda stored: iter(task(read(stored))), schema)
 
     def groups(self) -> DataFrame:
-        """The name of each ``group``."""
-        return self.frame.select("group").distinct()
+        """The name of each ``group`` that has complete rows in cached blocks."""
+        return self.frame.where("size > 0").select("group").distinct()
+
+    def rows_read(self) -> int:
+        """How many rows, complete or not, went into cached blocks."""
+        return self.frame.agg(F.sum("rows_read")).first()[0] or 0
 
     def only(self, groups: Collection[str]) -> Blocks:
         """Skip other groups before they reach Python."""
@@ -90,7 +94,7 @@ def uncached_blocks(rows: DataFrame, spec: FeatureSpec, group: Column | None = N
 def cached_blocks(rows: DataFrame, spec: FeatureSpec, group: Column | None = None) -> Iterator[Blocks]:
     """The same blocks, kept in memory or on disk for the length of a ``with`` statement."""
     source = uncached_blocks(rows, spec, group)
-    packed, partitions = source.map(_pack, _BLOCK_SCHEMA), source.partitions
+    packed, partitions = source.frame.mapInArrow(_pack, _BLOCK_SCHEMA), source.partitions
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if partitions < _PARTITIONS_PER_CORE * cores:
         # A repeated task might cut its rows into other blocks, so they are fixed before they are shuffled.
@@ -100,11 +104,14 @@ def cached_blocks(rows: DataFrame, spec: FeatureSpec, group: Column | None = Non
 
 
 def _complete_pieces(batches: Iterator[pa.RecordBatch]) -> Pieces:
+    return ((group, batch) for group, batch, _ in _counted_pieces(batches) if len(batch.numbers))
+
+
+def _counted_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Batch, int]]:
+    """Each run's group, its complete rows, which may be none, and the number of all its rows."""
     for rows in batches:
         for group, run in _runs_of_one_group(rows):
-            batch = Batch.from_arrow(run[NUMBERS], run[CATEGORIES]).complete()
-            if len(batch.numbers):
-                yield group, batch
+            yield group, Batch.from_arrow(run[NUMBERS], run[CATEGORIES]).complete(), len(run)
 
 
 def _runs_of_one_group(rows: pa.RecordBatch) -> list[tuple[str, pa.RecordBatch]]:
@@ -115,11 +122,12 @@ def _runs_of_one_group(rows: pa.RecordBatch) -> list[tuple[str, pa.RecordBatch]]
     return [(rows["group"][start].as_py(), rows[start:stop]) for start, stop in pairwise(borders)]
 
 
-def _pack(pieces: Pieces) -> Iterator[pa.RecordBatch]:
-    for group, batch in pieces:
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for group, batch, rows_read in _counted_pieces(batches):
         yield pa.RecordBatch.from_pydict(
             {
                 "group": [group],
+                "rows_read": [rows_read],
                 "size": [len(batch.numbers)],
                 "numbers": [pa.compress(batch.numbers.tobytes(), _CODEC, asbytes=True)],
                 "codes": [pa.compress(batch.codes.tobytes(), _CODEC, asbytes=True)],
@@ -130,7 +138,7 @@ def _pack(pieces: Pieces) -> Iterator[pa.RecordBatch]:
 
 def _unpack(spec: FeatureSpec, stored: Iterator[pa.RecordBatch]) -> Pieces:
     for blocks in stored:
-        for position in range(blocks.num_rows):
+        for position in np.flatnonzero(blocks["size"]):
             (block,) = blocks.slice(position, 1).to_pylist()
             numbers = _matrix(block["numbers"], block["size"], len(spec.numeric), np.float64)
             codes = _matrix(block["codes"], block["size"], len(spec.categorical), np.int32)

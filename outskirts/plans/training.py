@@ -13,11 +13,11 @@ from outskirts.functions.cells import is_blank
 from outskirts.functions.columns import quoted
 from outskirts.functions.validity import is_complete
 from outskirts.model import ClusterModel, Encoding, FeatureSpec
-from outskirts.operators.blocks import cached_blocks, uncached_blocks
+from outskirts.operators.blocks import Blocks, cached_blocks, uncached_blocks
 from outskirts.operators.kmeans import Fit, block_encoding, fit_kmeans, fit_models
 from outskirts.operators.passes import model_totals
 from outskirts.operators.preparation import fit_encoding
-from outskirts.operators.sampling import SAMPLE_SEED, draw_sample, is_drawn
+from outskirts.operators.sampling import SAMPLE_SEED, is_drawn
 from outskirts.operators.scoring import model_scores
 from outskirts.operators.seeding import DEFAULT_SEED, FitRequest
 from outskirts.schema import CONNECTION_FEATURES
@@ -110,24 +110,36 @@ def sweep(
     other ks. Once the model ``stop_after`` is saved, the fits still under way are abandoned. Without such a stop,
     Spark ML pipelines are saved side by side at the end.
     """
-    clock, rising, saved = Stopwatch(), sorted(set(ks)), []
+    clock = Stopwatch()
+    with cached_blocks(rows, spec) as data:
+        return _sweep_blocks(data, destination, ks, clock, model_format, stop_after, **facts)
 
-    def save(fit: Fit) -> Fit:
-        return publish(rows.sparkSession, fit, sweep_path(destination, fit.model.k), clock, model_format, **facts)
 
-    with cached_blocks(rows, spec) as data:
-        encoding = block_encoding(data)
-        fits, done = fit_models(data, [FitRequest(f"k{k}", encoding, k) for k in rising]), {}
-        if model_format == "spark-ml" and stop_after is None:
-            # Saving and loading a pipeline takes dozens of tiny jobs, which would leave the cluster idle.
-            return run_concurrently(rows.sparkSession, save, sorted(fits, key=lambda fit: fit.model.k))
-        for k in rising:
-            while k not in done:
-                fit = next(fits)
-                done[fit.model.k] = fit
-            saved.append(save(done[k]))
-            if k == stop_after:
-                break
+def _sweep_blocks(
+    data: Blocks,
+    destination: str,
+    ks: Sequence[int],
+    clock: Stopwatch,
+    model_format: ModelFormat,
+    stop_after: int | None = None,
+    **facts: int,
+) -> list[Fit]:
+    spark, encoding, rising, saved = data.frame.sparkSession, block_encoding(data), sorted(set(ks)), []
+
+    def save(fit: Fit) -> Fit:
+        return publish(spark, fit, sweep_path(destination, fit.model.k), clock, model_format, **facts)
+
+    fits, done = fit_models(data, [FitRequest(f"k{k}", encoding, k) for k in rising]), {}
+    if model_format == "spark-ml" and stop_after is None:
+        # Saving and loading a pipeline takes dozens of tiny jobs, which would leave the cluster idle.
+        return run_concurrently(spark, save, sorted(fits, key=lambda fit: fit.model.k))
+    for k in rising:
+        while k not in done:
+            fit = next(fits)
+            done[fit.model.k] = fit
+        saved.append(save(done[k]))
+        if k == stop_after:
+            break
     return saved
 
 
@@ -141,16 +153,24 @@ def sweep_files(
     layout: RecordLayout = RecordLayout(),
     model_format: ModelFormat = "json",
 ) -> Sweep:
-    """The training entry point: sample raw files and run the sweep. Lines that are not drawn are not parsed."""
+    """The training entry point: sample raw files and run the sweep. Lines that are not drawn are not parsed.
+
+    The sample is counted in the cache, so with a ``fraction`` of 1 the files are read only once.
+    """
+    clock, drawn = Stopwatch(), is_drawn(fraction)
     if layout.line_breaks:
-        sample = draw_sample(layout.read(spark, input_paths), fraction)
-        records = sample.rows
+        source = layout.read(spark, input_paths)
+        records = source.where(drawn)
     else:
-        sample = draw_sample(read_lines(spark, input_paths).where(~is_blank()), fraction)
-        records = parse_lines(sample.rows, layout.schema)
-    fits = sweep(records, destination, ks, layout.spec, model_format)
+        source = read_lines(spark, input_paths).where(~is_blank())
+        records = parse_lines(source.where(drawn), layout.schema)
+    with cached_blocks(records, layout.spec) as data:
+        sampled = data.rows_read()
+        total = sampled if fraction == 1 else source.count()
+        log.info("sampled %d of %d rows", sampled, total)
+        fits = _sweep_blocks(data, destination, ks, clock, model_format)
     record_fits(spark, [fit.model for fit in fits], metrics_path)
-    return Sweep(fits, sample.sampled_rows, sample.total_rows)
+    return Sweep(fits, sampled, total)
 
 
 def resume_sweep(

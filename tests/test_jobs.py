@@ -187,3 +187,13 @@ def test_a_faulty_configuration_is_refused(spark, tmp_path, change, message):
     with pytest.raises(ConfigurationError, match=message):
         train_and_detect(rows, rows, JobConfig.from_settings(settings | change))
     assert not list(tmp_path.iterdir())
+
+
+@pytest.mark.parametrize("fraction", [1.0, 0.5])
+def test_a_sweep_of_files_counts_incomplete_records_but_no_blank_lines(spark, tmp_path, fraction):
+    write_lines(tmp_path / "raw/mixed.csv", *map(raw_line, range(200)), "", "  ", raw_line("n/a"))
+    write_lines(tmp_path / "raw/incomplete.csv", *[raw_line("")] * 199)
+    found = training.sweep_files(spark, str(tmp_path / "raw"), str(tmp_path / "models"), fraction, ks=[1])
+    assert found.total_rows == 400
+    assert abs(found.sampled_rows - 400 * fraction) <= 80 * (1 - fraction)
+    assert abs(found.fits[0].used_rows - 200 * fraction) <= 60 * (1 - fraction)
