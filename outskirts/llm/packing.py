@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import defaultdict, deque
+from collections.abc import Iterable, Iterator
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,54 +13,89 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.errors import ConfigurationError
-from outskirts.llm.batches import BATCH_BYTES, Batches, map_texts, offsets_of, owners_of, text_slices, to_binary
-from outskirts.llm.tokenizing import Vocabulary
+from outskirts.llm.batches import BATCH_BYTES, Batches, map_texts, offsets_of, text_slices, to_binary
+from outskirts.llm.tokenizing import Encoder, Vocabulary
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 _SEQUENCES_PER_PARTITION = 1 << 33
+# A task counts the tokens still to come as far as this many full sequences.
+_SEQUENCES_AHEAD = 256
 
 
 class SumOfSquaresPacker:
     """Places pieces one at a time so that the sum over all fill levels of (open windows at that level)² is least.
 
     Keeping few windows at each of many levels leaves a gap of the right size for most pieces to come.
-    Ties go to the fullest window.
+    Ties go to the fullest window. No document is cut to fill a gap of under ``min_gap`` tokens.
     """
 
-    def __init__(self, capacity: int):
-        self.capacity = capacity
+    def __init__(self, capacity: int, min_gap: int = 1):
+        self.capacity, self.min_gap = capacity, min_gap
         self.open_at = np.zeros(capacity + 1, np.int64)
         self._windows: dict[int, list[int]] = defaultdict(list)
-        self._opened = 0
-
-    def place(self, size: int) -> tuple[int, int]:
+        self._opened = self._room = 0
+
+    def pieces(self, size: int, following: int) -> Iterator[tuple[int, int, int, int]]:
+        """Place a document that is followed by so many more tokens: each piece's start, length, window and offset.
+
+        No window is opened while the gaps can take all tokens in sight. A document that then fits nowhere is cut
+        to fill the widest gap.
+        """
+        start = 0
+        while start < size:
+            may_open = self._room < min(size - start + following, _SEQUENCES_AHEAD * self.capacity)
+            length = min(size - start, self.capacity - (0 if may_open else int((self.open_at > 0).argmax())))
+            yield start, length, *self.place(length, may_open)
+            start += length
+
+    def place(self, size: int, may_open: bool = True) -> tuple[int, int]:
         """The window that takes a piece of ``size`` tokens, and the piece's offset in it."""
-        level = self._best_level(size)
+        level = self._best_level(size, may_open)
         if level:
             window = self._windows[level].pop()
-            self.open_at[level] -= 1
+            self._count(level, -1)
         else:
             window, self._opened = self._opened, self._opened + 1
         if level + size < self.capacity:
             self._windows[level + size].append(window)
-            self.open_at[level + size] += 1
+            self._count(level + size, 1)
         return window, level
 
-    def _best_level(self, size: int) -> int:
+    def _count(self, level: int, change: int) -> None:
+        self.open_at[level] += change
+        if (gap := self.capacity - level) >= self.min_gap:
+            self._room += change * gap
+
+    def _best_level(self, size: int, may_open: bool) -> int:
         levels = np.append(np.flatnonzero(self.open_at[: self.capacity - size + 1] > 0)[::-1], 0)
         # From n windows to n + 1 the square grows by 2n + 1. Empty and full windows are not counted.
         change = 2 * self.open_at[levels + size] + (levels + size < self.capacity)
         change -= 2 * self.open_at[levels] - (levels > 0)
-        return int(levels[change.argmin()])
+        return int(levels[(change if may_open else change[:-1]).argmin()])
+
+
+class _Tokenized(NamedTuple):
+    """Documents without their texts, their ids end to end, and how many of these each has."""
 
+    docs: pa.RecordBatch
+    ids: np.ndarray
+    sizes: np.ndarray
 
-def pack_documents(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: int = 4096) -> DataFrame:
+
+def pack_documents(
+    docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: int = 4096, min_gap: int = 32
+) -> DataFrame:
     """Tokenize ``text``, append ``end_id``, and place every token in a sequence of at most ``capacity`` tokens.
 
     Returns one row per piece: ``doc_id``, ``start`` within the document, ``length``, ``doc_tokens``,
-    ``sequence_id``, ``offset`` within the sequence, and ``ids`` as little-endian 32-bit numbers. Only documents
-    longer than a sequence are cut. Each partition is packed on its own without a shuffle, in the order of
-    ``doc_id``, so a task that runs again gives the same sequences. Sequence ids have gaps.
+    ``sequence_id``, ``offset`` within the sequence, and ``ids`` as little-endian 32-bit numbers. Each partition
+    is packed on its own without a shuffle, in the order of ``doc_id``, so a task that runs again gives the same
+    sequences. Sequence ids have gaps.
+
+    A document is cut if it is longer than a sequence, or if gaps of ``min_gap`` tokens or more would otherwise
+    stay empty: at the end of a partition, or where the lengths do not fit together. Whatever the lengths, a
+    partition's padding is under ``min_gap`` per sequence plus one sequence. With a ``min_gap`` of ``capacity``,
+    every document that fits a sequence stays whole.
 
     A null or empty text is the end id alone. Every row is packed, also a repeated one or one without an id.
     Other columns are ignored, and an empty table gives no pieces.
@@ -67,15 +104,11 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacit
         raise ConfigurationError("a sequence must hold at least one token")
 
     def pack(batches: Batches) -> Iterator[pa.RecordBatch]:
-        encoder, packer = vocabulary.encoder(), SumOfSquaresPacker(capacity)
-        for batch in text_slices(batches, size=BATCH_BYTES):
-            ids, bounds = encoder.encode(batch["text"])
-            ids, doc_tokens = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False), np.diff(bounds) + 1
-            first_piece = offsets_of(-(-doc_tokens // capacity))
-            doc = owners_of(first_piece)
-            start = (np.arange(len(doc)) - first_piece[doc]) * capacity
-            length = np.minimum(doc_tokens[doc] - start, capacity)
-            window, offset = np.array([packer.place(size) for size in length.tolist()]).T
+        packer, slices = SumOfSquaresPacker(capacity, min_gap), _tokenize(batches, vocabulary.encoder(), end_id)
+        for (batch, ids, doc_tokens), ahead in _with_tokens_ahead(slices, _SEQUENCES_AHEAD * capacity):
+            following = ahead + len(ids) - doc_tokens.cumsum()
+            placed = enumerate(map(packer.pieces, doc_tokens.tolist(), following.tolist()))
+            doc, start, length, window, offset = np.array([(at, *piece) for at, own in placed for piece in own]).T
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(doc),
@@ -110,3 +143,24 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) ->
         F.col("pieces.offset").alias("offsets"),
         F.concat(F.aggregate("pieces.ids", F.lit(b""), lambda done, ids: F.concat(done, ids)), padding).alias("ids"),
     )
+
+
+def _tokenize(batches: Batches, encoder: Encoder, end_id: int) -> Iterator[_Tokenized]:
+    for batch in text_slices(batches, size=BATCH_BYTES):
+        ids, bounds = encoder.encode(batch["text"])
+        ids = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
+        # A slice would keep the whole batch in memory, texts included, while a copy lets it go.
+        yield _Tokenized(batch.drop_columns("text").take(np.arange(len(batch))), ids, np.diff(bounds) + 1)
+
+
+def _with_tokens_ahead(slices: Iterable[_Tokenized], horizon: int) -> Iterator[tuple[_Tokenized, int]]:
+    """Each slice with the number of tokens after it, which are counted until there are ``horizon`` or more."""
+    held: deque[_Tokenized] = deque()
+    tokens = 0
+    for arrived in chain(slices, [None]):
+        if arrived:
+            held.append(arrived)
+            tokens += len(arrived.ids)
+        while held and (not arrived or tokens - len(held[0].ids) >= horizon):
+            tokens -= len(held[0].ids)
+            yield held.popleft(), tokens

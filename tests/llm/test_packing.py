@@ -78,6 +78,41 @@ def test_each_placement_leaves_the_least_sum_of_squares():
         levels[window] += size
 
 
+def pack_sizes(sizes, capacity, min_gap):
+    """The pieces of each document, and the fill of each window."""
+    packer, following, levels = SumOfSquaresPacker(capacity, min_gap), sum(sizes) - np.cumsum(sizes), Counter()
+    pieces = [list(packer.pieces(size, rest)) for size, rest in zip(sizes, following.tolist())]
+    for size, own in zip(sizes, pieces):
+        assert [start for start, *_ in own] + [size] == [0] + [start + length for start, length, *_ in own]
+        for _, length, window, offset in own:
+            assert offset == levels[window] and 0 < length <= capacity - offset
+            levels[window] += length
+    return pieces, levels
+
+
+@pytest.mark.parametrize("choices", [[257], [3, 500], range(260, 400), range(1, 2000), [1], [512, 1024]])
+def test_padding_is_bounded_whatever_the_lengths(choices):
+    sizes = Random(4).choices(choices, k=3000)
+    _, levels = pack_sizes(sizes, capacity=512, min_gap=4)
+    assert 512 * len(levels) - sum(sizes) < 4 * len(levels) + 512
+
+
+def test_documents_are_cut_only_for_gaps_that_would_stay_empty():
+    sizes = Random(5).choices(range(1, 300), k=3000)
+    pieces, _ = pack_sizes(sizes, capacity=512, min_gap=4)
+    whole, _ = pack_sizes(sizes, capacity=512, min_gap=512)
+    assert all(len(own) == 1 for own in whole)
+    assert pieces[:2900] == whole[:2900] and pieces != whole
+
+
+def test_the_size_of_batches_changes_no_sequence(spark, vocabulary, configure):
+    docs = documents(spark, [(n, "a " * (9 + n % 3)) for n in range(2000)]).coalesce(1)
+    at_once = tuples(pack_documents(docs, vocabulary, 2, capacity=16, min_gap=2))
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
+    assert tuples(pack_documents(docs, vocabulary, 2, capacity=16, min_gap=2)) == at_once
+    assert len(at_once) > 2000
+
+
 def test_every_token_lies_once_in_the_sequences(spark, vocabulary, plain_ids):
     random = Random(3)
     texts = [None, "", "a " * 63, "a " * 64, prose(random, 5000), *(prose(random, n % 25) for n in range(150))]
@@ -111,4 +146,4 @@ def test_the_sample_documents_need_little_padding(spark, larger_dir, plain_ids):
         own = ids[piece.doc_id]
         assert (piece.doc_tokens, piece.ids_crc32) == (len(own), zlib.crc32(own[piece.start :][: piece.length]))
     lengths = fills(pieces, 4096)
-    assert sum(map(len, ids.values())) == lengths.total() > 0.97 * 4096 * len(lengths)
+    assert sum(map(len, ids.values())) == lengths.total() > 0.99 * 4096 * len(lengths)
