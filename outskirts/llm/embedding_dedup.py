@@ -3,13 +3,13 @@
 For unit vectors, a cosine threshold is a Euclidean radius. Each vector resides in the cell of its nearest pivot,
 and visits the other cells in which the triangle inequality cannot rule out a partner. Cells are then joined
 independently, and every pair within the radius is found exactly once. How much is ruled out depends on the data:
-on vectors without any cluster structure, no exact method avoids comparing most pairs.
+on long vectors without any cluster structure, no exact method avoids comparing most pairs.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -75,22 +75,21 @@ def embedding_duplicates(vectors: DataFrame, min_cosine: float = 0.95, block_row
 def cells_of(points: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
     """Each point's own cell, and a table of the other cells that it must visit.
 
-    If y is within the radius of x and no farther from pivot q than from p, the pivot of x, then by the triangle
-    inequality d(x, q) <= d(x, p) + 2 * radius. The way from x to y also crosses the plane halfway between p and
-    q, so that plane is within the radius too. Both hold from either side, so of two cells only one sends visitors.
+    The way from x, with pivot p, to a partner with pivot q crosses the plane halfway between p and q, so one of
+    the two lies within half the radius of that plane. It is enough that this one visits the other. If it is x, the
+    triangle inequality gives d(x, q) <= d(x, p) + radius, and the distance to the plane tightens that bound.
     """
     squares = _squared_distances(points, pivots)
     home = squares.argmin(axis=1)[:, None]
-    own, others = np.take_along_axis(squares, home, axis=1), np.arange(len(pivots))
-    near_pivot = np.sqrt(squares) <= np.sqrt(own) + 2 * radius + _ROUNDING
-    near_plane = squares - own <= 2 * radius * np.sqrt(_squared_distances(pivots[home[:, 0]], pivots)) + _ROUNDING
-    sends = ((home < others) == ((home + others) % 2 == 0)) & (home != others)
-    return home[:, 0], near_pivot & near_plane & sends
+    own = np.take_along_axis(squares, home, axis=1)
+    near_pivot = np.sqrt(squares) <= np.sqrt(own) + radius + _ROUNDING
+    near_plane = squares - own <= radius * np.sqrt(_squared_distances(pivots[home[:, 0]], pivots)) + _ROUNDING
+    return home[:, 0], near_pivot & near_plane & (home != np.arange(len(pivots)))
 
 
 def _range_join(distinct: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
     """For each tile, the vectors that have ``partners`` there, and the smallest id that links there lead to."""
-    radius = math.sqrt(2 - 2 * min_cosine)
+    radius = math.sqrt(2 - 2 * min_cosine) + _ROUNDING
     pivots = distinct.sparkSession.sparkContext.broadcast(_choose_pivots(distinct, radius, block_rows))
 
     def place(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -117,7 +116,8 @@ def _range_join(distinct: DataFrame, min_cosine: float, block_rows: int) -> Data
         seats.join(F.broadcast(cells.where("rows > 0")), "cell")
         .withColumn("row", _one_or_all(resident, "rows"))
         .withColumn("column", _one_or_all(~resident, "columns"))
-        .select("cell", "row", "column", "id", "copies", F.least("role", F.lit(_GUEST)).alias("role"), "embedding")
+        .withColumns({"role": F.least("role", F.lit(_GUEST)), "visited": F.when(resident, F.col("visited"))})
+        .select("cell", "row", "column", "id", "copies", "role", "home", "visited", "embedding")
         .groupBy("cell", "row", "column", F.size("embedding"))
         .applyInArrow(join, "id long, partners long, component long")
     )
@@ -147,13 +147,13 @@ def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     lengths = np.linalg.norm(values, axis=1)
     residents, visitors = np.flatnonzero(roles == _RESIDENT), np.flatnonzero(roles != _RESIDENT)
     directions = values[visitors] / lengths[visitors, None]
-    forest, partners = Forest(ids), np.zeros(len(ids), np.int64)
+    forest, partners, met_before = Forest(ids), np.zeros(len(ids), np.int64), _earlier_meetings(tile)
     for start in range(0, len(residents), _ROWS_AT_ONCE):
         some = residents[start : start + _ROWS_AT_ONCE]
         cosines = (values[some] / lengths[some, None] @ directions.T).ravel()
         close = np.flatnonzero(cosines >= min_cosine - _ROUNDING)
         left, right = some[close // len(visitors)], visitors[close % len(visitors)]
-        linked = (roles[right] == _GUEST) | (ids[left] < ids[right])
+        linked = np.where(roles[right] == _GUEST, ~met_before(left, right), ids[left] < ids[right])
         # A matrix product rounds differently from tile to tile, so the plain formula decides at the threshold.
         for pair in np.flatnonzero(linked & (cosines[close] < min_cosine + _ROUNDING)):
             ours, theirs = left[pair], right[pair]
@@ -165,6 +165,19 @@ def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     return pa.table({"id": ids, "partners": partners, "component": forest.components()}).filter(partners > 0)
 
 
+def _earlier_meetings(tile: pa.Table) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Tells which residents also meet their guests in a lower cell, the guest's own, where the pair is counted."""
+    homes, visited = tile["home"].to_numpy(), tile["visited"].combine_chunks()
+    visits = visited.value_parent_indices().to_numpy() * MAX_PIVOTS + visited.flatten().to_numpy()
+
+    def met_before(residents: np.ndarray, guests: np.ndarray) -> np.ndarray:
+        met = homes[guests] < homes[residents]
+        met[met] = np.isin(residents[met] * MAX_PIVOTS + homes[guests[met]], visits)
+        return met
+
+    return met_before
+
+
 def _matrix(embeddings: pa.Array) -> np.ndarray:
     """Rows padded with zeros. Each is scaled by a power of two, which is exact and keeps its squares in range."""
     sizes = embeddings.value_lengths().to_numpy()

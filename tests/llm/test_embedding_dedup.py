@@ -47,10 +47,24 @@ def test_a_cosine_right_at_the_threshold_links_at_any_magnitude(spark):
 
 
 def test_only_points_near_a_border_visit_another_cell():
-    points = np.array([[0.0], [4.2], [4.9], [5.1], [9.0]])
+    points = np.array([[0.0], [4.7], [4.9], [5.1], [5.3], [9.0]])
     home, visits = cells_of(points, pivots=np.array([[0.0], [10.0]]), radius=0.5)
-    assert home.tolist() == [0, 0, 0, 1, 1]
-    assert np.argwhere(visits).tolist() == [[3, 0]]
+    assert home.tolist() == [0, 0, 0, 1, 1, 1]
+    assert np.argwhere(visits).tolist() == [[2, 1], [3, 0]]
+
+
+def unit_rows(values):
+    return values / np.linalg.norm(values, axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize("dimensions", [3, 8, 64])
+def test_partners_a_whole_radius_apart_meet_although_few_cells_are_visited(dimensions):
+    random, radius = np.random.default_rng(2), math.sqrt(0.1)
+    points, steps, pivots = (unit_rows(random.normal(size=(count, dimensions))) for count in (4000, 4000, 1000))
+    (ours, we_visit), (theirs, they_visit) = (cells_of(points + way * steps, pivots, radius) for way in (0, radius))
+    pairs = np.arange(len(points))
+    assert ((ours == theirs) | we_visit[pairs, theirs] | they_visit[pairs, ours]).all()
+    assert we_visit.mean() < 0.1
 
 
 def test_a_table_with_copies_and_faulty_vectors(spark, odd_dir):
