@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from outskirts.errors import ConfigurationError
 from outskirts.llm.batches import Batches, offsets_of, owners_of
 from outskirts.llm.components import Forest, connected_components
+from outskirts.llm.ids import one_row_per_id
 from outskirts.llm.work import stored
 
 MIN_PIVOTS, MAX_PIVOTS = 8, 4096
@@ -35,15 +36,15 @@ def embedding_duplicates(vectors: DataFrame, min_cosine: float = 0.95, block_row
     Two rows are linked if the cosine of their ``embedding``, in double precision, is ``min_cosine`` or more.
     Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing, and neither do
     vectors of different lengths. Equal vectors are folded into one before the join. A cell larger than
-    ``block_rows`` is split into blocks. Repeated rows count once, rows without an id are left out, other columns
-    are ignored, and an empty table gives no rows.
+    ``block_rows`` is split into blocks. Of rows that share an id, the one whose vector sorts last counts. Rows
+    without an id are left out, other columns are ignored, and an empty table gives no rows.
     """
     if not -1 <= min_cosine <= 1:
         raise ConfigurationError("a cosine lies between -1 and 1")
     usable = F.forall("embedding", lambda x: F.abs(x) < math.inf) & F.exists("embedding", lambda x: x != 0)
     digest = F.struct(F.xxhash64("embedding").alias("high"), F.xxhash64(F.lit(0), "embedding").alias("low"))
-    rows = vectors.select(F.col("vec_id").cast("long"), "embedding").dropna(subset="vec_id")
-    rows = stored(rows.dropDuplicates(["vec_id"]).withColumn("digest", F.when(usable, digest)), "vectors")
+    rows = one_row_per_id(vectors.select(F.col("vec_id").cast("long"), "embedding"), "vec_id", "embedding")
+    rows = rows.withColumn("digest", F.when(usable, digest))
     distinct = stored(
         rows.dropna(subset="digest")
         .groupBy("digest")

@@ -23,6 +23,7 @@ from outskirts.llm.batches import Batches, map_texts, owners_of, text_slices
 from outskirts.llm.buckets import BlockLimit, link_buckets
 from outskirts.llm.components import Forest
 from outskirts.llm.edit_distance import within_edits
+from outskirts.llm.ids import one_row_per_id
 from outskirts.llm.work import stored
 
 _PADDING = " \t\r"
@@ -72,8 +73,13 @@ def duplicate_lines(docs: DataFrame, rule: LineRule = LineRule(), limit: BlockLi
 
     Duplicates of duplicates are in one group, and first means lowest by ``doc_id``, then ``line_no`` from 0.
     Lines end at line feeds and are compared without the blanks, tabs and carriage returns around them. Blank
-    lines are never duplicates. Repeated rows count once, and rows with a null id or text have no lines.
+    lines are never duplicates. Rows with a null id or text have no lines, and of rows that share an id only the one
+    whose text sorts last counts.
     """
+    return _duplicate_lines(one_row_per_id(docs.select("doc_id", "text")), rule, limit)
+
+
+def _duplicate_lines(docs: DataFrame, rule: LineRule, limit: BlockLimit) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
     lines = stored(map_texts(texts, partial(_index_lines, rule), _LINE_SCHEMA), "lines")
     place = F.struct("doc_id", "line_no")
@@ -111,13 +117,14 @@ def drop_duplicate_lines(docs: DataFrame, rule: LineRule = LineRule(), count_as:
     """``docs`` with the duplicate lines cut out of ``text``, and their number in a column named ``count_as``.
 
     A text without duplicates stays as it is, also a null or empty one. One that is left with blank lines only
-    becomes empty. Other columns are unchanged. Repeated rows give one row, and rows without an id are left out.
-    Texts and lines of any length are compared whole, and an empty table gives no rows.
+    becomes empty. Other columns are unchanged. Rows without an id are left out, and of rows that share one, the
+    row whose text sorts last stays. Texts and lines of any length are compared whole; an empty table gives no rows.
     """
+    docs = one_row_per_id(docs)
     # A name longer than that of any column clashes with none.
     cut = "cut_" + "_" * max(map(len, docs.columns))
-    numbers = duplicate_lines(docs, rule).groupBy("doc_id").agg(F.collect_list("line_no").alias(cut))
-    rows = docs.dropna(subset="doc_id").dropDuplicates(["doc_id"]).join(stored(numbers, "cuts"), "doc_id", "left")
+    numbers = _duplicate_lines(docs, rule, BlockLimit()).groupBy("doc_id").agg(F.collect_list("line_no").alias(cut))
+    rows = docs.join(stored(numbers, "cuts"), "doc_id", "left")
 
     def remainder(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(cut))

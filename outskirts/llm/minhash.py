@@ -25,6 +25,7 @@ from outskirts.errors import ConfigurationError
 from outskirts.llm.batches import Batches, from_binary, map_texts, offsets_of, owners_of, text_slices, to_binary
 from outskirts.llm.buckets import BlockLimit, link_buckets
 from outskirts.llm.components import Forest
+from outskirts.llm.ids import one_row_per_id
 from outskirts.llm.words import odd_multipliers, split_words
 from outskirts.llm.work import id_lookup, stored
 
@@ -63,11 +64,22 @@ def near_duplicates(
 
     Words lie between ASCII white space, with A to Z in lower case. A text with fewer words than a shingle is one
     shingle; one that is null or has no words is linked with nothing. Documents with equal sets are folded into
-    one before the search, so copies add no comparisons. Repeated rows count once, rows without an id are left
-    out, other columns are ignored, and an empty table gives no rows. Texts of any length are compared whole, and
-    a pair right at the threshold is linked.
+    one before the search, so copies add no comparisons. Of rows that share an id, the one whose text sorts last
+    counts. Rows without an id are left out, other columns are ignored, and an empty table gives no rows. Texts of
+    any length are compared whole, and a pair right at the threshold is linked.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").dropna(subset="id")
+    return _near_duplicates(one_row_per_id(docs.select("doc_id", "text")), similarity, limit)
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """One unchanged row of ``docs`` for each group that ``near_duplicates`` finds: the one with the smallest id."""
+    docs = one_row_per_id(docs)
+    surplus = _near_duplicates(docs, similarity, BlockLimit()).where(~F.col("kept")).select("doc_id")
+    return docs.join(id_lookup(surplus, "near-duplicates"), "doc_id", "anti")
+
+
+def _near_duplicates(docs: DataFrame, similarity: Similarity, limit: BlockLimit) -> DataFrame:
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     signatures = stored(map_texts(texts, partial(_sign, similarity), _SIGNATURE_SCHEMA), "signatures")
     sets = stored(
         signatures.where("n_shingles > 0")
@@ -96,18 +108,11 @@ def near_duplicates(
     )
     return (
         signatures.join(grouped, "digest", "left")
-        .groupBy("doc_id")
-        .agg(F.max("n_shingles").alias("n_shingles"), F.min(F.coalesce("component", "doc_id")).alias("component_id"))
+        .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
     )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One unchanged row of ``docs`` for each group of near duplicates: the one with the smallest id."""
-    surplus = id_lookup(near_duplicates(docs, similarity).where(~F.col("kept")).select("doc_id"), "near-duplicates")
-    return docs.dropna(subset="doc_id").dropDuplicates(["doc_id"]).join(surplus, "doc_id", "anti")
-
-
 def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct 64-bit shingle hashes of each text in rising order, and where those of each text start."""
     words = split_words(pc.ascii_lower(texts))

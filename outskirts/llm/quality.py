@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from outskirts.errors import ConfigurationError
 from outskirts.llm.batches import Batches
+from outskirts.llm.ids import one_row_per_id
 from outskirts.llm.logistic import LinearScore, fit_calibrated, prior_log_odds, probability
 from outskirts.llm.quality_views import VIEWS, describe, marker_words, view_matrix
 from outskirts.llm.work import id_lookup, stored
@@ -66,9 +67,10 @@ def judge_quality(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoT
     ``labels`` has the 0/1 columns ``quality`` and ``toxic`` for some ids; nulls are unlabelled. A document is kept
     unless it is more likely poor than good, or more likely toxic than not. A text that is null or has no word
     scores 0 and goes. A label with only one value gives all documents its smoothed share, so without any labels
-    every document with words is kept. Null metadata is a category of its own. Repeated rows count once, rows
-    without an id are left out, other columns are ignored, and an empty table gives no rows. Texts of any length
-    are read whole. Of contradicting labels the 1 holds, and equally confident verdicts rank by id.
+    every document with words is kept. Null metadata is a category of its own. Rows that share an id get the verdict
+    on the text that sorts last. Rows without an id are left out, other columns are ignored, and an empty table gives
+    no rows. Texts of any length are read whole. Of contradicting labels the 1 holds, and equally confident verdicts
+    rank by id.
     """
     described, models = co_train(docs, labels, ("quality", "toxic"), settings)
 
@@ -95,7 +97,7 @@ def co_train(
     docs: DataFrame, labels: DataFrame, names: Sequence[str], settings: CoTraining = CoTraining()
 ) -> tuple[DataFrame, dict[str, TwoViews]]:
     """Both views of every document, and a pair of classifiers for each of the label columns ``names``."""
-    docs = docs.dropna(subset="doc_id")
+    docs = one_row_per_id(docs.select("doc_id", "text", *settings.categories))
     valid = [F.when(F.col(name).cast("int").isin(0, 1), F.col(name).cast("int")) for name in names]
     labels = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id"))
     labels = labels.agg(*(F.max(label).alias(name) for label, name in zip(valid, names))).dropna("all", subset=names)
@@ -106,7 +108,7 @@ def co_train(
     sample = sample.groupBy("text").agg(F.min(F.struct("doc_id", *names)).alias("first")).select("first.*", "text")
     sample = stored(sample, "labelled-sample")
 
-    views = describe(docs, marker_words(sample, names), settings.categories).dropDuplicates(["doc_id"])
+    views = describe(docs, marker_words(sample, names), settings.categories)
     described = stored(views.join(labels, "doc_id", "left"), "document-views")
     usable = described.where("has_words")
     sampled = usable.join(F.broadcast(sample.select("doc_id")), "doc_id", "semi")
