@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from outskirts.session import work_folder
 MAX_BROADCAST_IDS = 2_000_000
 
 _SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# The tables written so far by the step that ``stored_step`` is running, if there is one.
+_step_tables: ContextVar[list[str] | None] = ContextVar("step_tables", default=None)
 
 
 @contextmanager
@@ -41,9 +44,29 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     path = work_folder(spark, purpose)
     with releasing_shuffles(spark):
         rows.write.parquet(path)
+    if (tables := _step_tables.get()) is not None:
+        tables.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stored_step(step: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Store the result of ``step``, then remove the intermediate tables that this call wrote on the way.
+
+    A chain of steps thus needs room for the intermediate tables of one at a time. Tables from before the call are
+    never touched, and a step that fails leaves its own in place for inspection.
+    """
+    tables: list[str] = []
+    outer = _step_tables.set(tables)
+    try:
+        rows = step()
+    finally:
+        _step_tables.reset(outer)
+    result, spark = stored(rows, purpose), rows.sparkSession
+    for path in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), tables):
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return result
+
+
 def id_lookup(ids: DataFrame, purpose: str) -> DataFrame:
     """A column of ids to filter a large table by. It is counted, and broadcast only if it is small enough."""
     ids = stored(ids, purpose)
