@@ -8,6 +8,8 @@ table into an empty one.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from outskirts.llm.packing import pack_documents
 from outskirts.llm.quality import drop_rejected
 from outskirts.llm.queries import END_OF_DOCUMENT_ID, TRAINING_VOCABULARY
 from outskirts.llm.tokenizing import load_vocabulary
-from outskirts.llm.work import stored
+from outskirts.llm.work import stored_step
 from outskirts.sources.tables import table
 
 
@@ -67,8 +69,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read by the next stage."""
+    """Apply the stages to ``documents``. Each result is written to the shared folder and read by the next stage.
+
+    These results stay, so that each stage's decisions can be looked into. Its intermediate tables do not.
+    """
     docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = stored_step(partial(stage, spark, docs, sf_dir), name)
     return docs
