@@ -23,7 +23,8 @@ GROUP = ("source", "lang", "tokenizer_version")
 COUNT_SCHEMA = "doc_id long, source string, lang string, n_tokens long, tokenizer_version string"
 
 _TOTAL_SCHEMA = "source string, lang string, tokenizer_version string, n_docs long, n_tokens long"
-_SCHEMAS = {"totals": _TOTAL_SCHEMA, "deltas": f"doc_id long, {_TOTAL_SCHEMA}"}
+_DELTA_SCHEMA = f"doc_id long, {_TOTAL_SCHEMA}"
+_SCHEMAS = {"totals": _TOTAL_SCHEMA, "deltas": _DELTA_SCHEMA, "balances": _DELTA_SCHEMA}
 _BATCH_ID = re.compile(r"[A-Za-z0-9._-]{1,128}")
 
 
@@ -55,10 +56,15 @@ class TokenRollup:
     A batch stores its signed rows per document and the new totals, then a marker that makes both count. A batch
     that stops half-way changes nothing, and one that is delivered again is ignored. Former counts are taken back
     from the stored rows, so deleting or revising a document needs neither its old text nor a recount.
+
+    After every ``fold_every`` batches, the signed rows are added up into one balance per document and version. A batch
+    reads the latest balances and the rows since, so its cost does not grow with the number of batches before it.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._folder = spark, Folder(spark, path)
+    def __init__(self, spark: SparkSession, path: str, fold_every: int = 32):
+        if fold_every < 1:
+            raise ConfigurationError("fold_every must be positive")
+        self._spark, self._folder, self._fold_every = spark, Folder(spark, path), fold_every
 
     def commit(self, batch_id: str, counts: DataFrame | None = None, deletes: DataFrame | None = None) -> bool:
         """Apply a batch, and tell whether it was new.
@@ -77,7 +83,7 @@ class TokenRollup:
         nothing = small_table(self._spark, [], COUNT_SCHEMA)
         counts, deletes = (nothing if rows is None else rows for rows in (counts, deletes))
         commit = _Commit(f"{len(commits):012d}", uuid.uuid4().hex, batch_id)
-        _deltas(self._read("deltas", commits), counts, deletes).write.parquet(self._path("deltas", commit))
+        _deltas(self._history(commits), counts, deletes).write.parquet(self._path("deltas", commit))
         moved = self._read("totals", commits[-1:]).unionByName(self._read("deltas", [commit]).drop("doc_id"))
         _net(moved, *GROUP).write.parquet(self._path("totals", commit))
         if self._commits() != commits:
@@ -89,8 +95,22 @@ class TokenRollup:
         """``n_docs`` and ``n_tokens`` of each group that has documents. A null source or language is a group."""
         return self._read("totals", self._commits()[-1:])
 
-    def _commits(self) -> list[_Commit]:
-        return [_Commit(*name.split("+")) for name in self._folder.names("commits") if name[0].isdigit()]
+    def _history(self, commits: list[_Commit]) -> DataFrame:
+        """Signed rows that add up to every document's present count. A fold's number is that of the next batch."""
+        latest = self._commits("folds")[-1:]
+        recent = commits[int(latest[0].number) :] if latest else commits
+        history = self._read("balances", latest).unionByName(self._read("deltas", recent))
+        if len(recent) < self._fold_every:
+            return history
+        fold = _Commit(f"{len(commits):012d}", uuid.uuid4().hex, commits[-1].batch_id)
+        # Sorted by id, the balances let a batch skip the row groups outside its range.
+        balances = _net(history.repartitionByRange("doc_id"), "doc_id", *GROUP).sortWithinPartitions("doc_id")
+        balances.write.parquet(self._path("balances", fold))
+        self._folder.add_text("folds/" + "+".join(fold), "")
+        return self._read("balances", [fold])
+
+    def _commits(self, markers: str = "commits") -> list[_Commit]:
+        return [_Commit(*name.split("+")) for name in self._folder.names(markers) if name[0].isdigit()]
 
     def _path(self, table: str, commit: _Commit) -> str:
         return f"{self._folder.path}/{table}/{commit.attempt}"

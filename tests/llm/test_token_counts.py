@@ -32,7 +32,8 @@ def test_totals_of_odd_documents(spark, tmp_path, vocabulary, plain_ids):
     assert tuples(rollup.totals()) == [(None, None, version, 1, 0), ("web", "en", version, 2, len(plain_ids(long)))]
 
 
-def test_totals_equal_a_recount_after_every_batch(spark, tmp_path):
+@pytest.mark.parametrize(("fold_every", "folds"), [(32, 0), (2, 2)])
+def test_totals_equal_a_recount_after_every_batch(spark, tmp_path, fold_every, folds):
     random, corpus = Random(2), {}
     for batch in range(5):
         deleted = random.choices(range(25), k=6)
@@ -41,7 +42,7 @@ def test_totals_equal_a_recount_after_every_batch(spark, tmp_path):
             for version in ["v1", "v2"] * 8
         }
         new = counts(spark, *((doc_id, *row, version) for (doc_id, version), row in written.items()))
-        assert TokenRollup(spark, str(tmp_path)).commit(f"batch-{batch}", new, ids(spark, *deleted, None))
+        assert TokenRollup(spark, str(tmp_path), fold_every).commit(f"batch-{batch}", new, ids(spark, *deleted, None))
 
         corpus = {key: row for key, row in corpus.items() if key[0] not in deleted} | written
         docs, tokens = Counter(), Counter()
@@ -50,6 +51,19 @@ def test_totals_equal_a_recount_after_every_batch(spark, tmp_path):
             tokens[source, lang, version] += n_tokens
         totals = tuples(TokenRollup(spark, str(tmp_path)).totals())
         assert Counter(totals) == Counter((*group, docs[group], tokens[group]) for group in docs)
+    assert len(Folder(spark, str(tmp_path)).names("balances")) == folds
+
+
+def test_a_folded_batch_is_neither_read_nor_applied_again(spark, tmp_path):
+    rollup, first = TokenRollup(spark, str(tmp_path), fold_every=1), counts(spark, (1, "a", "x", 10, "v"))
+    rollup.commit("first", first)
+    folded = list(tmp_path.glob("deltas/*/*.parquet"))
+    rollup.commit("second", counts(spark, (2, "a", "x", 5, "v")))
+    for file in folded:
+        file.write_text("damage that is made up for the test")
+    assert folded and not rollup.commit("first", first)
+    rollup.commit("revision", counts(spark, (1, "a", "x", 7, "v")))
+    assert tuples(rollup.totals()) == [("a", "x", "v", 2, 12)]
 
 
 def test_a_batch_counts_once_despite_a_crash_and_late_deliveries(spark, tmp_path, monkeypatch):
