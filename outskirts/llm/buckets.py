@@ -75,9 +75,10 @@ def _grouped(postings: DataFrame, worthwhile: Column, *columns: str) -> DataFram
     """The members of the ``worthwhile`` buckets, each with its ``group``.
 
     Buckets with the same smallest id form one group, so that items which share many buckets meet about once.
+    Their number grows with the corpus, so they are never broadcast.
     """
     buckets = postings.groupBy("key").agg(F.min("id").alias("group"), worthwhile.alias("worthwhile"))
-    groups = stored(buckets.where("worthwhile").select("key", "group"), "shared-buckets")
+    groups = stored(buckets.where("worthwhile").select("key", "group"), "shared-buckets").hint("merge")
     return stored(postings.select("key", *columns).join(groups, "key").drop("key").distinct(), "bucket-members")
 
 

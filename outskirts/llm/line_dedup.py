@@ -124,7 +124,8 @@ def drop_duplicate_lines(docs: DataFrame, rule: LineRule = LineRule(), count_as:
     # A name longer than that of any column clashes with none.
     cut = "cut_" + "_" * max(map(len, docs.columns))
     numbers = _duplicate_lines(docs, rule, BlockLimit()).groupBy("doc_id").agg(F.collect_list("line_no").alias(cut))
-    rows = docs.join(stored(numbers, "cuts"), "doc_id", "left")
+    # The cuts grow with the corpus, so they are never broadcast.
+    rows = docs.join(stored(numbers, "cuts").hint("merge"), "doc_id", "left")
 
     def remainder(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(cut))
