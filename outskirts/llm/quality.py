@@ -21,11 +21,14 @@ from outskirts.errors import ConfigurationError
 from outskirts.llm.batches import Batches
 from outskirts.llm.ids import one_row_per_id
 from outskirts.llm.logistic import LinearScore, fit_calibrated, prior_log_odds, probability
+from outskirts.llm.minhash import Similarity, near_duplicates
 from outskirts.llm.quality_views import VIEWS, describe, marker_words, view_matrix
 from outskirts.llm.work import id_lookup, stored
 
 _LESSON_SCHEMA = "doc_id long, pupil string, label long, margin double, view binary"
 _RANKING_SALTS = 256
+# Looser than for removing documents: texts that share this much are no independent evidence on their words.
+_NEAR_COPIES = Similarity(shingle_words=3, percent=60, band_rows=4, miss_rate=1e-3)
 
 
 @dataclass(frozen=True)
@@ -104,9 +107,7 @@ def co_train(
     # The limit is what makes this side safe to broadcast.
     drawn = labels.join(docs.select("doc_id"), "doc_id", "semi").orderBy(F.xxhash64("doc_id"))
     sample = docs.select("doc_id", "text").join(F.broadcast(drawn.limit(settings.max_labelled)), "doc_id")
-    # Copies count once, or the words of a much copied text would pass for markers of its label.
-    sample = sample.groupBy("text").agg(F.min(F.struct("doc_id", *names)).alias("first")).select("first.*", "text")
-    sample = stored(sample, "labelled-sample")
+    sample = _without_copies(stored(sample, "labelled-sample"), names)
 
     views = describe(docs, marker_words(sample, names), settings.categories)
     described = stored(views.join(labels, "doc_id", "left"), "document-views")
@@ -120,6 +121,16 @@ def co_train(
     return described.drop(*names), models
 
 
+def _without_copies(sample: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The first of each group of copies and near copies, or the words of a much copied text would pass for markers.
+
+    Near copies with different labels count apart, since the few words between them are the telling ones.
+    """
+    groups = near_duplicates(sample, _NEAR_COPIES).select("doc_id", "component_id").join(sample.drop("text"), "doc_id")
+    firsts = groups.groupBy("component_id", *names).agg(F.min("doc_id").alias("doc_id"))
+    return sample.join(id_lookup(firsts.select("doc_id"), "distinct-examples"), "doc_id", "semi")
+
+
 def _collect_examples(sampled: DataFrame, names: Sequence[str]) -> tuple[dict[str, np.ndarray], dict[str, np.ndarray]]:
     """A matrix per view and the values of each label, NaN where unknown, in the order of the ids."""
     examples = sampled.toArrow()

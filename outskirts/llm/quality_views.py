@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +38,19 @@ _MIN_MARKER_DOCS = 4
 _TELLING_SHARE = 1 / 1000
 
 
-def marker_words(labelled: DataFrame, labels: Sequence[str], per_label: int = 128) -> list[str]:
-    """The words of ``text`` whose presence says most about each of the 0/1 columns ``labels``."""
+class Markers(NamedTuple):
+    """Words that say something about a label. Those in ``single`` are counted apart, those of a pool together."""
+
+    single: list[str]
+    pools: list[pa.Array]
+
+
+def marker_words(labelled: DataFrame, labels: Sequence[str], per_label: int = 128) -> Markers:
+    """All words of ``text`` whose presence says more than chance would about one of the 0/1 columns ``labels``.
+
+    The ``per_label`` most telling ones stand alone. Each of the others is pooled with the words that shift the odds
+    of the same label the same way and about as far, so that common weak words do not drown rare strong ones.
+    """
 
     def list_words(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -53,25 +65,33 @@ def marker_words(labelled: DataFrame, labels: Sequence[str], per_label: int = 12
     counts = map_texts(rows, list_words, ", ".join([*(f"{name} int" for name in names), "word string"]))
     counts = counts.groupBy("word").agg(*sums, F.count("*").alias("n"))
     counts = stored(counts.where(F.col("n") >= _MIN_MARKER_DOCS), "words")
-    markers: set[str] = set()
+    single: set[str] = set()
+    pools: list[pa.Array] = []
     for name in names:
         total, share = overall[name]
         if total and 0 < share < 1:
             docs = F.col(f"{name}.docs")
             excess = docs * (F.col(f"{name}.share") - share) ** 2 / (share * (1 - share))
-            scored = counts.select("word", F.try_divide(excess, 1 - docs / total).alias("chi_square"))
-            best = scored.where(F.col("chi_square") >= _MIN_CHI_SQUARE).orderBy(F.desc("chi_square"), "word")
-            markers.update(row.word for row in best.take(per_label))
-    return sorted(markers)
-
-
-def describe(docs: DataFrame, markers: Sequence[str], categories: Sequence[str]) -> DataFrame:
+            # One more document, of the overall share, keeps the odds finite.
+            smoothed = (docs * F.col(f"{name}.share") + share) / (docs + 1)
+            shift = F.floor(F.log(smoothed / (1 - smoothed) * (1 - share) / share)).alias("shift")
+            scored = counts.select("word", shift, F.try_divide(excess, 1 - docs / total).alias("chi_square"))
+            telling = scored.where(F.col("chi_square") >= _MIN_CHI_SQUARE).toArrow()
+            ranked = telling.sort_by([("chi_square", "descending"), ("word", "ascending")])
+            single.update(ranked["word"][:per_label].to_pylist())
+            others, shifts = ranked["word"][per_label:], ranked["shift"][per_label:].to_numpy()
+            pools += [others.filter(shifts == step).combine_chunks() for step in np.unique(shifts)]
+    return Markers(sorted(single), pools)
+
+
+def describe(docs: DataFrame, markers: Markers, categories: Sequence[str]) -> DataFrame:
     """``doc_id``, whether the text ``has_words``, and both views as bytes that ``view_matrix`` reads."""
+    shipped = docs.sparkSession.sparkContext.broadcast(tuple(markers))
 
     def views(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             texts = batch["text"].fill_null("")
-            text_view, n_words = _text_view(texts, markers)
+            text_view, n_words = _text_view(texts, Markers(*shipped.value))
             matrices = (text_view, _metadata_view(texts, batch["slots"]))
             columns = {name: _rows_as_binary(matrix) for name, matrix in zip(VIEWS, matrices)}
             yield pa.record_batch({"doc_id": batch["doc_id"], "has_words": n_words > 0, **columns})
@@ -90,8 +110,8 @@ def _rows_as_binary(matrix: np.ndarray) -> pa.Array:
     return to_binary(matrix.astype(np.float32).ravel(), offsets_of(np.full(len(matrix), matrix.shape[1])))
 
 
-def _text_view(texts: pa.Array, markers: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Shares of kinds of characters, of stop words and of repetition, and how often each marker word occurs."""
+def _text_view(texts: pa.Array, markers: Markers) -> tuple[np.ndarray, np.ndarray]:
+    """Shares of kinds of characters, of stop words and of repetition, and how often each marker or pool occurs."""
     words, rows = plain_words(texts), len(texts)
     owners, n_words = owners_of(words.offsets), np.diff(words.offsets)
     holders, codes, counts = _tally(owners, words.codes)
@@ -99,9 +119,15 @@ def _text_view(texts: pa.Array, markers: Sequence[str]) -> tuple[np.ndarray, np.
     def positions(among: Sequence[str]) -> np.ndarray:
         return pc.index_in(words.vocabulary, pa.array(among, words.vocabulary.type)).fill_null(-1).to_numpy()[codes]
 
-    commonest, marker_counts, marker = np.zeros(rows, np.int64), np.zeros((rows, len(markers))), positions(markers)
+    def pooled(pool: pa.Array) -> np.ndarray:
+        inside = np.flatnonzero(pc.is_in(words.vocabulary, pool).to_numpy(zero_copy_only=False)[codes])
+        return np.bincount(holders[inside], counts[inside], rows)
+
+    commonest, marker = np.zeros(rows, np.int64), positions(markers.single)
     np.maximum.at(commonest, holders, counts)
-    marker_counts[holders[marker >= 0], marker[marker >= 0]] = counts[marker >= 0]
+    single_counts, pool_counts = np.zeros((rows, len(markers.single))), [*map(pooled, markers.pools)]
+    single_counts[holders[marker >= 0], marker[marker >= 0]] = counts[marker >= 0]
+    marker_counts = np.column_stack([single_counts, *pool_counts])
     follows = np.flatnonzero(owners[1:] == owners[:-1])
     first, second = words.codes[follows].astype(np.int64), words.codes[follows + 1]
     pair_holders, _, pair_counts = _tally(owners[follows], first * len(words.vocabulary) + second)
@@ -112,6 +138,8 @@ def _text_view(texts: pa.Array, markers: Sequence[str]) -> tuple[np.ndarray, np.
         np.bincount(owners[follows[first == second]], minlength=rows),
         np.bincount(holders, counts * pc.utf8_length(words.vocabulary).to_numpy().clip(max=30)[codes], rows),
         commonest,
+        # Nearly every text holds some word of a large pool, so its share counts as well as its presence.
+        *pool_counts,
     ]
     per_word = 1 / np.maximum(n_words, 1)[:, None]
     shares = np.column_stack([_character_shares(texts), np.column_stack(word_counts) * per_word])

@@ -11,7 +11,7 @@ from outskirts.llm.queries import document_quality
 from outskirts.session import small_table
 from outskirts.sources.tables import table
 from tests.brute_force import read
-from tests.llm.made_up import awkward, junk, prose
+from tests.llm.made_up import awkward, junk, prose, with_replaced_words
 from tests.toy import tuples
 
 
@@ -68,6 +68,32 @@ def test_odd_documents_and_labels(spark):
     assert found[-3:] == [(doc_id, 0.0, 0.0, False) for doc_id in (301, 302, 303)]
 
 
+def test_every_insult_counts_however_many_there_are(spark):
+    random = Random(4)
+    endings = [f"grobble{n % 800:04d}" if n % 4 == 0 else f"welcome{n:04d}" for n in range(8800)]
+    docs = corpus(spark, [(n, f"{prose(random, 30)} {ending}", "a", "en") for n, ending in enumerate(endings)])
+    known = labels(spark, [(n, 1, int(n % 4 == 0)) for n in range(8000)])
+    found = tuples(judge_quality(docs, known, CoTraining(exchanges=0)).where("doc_id >= 8000"), "doc_id", "kept")
+    assert found == [(n, n % 4 != 0) for n in range(8000, 8800)]
+
+
+def test_near_copies_of_one_toxic_text_count_once(spark):
+    random, insults = Random(5), {"en": "grobble", "de": "grummbatz", "ru": "гробль"}
+    kinds = [(lang, toxic) for lang in insults for toxic in (1, 0, 0, 0)] * 40
+    texts = [prose(random, 80, lang) + f" {insults[lang]}" * toxic for lang, toxic in kinds]
+    copied = f"{prose(random, 600)} grobble"
+    texts += [copied, *(with_replaced_words(random, copied, 1 + n % 15) for n in range(300))]
+    docs = corpus(spark, [(doc_id, text, "a", None) for doc_id, text in enumerate(texts)])
+
+    def verdicts(copies):
+        known = [(n, 1, kinds[n][1]) for n in range(360)] + [(480 + n, 1, 1) for n in range(1 + copies)]
+        return tuples(judge_quality(docs, labels(spark, known), CoTraining(exchanges=0)))[360:480]
+
+    flooded = verdicts(300)
+    assert [kept for *_, kept in flooded] == [not toxic for _, toxic in kinds[360:]]
+    assert np.allclose(flooded, verdicts(0))
+
+
 def test_without_labels_every_text_stays_and_without_documents_nothing(spark):
     docs = corpus(spark, [(1, "some words", "a", "en"), (2, None, "a", "en")])
     assert drop_rejected(docs, labels(spark, [])).collect() == docs.where("doc_id = 1").collect()
