@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 
 
-def within_edits(first: str, second: str, limit: int) -> bool:
-    """Whether at most ``limit`` insertions, deletions and substitutions turn one text into the other.
+def within_edits(first: Sequence[str], second: Sequence[str], limit: int) -> bool:
+    """Whether at most ``limit`` insertions, deletions and substitutions turn one text or list of words into the other.
 
     Only the 2 * limit + 1 diagonals around the main one can hold such a path. Each column of that band is kept
     as two bit vectors, of the cells where the distance rises and where it falls from the row above.
@@ -39,8 +41,12 @@ def within_edits(first: str, second: str, limit: int) -> bool:
     return True
 
 
-def _without_common_ends(first: str, second: str) -> tuple[list[int], list[int]]:
-    ours, theirs = (np.frombuffer(text.encode("utf-32-le"), "<u4") for text in (first, second))
+def _without_common_ends(first: Sequence[str], second: Sequence[str]) -> tuple[list[int], list[int]]:
+    if isinstance(first, str):
+        ours, theirs = (np.frombuffer(text.encode("utf-32-le"), "<u4") for text in (first, second))
+    else:
+        codes = {word: code for code, word in enumerate([*first, *second])}
+        ours, theirs = (np.fromiter(map(codes.get, words), np.int64) for words in (first, second))
     for _ in range(2):
         shorter = min(len(ours), len(theirs))
         common = np.append(ours[:shorter] != theirs[:shorter], True).argmax()

@@ -3,10 +3,14 @@
 k edits cannot touch all of k + 1 disjoint segments of a line, so a line within k edits of it holds one of them
 unchanged and nearly in place. Every distinct line is indexed under its segments and probes with the few substrings
 that could be another line's. Lines that meet are verified by edit distance. No pair within the limit is missed.
+
+In a long line whole words may differ. It is therefore cut between words, where an edit of either kind shifts a
+segment by one place at most, and the probes stay few however long the words are.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
@@ -30,22 +34,52 @@ _PADDING = " \t\r"
 _HISTOGRAM_BINS = 64
 _GRAM_LENGTH = 8
 _REMEMBERED_LENGTHS = 4096
-_LINE_SCHEMA = "doc_id long, line_no long, size long, digest binary, keys array<long>"
+_SPACED_WORD = re.compile(r"\s*\S+\s*")
+_LINE_SCHEMA = "doc_id long, line_no long, size long, digest binary, segments long, keys array<long>"
 
 
 @dataclass(frozen=True)
 class LineRule:
     """Lines of ``min_length`` characters or more are duplicates if they differ by at most ``max_edits`` edits.
 
-    Shorter lines must be equal, because a few edits turn them into lines of another meaning.
+    Shorter lines must be equal, because a few edits turn them into lines of another meaning. If both have
+    ``min_words`` words, a whole word may be replaced, added or left out instead, and one more each time that number
+    doubles. These may take ``word_length`` edits each on average, so a long run without blanks is not just a word.
+    With ``max_edits`` 0, all lines must be equal.
     """
 
     max_edits: int = 3
     min_length: int = 40
+    min_words: int = 20
+    word_length: int = 24
 
     def __post_init__(self) -> None:
         if self.max_edits < 0 or self.min_length < 8 * max(self.max_edits, 1):
             raise ConfigurationError("max_edits must not be negative, and min_length must allow 8 characters for each")
+        if self.min_words <= 2 * max(self.max_edits, 5) or self.word_length < 1:
+            raise ConfigurationError("min_words must exceed 10 and twice max_edits, and word_length must be positive")
+
+    def word_edits(self, n_words: int) -> int:
+        """In how many words two lines may differ if the one with fewer has ``n_words``."""
+        return (n_words // self.min_words).bit_length() if self.max_edits else 0
+
+    def word_segments(self, n_words: int) -> int:
+        """One more than the edits of either kind that a line of ``n_words`` is allowed."""
+        return max(self.max_edits, self.word_edits(n_words)) + 1
+
+    def word_runs(self, n_words: int) -> list[tuple[slice, int]]:
+        """Like ``substrings``, as slices of the words of a line that has ``min_words`` or more.
+
+        One word is left out between segments, so that an edit which glues two words together spoils only one.
+        """
+        fewest, found = max(n_words - self.word_segments(n_words) + 1, self.min_words), []
+        layouts = [(n, self.word_segments(n)) for n in range(n_words, fewest - 1, -1)]
+        for segments, width in dict.fromkeys((parts, _length_class((n + 1) // parts - 1, 2)) for n, parts in layouts):
+            for segment, shift in _shifts(segments):
+                after = segments - 1 - segment
+                start = (width + 1) * segment if segment <= after else n_words - (width + 1) * after - width
+                found.append((slice(start + shift, start + shift + width), (segments << 48) + (width << 16) + segment))
+        return found
 
     def substrings(self, length: int) -> list[tuple[slice, int]]:
         """A line's own segments, then its probes, each with the number of its index. A short line has none.
@@ -58,12 +92,10 @@ class LineRule:
         if length < self.min_length:
             return []
         segments, found = self.max_edits + 1, []
-        reach = [min(segment, self.max_edits - segment) for segment in range(segments)]
-        shifts = [(segment, shift) for segment, most in enumerate(reach) for shift in range(-most, most + 1)]
         for length_class in dict.fromkeys(map(_length_class, (length, max(length - self.max_edits, self.min_length)))):
             width = length_class // segments
-            for segment, shift in sorted(shifts, key=lambda probe: abs(probe[1])):
-                start = width * segment if segment == reach[segment] else length - width * (segments - segment)
+            for segment, shift in _shifts(segments):
+                start = width * segment if 2 * segment < segments else length - width * (segments - segment)
                 found.append((slice(start + shift, start + shift + width), length_class * segments + segment))
         return found
 
@@ -89,6 +121,7 @@ def _duplicate_lines(docs: DataFrame, rule: LineRule, limit: BlockLimit) -> Data
             F.min(place).alias("first"),
             F.count("*").alias("copies"),
             F.first("size").alias("size"),
+            F.first("segments").alias("segments"),
             F.first("keys").alias("keys"),
         )
         .withColumn("id", F.monotonically_increasing_id()),
@@ -102,9 +135,9 @@ def _duplicate_lines(docs: DataFrame, rule: LineRule, limit: BlockLimit) -> Data
         found = found.select("lines", F.inline("wanted"))
         return found.select("id", _trimmed(F.get("lines", "line_no")).alias("payload")).dropna()
 
-    postings = distinct.select("id", "size", F.posexplode("keys").alias("position", "key"))
-    postings = postings.withColumn("indexed", F.col("position") <= rule.max_edits)
-    components = link_buckets(postings, text_of, partial(_match_lines, rule.max_edits), partial(_grams, rule), limit)
+    postings = distinct.select("id", "size", "segments", F.posexplode("keys").alias("position", "key"))
+    postings = postings.withColumn("indexed", F.col("position") < F.col("segments"))
+    components = link_buckets(postings, text_of, partial(_match_lines, rule), partial(_grams, rule), limit)
     return (
         lines.join(_first_of_groups(distinct, components), "digest")
         .where(place != F.col("first"))
@@ -150,56 +183,110 @@ def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(_PADDING))
 
 
-def _length_class(length: int) -> int:
-    """The length rounded down to its three highest bits."""
-    dropped_bits = length.bit_length() - 3
+def _length_class(length: int, bits: int = 3) -> int:
+    """The length rounded down to its highest ``bits``."""
+    dropped_bits = max(length.bit_length() - bits, 0)
     return length >> dropped_bits << dropped_bits
 
 
+def _shifts(segments: int) -> list[tuple[int, int]]:
+    """Every segment in its own place, and then with each shift that a probe must try."""
+    reach = [min(segment, segments - 1 - segment) for segment in range(segments)]
+    shifts = [(segment, shift) for segment, most in enumerate(reach) for shift in range(-most, most + 1)]
+    return sorted(shifts, key=lambda probe: abs(probe[1]))
+
+
 def _index_lines(rule: LineRule, batches: Batches) -> Iterator[pa.RecordBatch]:
     """The digest and the keys of every line that is not blank. The texts themselves stay where they are."""
-    substrings, key_of = lru_cache(_REMEMBERED_LENGTHS)(rule.substrings), xxhash.xxh3_64_intdigest
+    substrings, word_runs = map(lru_cache(_REMEMBERED_LENGTHS), (rule.substrings, rule.word_runs))
+    key_of, names = xxhash.xxh3_64_intdigest, ["doc_id", "line_no", "size", "digest", "segments", "keys"]
+
+    def keys_of(line: str) -> tuple[int, list[int]]:
+        """The number of the line's own segments, and their keys followed by those of its probes."""
+        if len(line) < rule.min_length:
+            return 0, []
+        words, segments, found = line.split(), 0, []
+        if len(words) >= rule.min_words:
+            segments = rule.word_segments(len(words))
+            found = [key_of(" ".join(words[part]).encode(), index) for part, index in word_runs(len(words))]
+        # Just above the boundary a line needs both kinds of keys, since its duplicates can lie on either side.
+        if len(words) < rule.min_words + rule.max_edits:
+            found[segments:segments] = [key_of(line[part].encode(), index) for part, index in substrings(len(line))]
+            segments += rule.max_edits + 1
+        return segments, found
+
     for batch in text_slices(batches):
         rows, keys, offsets = [], [], [0]
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
             for number, padded in enumerate(text.split("\n")):
                 if line := padded.strip(_PADDING):
-                    rows.append((doc_id, number, len(line), xxhash.xxh3_128_digest(line.encode())))
-                    keys += [key_of(line[part].encode(), index) for part, index in substrings(len(line))]
+                    segments, found = keys_of(line)
+                    rows.append((doc_id, number, len(line), xxhash.xxh3_128_digest(line.encode()), segments))
+                    keys += found
                     offsets.append(len(keys))
         if rows:
             key_lists = pa.ListArray.from_arrays(offsets, np.array(keys, np.uint64).view(np.int64))
-            yield pa.record_batch([*map(list, zip(*rows)), key_lists], ["doc_id", "line_no", "size", "digest", "keys"])
+            yield pa.record_batch([*map(list, zip(*rows)), key_lists], names)
+
+
+def _spaced_words(line: str) -> list[str]:
+    return _SPACED_WORD.findall(line + " ")
 
 
 def _grams(rule: LineRule, line: str) -> tuple[np.ndarray, int]:
-    """Hashes of the line's substrings of a fixed length, of which one edit destroys no more than that length."""
+    """Hashes of the line's substrings of a fixed length. An edit destroys that many, and a word's length more."""
     length = min(_GRAM_LENGTH, rule.min_length // (rule.max_edits + 1))
     grams = {xxhash.xxh3_64_intdigest(line[at : at + length].encode()) for at in range(len(line) - length + 1)}
-    return np.fromiter(grams, np.uint64).view(np.int64), length * rule.max_edits
+    spare = length * rule.max_edits
+    if word_edits := rule.word_edits(len(line.split())):
+        spare = max(spare, sum(sorted(map(len, _spaced_words(line)))[-word_edits:]) + length * word_edits)
+    return np.fromiter(grams, np.uint64).view(np.int64), spare
+
+
+def _match_lines(rule: LineRule, payloads: pa.Array, tiles: np.ndarray, forest: Forest) -> None:
+    """Compare each line with the next longer ones of its tile. Counts of characters and words rule most pairs out."""
+    lines, tile, edits = payloads.to_pylist(), owners_of(tiles), rule.max_edits
+    counts = np.array([_histogram(np.frombuffer(line.encode("utf-32-le"), "<u4")) for line in lines], np.int32)
+    word_counts, word_edits = np.zeros_like(counts), np.zeros(len(lines), np.int64)
+    for row, words in enumerate(map(str.split, lines)):
+        if allowed := rule.word_edits(len(words)):
+            word_edits[row], word_counts[row] = allowed, _histogram(np.fromiter(map(hash, words), np.int64))
+    lengths, n_words = counts.sum(axis=1), word_counts.sum(axis=1)
+
+    def join_by_characters(left: np.ndarray, right: np.ndarray) -> None:
+        near = np.flatnonzero((lengths[right] - lengths[left] <= edits) & forest.apart(left, right))
+        alike = near[np.abs(counts[left[near]] - counts[right[near]]).sum(axis=1) <= 2 * edits]
+        found = [pair for pair in alike if within_edits(lines[left[pair]], lines[right[pair]], edits)]
+        forest.join(left[found], right[found])
 
+    def join_by_words(left: np.ndarray, right: np.ndarray) -> None:
+        most = np.minimum(word_edits[left], word_edits[right])
+        near = np.flatnonzero((most > 0) & (abs(n_words[right] - n_words[left]) <= most) & forest.apart(left, right))
+        alike = near[np.abs(word_counts[left[near]] - word_counts[right[near]]).sum(axis=1) <= 2 * most[near]]
+        found = [pair for pair in alike if _within_word_edits(rule, lines[left[pair]], lines[right[pair]])]
+        forest.join(left[found], right[found])
 
-def _match_lines(edits: int, payloads: pa.Array, tiles: np.ndarray, forest: Forest) -> None:
-    """Compare each line with the next longer ones of its tile. Counts of characters rule most pairs out cheaply."""
-    lines, tile = payloads.to_pylist(), owners_of(tiles)
-    counts = np.array([_histogram(line) for line in lines], np.int32)
-    lengths = counts.sum(axis=1)
+    reach = np.maximum(word_edits * rule.word_length, edits)
     order, at = np.lexsort((lengths, tile)), np.arange(len(lines))
     for step in count(1):
         at = at[at + step < len(lines)]
         left, right = order[at], order[at + step]
-        in_reach = (tile[left] == tile[right]) & (lengths[right] - lengths[left] <= edits)
+        in_reach = (tile[left] == tile[right]) & (lengths[right] - lengths[left] <= reach[left])
         if not in_reach.any():
             return
-        at, undecided = at[in_reach], in_reach & forest.apart(left, right)
-        left, right = left[undecided], right[undecided]
-        alike = np.flatnonzero(np.abs(counts[left] - counts[right]).sum(axis=1) <= 2 * edits)
-        found = [pair for pair in alike if within_edits(lines[left[pair]], lines[right[pair]], edits)]
-        forest.join(left[found], right[found])
+        at, left, right = at[in_reach], left[in_reach], right[in_reach]
+        join_by_characters(left, right)
+        join_by_words(left, right)
+
+
+def _within_word_edits(rule: LineRule, first: str, second: str) -> bool:
+    ours, theirs = _spaced_words(first), _spaced_words(second)
+    allowed = rule.word_edits(min(len(ours), len(theirs)))
+    return within_edits(ours, theirs, allowed) and within_edits(first, second, allowed * rule.word_length)
 
 
-def _histogram(line: str) -> np.ndarray:
-    return np.bincount(np.frombuffer(line.encode("utf-32-le"), "<u4") % _HISTOGRAM_BINS, minlength=_HISTOGRAM_BINS)
+def _histogram(codes: np.ndarray) -> np.ndarray:
+    return np.bincount(codes % _HISTOGRAM_BINS, minlength=_HISTOGRAM_BINS)
 
 
 def _first_of_groups(distinct: DataFrame, components: DataFrame) -> DataFrame:

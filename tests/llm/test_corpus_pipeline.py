@@ -1,6 +1,7 @@
 """The whole pipeline on a corpus with planted cases, all made up for the tests."""
 
 from random import Random
+from textwrap import fill
 
 import numpy as np
 import pytest
@@ -32,12 +33,14 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, plai
     clean = dict(texts) | {40: f"{texts[40]}\n{notice}"}
     texts = clean | {41: f"{notice[:-1]}!\n{texts[41]}", 42: f"{texts[42]} {with_replaced_words(random, item, 2)}"}
     texts |= {100: texts[50], 101: with_replaced_words(random, texts[51], 1), 102: None, 103: "", None: texts[52]}
+    # A near copy that is broken into other lines can only be found as a whole.
+    texts[104] = fill(with_replaced_words(random, texts[53], 1), 200)
     rows = [(doc_id, text, random.choice(["en", None]), "web", None) for doc_id, text in texts.items()]
     known = [(n, int(n >= 30), 0) for n in range(0, 100, 2)]
     folder = write_tables(spark, tmp_path, documents=[*rows, rows[60]], labels=known, benchmark=[(1, item)])
 
     docs, left = table(spark, folder, "documents"), set(texts)
-    for (name, stage), removed in zip(corpus_pipeline.STAGES, [{*range(30), 102, 103, None}, {100}, {101}, {42}]):
+    for (name, stage), removed in zip(corpus_pipeline.STAGES, [{*range(30), 102, 103, None}, {100, 101}, {104}, {42}]):
         before, docs, left = docs, stored(stage(spark, docs, folder), name), left - removed
         assert docs.dtypes == before.dtypes
         assert {row.doc_id for row in docs.collect()} == left, name

@@ -1,3 +1,5 @@
+import re
+from functools import cache
 from itertools import combinations
 from random import Random
 
@@ -11,7 +13,7 @@ from outskirts.llm.edit_distance import within_edits
 from outskirts.llm.line_dedup import LineRule, drop_duplicate_lines, duplicate_lines
 from outskirts.llm.queries import documents_without_repeated_lines
 from tests.brute_force import read
-from tests.llm.made_up import documents, smallest_reachable, words
+from tests.llm.made_up import documents, smallest_reachable, with_replaced_words, words
 from tests.toy import tuples
 
 
@@ -31,6 +33,34 @@ def edited(random, line, edits):
     return line
 
 
+def reworded(random, line, edits):
+    parts = line.split(" ")
+    for _ in range(edits):
+        at = random.randrange(len(parts))
+        parts[at : at + 1] = random.choice([[], ["replacement"], ["addition", parts[at]]])
+    return " ".join(parts)
+
+
+def respaced(random, line, edits):
+    for _ in range(edits):
+        at = random.choice([at for at, character in enumerate(line) if character == " "])
+        line = line[:at] + line[at + 1 :]
+    return line
+
+
+@cache
+def spaced_words(line):
+    return re.findall(r"\S+\s*", line + " ")
+
+
+def nearly_equal(ours, theirs, rule):
+    both = spaced_words(ours), spaced_words(theirs)
+    allowed = rule.word_edits(min(map(len, both)))
+    return within_edits(ours, theirs, rule.max_edits) or (
+        allowed and within_edits(*both, allowed) and within_edits(ours, theirs, allowed * rule.word_length)
+    )
+
+
 def brute_force(rows, rule):
     lines = {
         (doc_id, number): line.strip(" \t\r")
@@ -42,7 +72,7 @@ def brute_force(rows, rule):
         (first, second)
         for (first, ours), (second, theirs) in combinations(lines.items(), 2)
         if ours == theirs
-        or (min(len(ours), len(theirs)) >= rule.min_length and within_edits(ours, theirs, rule.max_edits))
+        or (min(len(ours), len(theirs)) >= rule.min_length and nearly_equal(ours, theirs, rule))
     ]
     return sorted((*place, first) for place, first in smallest_reachable(lines, links).items() if place != first)
 
@@ -51,6 +81,8 @@ def brute_force(rows, rule):
 @given(st.text("ab😀", max_size=14), st.text("ab😀", max_size=14), st.integers(0, 5))
 def test_the_banded_distance_agrees_with_the_full_table(first, second, limit):
     assert within_edits(first, second, limit) == (edit_distance(first, second) <= limit)
+    ours, theirs = first.split("a"), second.split("a")
+    assert within_edits(ours, theirs, limit) == (edit_distance(ours, theirs) <= limit)
 
 
 def test_the_banded_distance_of_long_lines():
@@ -76,6 +108,33 @@ def test_duplicates_equal_those_of_comparing_all_lines(spark, rule, limit):
     assert tuples(duplicate_lines(documents(spark, rows), rule, limit)) == brute_force(rows, rule)
 
 
+def test_the_longer_a_line_the_more_words_may_differ(spark):
+    random, rows, expected = Random(3), [], []
+    for n_words, allowed in [(19, 0), (20, 1), (39, 1), (40, 2), (80, 3), (160, 4), (700, 6)]:
+        for replaced in (allowed, allowed + 1):
+            line = " ".join(words(random, n_words))
+            expected += [(len(rows), 1)] * (replaced == allowed)
+            rows.append((len(rows), f"{line}\n{with_replaced_words(random, line, replaced)}"))
+    opening = " ".join(words(random, 30))
+    rows.append((len(rows), f"{opening} {'x' * 200}\n{opening} {'y' * 200}"))
+    assert tuples(duplicate_lines(documents(spark, rows)), "doc_id", "line_no") == expected
+
+
+@pytest.mark.parametrize("limit", [BlockLimit(), BlockLimit(8, crowd=2)])
+def test_reworded_duplicates_equal_those_of_comparing_all_lines(spark, limit):
+    random, rule, lines = Random(4), LineRule(), []
+    for n_words in [*range(17, 85), *range(157, 166), *range(318, 326)]:
+        allowed = rule.word_edits(n_words)
+        for change, edits in [(reworded, allowed), (reworded, allowed + 1), (edited, 3), (respaced, 3)]:
+            line = " ".join(words(random, n_words))
+            lines += [line, change(random, line, edits)]
+    template = " ".join(words(random, 30))
+    for line in [" ".join([template, *words(random, 15)]) for _ in range(40)]:
+        lines += [line, reworded(random, line, 2)]
+    rows = list(enumerate(random.sample(lines, len(lines))))
+    assert tuples(duplicate_lines(documents(spark, rows), rule, limit)) == brute_force(rows, rule)
+
+
 def test_texts_lose_their_later_duplicates_and_nothing_else(spark):
     notice = "All the content of this site is made up for a test."
     rows = [
