@@ -76,42 +76,17 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
 
     Returns ``doc_id``, ``item_id``, the words ``start`` up to ``stop`` counted from 0, and whether the passage is
     ``exact``, without substitutions. Words are runs of letters and digits, in any case. A window that several
-    items share is put down to the lowest id. Rows with a null id or text overlap nothing, repeated rows count
+    items share is reported for each of them. Rows with a null id or text overlap nothing, repeated rows count
     once, and other columns are ignored. The benchmark may have any size; only its bounded filter is broadcast.
     """
-    items = benchmark.select(F.col("item_id").cast("long").alias("id"), "text").dropna()
-    item_windows = stored(
-        map_texts(items, lambda batches: _item_windows(batches, rule), _WINDOW_SCHEMA)
-        .select("id", "words", F.explode("seeds").alias("seed"))
-        .groupBy("seed", F.col("words").alias("item_words"))
-        .agg(F.min("id").alias("item_id")),
-        "benchmark-seeds",
+    windows = _benchmark_windows(benchmark, rule)
+    holders = stored(windows.select("item_words", "item_id").distinct(), "window-items")
+    return _merge_windows(
+        stored(_verified_hits(docs, windows, rule).distinct(), "verified-hits")
+        .join(holders, "item_words")
+        .groupBy("doc_id", "item_id", "start", (F.col("start") + F.size("item_words")).alias("stop"))
+        .agg(F.bool_or("exact").alias("exact"))
     )
-    n_seeds, widths = item_windows.agg(F.count("*"), F.collect_set(F.size("item_words"))).first()
-    seed_filter = docs.sparkSession.sparkContext.broadcast(_filter_bits(item_windows, n_seeds))
-
-    def probe(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, size=_SLICE_BYTES):
-            words = plain_words(batch["text"])
-            hashes = words.hashes()
-            for width in widths:
-                seeds = _seeds(hashes, rule.masks(width))
-                hits = np.unique(np.concatenate([_SeedFilter(seed_filter.value).passing(row) for row in seeds]))
-                yield _windows(batch["id"], hashes, words.offsets, seeds, hits, width)
-
-    hits = (
-        map_texts(docs.select(F.col("doc_id").cast("long").alias("id"), "text").dropna(), probe, _WINDOW_SCHEMA)
-        .select(F.col("id").alias("doc_id"), "start", "words", F.explode("seeds").alias("seed"))
-        .join(item_windows, "seed")
-    )
-    differing = F.size(F.array_remove(F.zip_with("words", "item_words", lambda ours, theirs: ours == theirs), True))
-    verified = (
-        hits.select("doc_id", "item_id", "start", F.size("words").alias("width"), differing.alias("differing"))
-        .where(F.col("differing") * rule.window <= F.col("width") * rule.substitutions)
-        .groupBy("doc_id", "item_id", "start", (F.col("start") + F.col("width")).alias("stop"))
-        .agg((F.min("differing") == 0).alias("exact"))
-    )
-    return _merge_windows(verified)
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
@@ -136,10 +111,46 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, rule: OverlapRul
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """The rows of ``docs`` without any overlap, unchanged. Rows without an id cannot be cleared, and go too."""
-    contaminated = id_lookup(find_overlaps(docs, benchmark, rule).select("doc_id").distinct(), "contaminated")
+    hits = _verified_hits(docs, _benchmark_windows(benchmark, rule), rule)
+    contaminated = id_lookup(hits.select("doc_id").distinct(), "contaminated")
     return docs.where(F.col("doc_id").isNotNull()).join(contaminated, "doc_id", "anti")
 
 
+def _benchmark_windows(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Every window of every item: ``item_id``, the hashes of its ``item_words``, and its ``seeds``."""
+    items = benchmark.select(F.col("item_id").cast("long").alias("id"), "text").dropna()
+    windows = map_texts(items, lambda batches: _item_windows(batches, rule), _WINDOW_SCHEMA)
+    return windows.select(F.col("id").alias("item_id"), F.col("words").alias("item_words"), "seeds")
+
+
+def _verified_hits(docs: DataFrame, windows: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Where documents match one of the ``windows``. The work does not grow with the items that share a window."""
+    item_windows = stored(windows.select("item_words", F.explode("seeds").alias("seed")).distinct(), "benchmark-seeds")
+    n_seeds, widths = item_windows.agg(F.count("*"), F.collect_set(F.size("item_words"))).first()
+    seed_filter = docs.sparkSession.sparkContext.broadcast(_filter_bits(item_windows, n_seeds))
+
+    def probe(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, size=_SLICE_BYTES):
+            words = plain_words(batch["text"])
+            hashes = words.hashes()
+            for width in widths:
+                seeds = _seeds(hashes, rule.masks(width))
+                hits = np.unique(np.concatenate([_SeedFilter(seed_filter.value).passing(row) for row in seeds]))
+                yield _windows(batch["id"], hashes, words.offsets, seeds, hits, width)
+
+    hits = (
+        map_texts(docs.select(F.col("doc_id").cast("long").alias("id"), "text").dropna(), probe, _WINDOW_SCHEMA)
+        .select(F.col("id").alias("doc_id"), "start", "words", F.explode("seeds").alias("seed"))
+        .join(item_windows, "seed")
+    )
+    differing = F.size(F.array_remove(F.zip_with("words", "item_words", lambda ours, theirs: ours == theirs), True))
+    return (
+        hits.withColumn("differing", differing)
+        .where(F.col("differing") * rule.window <= F.size("words") * rule.substitutions)
+        .select("doc_id", "start", "item_words", (F.col("differing") == 0).alias("exact"))
+    )
+
+
 def _seeds(hashes: np.ndarray, masks: np.ndarray) -> np.ndarray:
     """For each mask, the seed of the window that starts at each word."""
     width = masks.shape[1]

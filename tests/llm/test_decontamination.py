@@ -54,8 +54,8 @@ def test_odd_documents_and_items(spark):
     ]
     docs = documents(spark, [*rows, rows[0], rows[2], (None, item)]).coalesce(1).sortWithinPartitions("doc_id")
     assert tuples(contamination_report(docs, items)) == [
-        (1, True, [1], [(0, 20, 1, True)]),
-        (2, True, [1, 3], [(200_000, 200_020, 1, True), (200_021, 200_030, 3, False)]),
+        (1, True, [1, 2], [(0, 20, 1, True), (0, 20, 2, True)]),
+        (2, True, [1, 2, 3], [(200_000, 200_020, 1, True), (200_000, 200_020, 2, True), (200_021, 200_030, 3, False)]),
         *((doc_id, False, [], []) for doc_id in range(3, 9)),
     ]
     clean = drop_contaminated(docs, items)
@@ -63,6 +63,14 @@ def test_odd_documents_and_items(spark):
     assert tuples(clean, "doc_id") == [(3,), (3,), (4,), (5,), (6,), (7,), (8,)]
 
 
+def test_every_item_that_shares_a_passage_is_reported(spark):
+    texts = [ITEM, ITEM, ITEM[3:18], [*ITEM[:6], "other", *ITEM[7:14]]]
+    items = benchmark(spark, *enumerate(map(" ".join, texts), start=1))
+    assert tuples(contamination_report(documents(spark, [(1, " ".join(ITEM))]), items)) == [
+        (1, True, [1, 2, 3, 4], [(0, 14, 4, False), (0, 20, 1, True), (0, 20, 2, True), (3, 18, 3, True)])
+    ]
+
+
 def test_the_sample_documents_against_comparing_all_windows(spark, sample_dir):
     items = np.vstack([windows(row["text"]) for row in read(sample_dir, "benchmark")])
     expected = [
