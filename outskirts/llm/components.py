@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from outskirts.llm.batches import Batches
 from outskirts.llm.work import stored
 
 MAX_LINKS_PER_TASK = 1_000_000
@@ -46,24 +50,41 @@ class Forest:
 def connected_components(links: DataFrame, max_links_per_task: int = MAX_LINKS_PER_TASK) -> DataFrame:
     """``id`` and ``component``, the smallest id reachable, for each id that is not that smallest one itself.
 
-    ``links`` has the same two columns, with ``component`` any smaller id linked to ``id``. Every id is merged into
-    its smallest neighbour, which at least halves the graph in two steps however long its paths are, until the
-    links that remain are few enough for one task.
+    ``links`` has the same two columns, with ``component`` any smaller id linked to ``id``. Each task thins out its
+    own links, ``max_links_per_task`` at a time. Every id is then merged into its smallest neighbour, which at least
+    halves the graph in two steps however long its paths are, until no link between components remains.
     """
+    # Storing the links first keeps the Python task that finds them from running beside the one that thins them.
     links = stored(links, "links")
-    if links.count() <= max_links_per_task:
-        return stored(links.groupBy(F.lit(True)).applyInArrow(_solve, LINK_SCHEMA), "components")
+    if links.isEmpty():
+        return links
+    links = stored(links.mapInArrow(partial(_thinned, max_links_per_task), LINK_SCHEMA), "thinned-links")
     merged = _flattened(links.groupBy("id").agg(F.min("component").alias("component")))
     between = _relabelled(_relabelled(links, "id", merged), "component", merged).where("id != component")
     larger, smaller = F.greatest("id", "component").alias("id"), F.least("id", "component").alias("component")
     rest = connected_components(between.select(larger, smaller).distinct(), max_links_per_task)
+    if rest.isEmpty():
+        return merged
     return stored(_relabelled(merged, "component", rest).unionByName(rest), "components")
 
 
-def _solve(links: pa.Table) -> pa.Table:
+def _thinned(at_once: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        for start in range(0, len(batch), at_once):
+            part = batch.slice(start, at_once)
+            if sum(map(len, held)) + len(part) > at_once:
+                yield _solve(pa.concat_batches(held))
+                held = []
+            held.append(part)
+    if held:
+        yield _solve(pa.concat_batches(held))
+
+
+def _solve(links: pa.RecordBatch) -> pa.RecordBatch:
     forest = Forest(np.concatenate([links["id"].to_numpy(), links["component"].to_numpy()]))
     forest.join(np.arange(len(links)), np.arange(len(links)) + len(links))
-    return pa.table(forest.links())
+    return forest.links()
 
 
 def _flattened(parents: DataFrame) -> DataFrame:

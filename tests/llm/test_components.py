@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from outskirts.llm import components
 from outskirts.llm.batches import text_slices, whole_groups
 from outskirts.llm.buckets import BlockLimit, link_buckets
 from outskirts.llm.components import LINK_SCHEMA, Forest, connected_components
@@ -48,6 +49,18 @@ def test_components_of_a_long_path_and_a_star(spark, max_links_per_task):
     assert sorted(found) == sorted((node, root) for node, root in expected.items() if node != root)
 
 
+def test_no_task_is_handed_all_links(spark, monkeypatch):
+    solve = components._solve
+
+    def solve_a_part(links):
+        assert len(links) < 400
+        return solve(links)
+
+    monkeypatch.setattr(components, "_solve", solve_a_part)
+    links = spark.range(10, 410, numPartitions=4).selectExpr("id", "id % 10 AS component")
+    assert sorted(connected_components(links).collect()) == [(node, node % 10) for node in range(10, 410)]
+
+
 @pytest.mark.parametrize(("strangers", "most_seats_each"), [(0, 2), (30, 6), (1500, 4)])
 def test_a_hot_bucket_is_compared_in_bounded_tiles_and_loses_no_link(spark, strangers, most_seats_each):
     """Items match if their numbers differ by one at most. Neither a flood nor a crowd of strangers is quadratic."""
