@@ -1,33 +1,52 @@
 """For each of some rows, the exactly nearest known row of each kind.
 
-Known rows are filed in cells by kind, cluster and ring of distance from the center. A row looks only into the
-cells that the triangle inequality cannot rule out, which for an anomaly excludes the crowded cores of most
-clusters. Cells are compared in tiles of bounded size, however many rows they hold on either side.
+Known rows are filed in cells by kind and region of the feature space. A bounded sample decides only where the
+borders run; every row is filed, and each cell's bounding box is measured on all its rows. A row first looks into
+the cell with the nearest typical row, and then into every cell whose box is no farther than what it found there.
+Cells are compared in tiles of bounded size, however many rows they hold on either side.
+
+Rows are shuffled in compressed parcels. A row's place is its scaled numbers followed by its category indexes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outskirts.functions.columns import quoted
-from outskirts.functions.geometry import Batch, Centers, Encoder, Points
-from outskirts.functions.vectors import CATEGORIES, FEATURE_ARRAYS, NUMBERS, feature_arrays
+from outskirts.functions.geometry import Batch, Encoder
+from outskirts.functions.regions import Regions
+from outskirts.functions.vectors import FEATURE_ARRAYS, feature_arrays
 from outskirts.model import ClusterModel, Encoding
-from outskirts.operators.scoring import assign
 from outskirts.session import checkpointed
 
 BLOCK_ROWS = 20_000
 
-_CELL = ["kind", "prediction", "ring"]
-_RINGS = 32
-_ROWS_AT_ONCE = 64
+_CELL = ["kind", "region"]
+_OUTLINE = ["low", "high", "typical"]
+_SAMPLE_ROWS_PER_REGION = 64
+_SAMPLE_ENTRIES = 2_500_000
+_ENTRIES_FILED_AT_ONCE = 5_000_000
+_PAIRS_AT_ONCE = 32_768
+_VISITORS_AT_ONCE = 2048
+_PARCELS_AT_ONCE = 64
+_PARCELS_PER_BLOCK = 8
+# Within a tile, residents are cut into parts of this size, unless there are too few visitors for that to pay.
+_PART_ROWS = 256
+_FEW_VISITORS = 64
 _ROUNDING = 1e-12
-_VISIT_SCHEMA = f"id long, {NUMBERS} array<double>, {CATEGORIES} array<string>, kind string, prediction int, ring long"
+_PARCEL_SCHEMA = "kind string, region long, size long, places binary, keys array<long>"
+_RESIDENT_SCHEMA = f"""
+    {_PARCEL_SCHEMA}, labels array<string>, low array<double>, high array<double>, typical array<double>
+"""
+_VISIT_SCHEMA = f"{_PARCEL_SCHEMA}, reaches array<double>"
+_SEARCH_SCHEMA = "id long, kind string, place array<double>, reach double"
 _MATCH_SCHEMA = "id long, kind string, precedent long, label string, dist double"
 
 
@@ -38,92 +57,257 @@ def nearest_precedents(
 
     Distances are in the model's scaled units. Of equally near rows, the one with the lowest key is named.
     """
-    features = list(map(quoted, model.spec.columns))
-    first = F.min(F.struct(F.col(key).alias("precedent"), "label")).alias("first")
-    ring = F.floor(F.least(F.log2(F.col("dist") + 1), F.lit(_RINGS))).alias("ring")
-    records = assign(known.dropna(subset="kind").groupBy("kind", *features).agg(first), model)
-    records = checkpointed(records.select("kind", "prediction", ring, "dist", "first.*", feature_arrays(model.spec)))
-    outermost = F.max_by(F.struct(*FEATURE_ARRAYS), "dist").alias("outermost")
-    cells = records.groupBy(_CELL).agg(F.min("dist").alias("low"), F.max("dist").alias("high"), outermost)
-    cells = cells.select(*_CELL, "low", "high", "outermost.*").toArrow()
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch) if len(cells) else 0, _ROWS_AT_ONCE):
-                some = pa.table(batch.slice(start, _ROWS_AT_ONCE))
-                visitor, cell = _worth_visiting(_points(some, model.encoding), cells, model).nonzero()
-                columns = [*some.take(visitor).columns, *cells.select(_CELL).take(cell).columns]
-                yield from pa.table(columns, names=[*some.column_names, *_CELL]).to_batches()
-
-    def compare(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        return _nearest_in_tile(visitors, residents.sort_by("precedent"), model.encoding)
-
-    visits = rows.select(F.col(key).alias("id"), feature_arrays(model.spec))
-    visits = checkpointed(visits.mapInArrow(route, _VISIT_SCHEMA))
-    sizes = [
-        side.groupBy(_CELL).agg(F.ceil(F.count("*") / block_rows).alias(name))
-        for side, name in ((visits, "rows"), (records, "columns"))
-    ]
-    one_row_per_cell = sizes[0].join(sizes[1], _CELL).toArrow()
+    model.spec.require_in(known.schema)
+    space, features, ids = _Space(model.encoding), feature_arrays(model.spec), F.col(key).cast("long").alias("id")
+    known = known.dropna(subset="kind")
+    filing = partial(_file, space, _sampled_regions(known, space, block_rows), block_rows)
+    residents = checkpointed(known.select(ids, "kind", "label", features).mapInArrow(filing, _RESIDENT_SCHEMA))
+    cells = _cell_outlines(residents)
 
-    def with_block_counts(side: DataFrame) -> DataFrame:
-        return side.join(F.broadcast(side.sparkSession.createDataFrame(one_row_per_cell)), _CELL)
+    def visit(searches: DataFrame, choose: Callable, report: Callable, schema: str) -> DataFrame:
+        def compare(visitors: pa.Table, inhabitants: pa.Table) -> pa.Table:
+            return report(*_search_tile(space, visitors, inhabitants))
 
-    visitors = with_block_counts(visits).select("*", _own("id", "rows"), _every("columns"))
-    residents = with_block_counts(records).select("*", _every("rows"), _own("precedent", "columns"))
-    tile = [*_CELL, "block_of_rows", "block_of_columns"]
-    matches = visitors.groupBy(tile).cogroup(residents.groupBy(tile)).applyInArrow(compare, _MATCH_SCHEMA)
+        visits = checkpointed(searches.mapInArrow(partial(_route, space, cells, choose, block_rows), _VISIT_SCHEMA))
+        return _in_tiles(visits, residents, cells, block_rows, compare, schema)
+
+    kinds = cells["kind"].unique().to_pylist()
+    searches = rows.select(ids, features).mapInArrow(partial(_open_searches, space, kinds), _SEARCH_SCHEMA)
+    bounded = visit(searches, _most_promising, _as_searches, _SEARCH_SCHEMA)
+    bounded = bounded.groupBy("id", "kind", "place").agg(F.min("reach").alias("reach"))
+    matches = visit(bounded, _within_reach, lambda found, _: found, _MATCH_SCHEMA)
     best = matches.groupBy("id", "kind").agg(F.min(F.struct("dist", "precedent", "label")).alias("best"))
     return best.select(F.col("id").alias(key), "kind", "best.precedent", "best.label", "best.dist")
 
 
-def _own(key: str, blocks: str) -> Column:
-    return F.pmod(F.xxhash64(key), F.col(blocks)).alias(f"block_of_{blocks}")
+class _Space:
+    """Distances between places, and from places to boxes.
+
+    A box is the lowest and highest value of each column of some places, followed by those of their slot heights.
+    """
+
+    def __init__(self, encoding: Encoding):
+        self.spec, self.width = encoding.spec, len(encoding.spec.names)
+        self.heights = [encoding.divisors[stretch] ** -2 for stretch in encoding.category_slots]
+        self._encoder, self._numbers = Encoder(encoding), len(encoding.spec.numeric)
+
+    def places(self, rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
+        """The scorable rows without their features, and their places."""
+        rest = rows.drop_columns(list(FEATURE_ARRAYS))
+        if not len(rows):
+            return rest, np.zeros((0, self.width))
+        usable, points = self._encoder.scorable(Batch.from_arrow(*(rows[n].combine_chunks() for n in FEATURE_ARRAYS)))
+        return rest.filter(usable), np.hstack(points)
+
+    def unpacked(self, parcels: pa.Table) -> np.ndarray:
+        packed = zip(parcels["places"].to_pylist(), parcels["size"].to_pylist())
+        raw = b"".join(pa.decompress(data, size * self.width * 8, "zstd") for data, size in packed)
+        return np.frombuffer(raw).reshape(-1, self.width)
+
+    def with_heights(self, places: np.ndarray) -> np.ndarray:
+        indexes = places[:, self._numbers :].T.astype(np.intp)
+        return np.column_stack([places, *(height[index] for height, index in zip(self.heights, indexes))])
+
+    def to_box(self, points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """For places with heights: a distance that no row in the box falls short of."""
+        gaps = points.clip(low, high)
+        gaps -= points
+        numbers, other_category = gaps[:, : self._numbers], gaps[:, self._numbers : self.width] != 0
+        apart = np.where(other_category, points[:, self.width :] + low[self.width :], 0).sum(axis=1)
+        return np.sqrt(np.einsum("ij,ij->i", numbers, numbers) + apart) * (1 - _ROUNDING)
+
+    def nearest(self, points: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For places with heights: the first of the nearest others, and its distance.
+
+        The others are ranked by a matrix product, and those within its rounding error settled by the direct formula.
+        """
+        theirs, categories = others[:, : self._numbers], np.ascontiguousarray(others[:, self._numbers :].T)
+        lengths, step = np.square(theirs).sum(axis=1), max(1, _PAIRS_AT_ONCE // len(others))
+        nearest, dist = np.empty(len(points), np.intp), np.empty(len(points))
+        for start in range(0, len(points), step):
+            some = points[start : start + step]
+            ours, apart = some[:, : self._numbers], np.zeros((len(some), len(others)))
+            for column in range(len(self.heights)):
+                differ = some[:, self._numbers + column, None] != categories[column]
+                apart += differ * (some[:, self.width + column, None] + categories[len(self.heights) + column])
+            scale = np.square(ours).sum(axis=1, keepdims=True) + lengths + apart
+            rough, error = scale - 2 * ours @ theirs.T, _ROUNDING * scale
+            row, other = np.nonzero(~(rough - error > (rough + error).min(axis=1, keepdims=True)))
+            exact = np.sqrt(np.square(theirs[other] - ours[row]).sum(axis=1) + apart[row, other])
+            best = np.lexsort((exact, row))[np.searchsorted(row, np.arange(len(some)))]
+            nearest[start : start + step], dist[start : start + step] = other[best], exact[best]
+        return nearest, dist
+
+
+def _sampled_regions(known: DataFrame, space: _Space, block_rows: int) -> Regions:
+    share = min(1.0, _SAMPLE_ROWS_PER_REGION / block_rows, _SAMPLE_ENTRIES / space.width / max(known.count(), 1))
+    _, places = space.places(known.sample(share, seed=0).select("kind", feature_arrays(space.spec)).toArrow())
+    return Regions(places, _SAMPLE_ROWS_PER_REGION, space.heights)
+
+
+def _file(
+    space: _Space, regions: Regions, block_rows: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Parcels of known rows by cell. Of the copies that are filed together, only the one with the lowest key stays."""
+
+    def parcels(rows: pa.Table, places: np.ndarray) -> Iterator[tuple[dict, np.ndarray]]:
+        order, kinds = _key_order(rows), rows["kind"].combine_chunks().dictionary_encode()
+        for code, kind in enumerate(kinds.dictionary.to_pylist()):
+            own = order[kinds.indices.to_numpy()[order] == code]
+            for region, members in regions.divide(places[own]):
+                members = own[members]
+                _, firsts = np.unique(places[members].view(f"V{space.width * 8}"), return_index=True)
+                for parcel, some in _parcels(kind, region, places, members[firsts], block_rows):
+                    yield parcel | _outline(space.with_heights(places[some])), some
+
+    for rows, places in map(space.places, _gathered(batches, _ENTRIES_FILED_AT_ONCE // space.width)):
+        yield from _parcel_batches(parcels(rows, places), keys=rows["id"], labels=rows["label"])
+
+
+def _outline(points: np.ndarray) -> dict[str, np.ndarray]:
+    """The box of some places with heights, and the one nearest their mean."""
+    typical = points[np.abs(points - points.mean(axis=0)).sum(axis=1).argmin()]
+    return dict(zip(_OUTLINE, (points.min(axis=0), points.max(axis=0), typical)))
+
+
+def _cell_outlines(residents: DataFrame) -> pa.Table:
+    """Each cell's ``size``, its box and a typical row. The sample bounds the number of cells per kind."""
+    typical = F.max(F.struct("size", "parcel", "col.typical"))["typical"].alias("typical")
+    columns = F.sort_array(F.collect_list(F.struct("pos", *_OUTLINE)))
+    return (
+        residents.select(*_CELL, "size", *_OUTLINE, F.xxhash64("typical").alias("parcel"))
+        .select(*_CELL, "size", "parcel", F.posexplode(F.arrays_zip(*_OUTLINE)))
+        .groupBy(*_CELL, "pos")
+        .agg(F.sum("size").alias("size"), F.min("col.low").alias("low"), F.max("col.high").alias("high"), typical)
+        .groupBy(_CELL)
+        .agg(F.max("size").alias("size"), *(columns[name].alias(name) for name in _OUTLINE))
+        .toArrow()
+    )
+
+
+def _open_searches(space: _Space, kinds: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, places in map(space.places, map(pa.table, batches)):
+        for kind in kinds:
+            found = {"id": rows["id"], "kind": pa.repeat(kind, len(rows)), "dist": np.full(len(rows), np.inf)}
+            yield from _as_searches(pa.table(found), places).to_batches()
+
+
+def _as_searches(found: pa.Table, places: np.ndarray) -> pa.Table:
+    place = pa.ListArray.from_arrays(np.arange(len(places) + 1, dtype=np.int32) * places.shape[1], places.ravel())
+    return pa.table({"id": found["id"], "kind": found["kind"], "place": place, "reach": found["dist"]})
+
+
+def _route(
+    space: _Space, cells: pa.Table, choose: Callable, block_rows: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Parcels of searches for the cells that ``choose`` picks among those of their kind."""
+    kinds, regions = cells["kind"].to_numpy(), cells["region"].to_numpy()
+    outlines = np.array(list(zip(*(cells[name].to_numpy() for name in _OUTLINE))))
+
+    def parcels(searches: pa.Table) -> Iterator[tuple[dict, np.ndarray]]:
+        places = pc.list_flatten(searches["place"]).to_numpy().reshape(-1, space.width)
+        for kind in searches["kind"].unique().to_pylist():
+            own, offered = np.flatnonzero(searches["kind"].to_numpy() == kind), kinds == kind
+            points, reaches = space.with_heights(places[own]), searches["reach"].to_numpy()[own]
+            for region, chosen in zip(regions[offered], choose(space, points, reaches, outlines[offered])):
+                yield from _parcels(kind, region, places, own[chosen], block_rows)
+
+    for searches in _gathered(batches, _VISITORS_AT_ONCE):
+        yield from _parcel_batches(parcels(searches), keys=searches["id"], reaches=searches["reach"])
+
+
+def _most_promising(space: _Space, points: np.ndarray, _: np.ndarray, outlines: np.ndarray) -> Iterator[np.ndarray]:
+    """For each cell, the points to which its typical row is the nearest."""
+    best, _ = space.nearest(points, outlines[:, _OUTLINE.index("typical")])
+    return (best == position for position in range(len(outlines)))
+
+
+def _within_reach(space: _Space, points: np.ndarray, reaches: np.ndarray, outlines: np.ndarray) -> Iterator[np.ndarray]:
+    """For each cell, the points for which it may hold a row within their reach."""
+    return (~(space.to_box(points, low, high) > reaches) for low, high, _ in outlines)
+
+
+def _in_tiles(
+    visits: DataFrame, residents: DataFrame, cells: pa.Table, block_rows: int, compare: Callable, schema: str
+) -> DataFrame:
+    """Apply ``compare`` to each block of a cell's visitors with each block of its residents."""
+    visited = visits.groupBy(_CELL).agg(F.sum("size").alias("visitors")).toArrow()
+    one_row_per_cell = visited.join(cells.select([*_CELL, "size"]), _CELL, join_type="inner").combine_chunks()
+    counts = F.ceil(F.col("visitors") / block_rows).alias("rows"), F.ceil(F.col("size") / block_rows).alias("columns")
+
+    def with_block_counts(side: DataFrame) -> DataFrame:
+        blocks = side.sparkSession.createDataFrame(one_row_per_cell).select(*_CELL, *counts)
+        return side.join(F.broadcast(blocks), _CELL)
+
+    ours = with_block_counts(visits).select("*", _own("rows"), _every("columns"))
+    theirs = with_block_counts(residents.drop(*_OUTLINE)).select("*", _every("rows"), _own("columns"))
+    tile = [*_CELL, "block_of_rows", "block_of_columns"]
+    return ours.groupBy(tile).cogroup(theirs.groupBy(tile)).applyInArrow(compare, schema)
+
+
+def _own(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("keys", "places"), F.col(blocks)).alias(f"block_of_{blocks}")
 
 
 def _every(blocks: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1)).alias(f"block_of_{blocks}")
 
 
-def _worth_visiting(points: Points, cells: pa.Table, model: ClusterModel) -> np.ndarray:
-    """Points by cells: whether the cell may hold a row as near as the nearest outermost row of any cell of its kind."""
-    centers, kinds = Centers(model), cells["kind"].to_numpy()
-    to_centers = np.sqrt(np.column_stack([centers.squared_distances(points, each) for each in range(model.k)]))
-    to_center = to_centers[:, cells["prediction"].to_numpy()]
-    at_least = np.maximum(to_center - cells["high"].to_numpy(), cells["low"].to_numpy() - to_center)
-    at_least = np.maximum(at_least, (to_center - to_centers.min(axis=1, keepdims=True)) / 2)
-    at_most, outermost = np.empty(at_least.shape), _points(cells, model.encoding)
-    for kind in set(kinds):
-        at_most[:, kinds == kind] = _nearest(points, outermost.take(kinds == kind), model.encoding)[1][:, None]
-    return ~(at_least > at_most + _ROUNDING * (to_center + at_most))
-
-
-def _nearest_in_tile(visitors: pa.Table, residents: pa.Table, encoding: Encoding) -> pa.Table:
-    nearest, dist = np.zeros(0, np.intp), np.zeros(0)
-    if len(visitors) and len(residents):
-        nearest, dist = _nearest(_points(visitors, encoding), _points(residents, encoding), encoding)
-    found = residents.select(["kind", "precedent", "label"]).take(nearest)
-    return found.add_column(0, "id", visitors["id"][: len(nearest)]).append_column("dist", pa.array(dist))
-
-
-def _nearest(points: Points, others: Points, encoding: Encoding) -> tuple[np.ndarray, np.ndarray]:
-    """Rank the others by a matrix product, then settle those within its rounding error by the direct formula."""
-    heights = [encoding.divisors[stretch] ** -2 for stretch in encoding.category_slots]
-    lengths = np.square(others.numbers).sum(axis=1)
-    nearest, dist = [], []
-    for start in range(0, len(points.numbers), _ROWS_AT_ONCE):
-        some = points.take(slice(start, start + _ROWS_AT_ONCE))
-        apart = np.zeros((len(some.numbers), len(lengths)))
-        for height, ours, theirs in zip(heights, some.indexes.T, others.indexes.T):
-            apart += (ours[:, None] != theirs) * (height[ours, None] + height[theirs])
-        scale = np.square(some.numbers).sum(axis=1, keepdims=True) + lengths + apart
-        rough, error = scale - 2 * some.numbers @ others.numbers.T, _ROUNDING * scale
-        for row, close in enumerate(~(rough - error > (rough + error).min(axis=1, keepdims=True))):
-            exact = np.square(others.numbers[close] - some.numbers[row]).sum(axis=1) + apart[row, close]
-            nearest.append(np.flatnonzero(close)[exact.argmin()])
-            dist.append(np.sqrt(exact.min()))
-    return np.array(nearest), np.array(dist)
-
-
-def _points(rows: pa.Table, encoding: Encoding) -> Points:
-    return Encoder(encoding).points(Batch.from_arrow(*(rows[name].combine_chunks() for name in FEATURE_ARRAYS)))
+def _search_tile(space: _Space, visitors: pa.Table, residents: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The match of each visitor that has a resident within its reach, and the places of those visitors."""
+    known = pa.table({"id": pc.list_flatten(residents["keys"]), "label": pc.list_flatten(residents["labels"])})
+    order, places = _key_order(known), space.unpacked(visitors)
+    dist, nearest = pc.list_flatten(visitors["reaches"]).to_numpy().copy(), np.full(len(places), len(known))
+    if len(places) and len(known):
+        points, others = space.with_heights(places), space.unpacked(residents)[order]
+        part_rows = _PART_ROWS if len(places) > _FEW_VISITORS else len(known)
+        for members in Regions(others, part_rows, space.heights).members:
+            part = space.with_heights(others[members])
+            near = np.flatnonzero(~(space.to_box(points, part.min(axis=0), part.max(axis=0)) > dist))
+            which, gap = space.nearest(points[near], part)
+            better = (gap < dist[near]) | ((gap == dist[near]) & (members[which] < nearest[near]))
+            nearest[near[better]], dist[near[better]] = members[which[better]], gap[better]
+    found = np.flatnonzero(nearest < len(known))
+    named = known.take(order[nearest[found]])
+    ids, kinds = pc.list_flatten(visitors["keys"]).take(found), visitors["kind"].take(np.zeros_like(found))
+    matches = {"id": ids, "kind": kinds, "precedent": named["id"], "label": named["label"], "dist": dist[found]}
+    return pa.table(matches), places[found]
+
+
+def _key_order(rows: pa.Table) -> np.ndarray:
+    order = pc.sort_indices(rows, [("id", "ascending"), ("label", "ascending")], null_placement="at_start")
+    return order.to_numpy().astype(np.intp)
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], min_rows: int) -> Iterator[pa.Table]:
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= min_rows:
+            yield pa.Table.from_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _parcels(
+    kind: str, region: int, places: np.ndarray, members: np.ndarray, block_rows: int
+) -> Iterator[tuple[dict, np.ndarray]]:
+    """The parcels that take some rows to one cell, each with its rows."""
+    step = max(1, block_rows // _PARCELS_PER_BLOCK)
+    for start in range(0, len(members), step):
+        some = members[start : start + step]
+        packed = pa.compress(places[some].tobytes(), "zstd", asbytes=True)
+        yield {"kind": kind, "region": region, "size": len(some), "places": packed}, some
+
+
+def _parcel_batches(parcels: Iterable[tuple[dict, np.ndarray]], **columns: pa.ChunkedArray) -> Iterator[pa.RecordBatch]:
+    """Parcels as Arrow rows. After its places, each gets a list of its rows' values per entry of ``columns``."""
+    values = {name: column.combine_chunks() for name, column in columns.items()}
+    for some in batched(parcels, _PARCELS_AT_ONCE):
+        fields, members = zip(*some)
+        batch, offsets = pa.RecordBatch.from_pylist(fields), np.cumsum([0, *map(len, members)], dtype=np.int32)
+        for position, name in enumerate(values, start=batch.column_names.index("places") + 1):
+            lists = pa.ListArray.from_arrays(offsets, values[name].take(np.concatenate(members)))
+            batch = batch.add_column(position, name, lists)
+        yield batch
