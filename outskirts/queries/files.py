@@ -21,6 +21,9 @@ from outskirts.sources.files import load, load_delimited, save, save_delimited
 from outskirts.sources.folders import folder_windows
 from outskirts.sources.lines import read_records
 
+# JSON repeats every column name in every row. A compressed file is read by one task, so its rows are bounded.
+_COMPACT_JSON = {"compression": "lz4", "maxRecordsPerFile": 100_000}
+
 
 def read_connections_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the raw training files with the declared schema, keeping what is readable in damaged lines."""
@@ -89,7 +92,8 @@ def load_several_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def write(target: tuple[str, str]) -> None:
         file_format, name = target
-        save(inputs.table(name), f"{folder}/{file_format}/{name}", max_files=None, file_format=file_format)
+        options = _COMPACT_JSON if file_format == "json" else {}
+        save(inputs.table(name), f"{folder}/{file_format}/{name}", max_files=None, file_format=file_format, **options)
 
     def loaded(file_format: str) -> DataFrame:
         rows = load(spark, [f"{folder}/{file_format}/{name}" for name in names], file_format, CONNECTION_SCHEMA)
