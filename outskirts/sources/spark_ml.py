@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from itertools import accumulate
 
@@ -28,6 +29,9 @@ from outskirts.functions.columns import quoted
 from outskirts.model import ClusterModel, Encoding, FeatureSpec
 from outskirts.session import persisted
 
+# Cached vectors take over ten times the room of their rows in a columnar file, so file splits are too coarse for them.
+MAX_TASK_ROWS = 250_000
+
 # Spark ML's one-hot encoder fails on empty text, so it is given a marked copy of each categorical column.
 _VALUE_MARK = "="
 _COLUMN_MARK = "_marked"
@@ -40,10 +44,12 @@ def fit_spark_ml(complete: DataFrame, spec: FeatureSpec, k: int, seed: int) -> P
     """Index, one-hot encode, assemble, scale and cluster complete rows with Spark ML's own stages.
 
     The assembled vectors are cached, so that the scaler and the passes of K-means do not build them again.
+    Rows are dealt out anew if a partition holds more than ``MAX_TASK_ROWS``. Spark ML draws its start by partition,
+    so the centers follow from the seed and the layout of the rows.
     """
     *encoders, assembler, scaler = _preparation(spec)
     assembly = Pipeline(stages=[*encoders, assembler]).fit(complete)
-    with persisted(assembly.transform(complete).select("features_vector")) as assembled:
+    with persisted(assembly.transform(_in_bounded_tasks(complete)).select("features_vector")) as assembled:
         _require_distinct_vectors(assembled, k)
         clustering = Pipeline(stages=[scaler, KMeans(k=k, seed=seed)]).fit(assembled)
     return PipelineModel([*assembly.stages, *clustering.stages])
@@ -100,6 +106,15 @@ def load_spark_ml(path: str, name: str = "imported") -> ClusterModel:
     return ClusterModel(encoding, np.array(kmeans.clusterCenters())[:, order], name)
 
 
+def _in_bounded_tasks(rows: DataFrame) -> DataFrame:
+    sizes = rows.groupBy(F.spark_partition_id()).count()
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    if not total or largest <= MAX_TASK_ROWS:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores * math.ceil(total / (cores * MAX_TASK_ROWS)))
+
+
 def _preparation(spec: FeatureSpec) -> list[Estimator | Transformer]:
     marked, indexes, vectors = (
         [f"{name}{suffix}" for name in spec.categorical] for suffix in (_COLUMN_MARK, "_index", "_vec")
