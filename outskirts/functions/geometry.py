@@ -93,13 +93,16 @@ class VectorSums:
         self._numbers = np.zeros((owner_count, len(encoding.spec.numeric)))
         self._hits = np.zeros((owner_count, encoding.slots))
 
-    def add(self, points: Points, owners: np.ndarray) -> VectorSums:
-        """All categories of the points must be listed."""
+    def add(self, points: Points, owners: np.ndarray, repeats: np.ndarray | None = None) -> VectorSums:
+        """Add each point once, or as often as ``repeats`` says. All its categories must be listed."""
         width, slots = self._numbers.shape[1], self._hits.shape[1]
         cells = owners[:, None] * width + np.arange(width)
-        sums = np.bincount(cells.ravel(), points.numbers.ravel(), self._numbers.size)
+        numbers, hits = points.numbers, 1.0
+        if repeats is not None:
+            numbers, hits = numbers * repeats[:, None], repeats.astype(float).repeat(len(self._first_slots))
+        sums = np.bincount(cells.ravel(), numbers.ravel(), self._numbers.size)
         self._numbers += sums.reshape(self._numbers.shape)
-        np.add.at(self._hits.ravel(), (owners[:, None] * slots + self._first_slots + points.indexes).ravel(), 1.0)
+        np.add.at(self._hits.ravel(), (owners[:, None] * slots + self._first_slots + points.indexes).ravel(), hits)
         return self
 
     def totals(self) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,10 +13,11 @@ from outskirts.errors import ConfigurationError, InvalidInputError
 from outskirts.functions.geometry import Batch
 from outskirts.model import ClusterModel, Detector, Encoding, FeatureSpec
 from outskirts.operators.blocks import Blocks, Pieces, cached_blocks
+from outskirts.operators.bundled import bundled_blocks
 from outskirts.operators.passes import ClusterTotals, cluster_totals, model_totals, row_distances
 from outskirts.operators.preparation import fit_statistics
 from outskirts.operators.ranking import exact_quantiles
-from outskirts.operators.seeding import DEFAULT_SEED, FitRequest, starting_models
+from outskirts.operators.seeding import DEFAULT_SEED, MAX_CLUSTERS, FitRequest, starting_models
 from outskirts.session import persisted, small_table
 
 MAX_ITERATIONS = 20
@@ -24,6 +25,8 @@ MAX_ITERATIONS = 20
 TOLERANCE = 1e-4
 # The two halves of a cluster start this share of its radius away from its mean, in opposite directions.
 _NUDGE = 1e-2
+# Bundling the rows costs about as much as this many passes over them.
+_BUNDLING_PASSES = 4
 
 _FIT_SCHEMA = """
     model_name string, technique string, k int, prediction int, center array<double>, train_rows long,
@@ -76,14 +79,42 @@ def refine(
 
     A center without rows stays where it is, so that cluster numbers keep their meaning. With ``reuse_idle``
     it takes over one half of a costly cluster instead.
+
+    Models of one encoding move by passes over bundles of similar rows. Only a fit's last pass, and one that
+    finds an idle center, needs the distance of every single row.
     """
+    encodings = {model.encoding for model in starts}
+    too_large = any(model.k > MAX_CLUSTERS for model in starts)
+    if data.grouped or len(encodings) != 1 or too_large or max_iterations <= _BUNDLING_PASSES:
+        yield from iterate(lambda models, _: cluster_totals(data, models), starts, max_iterations, reuse_idle)
+        return
+
+    def measure(models: Mapping[str, ClusterModel], ending: Collection[str]) -> dict[str, ClusterTotals]:
+        found = {}
+        if going_on := {name: model for name, model in models.items() if name not in ending}:
+            found = {name: each for name, each in bundles.totals(going_on).items() if each.rows.all() or not reuse_idle}
+        if rest := {name: model for name, model in models.items() if name not in found}:
+            found |= cluster_totals(data, rest)
+        return {name: found[name] for name in models}
+
+    with bundled_blocks(data, *encodings) as bundles:
+        yield from iterate(measure, starts, max_iterations, reuse_idle)
+
+
+def iterate(
+    measure: Callable[[Mapping[str, ClusterModel], Collection[str]], Mapping[str, ClusterTotals]],
+    starts: Sequence[ClusterModel],
+    max_iterations: int = MAX_ITERATIONS,
+    reuse_idle: bool = False,
+) -> Iterator[Fit]:
+    """The loop of ``refine``. ``measure`` totals some models, given the names of those that may end with this pass."""
     moving = {model.name: model for model in starts}
     if len(moving) < len(starts):
         raise ConfigurationError("models that are fitted together need different names")
     converged: set[str] = set()
     iterations = 0
     while moving:
-        for name, totals in cluster_totals(data, moving).items():
+        for name, totals in measure(moving, moving if iterations == max_iterations else converged).items():
             model = moving.pop(name)
             means = totals.means(model.centers)
             has_idle = reuse_idle and not totals.rows.all()

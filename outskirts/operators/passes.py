@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cache
 from itertools import accumulate
@@ -56,7 +56,7 @@ class Assignment(NamedTuple):
         return Assignment(self.name, self.points.take(kept), self.clusters[kept], self.squared[kept])
 
 
-class _TaskTotals:
+class TaskTotals:
     """What one task has seen of the clusters of one model."""
 
     def __init__(self, model: ClusterModel):
@@ -71,6 +71,13 @@ class _TaskTotals:
             total += np.bincount(clusters, weights, len(total))
         self._vectors.add(points, clusters)
 
+    def add_means(self, means: Points, clusters: np.ndarray, costs: np.ndarray, rows: np.ndarray | None = None) -> None:
+        """Add groups of ``rows`` rows each, or single rows, to all totals but the largest and the summed distance."""
+        _, row_counts, _, cost = self._measures
+        row_counts += np.bincount(clusters, rows, len(row_counts))
+        cost += np.bincount(clusters, costs, len(cost))
+        self._vectors.add(means, clusters, rows)
+
     def cells(self) -> np.ndarray:
         return np.hstack([self._measures.T, self._vectors.totals()]).ravel()
 
@@ -91,7 +98,27 @@ def assignments(pieces: Pieces, models: Mapping[str, ClusterModel], grouped: boo
 def cluster_totals(
     data: Blocks, models: Mapping[str, ClusterModel], within: float | None = None
 ) -> dict[str, ClusterTotals]:
-    """Total every cluster of every model in one pass, leaving out rows farther away than ``within``.
+    """Total every cluster of every model in one pass, leaving out rows farther away than ``within``."""
+    read, grouped = data.read, data.grouped
+
+    def task(stored: Iterator[pa.RecordBatch]) -> dict[str, TaskTotals]:
+        seen: dict[str, TaskTotals] = {}
+        for assignment in assignments(read(stored), models, grouped):
+            if assignment.name not in seen:
+                seen[assignment.name] = TaskTotals(models[assignment.name])
+            seen[assignment.name].add(assignment if within is None else assignment.within(within))
+        return seen
+
+    return collect_totals(data.frame, data.partitions, models, task)
+
+
+def collect_totals(
+    frame: DataFrame,
+    partitions: int,
+    models: Mapping[str, ClusterModel],
+    task: Callable[[Iterator[pa.RecordBatch]], Mapping[str, TaskTotals]],
+) -> dict[str, ClusterTotals]:
+    """Run ``task`` over every partition and add up what it has seen of each model.
 
     Each task emits its non-zero sums once, keyed by a cell number that stands for model, cluster and
     measure. The shuffle therefore has the size of the models, and no cluster is a hot key.
@@ -99,21 +126,16 @@ def cluster_totals(
     require_shippable(models.values())
     shapes = {name: (model.k, _MEASURES + model.encoding.slots) for name, model in models.items()}
     *firsts, cell_count = accumulate((k * width for k, width in shapes.values()), initial=0)
-    first_cell, grouped = dict(zip(models, firsts)), data.grouped
+    first_cell = dict(zip(models, firsts))
 
-    def partial_sums(pieces: Pieces) -> Iterator[pa.RecordBatch]:
-        seen: dict[str, _TaskTotals] = {}
-        for assignment in assignments(pieces, models, grouped):
-            if assignment.name not in seen:
-                seen[assignment.name] = _TaskTotals(models[assignment.name])
-            seen[assignment.name].add(assignment if within is None else assignment.within(within))
-        if tables := {name: totals.cells() for name, totals in seen.items()}:
+    def partial_sums(stored: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if tables := {name: totals.cells() for name, totals in task(stored).items()}:
             cells = np.concatenate([first_cell[name] + np.flatnonzero(table) for name, table in tables.items()])
             values = np.concatenate([table[table != 0] for table in tables.values()])
             yield pa.RecordBatch.from_pydict({"cell": cells, "total": values, "largest": values})
 
-    partials = data.map(partial_sums, "cell long, total double, largest double")
-    if data.partitions * cell_count > MAX_COLLECTED_PARTIALS:
+    partials = frame.mapInArrow(partial_sums, "cell long, total double, largest double")
+    if partitions * cell_count > MAX_COLLECTED_PARTIALS:
         partials = partials.groupBy("cell").agg(F.sum("total").alias("total"), F.max("largest").alias("largest"))
     cell, total, largest = (column.to_numpy() for column in partials.toArrow().columns)
     sums, maxima = np.zeros(cell_count), np.zeros(cell_count)
