@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Sequence
+from contextlib import closing
 from datetime import date, datetime
 from typing import NamedTuple
 
@@ -133,13 +134,14 @@ def _sweep_blocks(
     if model_format == "spark-ml" and stop_after is None:
         # Saving and loading a pipeline takes dozens of tiny jobs, which would leave the cluster idle.
         return run_concurrently(spark, save, sorted(fits, key=lambda fit: fit.model.k))
-    for k in rising:
-        while k not in done:
-            fit = next(fits)
-            done[fit.model.k] = fit
-        saved.append(save(done[k]))
-        if k == stop_after:
-            break
+    with closing(fits):
+        for k in rising:
+            while k not in done:
+                fit = next(fits)
+                done[fit.model.k] = fit
+            saved.append(save(done[k]))
+            if k == stop_after:
+                break
     return saved
 
 
