@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
 from outskirts.errors import InvalidInputError
-from outskirts.functions.geometry import Batch, Centers, Encoder
+from outskirts.functions.bundles import Bundles, Divider
 from outskirts.model import ClusterModel
-from outskirts.operators.blocks import Blocks, Pieces
-from outskirts.operators.kmeans import Fit, halves, refine
-from outskirts.operators.passes import model_totals
+from outskirts.operators.blocks import Blocks
+from outskirts.operators.bundled import BundledBlocks, bundled_blocks
+from outskirts.operators.kmeans import Fit, halves, iterate, refine
+from outskirts.operators.passes import ClusterTotals, model_totals
 from outskirts.operators.seeding import FitRequest
 
 
@@ -28,8 +30,8 @@ class _Leaf(NamedTuple):
 def fit_bisecting(data: Blocks, request: FitRequest) -> Fit:
     """Grow a tree of 2-means splits to ``request.k`` leaves, or fewer if no leaf can be split.
 
-    A leaf is named by its path of 0s and 1s. All splits of one level share their passes. In the
-    result every row counts for its nearest leaf center, whatever branch it went down.
+    A leaf is named by its path of 0s and 1s. All splits of one level share their passes, in which similar rows go
+    down the tree in bundles. In the result every row counts for its nearest leaf center, whatever branch it went down.
     """
     random = np.random.default_rng(request.seed)
     origin = ClusterModel(request.encoding, np.zeros((1, request.encoding.slots)), request.name, request.technique)
@@ -37,20 +39,21 @@ def fit_bisecting(data: Blocks, request: FitRequest) -> Fit:
     if not root.used_rows:
         raise InvalidInputError("there are no complete rows to cluster")
     leaves = {"": _leaf(root, 0)}
-    splits: dict[str, np.ndarray] = {}
+    splits: dict[str, ClusterModel] = {}
     indivisible: set[str] = set()
     levels = 0
-    while paths := _next_splits(leaves, indivisible, request.k):
-        starts = [ClusterModel(request.encoding, leaves[path].halves(random), path) for path in paths]
-        for fit in refine(data.routed(_router(origin, splits, paths)), starts):
-            path = fit.model.name
-            if fit.totals.rows.all():
-                splits[path] = fit.model.centers
-                del leaves[path]
-                leaves.update({f"{path}{side}": _leaf(fit, side) for side in (0, 1)})
-            else:
-                indivisible.add(path)
-        levels += 1
+    with bundled_blocks(data, request.encoding) as bundles:
+        while paths := _next_splits(leaves, indivisible, request.k):
+            starts = [ClusterModel(request.encoding, leaves[path].halves(random), path) for path in paths]
+            for fit in iterate(partial(_totals_by_leaf, bundles, splits), starts):
+                path = fit.model.name
+                if fit.totals.rows.all():
+                    splits[path] = fit.model
+                    del leaves[path]
+                    leaves.update({f"{path}{side}": _leaf(fit, side) for side in (0, 1)})
+                else:
+                    indivisible.add(path)
+            levels += 1
     model = origin.moved_to(np.array([leaves[path].mean for path in sorted(leaves)]))
     return Fit(model, model_totals(data, model), levels)
 
@@ -68,23 +71,21 @@ def _next_splits(leaves: Mapping[str, _Leaf], indivisible: set[str], k: int) ->
     return costly[: k - len(leaves)]
 
 
-def _router(origin: ClusterModel, splits: Mapping[str, np.ndarray], wanted: list[str]) -> Callable[[Batch], Pieces]:
-    """Sends rows down the tree to the ``wanted`` leaves. One matrix product decides their side at every split."""
-    if not splits:
-        return lambda batch: iter([("", batch)])
-    encoder, halves = Encoder(origin.encoding), Centers(origin.moved_to(np.vstack(list(splits.values()))))
-    position_of = {path: position for position, path in enumerate(splits)}
+def _totals_by_leaf(
+    bundles: BundledBlocks, splits: Mapping[str, ClusterModel], models: Mapping[str, ClusterModel], _: Collection[str]
+) -> dict[str, ClusterTotals]:
+    """Total each model over the rows of the leaf that it is named after. Branches without a model are not followed."""
 
-    def descend(batch: Batch) -> Pieces:
-        ranks = halves.ranks(encoder.points(batch))
-        sides = ranks[:, 1::2] < ranks[:, ::2]
-        branches = [("", np.arange(len(batch.numbers)))]
+    def descend(block: Bundles) -> Iterator[tuple[str, Bundles]]:
+        branches = [("", block)]
         while branches:
-            path, members = branches.pop()
-            if path in position_of:
-                second = sides[members, position_of[path]]
-                branches += [(f"{path}0", members[~second]), (f"{path}1", members[second])]
-            elif path in wanted and len(members):
-                yield path, batch.take(members)
-
-    return descend
+            path, rows = branches.pop()
+            if path in models:
+                yield path, rows
+                continue
+            division = Divider(splits[path]).divide(rows)
+            for side in (0, 1):
+                if any(leaf.startswith(f"{path}{side}") for leaf in models):
+                    branches.append((f"{path}{side}", division.members(side)))
+
+    return bundles.totals(models, descend)
