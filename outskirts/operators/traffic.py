@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNANSWERED_FLAG, REFUSED_FLAG = "no_reply", "refused"
+# A host or service with more connections than this in one span of time is shared among several tasks.
+MAX_SPAN_ROWS = 500_000
 
 _MICROS = 1_000_000
 _SLICE_SECONDS = 60
+_WINDOWS_PER_SPAN = 8
 _COUNTS = ("total", "unanswered", "refused")
+_SERIES = ("scope", "scope_host", "scope_service", "span")
 # The groups within which a connection's past is counted. A field that plays no part is blanked.
 _SCOPES = """
     stack(3, 'host', host_id, '', 'service', 0L, service, 'both', host_id, service)
@@ -25,49 +29,103 @@ def traffic_features(log: DataFrame, windows_s: Sequence[int]) -> DataFrame:
     The past of a connection reaches from ``window_s`` seconds before its ``started_at`` up to that time, both ends
     and the connection itself included. Rows without a host, start, service or flag are left out.
 
-    Every connection adds 1 to a running count when it starts and takes it back when it leaves the window, so the
-    work does not depend on how many connections a window holds. Counts run within slices of a minute and then
-    receive the total of the earlier slices, so a busy host or service is not gathered in one task.
+    Time is cut into spans several windows long, and a connection near the end of one is copied into the next. Each
+    span of a host or service is then counted on its own, for all windows at once, as differences of running counts.
+    The work thus does not depend on how many connections a window holds. Crowded spans are cut further into minutes,
+    so a busy host or service is not gathered in one task.
     """
+    stays = {seconds: seconds * _MICROS + 1 for seconds in windows_s}
+    longest = max(stays.values())
+    span = max(_WINDOWS_PER_SPAN * longest, _SLICE_SECONDS * _MICROS)
     started = F.expr(f"bigint(cast(started_at - TIMESTAMP_NTZ '1970-01-01' AS decimal(18, 6)) * {_MICROS})")
-    sign, stay = F.col("sign"), F.col("window_s").cast("long") * _MICROS + 1
-    steps = (
+    failure = F.when(F.col("flag").isin(UNANSWERED_FLAG, REFUSED_FLAG), F.col("flag"))
+    rows = (
         log.dropna(subset=["host_id", "started_at", "service", "flag"])
-        .select("conn_id", "flag", started.alias("started"), F.expr(_SCOPES))
-        .withColumn("window_s", F.explode(F.lit(list(windows_s))))
-        .withColumn("sign", F.explode(F.lit([1, -1])))
-        .withColumn("at", F.col("started") + F.when(sign < 0, stay).otherwise(0))
-        .withColumns(
-            {
-                "slice": F.expr(f"at div {_SLICE_SECONDS * _MICROS}"),
-                "total": sign,
-                "unanswered": F.when(F.col("flag") == UNANSWERED_FLAG, sign).otherwise(0),
-                "refused": F.when(F.col("flag") == REFUSED_FLAG, sign).otherwise(0),
-            }
+        .select("conn_id", failure.alias("failure"), started.alias("started"), F.expr(_SCOPES))
+        .withColumn("span", F.expr(f"explode(sequence(started div {span}, (started + {longest}) div {span}))"))
+    )
+    series = F.hash(*_SERIES)
+    sizes = rows.groupBy(series).count()
+    if crowded := [code for code, _ in sizes.where(F.col("count") > MAX_SPAN_ROWS).collect()]:
+        pasts = _pasts_by_span(rows.where(~series.isin(crowded)), stays)
+        pasts = pasts.unionByName(_pasts_by_slice(rows.where(series.isin(crowded)), stays).select(pasts.columns))
+    else:
+        pasts = _pasts_by_span(rows, stays)
+
+    def features(seconds: int) -> Column:
+        def count(scope: str, name: str = "total") -> Column:
+            return F.max(F.when(F.col("scope") == scope, F.col(f"{name}_{seconds}")))
+
+        return F.struct(
+            F.lit(seconds).alias("window_s"),
+            count("host").cast("int").alias("count"),
+            count("service").cast("int").alias("srv_count"),
+            (count("host", "unanswered") / count("host")).alias("serror_rate"),
+            (count("service", "unanswered") / count("service")).alias("srv_serror_rate"),
+            (count("host", "refused") / count("host")).alias("rerror_rate"),
+            (count("service", "refused") / count("service")).alias("srv_rerror_rate"),
+            (count("both") / count("host")).alias("same_srv_rate"),
+            ((count("host") - count("both")) / count("host")).alias("diff_srv_rate"),
+            ((count("service") - count("both")) / count("service")).alias("srv_diff_host_rate"),
         )
+
+    return (
+        pasts.where(f"span = started div {span}")
+        .select("conn_id", "scope", *(f"{name}_{seconds}" for name in _COUNTS for seconds in stays))
+        # A connection's scopes lie in different tasks, so totals ahead of the shuffle would only widen the rows.
+        .repartition("conn_id")
+        .groupBy("conn_id")
+        .agg(F.array(*map(features, stays)).alias("windows"))
+        .select("conn_id", F.inline("windows"))
     )
-    series = ["scope", "scope_host", "scope_service", "window_s"]
-    by_slice, by_time = Window.partitionBy(series).orderBy("slice"), Window.partitionBy(*series, "slice").orderBy("at")
-    totals = steps.groupBy(*series, "slice").agg(*(F.sum(name).alias(name) for name in _COUNTS))
-    # A slice's opening balance has no time, and so sorts ahead of its steps.
-    openings = totals.withColumns({name: F.sum(name).over(by_slice) - F.col(name) for name in _COUNTS})
-    pasts = (
-        steps.unionByName(openings.where("total > 0"), allowMissingColumns=True)
-        .withColumn("past", F.struct(*(F.sum(name).over(by_time).alias(name) for name in _COUNTS)))
-        .where(sign > 0)
+
+
+def _weights() -> dict[str, Column]:
+    """What a connection adds to each of the counts."""
+    failures = (F.col("failure").eqNullSafe(flag).cast("int") for flag in (UNANSWERED_FLAG, REFUSED_FLAG))
+    return dict(zip(_COUNTS, (F.lit(1), *failures)))
+
+
+def _pasts_by_span(rows: DataFrame, stays: Mapping[int, int]) -> DataFrame:
+    """Add a column per count and window: the connections so far, less those that have left the window."""
+    by_time = Window.partitionBy(*_SERIES).orderBy("started")
+
+    def until(weight: Column, offset: int) -> Column:
+        return F.coalesce(F.sum(weight).over(by_time.rangeBetween(Window.unboundedPreceding, offset)), F.lit(0))
+
+    return rows.withColumns(
+        {
+            f"{name}_{seconds}": until(weight, 0) - until(weight, -stay)
+            for name, weight in _weights().items()
+            for seconds, stay in stays.items()
+        }
     )
 
-    def count(scope: str, name: str = "total") -> Column:
-        return F.max(F.when(F.col("scope") == scope, F.col("past")[name]))
-
-    return pasts.groupBy("conn_id", "window_s").agg(
-        count("host").cast("int").alias("count"),
-        count("service").cast("int").alias("srv_count"),
-        (count("host", "unanswered") / count("host")).alias("serror_rate"),
-        (count("service", "unanswered") / count("service")).alias("srv_serror_rate"),
-        (count("host", "refused") / count("host")).alias("rerror_rate"),
-        (count("service", "refused") / count("service")).alias("srv_rerror_rate"),
-        (count("both") / count("host")).alias("same_srv_rate"),
-        ((count("host") - count("both")) / count("host")).alias("diff_srv_rate"),
-        ((count("service") - count("both")) / count("service")).alias("srv_diff_host_rate"),
+
+def _pasts_by_slice(rows: DataFrame, stays: Mapping[int, int]) -> DataFrame:
+    """The same columns for crowded spans.
+
+    Every connection adds 1 to a running count when it starts and takes it back when it leaves the window. Counts run
+    within slices of a minute and then receive the total of the earlier slices.
+    """
+    delay = F.col("delay")
+    changes = {
+        f"{name}_{seconds}": F.when(delay == 0, weight).when(delay == stay, -weight).otherwise(0)
+        for name, weight in _weights().items()
+        for seconds, stay in stays.items()
+    }
+    steps = (
+        rows.withColumn("delay", F.explode(F.lit([0, *stays.values()])))
+        .withColumn("at", F.col("started") + delay)
+        .withColumns({"slice": F.expr(f"at div {_SLICE_SECONDS * _MICROS}"), **changes})
+    )
+    by_slice = Window.partitionBy(*_SERIES).orderBy("slice")
+    by_time = Window.partitionBy(*_SERIES, "slice").orderBy("at")
+    totals = steps.groupBy(*_SERIES, "slice").agg(*(F.sum(name).alias(name) for name in changes))
+    # A slice's opening balance has no time, and so sorts ahead of its steps.
+    openings = totals.withColumns({name: F.sum(name).over(by_slice) - F.col(name) for name in changes})
+    return (
+        steps.unionByName(openings, allowMissingColumns=True)
+        .withColumns({name: F.sum(name).over(by_time) for name in changes})
+        .where(delay == 0)
     )
