load_several_paths: hold fewer ids in each counting task

Symptom: Counting distinct connections spilled to disk on large tables.
Evidence: The ids of all three formats met in one shuffle whose width ignored the input, and they take about 30 times their shuffled size in memory. On 0.08 GB one task held 1.26 million of them in 218 MB.
Fix: Each format is totalled in its own shuffle, at least as wide as the scan of the densest format and merged only up to 1 MB. The small result is checkpointed, and the session's two settings are put back.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1562 -> 1573 s, shuffle 0.47 -> 0.47 GB, spill 0.40 -> 0.00 GB, read 6.58 -> 6.58 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 638 -> 403 MB; at 6 GB of input CPU 6611 -> 6471 s, shuffle 2.82 -> 2.82 GB, spill 2.49 -> 0.00 GB, read 39.52 -> 39.52 GB, longest task 33 -> 35 s, peak JVM execution memory of a task 1577 -> 570 MB; with hot keys, at 1 GB of input CPU 1479 -> 1393 s, shuffle 0.47 -> 0.47 GB, spill 0.40 -> 0.00 GB, read 6.56 -> 6.56 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 638 -> 302 MB.

@@ -16,7 +16,15 @@ from outskirts.plans.ingest import compact_days, screen_lines
 from outskirts.queries import sql
 from outskirts.queries.inputs import Inputs
 from outskirts.schema import CONNECTION_FEATURES, CONNECTION_SCHEMA, RECORD_SCHEMA
-from outskirts.session import run_concurrently, small_table, spread, work_folder
+from outskirts.session import (
+    checkpointed,
+    partition_count,
+    run_concurrently,
+    small_table,
+    split_shuffles,
+    spread,
+    work_folder,
+)
 from outskirts.sources.files import load, load_delimited, save, save_delimited
 from outskirts.sources.folders import folder_windows
 from outskirts.sources.lines import read_records
@@ -100,18 +108,10 @@ def load_several_paths(spark: SparkSession, data_dir: str) -> DataFrame:
         return rows.withColumns({"file_format": F.lit(file_format), "complete": is_complete(CONNECTION_FEATURES)})
 
     run_concurrently(spark, write, product(formats, names))
-    return (
-        reduce(DataFrame.union, map(loaded, formats))
-        .groupBy("file_format", received_date())
-        .agg(
-            F.count("*").alias("row_count"),
-            F.countDistinct("conn_id").alias("conn_ids"),
-            F.countDistinct("service").alias("services"),
-            _src_bytes_sum(),
-            F.count_if("complete").alias("complete_rows"),
-            F.max("received_at").alias("last_received_at"),
-        )
-    )
+    tables = [loaded(file_format) for file_format in formats]
+    # Counting distinct ids holds each in memory, so it gets as many tasks as it takes to read the densest format.
+    with split_shuffles(spark, min(map(partition_count, tables))):
+        return checkpointed(reduce(DataFrame.union, map(_daily_totals, tables)))
 
 
 LOAD_SEVERAL_PATHS_SQL = f"""
@@ -167,5 +167,16 @@ EXPORT_PIPE_DELIMITED_SQL = f"""
 """
 
 
+def _daily_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("file_format", received_date()).agg(
+        F.count("*").alias("row_count"),
+        F.countDistinct("conn_id").alias("conn_ids"),
+        F.countDistinct("service").alias("services"),
+        _src_bytes_sum(),
+        F.count_if("complete").alias("complete_rows"),
+        F.max("received_at").alias("last_received_at"),
+    )
+
+
 def _src_bytes_sum() -> Column:
     return F.coalesce(F.sum("src_bytes"), F.lit(0)).alias("src_bytes_sum")

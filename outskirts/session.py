@@ -80,6 +80,27 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def split_shuffles(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Cut the session's shuffles into at least so many partitions for the length of a ``with`` statement.
+
+    Unlike ``repartition``, this lets an aggregate add rows up ahead of its shuffle. Partitions are merged again only
+    up to a megabyte, as keys that compress well take many times their shuffled size in a task's memory.
+    """
+    settings = {
+        "spark.sql.shuffle.partitions": max(partitions, int(spark.conf.get("spark.sql.shuffle.partitions"))),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m",
+    }
+    former = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in former.items():
+            spark.conf.set(name, value)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A table of model-sized values. Going through Arrow spares it a Python task on every use."""
     fields = StructType.fromDDL(schema)
