derive_traffic_features: carry the counts along with each row

Symptom: Working out the traffic counts shuffled over four times the size of the table.
Evidence: Each connection went out once per scope (host, service, both), and three partial results came back by id. On 0.05 GB that was 129 and 63 MB, plus 20 MB to find crowded spans.
Fix: A connection goes to its service and then, with those counts, to its host, where both remaining scopes are counted. Partitions follow the row count, crowded keys are still cut into minutes, and rows are merged by id only if a one-column pass finds an id twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 551 -> 484 s, shuffle 2.06 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.38 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 537 -> 101 MB; at 6 GB of input CPU 2454 -> 1828 s, shuffle 12.64 -> 7.44 GB, spill 0.00 -> 0.00 GB, read 2.05 -> 2.30 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 638 -> 604 MB; with hot keys, at 1 GB of input CPU 582 -> 494 s, shuffle 2.04 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.38 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 537 -> 109 MB.

@@ -2,59 +2,66 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNANSWERED_FLAG, REFUSED_FLAG = "no_reply", "refused"
-# A host or service with more connections than this in one span of time is shared among several tasks.
+# A service with more connections than this in one span of time is shared among several tasks. So is a host with a
+# third as many, because its rows are wider and are sorted twice.
 MAX_SPAN_ROWS = 500_000
+ROWS_PER_TASK = 100_000
 
 _MICROS = 1_000_000
 _SLICE_SECONDS = 60
 _WINDOWS_PER_SPAN = 8
-_COUNTS = ("total", "unanswered", "refused")
-_SERIES = ("scope", "scope_host", "scope_service", "span")
-# The groups within which a connection's past is counted. A field that plays no part is blanked.
-_SCOPES = """
-    stack(3, 'host', host_id, '', 'service', 0L, service, 'both', host_id, service)
-    AS (scope, scope_host, scope_service)
-"""
+# The groups within which a connection's past is counted, and the fields that their connections share.
+_SCOPES = {"service": ("service",), "host": ("host_id",), "both": ("host_id", "service")}
+
+
+class _Sizes(NamedTuple):
+    """What a first pass tells about a log. ``crowded`` lists, by field, the hashes of its crowded values."""
+
+    partitions: int
+    crowded: Mapping[str, list[int]]
 
 
 def traffic_features(log: DataFrame, windows_s: Sequence[int]) -> DataFrame:
     """For each ``conn_id`` and ``window_s``: how many connections went to its host or service, and how they ended.
 
     The past of a connection reaches from ``window_s`` seconds before its ``started_at`` up to that time, both ends
-    and the connection itself included. Rows without a host, start, service or flag are left out.
+    and the connection itself included. Rows without a host, start, service or flag are left out. Rows that share a
+    ``conn_id`` all count, and that id gets the largest of each of their counts.
 
     Time is cut into spans several windows long, and a connection near the end of one is copied into the next. Each
     span of a host or service is then counted on its own, for all windows at once, as differences of running counts.
-    The work thus does not depend on how many connections a window holds. Crowded spans are cut further into minutes,
-    so a busy host or service is not gathered in one task.
+    The work thus does not depend on how many connections a window holds. The time of a crowded host or service is cut
+    into minutes instead, so it is not gathered in one task. A connection is shuffled to its service and then, with
+    those counts, to its host.
     """
     stays = {seconds: seconds * _MICROS + 1 for seconds in windows_s}
-    longest = max(stays.values())
-    span = max(_WINDOWS_PER_SPAN * longest, _SLICE_SECONDS * _MICROS)
     started = F.expr(f"bigint(cast(started_at - TIMESTAMP_NTZ '1970-01-01' AS decimal(18, 6)) * {_MICROS})")
-    failure = F.when(F.col("flag").isin(UNANSWERED_FLAG, REFUSED_FLAG), F.col("flag"))
-    rows = (
-        log.dropna(subset=["host_id", "started_at", "service", "flag"])
-        .select("conn_id", failure.alias("failure"), started.alias("started"), F.expr(_SCOPES))
-        .withColumn("span", F.expr(f"explode(sequence(started div {span}, (started + {longest}) div {span}))"))
+    rows = log.dropna(subset=["host_id", "started_at", "service", "flag"]).select(
+        "conn_id",
+        started.alias("started"),
+        "host_id",
+        (F.col("flag") == UNANSWERED_FLAG).alias("unanswered"),
+        (F.col("flag") == REFUSED_FLAG).alias("refused"),
+        "service",
     )
-    series = F.hash(*_SERIES)
-    sizes = rows.groupBy(series).count()
-    if crowded := [code for code, _ in sizes.where(F.col("count") > MAX_SPAN_ROWS).collect()]:
-        pasts = _pasts_by_span(rows.where(~series.isin(crowded)), stays)
-        pasts = pasts.unionByName(_pasts_by_slice(rows.where(series.isin(crowded)), stays).select(pasts.columns))
-    else:
-        pasts = _pasts_by_span(rows, stays)
+    sizes = _measure(rows, stays)
+    pasts = _with_pasts(rows, rows, "service", ["service"], stays, sizes)
+    pasts = _with_pasts(pasts, rows, "host_id", ["both", "host"], stays, sizes)
+    if _repeats_ids(log, sizes.partitions):
+        largest = (F.max(name).alias(name) for scope in _SCOPES for name, _, _ in _counts(scope, stays))
+        pasts = pasts.repartition(sizes.partitions, "conn_id").groupBy("conn_id").agg(*largest)
 
     def features(seconds: int) -> Column:
         def count(scope: str, name: str = "total") -> Column:
-            return F.max(F.when(F.col("scope") == scope, F.col(f"{name}_{seconds}")))
+            return F.col(f"{scope}_{name}_{seconds}")
 
         return F.struct(
             F.lit(seconds).alias("window_s"),
@@ -69,63 +76,93 @@ def traffic_features(log: DataFrame, windows_s: Sequence[int]) -> DataFrame:
             ((count("service") - count("both")) / count("service")).alias("srv_diff_host_rate"),
         )
 
-    return (
-        pasts.where(f"span = started div {span}")
-        .select("conn_id", "scope", *(f"{name}_{seconds}" for name in _COUNTS for seconds in stays))
-        # A connection's scopes lie in different tasks, so totals ahead of the shuffle would only widen the rows.
-        .repartition("conn_id")
-        .groupBy("conn_id")
-        .agg(F.array(*map(features, stays)).alias("windows"))
-        .select("conn_id", F.inline("windows"))
-    )
-
-
-def _weights() -> dict[str, Column]:
-    """What a connection adds to each of the counts."""
-    failures = (F.col("failure").eqNullSafe(flag).cast("int") for flag in (UNANSWERED_FLAG, REFUSED_FLAG))
-    return dict(zip(_COUNTS, (F.lit(1), *failures)))
+    return pasts.select("conn_id", F.inline(F.array(*map(features, stays))))
 
 
-def _pasts_by_span(rows: DataFrame, stays: Mapping[int, int]) -> DataFrame:
-    """Add a column per count and window: the connections so far, less those that have left the window."""
-    by_time = Window.partitionBy(*_SERIES).orderBy("started")
+def _measure(rows: DataFrame, stays: Mapping[int, int]) -> _Sizes:
+    """Count the rows of every service and host in every span."""
+    codes = F.expr("stack(2, false, hash(service), true, hash(host_id)) AS (is_host, code)")
+    is_host, code, size = map(F.col, ("is_host", "code", "count"))
+    groups = rows.select("started", codes).withColumn("span", F.explode(_spans(stays))).groupBy(is_host, "span", code)
+    total, services, hosts = (
+        groups.count()
+        .agg(
+            F.sum(F.when(is_host, size)),
+            F.collect_set(F.when(~is_host & (size > MAX_SPAN_ROWS), code)),
+            F.collect_set(F.when(is_host & (size > MAX_SPAN_ROWS // 3), code)),
+        )
+        .first()
+    )
+    least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _Sizes(max(least, math.ceil((total or 0) / ROWS_PER_TASK)), {"service": services, "host_id": hosts})
 
-    def until(weight: Column, offset: int) -> Column:
-        return F.coalesce(F.sum(weight).over(by_time.rangeBetween(Window.unboundedPreceding, offset)), F.lit(0))
 
-    return rows.withColumns(
-        {
-            f"{name}_{seconds}": until(weight, 0) - until(weight, -stay)
-            for name, weight in _weights().items()
-            for seconds, stay in stays.items()
-        }
-    )
+def _repeats_ids(log: DataFrame, partitions: int) -> bool:
+    """Whether any ``conn_id`` comes twice. Few do, so counting ahead of the shuffle would only fill memory."""
+    ids = log.select("conn_id").repartition(partitions, "conn_id")
+    return not ids.groupBy("conn_id").count().where("count > 1").isEmpty()
 
 
-def _pasts_by_slice(rows: DataFrame, stays: Mapping[int, int]) -> DataFrame:
-    """The same columns for crowded spans.
+def _with_pasts(
+    rows: DataFrame, bare: DataFrame, field: str, scopes: Sequence[str], stays: Mapping[int, int], sizes: _Sizes
+) -> DataFrame:
+    """Add the counts of scopes that share ``field``, in one shuffle: the connections so far, less those that have left.
 
-    Every connection adds 1 to a running count when it starts and takes it back when it leaves the window. Counts run
-    within slices of a minute and then receive the total of the earlier slices.
+    ``bare`` holds the same connections as ``rows`` without any counts, and so is cheaper to read again.
     """
-    delay = F.col("delay")
-    changes = {
-        f"{name}_{seconds}": F.when(delay == 0, weight).when(delay == stay, -weight).otherwise(0)
-        for name, weight in _weights().items()
-        for seconds, stay in stays.items()
-    }
-    steps = (
-        rows.withColumn("delay", F.explode(F.lit([0, *stays.values()])))
-        .withColumn("at", F.col("started") + delay)
-        .withColumns({"slice": F.expr(f"at div {_SLICE_SECONDS * _MICROS}"), **changes})
-    )
-    by_slice = Window.partitionBy(*_SERIES).orderBy("slice")
-    by_time = Window.partitionBy(*_SERIES, "slice").orderBy("at")
-    totals = steps.groupBy(*_SERIES, "slice").agg(*(F.sum(name).alias(name) for name in changes))
-    # A slice's opening balance has no time, and so sorts ahead of its steps.
-    openings = totals.withColumns({name: F.sum(name).over(by_slice) - F.col(name) for name in changes})
+    crowded = sizes.crowded[field]
+    is_crowded = F.hash(field).isin(crowded)
+    periods = F.when(is_crowded, _slices(stays)).otherwise(_spans(stays))
+    placed = rows.withColumn("period", F.explode(periods))
+    if crowded:
+        for scope in scopes:
+            placed = placed.unionByName(_openings(bare.where(is_crowded), scope, stays), allowMissingColumns=True)
+    placed = placed.repartition(sizes.partitions, "period", field)
+    for scope in scopes:
+        by_time = Window.partitionBy("period", *_SCOPES[scope]).orderBy("started")
+        so_far, pasts = by_time.rangeBetween(Window.unboundedPreceding, 0), {}
+        for name, counted, stay in _counts(scope, stays):
+            left = by_time.rangeBetween(Window.unboundedPreceding, -stay)
+            # A slice's opening balance has no time, and so sorts ahead of its connections.
+            opening = F.coalesce(F.sum(name).over(so_far), F.lit(0)) if crowded else 0
+            pasts[name] = opening + F.count_if(counted).over(so_far) - F.count_if(counted).over(left)
+        placed = placed.withColumns(pasts)
+    return placed.where(F.col("period") == periods[0]).drop("period")
+
+
+def _openings(rows: DataFrame, scope: str, stays: Mapping[int, int]) -> DataFrame:
+    """Each slice's opening balances: the connections that are in a window all through it, but have no copy there."""
+    period, changes, copies = F.col("period"), {}, {}
+    for name, counted, stay in _counts(scope, stays):
+        changes[name] = F.count_if(counted & (_slice(0) == period)) - F.count_if(counted & (_slice(stay) == period))
+        copies[name] = F.count_if(counted & (_slice(stay) > period))
+    by_slice = Window.partitionBy(*_SCOPES[scope]).orderBy("period")
     return (
-        steps.unionByName(openings, allowMissingColumns=True)
-        .withColumns({name: F.sum(name).over(by_time) for name in changes})
-        .where(delay == 0)
+        rows.withColumn("period", F.explode(_slices(stays)))
+        .groupBy(*_SCOPES[scope], "period")
+        .agg(*((F.sum(changes[name]).over(by_slice) - copies[name]).alias(name) for name in changes))
     )
+
+
+def _counts(scope: str, stays: Mapping[int, int]) -> Iterator[tuple[str, Column, int]]:
+    """The name of each count of a scope, which connections add to it, and for how many microseconds."""
+    kinds = {"total": F.lit(True), "unanswered": F.col("unanswered"), "refused": F.col("refused")}
+    for kind, counted in kinds.items():
+        for seconds, stay in stays.items():
+            yield f"{scope}_{kind}_{seconds}", counted, stay
+
+
+def _spans(stays: Mapping[int, int]) -> Column:
+    """The span in which a connection starts, followed by the next if it is still in a window there."""
+    longest = max(stays.values())
+    span = max(_WINDOWS_PER_SPAN * longest, _SLICE_SECONDS * _MICROS)
+    return F.expr(f"sequence(started div {span}, (started + {longest}) div {span})")
+
+
+def _slices(stays: Mapping[int, int]) -> Column:
+    """The minute in which a connection starts, followed by the others in which it leaves a window."""
+    return F.array_distinct(F.array(*map(_slice, (0, *stays.values()))))
+
+
+def _slice(delay: int) -> Column:
+    return F.expr(f"(started + {delay}) div {_SLICE_SECONDS * _MICROS}")
