@@ -94,7 +94,15 @@ def _within_file_limit(rows: DataFrame, max_files: int | None) -> DataFrame:
         return rows
     if max_files < 1:
         raise ConfigurationError(f"max_files must be at least 1, not {max_files}")
-    return rows.repartition(max_files) if partition_count(rows) > max_files else rows.coalesce(max_files)
+    return rows.repartition(max_files) if _writing_tasks(rows) > max_files else rows.coalesce(max_files)
+
+
+def _writing_tasks(rows: DataFrame) -> int:
+    """How many tasks would write ``rows``. A final ``repartition`` says so itself, and counting would run it twice."""
+    last_step = rows._jdf.queryExecution().analyzed()
+    if last_step.nodeName() == "Repartition" and last_step.shuffle():
+        return last_step.numPartitions()
+    return partition_count(rows)
 
 
 def _has_line_break(rows: DataFrame) -> Column:
